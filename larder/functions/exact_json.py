@@ -1,0 +1,58 @@
+"""Exact canonical text for the rare JSON payloads that Spark's variant type can't hold."""
+
+import json
+import re
+from decimal import Decimal
+
+# The variant type holds up to this many digits exactly, and prints them without an exponent.
+_PLAIN_DIGITS = 38
+
+_ESCAPE = re.compile(r"\\(?:u([0-9a-f]{4})|.)")
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+class _Number(str):
+    """The canonical spelling of a JSON number."""
+
+
+def _number(text: str) -> _Number:
+    mantissa, _, power = text.lower().partition("e")
+    whole, _, fraction = mantissa.lstrip("-").partition(".")
+    leading = (whole + fraction).rstrip("0")
+    digits = leading.lstrip("0")
+    if not digits:
+        return _Number("0")
+    exponent = int(power or 0) + len(whole) - len(leading)
+    scientific = f"{'-' if text[0] == '-' else ''}{digits}e{exponent}"
+    return _Number(f"{Decimal(scientific):f}" if abs(exponent) <= _PLAIN_DIGITS else scientific)
+
+
+def _not_json(text: str) -> None:
+    raise ValueError(f"{text} is not a JSON value")
+
+
+def _string(text: str) -> str:
+    quoted = json.dumps(text, ensure_ascii=False)
+    quoted = _ESCAPE.sub(lambda match: rf"\u{match[1].upper()}" if match[1] else match[0], quoted)
+    return _LONE_SURROGATE.sub(lambda match: rf"\u{ord(match[0]):04X}", quoted)
+
+
+def _text(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_string(key)}:{_text(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_text, value)) + "]"
+    if isinstance(value, _Number):
+        return value
+    return _string(value) if isinstance(value, str) else json.dumps(value)
+
+
+def canonical_object(text: str | None) -> str | None:
+    """The canonical text of a JSON object, or None if ``text`` is anything else."""
+    if text is None:
+        return None
+    try:
+        value = json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_not_json)
+        return _text(value) if isinstance(value, dict) else None
+    except (ValueError, RecursionError):
+        return None
