@@ -14,7 +14,8 @@ _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 
 
-def _keep_digits(text: str) -> str:
+def keep_digits(text: str) -> str:
+    """JSON text from which ``from_json`` reads every number into a string exactly as written."""
     quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"$2"')"""
     return f"if({text} RLIKE r'{_FRAGILE_NUMBER}', {quoted}, {text})"
 
@@ -42,7 +43,7 @@ def with_fields(rows: DataFrame, text: str, fields: str) -> DataFrame:
     A string field holds the value as written, quoted or not, and of a repeated key the last
     counts. ``doc`` is null unless the text is exactly one JSON object.
     """
-    pair = f"from_json({enclosed(_keep_digits(text))}, 'array<struct<{fields}>>', {_STRICT})"
+    pair = f"from_json({enclosed(keep_digits(text))}, 'array<struct<{fields}>>', {_STRICT})"
     return with_computed(rows, "_pair", pair).selectExpr(
         "* EXCEPT (_pair)", "if(size(_pair) = 2 AND get(_pair, 1) IS NULL, _pair[0], NULL) AS doc"
     )

@@ -13,16 +13,27 @@ FIRST_YEAR = 2022
 LAST_YEAR = 2499
 OPEN_END = literal(datetime(2099, 12, 31))
 
+_ORIGIN = literal(datetime.min)
+
 
 def seconds_between(earlier: str, later: str) -> str:
     """Whole seconds from one time to another, rounded down."""
     return f"CAST(floor(CAST({later} - {earlier} AS decimal(18,6))) AS bigint)"
 
 
+def time_slot(time: str, seconds: int) -> str:
+    """The number of the slot that holds a time, when all time is cut into slots of one length."""
+    return f"(CAST({time} - {_ORIGIN} AS bigint) div {seconds:d})"
+
+
+def slot_start(slot: str, seconds: int) -> str:
+    """The time at which a slot of ``time_slot`` starts."""
+    return f"({_ORIGIN} + CAST(({slot}) * {seconds:d} AS INTERVAL SECOND))"
+
+
 def cut_to_second(time: str) -> str:
     """A time without its fraction of a second."""
-    midnight = f"CAST(CAST({time} AS date) AS timestamp_ntz)"
-    return f"({midnight} + CAST(CAST({time} - {midnight} AS bigint) AS INTERVAL SECOND))"
+    return slot_start(time_slot(time, 1), 1)
 
 
 def month_of(time: str) -> str:

@@ -30,8 +30,8 @@ MEASURES = {
     "courier_reward_sum": MONEY,
 }
 
-# Decimal division, because the mean of doubles can land on the wrong side of half a hundredth.
-MEAN_RATE = to_cents("sum(CAST(rate AS decimal(12,2))) / count(*)")
+# In decimals, because a mean of doubles can land on the wrong side of half a hundredth.
+RATE_SUM = "sum(CAST(rate AS decimal(12,2)))"
 
 
 def _ledger(name: str) -> Mart:
@@ -62,7 +62,7 @@ def ledger(
         *named(
             period="max(delivery_month)",
             orders_count="count(*)",
-            rate_avg=MEAN_RATE,
+            rate_avg=to_cents(f"{RATE_SUM} / count(*)"),
             delivered="coalesce(sum(order_sum), 0)",
             pay=f"sum({scheme.pay})",
             tips="coalesce(sum(tip_sum), 0)",

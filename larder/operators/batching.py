@@ -49,3 +49,14 @@ def next_batch(source: DataFrame, column: str, cursor: Position | None, size: in
     if end is None:
         return unread.limit(0)
     return unread.where(f"{column} <= {literal(end)}").distinct()
+
+
+def instalments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Split rows into ``count`` parts of about equal size, by rising values of an id column."""
+    if count < 2:
+        return [rows]
+    shares = ", ".join(str(part / count) for part in range(1, count))
+    cuts = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0]
+    cuts = cuts or [0] * (count - 1)
+    *parts, last = (rows_after(rows, column, after) for after in (None, *cuts))
+    return [*(part.where(f"{column} <= {literal(cut)}") for part, cut in zip(parts, cuts)), last]

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from larder.functions.expressions import named
+from larder.operators.joins import lookup
 
 _EXAMPLES = 5
 
@@ -20,12 +21,10 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def orphan_keys(children: DataFrame, parents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The non-null child keys without a parent, with their number of ``child_rows``.
-
-    Both sides are reduced to one row per key first, so a hot key can't skew the join.
-    """
-    counted = children.dropna(subset=list(key)).groupBy(*key).agg(*named(child_rows="count(*)"))
-    return counted.join(parents.select(*key).distinct(), list(key), "left_anti")
+    """The non-null child keys without a parent, with their number of distinct ``child_rows``."""
+    known = parents.select(*key).distinct()
+    orphans = lookup(children.dropna(subset=list(key)), known, key, "left_anti")
+    return orphans.distinct().groupBy(*key).agg(*named(child_rows="count(*)"))
 
 
 def require_none(findings: DataFrame, what: str) -> None:

@@ -9,16 +9,19 @@ from larder.defaults import AS_OF, FIRST_RUN, PREVIOUS_RUN
 from larder.functions.expressions import literal
 from larder.marts.ledger import last_months_payouts
 from larder.marts.pay import CODED
+from larder.marts.payouts import all_payouts
 from larder.marts.settlement import stored_settlement
 from larder.operators.batching import high_water_mark, next_batch
 from larder.operators.joins import union_all
 from larder.plans import increments
 from larder.plans.recovery import recovery_drill
 from larder.plans.runs import run_warehouse
+from larder.plans.upkeep import set_aside
 from larder.session import in_parallel
 from larder.sources.catalog import DOCUMENT_SOURCES, Sources
 from larder.sources.cursor_table import saved_positions
 from larder.staging.landing import open_sources
+from larder.star.layer import load_star
 from larder.storage.scratch import materialize
 from larder.storage.warehouse import Warehouse
 
@@ -36,24 +39,7 @@ def warehouse_end_to_end(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     run_warehouse(warehouse, open_sources(spark, source_dir), as_of)
-    shared = ("orders_count", "orders_total_sum", "order_processing_fee")
-    restaurants = stored_settlement(warehouse).selectExpr(
-        "'settlement' AS mart",
-        "restaurant_id AS payee_id",
-        "restaurant_name AS payee_name",
-        "settlement_date AS period_start",
-        *shared,
-        "restaurant_reward_sum AS reward_sum",
-    )
-    couriers = last_months_payouts(warehouse, as_of, CODED).selectExpr(
-        "'ledger' AS mart",
-        "courier_id AS payee_id",
-        "courier_name AS payee_name",
-        "make_date(settlement_year, settlement_month, 1) AS period_start",
-        *shared,
-        "courier_reward_sum AS reward_sum",
-    )
-    return restaurants.unionByName(couriers)
+    return all_payouts(stored_settlement(warehouse), last_months_payouts(warehouse, as_of, CODED))
 
 
 def warehouse_restart(
@@ -72,6 +58,15 @@ def warehouse_restart(
     return recovery_drill(warehouse, sources, first_run, previous_run, as_of)
 
 
+def load_exceptions(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Bring the star up to date, and count by reason the rows that it rejected or keeps waiting."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_star(warehouse, open_sources(spark, source_dir))
+    return set_aside(warehouse)
+
+
 def advance_cursors(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -26,6 +26,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self.file_system.listStatus(self.handle)]
 
+    def matches(self) -> list["Location"]:
+        """What this path matches as a pattern with wildcards."""
+        found = self.file_system.globStatus(self.handle) or []
+        return [Location(self.spark, entry.getPath().toString()) for entry in found]
+
     def read_json(self) -> Any:
         """The value in this file."""
         stream = self.file_system.open(self.handle)

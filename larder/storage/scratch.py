@@ -31,13 +31,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/larder-{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from Parquet.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back from Parquet, by default in their own session.
 
     This cuts lineage, and later plans prune its columns and know its true size. The copy goes at
     the end of the enclosing ``scratch_scope``, or else with the session.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     copy = Location(spark, new_folder(spark, "scratch"))
     rows.write.options(**NO_SUCCESS_FILE).parquet(copy.path)
     made = _made_in_scope.get()

@@ -9,6 +9,7 @@ A table has one writer at a time. Nothing is ever overwritten or removed.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from larder.storage.scratch import NO_SUCCESS_FILE
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
+DECLARATION = "_declaration.json"
 
 # Up to this many rows, joining a whole table is cheaper than working out which part is needed.
 SMALL_TABLE_ROWS = 2_000_000
@@ -55,6 +57,11 @@ class TableSpec:
     insert_only: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, fields: Mapping[str, Any]) -> "TableSpec":
+        """The declaration that a table has recorded."""
+        return cls(**{**fields, **{name: tuple(fields[name]) for name in ("key", "partition_by")}})
+
     @property
     def short_name(self) -> str:
         """The name without the layer."""
@@ -94,13 +101,12 @@ class Table:
         self._journal = Journal(spark, f"{self.path}/_journal")
 
     def create(self) -> None:
-        """Record the declared schema if the table is new; fail if it was created with another."""
-        declared = {"columns": ddl(self.spec.columns), "key": list(self.spec.key)}
-        record = Location(self.spark, f"{self.path}/_schema.json")
+        """Record the declaration if the table is new; fail if it was created with another."""
+        record = Location(self.spark, f"{self.path}/{DECLARATION}")
         if not record.exists():
-            record.create_json(declared)
-        elif record.read_json() != declared:
-            raise ValueError(f"{self.path} was created with another schema")
+            record.create_json(asdict(self.spec))
+        elif TableSpec.from_json(record.read_json()) != self.spec:
+            raise ValueError(f"{self.path} was created with another declaration")
 
     def version(self) -> int:
         """The number of the last recorded write, 0 before the first."""
@@ -181,6 +187,7 @@ class Table:
         return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
 
     def _add_batch(self, rows: DataFrame) -> tuple[int, int, int]:
+        self.create()
         spec = self.spec
         batch = max([self.version(), *self._batches_on_disk()]) + 1
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.storage.cursors import Cursors
+from larder.storage.files import Location
 from larder.storage.scratch import new_folder
-from larder.storage.table import Table, TableSpec
+from larder.storage.table import DECLARATION, Table, TableSpec
 
 
 def rejects_of(load: str) -> TableSpec:
@@ -25,6 +26,11 @@ class Warehouse:
         """The stored table of a declaration."""
         return Table(self.spark, self.root, spec)
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been created here, by whichever job."""
+        records = Location(self.spark, f"{self.root}/*/*/{DECLARATION}").matches()
+        return [self.table(TableSpec.from_json(record.read_json())) for record in records]
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table."""
         return self.table(spec).read()
