@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from larder.functions.expressions import struct_of
-from larder.functions.payloads import with_computed, with_fields
-from larder.functions.text import read_amount, read_integer
+from larder.functions.money import MONEY
+from larder.functions.payloads import with_fields
 from larder.operators.parallelism import spread
 
 RANK_EVENT = "user_rank"
 BALANCE_EVENT = "user_balance"
 
-_FIELDS = "user_id string, rank_id string, rank_name string, rank_award string, balance string"
+_RANK_FIELDS = {"rank_id": "bigint", "rank_name": "string", "rank_award": MONEY}
+_FIELDS = {"user_id": "bigint", **_RANK_FIELDS, "balance": MONEY}
 
 
 def decode_account_events(outbox: DataFrame, *event_types: str) -> DataFrame:
@@ -22,22 +22,17 @@ def decode_account_events(outbox: DataFrame, *event_types: str) -> DataFrame:
     wanted = ", ".join(f"'{name}'" for name in event_types or (RANK_EVENT, BALANCE_EVENT))
     events = with_fields(spread(outbox.where(f"event_type IN ({wanted})")), "event_value", _FIELDS)
     is_rank = f"event_type = '{RANK_EVENT}'"
-    typed = struct_of(
-        [
-            f"{read_integer('doc.user_id')} AS user_id",
-            f"if({is_rank}, {read_integer('doc.rank_id')}, NULL) AS rank_id",
-            f"if({is_rank}, doc.rank_name, NULL) AS rank_name",
-            f"if({is_rank}, {read_amount('doc.rank_award')}, NULL) AS rank_award",
-            f"if({is_rank}, NULL, {read_amount('doc.balance')}) AS balance",
-        ]
-    )
-    has_rank = "rank_id IS NOT NULL AND rank_name IS NOT NULL AND rank_award IS NOT NULL"
-    valid = f"user_id IS NOT NULL AND if({is_rank}, {has_rank}, balance IS NOT NULL)"
-    return (
-        with_computed(events, "typed", typed)
-        .selectExpr("id AS event_id", "event_type", "event_ts", "typed.*")
-        .selectExpr("*", f"{valid} AS valid")
+    typed = events.selectExpr(
+        "id AS event_id",
+        "event_type",
+        "event_ts",
+        "doc.user_id",
+        *(f"if({is_rank}, doc.{name}, NULL) AS {name}" for name in _RANK_FIELDS),
+        f"if({is_rank}, NULL, doc.balance) AS balance",
     )
+    has_rank = " AND ".join(f"{name} IS NOT NULL" for name in _RANK_FIELDS)
+    valid = f"user_id IS NOT NULL AND ({has_rank} OR balance IS NOT NULL)"
+    return typed.selectExpr("*", f"{valid} AS valid")
 
 
 def valid_account_events(outbox: DataFrame, *event_types: str) -> DataFrame:

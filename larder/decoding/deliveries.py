@@ -13,7 +13,7 @@ _OPTIONAL = ("order_sum", "tip_sum")
 
 def decode_couriers(records: DataFrame) -> DataFrame:
     """Courier records with the ``courier_id`` and ``courier_name`` of their payload."""
-    return with_fields(records, "payload", "_id string, name string").selectExpr(
+    return with_fields(records, "payload", {"_id": "string", "name": "string"}).selectExpr(
         "load_seq",
         "fetched_at",
         "payload",

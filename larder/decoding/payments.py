@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from larder.functions.expressions import first_match, struct_of
+from larder.functions.expressions import first_match
 from larder.functions.money import MONEY
 from larder.functions.payloads import with_computed, with_fields
-from larder.functions.text import read_amount, read_integer, read_second
+from larder.functions.text import read_second
 from larder.operators.parallelism import spread
 from larder.operators.versions import last_per_key
-from larder.storage.table import ddl
 
 PAYMENT_EVENT = "bonus_transaction"
 
@@ -22,58 +21,44 @@ LINE = {
     "bonus_grant": MONEY,
 }
 
-_FIELDS = (
-    "user_id string, order_id string, order_date string, "
-    f"product_payments array<struct<{ddl(dict.fromkeys(LINE, 'string'))}>>"
-)
-
-
-def _typed_field(name: str) -> str:
-    text = f"line.{name}"
-    readers = {"string": text, "int": read_integer(text, "int"), MONEY: read_amount(text)}
-    return f"{readers[LINE[name]]} AS {name}"
+_FIELDS = {
+    "user_id": "bigint",
+    "order_id": "string",
+    "order_date": "string",
+    "product_payments": [LINE],
+}
 
 
 def decode_payments(outbox: DataFrame) -> DataFrame:
     """One row per payment event, with its typed ``lines``.
 
-    ``problem`` says why an event is invalid, and ``payload`` then keeps its text. One bad line
-    invalidates its event; an event without lines is valid.
+    ``problem`` names the first faulty field of an invalid event, and ``payload`` then keeps its
+    text. One incomplete or negative line invalidates its event; an event without lines is valid.
     """
     events = spread(outbox.where(f"event_type = '{PAYMENT_EVENT}'"))
-    typed_line = struct_of(map(_typed_field, LINE))
-    payment = struct_of(
-        [
-            "doc IS NOT NULL AS is_object",
-            f"{read_integer('doc.user_id')} AS user_id",
-            "doc.order_id AS order_id",
-            f"{read_second('doc.order_date')} AS order_date",
-            f"transform(doc.product_payments, line -> {typed_line}) AS lines",
-        ]
+    typed = with_fields(events, "event_value", _FIELDS).selectExpr(
+        "id AS event_id",
+        "event_ts",
+        "doc.user_id",
+        "doc.order_id",
+        f"{read_second('doc.order_date')} AS order_date",
+        "doc.product_payments AS lines",
+        "doc IS NOT NULL AS is_object",
+        "event_value",
+    )
+    sound = " AND ".join(
+        f"line.{name} {'IS NOT NULL' if kind == 'string' else '>= 0'}" for name, kind in LINE.items()
     )
-    incomplete = " OR ".join(f"line.{name} IS NULL" for name in LINE)
-    negative = " OR ".join(f"line.{name} < 0" for name in LINE if LINE[name] != "string")
     problem = first_match(
         {
-            "not_an_object": "NOT payment.is_object",
-            "user_id": "payment.user_id IS NULL",
-            "order_id": "payment.order_id IS NULL",
-            "order_date": "payment.order_date IS NULL",
-            "product_payments": "payment.lines IS NULL",
-            "line_incomplete": f"exists(payment.lines, line -> {incomplete})",
-            "line_negative": f"exists(payment.lines, line -> {negative})",
+            "not_an_object": "NOT is_object",
+            **{name: f"{name} IS NULL" for name in ("user_id", "order_id", "order_date")},
+            "product_payments": "lines IS NULL",
+            "line": f"forall(lines, line -> {sound}) IS NOT TRUE",
         }
     )
-    decoded = with_computed(with_fields(events, "event_value", _FIELDS), "payment", payment)
-    return decoded.selectExpr(
-        "id AS event_id",
-        "event_ts",
-        "payment.user_id",
-        "payment.order_id",
-        "payment.order_date",
-        "payment.lines",
-        f"{problem} AS problem",
-        "if(problem IS NULL, NULL, event_value) AS payload",
+    return with_computed(typed, "problem", problem).selectExpr(
+        "* EXCEPT (is_object, event_value)", "if(problem IS NULL, NULL, event_value) AS payload"
     )
 
 

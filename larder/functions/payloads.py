@@ -1,26 +1,42 @@
 """Reading fields out of JSON text, and writing typed documents as JSON text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from larder.functions.expressions import struct_of
+from larder.functions.money import MONEY
+from larder.functions.text import read_amount, read_integer
+
+# Field names and their types: text, a whole-number type, money, or [fields] for a list of objects.
+Fields = Mapping[str, "str | list[Fields]"]
+
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'misfit')"
+)
 _DOCUMENT_FORMAT = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss')"
 
-# ``from_json`` passes a bare number through a double on its way to a string field. Whole numbers
-# and ordinary prices keep their spelling; a payload with any other number has its numbers quoted.
+# ``from_json`` passes a bare number through a double on its way to a text field, which only whole
+# numbers and ordinary prices survive. And it is lenient with a quoted number in a decimal field.
 _SAFE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}+\.(?:\d[1-9]|\d))[\s,}]"
-_FRAGILE_NUMBER = rf":\s*+(?=[-\d])(?!{_SAFE_NUMBER})"
+_FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SAFE_NUMBER})"
+_QUOTED_NUMBER = r'"(?:[-+.,eE\p{Nd}]++|\\u....)++"'
+_BEFORE_VALUE = r":(?<!\d:)\s*+"
 _UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_UP_TO_FIELD_VALUE = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+["\d-]))*+:\s*+)'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 
 
 def keep_digits(text: str) -> str:
     """JSON text from which ``from_json`` reads every number into a string exactly as written."""
     quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"$2"')"""
-    return f"if({text} RLIKE r'{_FRAGILE_NUMBER}', {quoted}, {text})"
+    return f"if({text} RLIKE r'{_BEFORE_VALUE}{_FRAGILE_NUMBER}', {quoted}, {text})"
 
 
-def enclosed(text: str) -> str:
+def _enclosed(text: str) -> str:
     """JSON text as the first of two array elements, the second being null.
 
     Spark's JSON readers stop after the first value. Enclosed, text with anything behind that
@@ -29,6 +45,35 @@ def enclosed(text: str) -> str:
     return f"concat('[', {text}, ',null]')"
 
 
+def _first_of_pair(pair: str) -> str:
+    return f"if(size({pair}) = 2 AND get({pair}, 1) IS NULL, get({pair}, 0), NULL)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for a value that is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _struct_type(fields: Fields, leaf: str | None = None) -> str:
+    def field_type(kind: str | list[Fields]) -> str:
+        return f"array<{_struct_type(kind[0], leaf)}>" if isinstance(kind, list) else leaf or kind
+
+    return f"struct<{', '.join(f'{name} {field_type(kind)}' for name, kind in fields.items())}>"
+
+
+def _read_strictly(texts: str, fields: Fields) -> str:
+    def read(name: str, kind: str | list[Fields]) -> str:
+        text = f"{texts}.{name}"
+        if isinstance(kind, list):
+            return f"transform({text}, {name} -> {_read_strictly(name, kind[0])})"
+        if kind == "string":
+            return text
+        return read_amount(text) if kind == MONEY else read_integer(text, kind)
+
+    values = struct_of(f"{read(name, kind)} AS {name}" for name, kind in fields.items())
+    return f"if({texts} IS NULL, NULL, {values})"
+
+
 def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 
@@ -37,16 +82,35 @@ def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def with_fields(rows: DataFrame, text: str, fields: str) -> DataFrame:
-    """Add the struct ``doc`` with the given fields of the JSON object in ``text``.
+def with_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
+    """Add the struct ``doc`` with the given fields of the JSON object in column ``text``.
 
-    A string field holds the value as written, quoted or not, and of a repeated key the last
-    counts. ``doc`` is null unless the text is exactly one JSON object.
+    A field is read from its text as written, quoted or not, by the rules of ``functions.text``;
+    of a repeated key the last counts. ``doc`` is null unless the text is exactly one JSON object.
+
+    Most payloads hold only plain, bare numbers, which Spark's typed parser reads to the same values
+    several times faster. The rest, and any that it stumbles on, are read as text field by field.
     """
-    pair = f"from_json({enclosed(keep_digits(text))}, 'array<struct<{fields}>>', {_STRICT})"
-    return with_computed(rows, "_pair", pair).selectExpr(
-        "* EXCEPT (_pair)", "if(size(_pair) = 2 AND get(_pair, 1) IS NULL, _pair[0], NULL) AS doc"
+    unusual = f"{text} RLIKE r'{_BEFORE_VALUE}(?:{_FRAGILE_NUMBER}|{_QUOTED_NUMBER})'"
+    typed_pair = (
+        f"""from_json(concat('{{"pair":', {_enclosed(text)}, '}}'),"""
+        f" 'pair array<{_struct_type(fields)}>, misfit string', {_STRICT})"
+    )
+    text_type = _struct_type(fields, "string")
+    text_pair = f"from_json({_enclosed(keep_digits(text))}, 'array<{text_type}>', {_STRICT})"
+    read_pair = f"transform({text_pair}, texts -> {_read_strictly('texts', fields)})"
+    doc = (
+        f"if(_quick IS NOT NULL AND _quick.misfit IS NULL, {_first_of_pair('_quick.pair')},"
+        f" {_let('pair', read_pair, _first_of_pair('pair'))})"
     )
+    attempted = with_computed(rows, "_quick", f"if({unusual}, NULL, {typed_pair})")
+    return with_computed(attempted, "doc", doc).drop("_quick")
+
+
+def skeleton(text: str) -> str:
+    """JSON text with every field's string or number blanked, and valid only if ``text`` is."""
+    blankable = f'(?:("){_STRING_BODY}"|{_NUMBER})'
+    return f"regexp_replace({text}, r'{_UP_TO_FIELD_VALUE}{blankable}', '$1$20$2')"
 
 
 def _sorted_fields(value: str, data_type: DataType, depth: int = 0) -> str:

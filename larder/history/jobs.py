@@ -9,7 +9,6 @@ from larder.functions.expressions import literal
 from larder.history import orders, restaurants
 from larder.history.couriers import listing_changes
 from larder.history.ranks import RANK_HISTORY, rank_intervals
-from larder.operators.batching import instalments
 from larder.staging.landing import open_sources
 from larder.star.layer import Load
 from larder.storage.warehouse import Warehouse
@@ -30,9 +29,9 @@ def upsert_by_key(
     order_docs = open_sources(spark, source_dir).read("order_docs")
     is_new = f"fetched_at > {literal(previous_run)}"
     if not table.version():
-        orders.merge_order_states(table, order_docs.where(f"NOT {is_new}"), "load_seq")
+        orders.overwrite_orders(table, order_docs.where(f"NOT {is_new}"))
     before = table.read()
-    orders.merge_order_states(table, order_docs.where(is_new), "load_seq")
+    orders.overwrite_orders(table, order_docs.where(is_new))
     return orders.merge_actions(before, table.read())
 
 
@@ -43,7 +42,7 @@ def upsert_selected_columns(
     warehouse, spec = Warehouse(spark, warehouse_dir), restaurants.PRICE_LIST
     restaurant_docs = open_sources(spark, source_dir).read("restaurant_docs")
     increment = warehouse.cursors.increment(spec.name, restaurant_docs, "load_seq")
-    for batch in instalments(increment.rows, "load_seq", batches):
+    for batch in increment.parts(batches):
         restaurants.merge_price_list(warehouse.table(spec), batch)
     increment.commit()
     return warehouse.read(spec).drop("load_seq")
@@ -56,7 +55,7 @@ def assign_surrogate_keys(
     warehouse, spec = Warehouse(spark, warehouse_dir), orders.ORDER_NUMBERS
     order_docs = open_sources(spark, source_dir).read("order_docs")
     increment = warehouse.cursors.increment(spec.name, order_docs, "load_seq")
-    for batch in instalments(increment.rows, "load_seq", batches):
+    for batch in increment.parts(batches):
         orders.number_orders(warehouse.table(spec), batch)
     increment.commit()
     return warehouse.read(spec)

@@ -43,8 +43,14 @@ def number_orders(numbers: Table, order_docs: DataFrame) -> None:
     insert_missing(numbers, arrivals, number_by=["first_load_seq"])
 
 
-def merge_order_states(states: Table, order_docs: DataFrame, *order: str) -> None:
-    """Keep, per order, the version that is last in the given order. Its nulls overwrite too."""
+def overwrite_orders(states: Table, order_docs: DataFrame) -> None:
+    """Store each order's last arrival in a batch, whatever its date. Its nulls overwrite too."""
+    upsert(states, last_per_key(flat_orders(order_docs), ["order_key"], ["load_seq"]))
+
+
+def merge_current_orders(states: Table, order_docs: DataFrame) -> None:
+    """Keep each order's latest version, whichever batch brings it."""
+    order = ("update_ts", "load_seq")
     upsert(states, last_per_key(flat_orders(order_docs), ["order_key"], order), when=later(*order))
 
 

@@ -11,7 +11,7 @@ from larder.functions.times import previous_month
 from larder.marts.mart import Mart
 from larder.marts.pay import CODED, DOCUMENTED, PayScheme
 from larder.marts.settlement import PROCESSING_FEE
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, union_all
 from larder.operators.merge import within
 from larder.operators.versions import last_per_key
 from larder.star.tables import FCT_DELIVERIES
@@ -111,12 +111,18 @@ def pay_last_month(warehouse: Warehouse, star: Star, as_of: date, scheme: PaySch
 
 
 def last_months_payouts(warehouse: Warehouse, as_of: date, scheme: PayScheme) -> DataFrame:
-    """Each courier's stored payout for the month before ``as_of``."""
+    """Each courier's stored payout for the month before ``as_of``.
+
+    Where years are pooled, a courier's latest row covers the earlier ones, even if quarantined.
+    """
+    mart = PAYOUTS[scheme]
     due = _is_paid_for(previous_month(as_of), scheme, "settlement_year", "settlement_month")
-    stored = warehouse.read(PAYOUTS[scheme].table).where(due)
-    if scheme.pools_years:
-        return last_per_key(stored, ["courier_id"], ["settlement_year"])
-    return stored
+    paid = warehouse.read(mart.table).where(due)
+    if not scheme.pools_years:
+        return paid
+    refused = warehouse.read(mart.quarantine).where(due).selectExpr(*mart.table.key, "reason")
+    latest = last_per_key(union_all([paid, refused]), ["courier_id"], ["settlement_year"])
+    return latest.where("reason IS NULL").drop("reason")
 
 
 def update_payouts(warehouse: Warehouse, as_of: date) -> None:

@@ -56,7 +56,6 @@ def instalments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     if count < 2:
         return [rows]
     shares = ", ".join(str(part / count) for part in range(1, count))
-    cuts = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0]
-    cuts = cuts or [0] * (count - 1)
+    cuts = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0] or []
     *parts, last = (rows_after(rows, column, after) for after in (None, *cuts))
     return [*(part.where(f"{column} <= {literal(cut)}") for part, cut in zip(parts, cuts)), last]

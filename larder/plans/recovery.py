@@ -31,7 +31,7 @@ def run_without_saving_cursors(
 ) -> None:
     """Leave a warehouse in the worst state that a stop can: all data written, no cursor moved."""
     warehouse = Warehouse(spark, root)
-    warehouse.cursors = _UnsavedCursors(spark, warehouse.cursors.folder)
+    warehouse.cursors = _UnsavedCursors(warehouse.folder)
     run_warehouse(warehouse, sources, as_of)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from larder.functions.canonical import with_variant
+from larder.functions.canonical import with_canonical
 from larder.functions.expressions import named
-from larder.functions.payloads import with_computed
+from larder.functions.payloads import skeleton
 from larder.functions.times import seconds_between
 from larder.operators.joins import lookup, union_all
 from larder.operators.ordered import earlier_max, in_order, running_max
@@ -62,25 +62,30 @@ def _field(name: str, variant: str) -> str:
     return f"named_struct('field', {name}, 'json_type', {json_type})"
 
 
+def _shape(variant: str) -> str:
+    """The distinct fields and types of a JSON object; none for any other value."""
+    inner = _field("concat(top.key, '.', sub.key)", "sub.value")
+    in_items = f"transform({_items('top.value')}, i -> transform({_entries('i')}, sub -> {inner}))"
+    fields = f"array({_field('top.key', 'top.value')}) || coalesce(flatten({in_items}), array())"
+    return f"array_distinct(flatten(transform({_entries(variant)}, top -> {fields})))"
+
+
 def field_profile(outbox: DataFrame) -> DataFrame:
     """Per event type, field and JSON type: in how many events it occurs, from when to when.
 
-    Covers top-level keys, and the keys of objects directly inside a top-level array. Events are
-    counted per shape first, since nearly all share a few.
+    Covers top-level keys, and the keys of objects directly inside a top-level array. With their
+    values blanked, nearly all payloads are one of a few texts, and only those few are parsed.
     """
-    inner = _field("concat(top.key, '.', sub.key)", "sub.value")
-    in_items = f"transform({_items('top.value')}, i -> transform({_entries('i')}, sub -> {inner}))"
-    fields = f"array({_field('top.key', 'top.value')}) || coalesce(flatten({in_items}), array())"
-    shape = f"array_distinct(flatten(transform({_entries('doc')}, top -> {fields})))"
-    events = with_computed(with_variant(spread(outbox), "event_value", "doc"), "shape", shape)
-    shapes = (
-        events.selectExpr("id", "event_type", "event_ts", "shape")
+    skeletons = (
+        spread(outbox)
+        .selectExpr("id", "event_type", "event_ts", f"{skeleton('event_value')} AS skeleton")
         .distinct()
-        .groupBy("event_type", "shape")
+        .groupBy("event_type", "skeleton")
         .agg(*named(events="count(*)", first_ts="min(event_ts)", last_ts="max(event_ts)"))
     )
     return (
-        shapes.selectExpr("*", "inline(shape)")
+        with_canonical(skeletons, "skeleton", "canonical")
+        .selectExpr("*", f"inline({_shape('try_parse_json(canonical)')})")
         .groupBy("event_type", "field", "json_type")
         .agg(*named(event_count="sum(events)", first_ts="min(first_ts)", last_ts="max(last_ts)"))
     )

@@ -71,8 +71,10 @@ def delivery_percentiles(delivered_orders: DataFrame) -> DataFrame:
     )
 
 
-def frequent_products(lines: DataFrame, share: float) -> DataFrame:
-    """The products estimated to be in at least ``share`` of all lines, in one pass."""
+def frequent_products(payments: DataFrame, share: float) -> DataFrame:
+    """The products estimated to be in at least ``share`` of all lines of distinct payments."""
+    events = payments.selectExpr("event_id", "lines.product_id AS products").distinct()
+    lines = events.selectExpr("explode(products) AS product_id")
     places = min(int(1 / share) + 1, _TRACKED_PRODUCTS)
     counted = lines.selectExpr(
         f"approx_top_k(product_id, {places}, {_TRACKED_PRODUCTS}) AS top", "count(*) AS total_lines"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.decoding.payments import payment_lines, valid_payments
+from larder.decoding.payments import valid_payments
 from larder.history.restaurants import price_intervals
 from larder.marts.ledger import MONTHLY_LEDGER, ledger, monthly_ledger_rows
 from larder.marts.payouts import all_payouts
@@ -165,5 +165,5 @@ def approx_frequent_products(
 
     The default share reports every product above 0.1% of the lines and none below 0.05%.
     """
-    lines = payment_lines(valid_payments(open_sources(spark, source_dir).read("bonus_outbox")))
-    return estimates.frequent_products(lines, share)
+    payments = valid_payments(open_sources(spark, source_dir).read("bonus_outbox"))
+    return estimates.frequent_products(payments, share)

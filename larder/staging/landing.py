@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.operators.batching import rows_after
 from larder.sources.catalog import Sources, arrival_column
 from larder.staging.tables import LANDED, LOGS
-from larder.storage.files import Location
+from larder.storage.cursors import CURSORS
+from larder.storage.files import Folder
 from larder.storage.table import Table
 from larder.storage.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ def landed_sources(warehouse: Warehouse) -> Sources:
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     """Whether a folder holds a loaded warehouse rather than source tables."""
-    return Location(spark, Warehouse(spark, folder).cursors.folder).exists()
+    return Folder(spark, folder).has(CURSORS)
 
 
 def open_sources(spark: SparkSession, folder: str) -> Sources:

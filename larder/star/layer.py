@@ -22,7 +22,6 @@ from larder.star.tables import (
     DIM_USERS,
     FCT_DELIVERIES,
     FCT_PRODUCT_SALES,
-    USER_ACCOUNTS,
 )
 from larder.star.timestamps import (
     DELIVERY_TIMES_LOAD,
@@ -32,7 +31,6 @@ from larder.star.timestamps import (
 )
 from larder.star.users import merge_users
 from larder.storage.scratch import scratch_scope
-from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
 
 
@@ -42,25 +40,25 @@ class Load:
 
     Attributes:
         name: Names the load's cursor and its rejects.
-        waits_for: The tables whose growth may release rows that this load holds back.
+        waits_for: The loads whose progress may release rows that this one holds back.
     """
 
     name: str
     source: str
     merge: Callable[[Warehouse, DataFrame], None]
-    waits_for: tuple[TableSpec, ...] = ()
+    waits_for: tuple["Load", ...] = ()
 
     def run(self, warehouse: Warehouse, sources: Sources) -> None:
         """Merge the rows past the cursor, then save it. With no news at all, write nothing."""
         cursors = warehouse.cursors
         rows = sources.read(self.source)
         increment = cursors.increment(self.name, rows, arrival_column(self.source))
-        parents = warehouse.versions(*self.waits_for)
-        if increment.is_empty and parents == cursors.get(self.name).get("parent_versions", {}):
+        parents = {parent.name: cursors.get(parent.name) for parent in self.waits_for}
+        if increment.is_empty and parents == cursors.get(self.name).get("parents", {}):
             return
         with scratch_scope():
             self.merge(warehouse, increment.rows)
-        increment.commit(parent_versions=parents)
+        increment.commit(parents=parents)
 
 
 USERS = Load(DIM_USERS.name, "user_docs", merge_users)
@@ -68,10 +66,12 @@ RESTAURANTS = Load(DIM_RESTAURANTS.name, "restaurant_docs", merge_restaurants)
 COURIERS = Load(DIM_COURIERS.name, "courier_records", merge_couriers)
 ORDER_TIMES = Load(ORDER_TIMES_LOAD, "order_docs", merge_order_times)
 DELIVERY_TIMES = Load(DELIVERY_TIMES_LOAD, "delivery_records", merge_delivery_times)
-PRODUCTS = Load(DIM_PRODUCTS.name, "restaurant_docs", merge_products, (DIM_RESTAURANTS,))
-ORDERS = Load(DIM_ORDERS.name, "order_docs", merge_orders, (DIM_RESTAURANTS, USER_ACCOUNTS))
-DELIVERIES = Load(FCT_DELIVERIES.name, "delivery_records", merge_deliveries, (DIM_COURIERS,))
-SALES = Load(FCT_PRODUCT_SALES.name, "bonus_outbox", merge_sales, (DIM_ORDERS, DIM_PRODUCTS))
+PRODUCTS = Load(DIM_PRODUCTS.name, "restaurant_docs", merge_products, (RESTAURANTS,))
+ORDERS = Load(DIM_ORDERS.name, "order_docs", merge_orders, (USERS, RESTAURANTS, ORDER_TIMES))
+DELIVERIES = Load(
+    FCT_DELIVERIES.name, "delivery_records", merge_deliveries, (COURIERS, DELIVERY_TIMES)
+)
+SALES = Load(FCT_PRODUCT_SALES.name, "bonus_outbox", merge_sales, (ORDERS, PRODUCTS))
 
 # The loads of one wave are independent of each other and need all earlier waves.
 Waves = Sequence[Sequence[Load]]

@@ -57,6 +57,15 @@ def with_waiting(candidates: DataFrame, waiting: Table) -> DataFrame:
     return candidates.selectExpr(*held.columns).unionByName(held)
 
 
+def hold_back(waiting: Table, resolved: DataFrame, once: Callable[[], None]) -> None:
+    """Leave in the waiting room just the rows that still miss a parent.
+
+    The others leave only ``once`` they are stored, so a stop in between loses none.
+    """
+    held = resolved.where("missing_parent IS NOT NULL")
+    waiting.replace(held.dropDuplicates(list(waiting.spec.key)), once)
+
+
 def admit(
     warehouse: Warehouse,
     candidates: DataFrame,
@@ -64,11 +73,8 @@ def admit(
     parents: tuple[Parent, ...],
     store: Callable[[Warehouse, DataFrame], None],
 ) -> None:
-    """Store the new and waiting rows whose parents are known, and hold the rest for a later run.
-
-    Rows leave the waiting room only after they are stored, so a stop in between loses none.
-    """
+    """Store the new and waiting rows whose parents are known, and hold the rest for a later run."""
     waiting = warehouse.table(room)
     resolved = materialize(resolve(warehouse, with_waiting(candidates, waiting), *parents))
-    store(warehouse, resolved.where("missing_parent IS NULL").drop("missing_parent"))
-    waiting.replace(resolved.where("missing_parent IS NOT NULL").dropDuplicates(list(room.key)))
+    ready = resolved.where("missing_parent IS NULL").drop("missing_parent")
+    hold_back(waiting, resolved, once=lambda: store(warehouse, ready))

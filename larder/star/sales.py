@@ -14,7 +14,7 @@ from larder.operators.joins import lookup, without_ids
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.session import in_parallel
-from larder.star.parents import Parent, resolve, waiting_room, with_waiting
+from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_waiting
 from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES
 from larder.storage.scratch import materialize
 from larder.storage.table import ddl
@@ -87,9 +87,7 @@ def merge_sales(warehouse: Warehouse, outbox: DataFrame) -> None:
     def admit() -> None:
         candidates = with_waiting(payments.where("problem IS NULL"), waiting)
         resolved = resolve_payments(warehouse, candidates)
-        store_sales(warehouse, resolved.lines)
-        held = resolved.events.where("missing_parent IS NOT NULL")
-        waiting.replace(held.dropDuplicates(["event_id"]))
+        hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, resolved.lines))
 
     in_parallel(
         warehouse.spark,

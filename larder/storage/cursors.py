@@ -6,13 +6,16 @@ same rows again, which is harmless because every merge is idempotent.
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from larder.functions.expressions import literal
-from larder.operators.batching import Position, batch_end, rows_after
-from larder.storage.files import Journal
+from larder.operators.batching import Position, batch_end, instalments, rows_after
+from larder.storage.files import Folder, Journal
+
+CURSORS = "cursors"
 
 # The names under which a setting holds its position, and where staging starts without one.
 LAST_ID = "last_loaded_id"
@@ -24,9 +27,8 @@ START_TIME = datetime(2022, 1, 1)
 class Cursors:
     """One JSON setting per workflow, with its earlier values kept beside it."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self.folder = folder
+    def __init__(self, root: Folder):
+        self._journal = cache(lambda workflow: Journal(root, f"{CURSORS}/{workflow}"))
 
     def get(self, workflow: str) -> dict[str, Any]:
         """A workflow's setting; empty if it never ran."""
@@ -70,10 +72,7 @@ class Cursors:
         unread = rows_after(source, column, after)
         end = batch_end(unread, column, size)
         rows = unread.limit(0) if end is None else unread.where(f"{column} <= {literal(end)}")
-        return Increment(rows, after, end, self, workflow, name)
-
-    def _journal(self, workflow: str) -> Journal:
-        return Journal(self._spark, f"{self.folder}/{workflow}")
+        return Increment(rows, column, after, end, self, workflow, name)
 
 
 @dataclass(frozen=True)
@@ -81,6 +80,7 @@ class Increment:
     """The source rows after one position and up to another, waiting to be loaded."""
 
     rows: DataFrame
+    column: str
     after: Position | None
     end: Position | None
     cursors: Cursors
@@ -92,6 +92,10 @@ class Increment:
         """Whether the source had nothing new."""
         return self.end is None
 
+    def parts(self, count: int) -> list[DataFrame]:
+        """The rows as ``count`` batches of rising ids; none if there are no rows."""
+        return [] if self.is_empty else instalments(self.rows, self.column, count)
+
     def commit(self, **values: Any) -> None:
         """Move the cursor past these rows, saving further ``values`` with it."""
         moved = {} if self.is_empty else {self.setting_name: self.end}

@@ -1,79 +1,95 @@
 """Small bookkeeping files, on any file system that Spark can reach."""
 
 import json
+from bisect import bisect_left
+from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-class Location:
-    """A path on the session's Hadoop file systems: local, HDFS or an object store."""
+class Folder:
+    """A folder on one of the session's Hadoop file systems: local, HDFS or an object store.
+
+    Methods take paths relative to it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self.handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self.file_system = self.handle.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        """Whether there is a file or folder here."""
-        return self.file_system.exists(self.handle)
-
-    def names(self) -> list[str]:
-        """The names directly inside this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self.file_system.listStatus(self.handle)]
-
-    def matches(self) -> list["Location"]:
-        """What this path matches as a pattern with wildcards."""
-        found = self.file_system.globStatus(self.handle) or []
-        return [Location(self.spark, entry.getPath().toString()) for entry in found]
-
-    def read_json(self) -> Any:
-        """The value in this file."""
-        stream = self.file_system.open(self.handle)
+        self.path = path.rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.file_system = self.handle().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def handle(self, name: str = "") -> Any:
+        """Hadoop's object for a path."""
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self.file_system.mkdirs(self.handle())
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self.file_system.exists(self.handle(name))
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a pattern with wildcards."""
+        found = self.file_system.globStatus(self.handle(pattern)) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def read_json(self, name: str) -> Any:
+        """The value in a file."""
+        stream = self.file_system.open(self.handle(name))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def create_json(self, value: Any) -> None:
+    def create_json(self, name: str, value: Any) -> None:
         """Write a new file that readers see either whole or not at all."""
-        draft = self.handle.suffix(f".{uuid4().hex}.draft")
+        draft = self.handle(f"{name}.{uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:
             stream.write(json.dumps(value).encode())
         finally:
             stream.close()
-        if self.exists() or not self.file_system.rename(draft, self.handle):
-            raise FileExistsError(f"{self.path} was written by another run")
+        if self.has(name) or not self.file_system.rename(draft, self.handle(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another run")
 
 
-class Journal:
-    """A folder of numbered JSON entries, of which the highest is in force."""
+def next_free(after: int, is_taken: Callable[[int], bool]) -> int:
+    """The end of the run of taken numbers that follows ``after``, in logarithmically few probes."""
+    step = 1
+    while is_taken(after + step):
+        after, step = after + step, 2 * step
+    unknown = range(after + 1, after + step)
+    return unknown.start + bisect_left(unknown, True, key=lambda number: not is_taken(number))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
 
-    def numbers(self) -> list[int]:
-        """The numbers of all entries, ascending."""
-        names = Location(self._spark, self._folder).names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+class Journal:
+    """JSON entries numbered from 1 that never change, of which the last is in force."""
+
+    def __init__(self, root: Folder, name: str):
+        self._root = root
+        self._name = name
+        self._seen = 0
+        self._read = lru_cache(maxsize=8)(root.read_json)
 
     def last_number(self) -> int:
         """The number of the entry in force, 0 before the first."""
-        return max(self.numbers(), default=0)
+        self._seen = next_free(self._seen, lambda number: self._root.has(self._file(number))) - 1
+        return self._seen
 
     def get(self, number: int) -> dict[str, Any]:
         """One entry; entry 0 is empty."""
-        return self._entry(number).read_json() if number else {}
+        return dict(self._read(self._file(number))) if number else {}
 
     def put(self, number: int, entry: dict[str, Any]) -> None:
-        """Add an entry. Fails if the number is taken."""
-        self._entry(number).create_json(entry)
+        """Add the entry after the one it builds on. Fails if another writer got there first."""
+        self._root.create_json(self._file(number), entry)
 
-    def _entry(self, number: int) -> Location:
-        return Location(self._spark, f"{self._folder}/{number:09d}.json")
+    def _file(self, number: int) -> str:
+        return f"{self._name}/{number:09d}.json"

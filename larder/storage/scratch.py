@@ -8,11 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.storage.files import Location
+from larder.storage.files import Folder
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,11 +38,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     the end of the enclosing ``scratch_scope``, or else with the session.
     """
     spark = spark or rows.sparkSession
-    copy = Location(spark, new_folder(spark, "scratch"))
+    copy = Folder(spark, new_folder(spark, "scratch"))
     rows.write.options(**NO_SUCCESS_FILE).parquet(copy.path)
     made = _made_in_scope.get()
     if made is None:
-        copy.file_system.deleteOnExit(copy.handle)
+        copy.file_system.deleteOnExit(copy.handle())
     else:
         made.append(copy)
     return spark.read.schema(rows.schema).parquet(copy.path)
@@ -51,11 +51,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the copies that ``materialize`` made inside the block."""
-    made: list[Location] = []
+    made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
         for copy in made:
-            copy.file_system.delete(copy.handle, True)
+            copy.file_system.delete(copy.handle(), True)

@@ -8,15 +8,17 @@ A table has one writer at a time. Nothing is ever overwritten or removed.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import named
 from larder.operators.joins import key_filter
-from larder.storage.files import Journal, Location
+from larder.session import in_parallel
+from larder.storage.files import Folder, Journal, next_free
 from larder.storage.scratch import NO_SUCCESS_FILE
 
 log = logging.getLogger(__name__)
@@ -85,8 +87,10 @@ class TableSpec:
 class TableState:
     """What the journal says about one version of a table."""
 
+    version: int = 0
     batches: Sequence[int] = ()
     rows_written: int = 0
+    last_batch: int = 0
     last_id: int = 0
     compacted: bool = False
 
@@ -94,22 +98,27 @@ class TableState:
 class Table:
     """A declared table inside a warehouse folder."""
 
-    def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
-        self.spark = spark
+    def __init__(self, root: Folder, spec: TableSpec):
+        self.spark = root.spark
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
-        self._journal = Journal(spark, f"{self.path}/_journal")
+        self._root = root
+        self._journal = Journal(root, f"{spec.name}/_journal")
+        self._scan = lru_cache(maxsize=4)(self._scan_batches)
+        self._created = False
 
     def create(self) -> None:
         """Record the declaration if the table is new; fail if it was created with another."""
-        record = Location(self.spark, f"{self.path}/{DECLARATION}")
-        if not record.exists():
-            record.create_json(asdict(self.spec))
-        elif TableSpec.from_json(record.read_json()) != self.spec:
-            raise ValueError(f"{self.path} was created with another declaration")
+        if self._created:
+            return
+        record = f"{self.spec.name}/{DECLARATION}"
+        if not self._root.has(record):
+            self._root.create_json(record, asdict(self.spec))
+        elif TableSpec.from_json(self._root.read_json(record)) != self.spec:
+            raise ValueError(f"{self.spec.name} was created with another declaration")
+        self._created = True
 
     def version(self) -> int:
-        """The number of the last recorded write, 0 before the first."""
+        """The number of recorded writes."""
         return self._journal.last_number()
 
     def state(self, version: int | None = None) -> TableState:
@@ -138,9 +147,9 @@ class Table:
 
     def changes(self, since: int) -> DataFrame:
         """Every row written after a version, including rows replaced again since."""
-        later = [number for number in self._journal.numbers() if number > since]
-        written = [number for number in later if not self.state(number).compacted]
-        return self._visible(self._scan(written))
+        states = map(self.state, range(since + 1, self.version() + 1))
+        written = (state.batches[-1] for state in states if state.batches and not state.compacted)
+        return self._visible(self._scan(tuple(written)))
 
     def touched(self, since: int) -> DataFrame:
         """Every state that the keys written after a version have been in, from that version on."""
@@ -154,62 +163,74 @@ class Table:
         A row whose optional ``_deleted`` column is true takes its key out of the table.
         """
         before = self.state()
-        batch, count, last_id = self._add_batch(rows)
-        if count:
-            total, last_id = before.rows_written + count, max(before.last_id, last_id)
-            self._journal.put(batch, asdict(TableState([*before.batches, batch], total, last_id)))
-        return count
-
-    def replace(self, rows: DataFrame, *, compacted: bool = False) -> int:
-        """Make ``rows`` the whole table. Returns how many there are."""
+        added = self._add_batch(before, rows)
+        if added.batches:
+            batches = [*before.batches, *added.batches]
+            total = before.rows_written + added.rows_written
+            self._record(replace(added, batches=batches, rows_written=total))
+        return added.rows_written
+
+    def replace(self, rows: DataFrame, once: Callable[[], object] = lambda: None) -> None:
+        """Make ``rows`` the whole table.
+
+        The step ``once`` runs while they are written, and must succeed for them to take effect.
+        """
         before = self.state()
-        batch, count, last_id = self._add_batch(rows)
-        if count or before.batches:
-            batches, last_id = [batch] if count else [], max(before.last_id, last_id)
-            self._journal.put(batch, asdict(TableState(batches, count, last_id, compacted)))
-        return count
+        after, _ = in_parallel(self.spark, lambda: self._add_batch(before, rows), once)
+        if after.batches or before.batches:
+            self._record(after)
 
     def compact(self) -> None:
         """Fold all batches into one, which makes reads plain scans again. No row changes."""
-        if len(self.state().batches) > 1:
-            self.replace(self.read(), compacted=True)
+        before = self.state()
+        if len(before.batches) > 1:
+            after = self._add_batch(before, self.read(before.version))
+            self._record(replace(after, compacted=True))
 
     def superseded(self) -> list[str]:
         """The batch folders that the current version doesn't use, for a retention policy."""
-        unused = set(self._batches_on_disk()) - set(self.state().batches)
-        return [self._folder(batch) for batch in sorted(unused)]
+        used = set(map(self._folder, self.state().batches))
+        found = self._root.matches(self._folder("*"))
+        return [f"{self._root.path}/{folder}" for folder in found if folder not in used]
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/batch={batch}"
+    def _folder(self, batch: int | str) -> str:
+        return f"{self.spec.name}/batch={batch}"
 
-    def _batches_on_disk(self) -> list[int]:
-        names = Location(self.spark, self.path).names()
-        return [int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")]
+    def _record(self, state: TableState) -> None:
+        self._journal.put(state.version, asdict(state))
 
-    def _add_batch(self, rows: DataFrame) -> tuple[int, int, int]:
+    def _add_batch(self, before: TableState, rows: DataFrame) -> TableState:
+        """Write a new batch folder. Returns the next state if that batch were the whole table."""
         self.create()
         spec = self.spec
-        batch = max([self.version(), *self._batches_on_disk()]) + 1
+        batch = next_free(before.last_batch, lambda number: self._root.has(self._folder(number)))
         deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
         rows = rows.selectExpr(*spec.typed(rows, list(spec.columns)), deleted)
         if spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
         seen = Observation()
-        last_id = "coalesce(max(id), 0)" if spec.surrogate else "0"
-        rows = rows.observe(seen, *named(count="count(*)", last_id=last_id))
+        greatest_id = "coalesce(max(id), 0)" if spec.surrogate else "0"
+        rows = rows.observe(seen, *named(count="count(*)", greatest_id=greatest_id))
         writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(*spec.partition_by)
-        writer.parquet(self._folder(batch))
+        writer.parquet(f"{self._root.path}/{self._folder(batch)}")
         measured = seen.get
         log.info("%s: wrote %d rows as batch %d", spec.name, measured["count"], batch)
-        return batch, measured["count"], measured["last_id"]
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
+        return TableState(
+            version=before.version + 1,
+            batches=[batch] if measured["count"] else [],
+            rows_written=measured["count"],
+            last_batch=batch,
+            last_id=max(before.last_id, measured["greatest_id"]),
+        )
+
+    def _scan_batches(self, batches: tuple[int, ...]) -> DataFrame:
         columns = {**self.spec.columns, DELETED: "boolean", "batch": "bigint"}
         if not batches:
             nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
-            return self.spark.range(0).limit(0).selectExpr(*nulls)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches))
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        folders = (f"{self._root.path}/{self._folder(batch)}" for batch in batches)
+        base = f"{self._root.path}/{self.spec.name}"
+        return self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*folders)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"NOT {DELETED}").selectExpr(*self.spec.columns)
@@ -220,11 +241,11 @@ class Table:
         near: Callable[[DataFrame], DataFrame] | None = None,
         by_key: bool = False,
     ) -> DataFrame:
-        rows = self._scan(batches)
+        rows = self._scan(tuple(batches))
         if near:
             rows = near(rows)
         if len(batches) > 1 and not self.spec.insert_only:
-            later = self._scan(batches[1:])
+            later = self._scan(tuple(batches[1:]))
             same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.spec.key)
             rows = rows.alias("stored").join(
                 (near(later) if by_key else later).alias("later"),

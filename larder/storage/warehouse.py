@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.storage.cursors import Cursors
-from larder.storage.files import Location
+from larder.storage.files import Folder
 from larder.storage.scratch import new_folder
 from larder.storage.table import DECLARATION, Table, TableSpec
 
@@ -19,17 +19,19 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
-        self.cursors = Cursors(spark, f"{self.root}/cursors")
+        self.folder = Folder(spark, root or new_folder(spark, "warehouse"))
+        self.root = self.folder.path
+        self.cursors = Cursors(self.folder)
+        self._tables: dict[str, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table of a declaration."""
-        return Table(self.spark, self.root, spec)
+        return self._tables.setdefault(spec.name, Table(self.folder, spec))
 
     def stored_tables(self) -> list[Table]:
         """Every table that has been created here, by whichever job."""
-        records = Location(self.spark, f"{self.root}/*/*/{DECLARATION}").matches()
-        return [self.table(TableSpec.from_json(record.read_json())) for record in records]
+        records = map(self.folder.read_json, self.folder.matches(f"*/*/{DECLARATION}"))
+        return [self.table(TableSpec.from_json(record)) for record in records]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table."""

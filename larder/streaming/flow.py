@@ -3,14 +3,15 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.operators.batching import instalments
 from larder.operators.joins import union_all
 from larder.session import in_parallel
 from larder.sources.catalog import SCHEMAS, Sources, arrival_column
+from larder.storage.files import Folder
 from larder.storage.scratch import NO_SUCCESS_FILE, materialize, scratch_scope
 from larder.storage.table import ddl
 from larder.storage.warehouse import Warehouse
@@ -21,7 +22,9 @@ def read_inbox(
 ) -> DataFrame:
     """The stream of the Parquet files that arrive in ``<inbox>/<source>``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl(SCHEMAS[source])).options(**limit).parquet(f"{inbox}/{source}")
+    folder = Folder(spark, f"{inbox}/{source}")
+    folder.create()
+    return spark.readStream.schema(ddl(SCHEMAS[source])).options(**limit).parquet(folder.path)
 
 
 def deliver(rows: DataFrame, inbox: str, source: str) -> None:
@@ -84,12 +87,10 @@ class Flow:
         for source in self.sources:
             number, workflow = arrival_column(source), f"inbox/{self.name}/{source}"
             increments.append(warehouse.cursors.increment(workflow, sources.read(source), number))
-            parts = instalments(increments[-1].rows, number, batches)
+            parts = increments[-1].parts(batches)
             deliveries.append([partial(deliver, part, inbox, source) for part in parts])
-        if all(increment.is_empty for increment in increments):
-            return
-        for together in zip(*deliveries):
-            in_parallel(warehouse.spark, *together)
+        for together in zip_longest(*deliveries):
+            in_parallel(warehouse.spark, *filter(None, together))
             self.drain(warehouse, inbox)
         for increment in increments:
             increment.commit()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.money import MONEY
 from larder.functions.times import month_of
-from larder.history.orders import CURRENT_ORDERS, merge_order_states
+from larder.history.orders import CURRENT_ORDERS, merge_current_orders
 from larder.history.restaurants import merge_name_history
 from larder.marts.ledger import update_monthly_ledger
 from larder.marts.settlement import update_settlement
@@ -53,7 +53,7 @@ def _append_events(warehouse: Warehouse, outbox: DataFrame) -> None:
 
 
 def _upsert_orders(warehouse: Warehouse, order_docs: DataFrame) -> None:
-    merge_order_states(warehouse.table(CURRENT_ORDERS), order_docs, "update_ts", "load_seq")
+    merge_current_orders(warehouse.table(CURRENT_ORDERS), order_docs)
 
 
 def _store_accounts(warehouse: Warehouse, changed_accounts: DataFrame) -> None:

@@ -1,0 +1,288 @@
+"""Brute-force checks of what SQL can't state: ids, JSON text, estimates, models and reruns."""
+
+import json
+import math
+from collections import Counter, defaultdict
+from datetime import date, datetime
+from decimal import Decimal
+from functools import partial
+
+from larder.defaults import AS_OF, FIRST_RUN, PREVIOUS_RUN
+from larder.marts.settlement import MEASURES
+from larder.sources.catalog import DELIVERY_FIELDS, arrival_column
+from larder.staging.tables import COLLECTIONS
+from tests.support import expected, run_sql
+
+CHECKS = {}
+NEW_YEAR = datetime(2023, 1, 1)
+
+
+def checks(*names):
+    def register(check):
+        CHECKS.update(dict.fromkeys(names, check))
+        return check
+
+    return register
+
+
+def stated(name, folder, seen_at=None):
+    return expected(name, folder, seen_at).to_pylist()
+
+
+def source_rows(source, folder):
+    rows = run_sql(f"SELECT * FROM {source}", folder).to_pylist()
+    return {row[arrival_column(source)]: row for row in rows}
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def keyed(rows, *columns):
+    """Rows by key, which must be unique."""
+    by_key = {tuple(row[name] for name in columns): row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
+def exact_value(text):
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal)
+
+
+def sorted_value(text):
+    """The value of JSON text that must have sorted keys and unescaped letters."""
+
+    def in_order(pairs):
+        assert [key for key, _ in pairs] == sorted(dict(pairs))
+        return dict(pairs)
+
+    assert "\\u" not in text
+    return json.loads(text, parse_float=Decimal, parse_int=Decimal, object_pairs_hook=in_order)
+
+
+def closed_orders(folder):
+    return [row for row in stated("dim_orders", folder) if row["order_status"] == "CLOSED"]
+
+
+def timed_deliveries(folder):
+    rows = stated("join_delivery_star", folder)
+    return [row for row in rows if row["seconds_taken"] is not None and row["seconds_taken"] >= 0]
+
+
+@checks("dim_users", "dim_restaurants", "dim_timestamps", "dim_products", "dim_couriers")
+@checks("dim_orders", "fct_deliveries", "fct_product_sales", "upsert_by_key")
+def ids_are_unique_and_positive(rows, folder):
+    assert all(surrogate > 0 for (surrogate,) in keyed(rows, "id"))
+
+
+@checks("stage_order_system")
+def envelopes_hold_their_documents(rows, folder):
+    for collection, staged in grouped(rows, lambda row: row["collection"]).items():
+        ids_are_unique_and_positive(staged, folder)
+        versions = source_rows(COLLECTIONS[collection], folder)
+        for row in staged:
+            assert sorted_value(row["object_value"]) == {
+                name: f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else value
+                for name, value in versions[row["load_seq"]].items()
+                if name not in ("load_seq", "fetched_at")
+            }
+
+
+@checks("stage_couriers")
+def envelopes_hold_their_payloads(rows, folder):
+    ids_are_unique_and_positive(rows, folder)
+    records = source_rows("courier_records", folder)
+    for row in rows:
+        assert sorted_value(row["object_value"]) == exact_value(records[row["load_seq"]]["payload"])
+
+
+@checks("stage_deliveries")
+def envelopes_hold_their_fields(rows, folder):
+    ids_are_unique_and_positive(rows, folder)
+    records = source_rows("delivery_records", folder)
+    for row in rows:
+        sent = {name: records[row["load_seq"]][name] for name in DELIVERY_FIELDS}
+        assert sorted_value(row["object_value"]) == sent
+
+
+@checks("canonicalize_payloads")
+def equal_values_share_a_text_and_a_first_event(rows, folder):
+    events = [row for row in stated("outbox_objects", folder) if row["doc"] is not None]
+    said = {row["id"]: (row["event_type"], exact_value(row["event_value"])) for row in events}
+    results = keyed(rows, "event_id")
+    assert {event_id for (event_id,) in results} == set(said)
+    for row in rows:
+        own = said[row["event_id"]]
+        assert sorted_value(row["canonical"]) == own[1]
+        assert row["first_event_id"] == min(other for other in said if said[other] == own)
+        assert row["canonical"] == results[row["first_event_id"],]["canonical"]
+
+
+@checks("refresh_settlement")
+def changes_lead_from_the_old_settlement_to_the_new(rows, folder):
+    key = ("restaurant_id", "settlement_date")
+    old = keyed(stated("settlement_report", folder, PREVIOUS_RUN), *key)
+    new = keyed(stated("settlement_report", folder), *key)
+    assert set(keyed(rows, *key)) == set(old) | set(new)
+    for day, row in keyed(rows, *key).items():
+        before, after = ([state.get(day, {}).get(name) for name in MEASURES] for state in (old, new))
+        kept = "unchanged" if before == after else "updated"
+        assert [row[name] for name in MEASURES] == after
+        assert row["old_reward_sum"] == before[-1]
+        assert row["change"] == ("inserted" if day not in old else kept if day in new else "deleted")
+
+
+@checks("warehouse_restart")
+def every_run_leaves_what_one_load_would(rows, folder):
+    sizes = {}
+    for run, moment in enumerate((FIRST_RUN, PREVIOUS_RUN, None), 1):
+        for table in stated("load_star_schema", folder, moment):
+            sizes[run, table["table_name"]] = table["row_count"]
+        sizes[run, "settlement_report"] = len(stated("settlement_report", folder, moment))
+    found = keyed(rows, "run_number", "table_name")
+    assert {key: row["row_count"] for key, row in found.items()} == sizes
+    assert not any(row["changed_ids"] for row in rows)
+
+
+@checks("load_exceptions")
+def rows_set_aside_are_those_that_did_not_load(rows, folder):
+    counted = Counter()
+    for row in rows:
+        counted[row["table_name"]] += row["row_count"]
+    for table, queue in (("dim_orders", "order"), ("fct_product_sales", "payment")):
+        candidates = stated(f"{queue}_candidates", folder)
+        assert counted[f"{table}_waiting"] == sum(bool(row["missing_parent"]) for row in candidates)
+    users, events = (source_rows(name, folder).values() for name in ("user_docs", "bonus_outbox"))
+    assert counted["dim_users_rejects"] == sum(None in (row["name"], row["login"]) for row in users)
+    payments = sum(row["event_type"] == "bonus_transaction" for row in events)
+    assert counted["fct_product_sales_rejects"] == payments - len(stated("valid_payments", folder))
+
+
+@checks("quarantined_payouts")
+def quarantine_holds_exactly_the_unpaid_groups(rows, folder):
+    sales = [row for row in stated("join_sales_star", folder) if row["order_status"] == "CLOSED"]
+    months = stated("courier_ledger_variance", folder)
+    due = {("settlement", row["restaurant_id"], row["order_date"]) for row in sales}
+    due |= {("ledger", row["courier_id"], row["delivery_month"]) for row in months}
+    assert set(keyed(rows, "mart", "payee_id", "period_start")) == due - set(paid_rewards(folder))
+    for row in rows:
+        assert (row["reason"] == "name_length") == (len(row["payee_name"]) > 255)
+
+
+def paid_rewards(folder):
+    rewards = {
+        ("settlement", row["restaurant_id"], row["settlement_date"]): row["restaurant_reward_sum"]
+        for row in stated("settlement_report", folder)
+    }
+    for row in stated("courier_ledger_backfill", folder):
+        month = date(row["settlement_year"], row["settlement_month"], 1)
+        rewards["ledger", row["courier_id"], month] = row["courier_reward_sum"]
+    return rewards
+
+
+@checks("detect_payout_anomalies")
+def every_payout_is_scored(rows, folder):
+    scored = keyed(rows, "mart", "payee_id", "period_start")
+    assert {key: row["reward_sum"] for key, row in scored.items()} == paid_rewards(folder)
+    assert all(math.isfinite(row["score"]) and row["flagged"] == bool(row["reason"]) for row in rows)
+
+
+@checks("approx_active_customers")
+def customer_counts_are_close(rows, folder):
+    users = defaultdict(list)
+    for order in closed_orders(folder):
+        place, month = order["restaurant_id"], order["order_ts"].date().replace(day=1)
+        users["restaurant_month", place, month].append(order["user_id"])
+        users["restaurant", place, None].append(order["user_id"])
+        users["month", None, month].append(order["user_id"])
+        users["total", None, None].append(order["user_id"])
+    groups = keyed(rows, "level", "restaurant_id", "order_month")
+    assert set(groups) == set(users)
+    for group, row in groups.items():
+        exact = len(set(users[group]))
+        assert row["orders_count"] == len(users[group])
+        assert row["customers"] >= 1 and abs(row["customers"] - exact) <= max(2, 0.05 * exact)
+
+
+@checks("approx_delivery_percentiles")
+def percentiles_are_close_in_rank(rows, folder):
+    hours = grouped(
+        timed_deliveries(folder), lambda row: (row["delivery_month"], row["order_ts"].hour)
+    )
+    assert set(keyed(rows, "delivery_month", "order_hour")) == set(hours)
+    for row in rows:
+        times = sorted(d["seconds_taken"] for d in hours[row["delivery_month"], row["order_hour"]])
+        assert row["deliveries"] == len(times)
+        for percent in (50, 90, 99):
+            low = max(math.floor((percent - 0.5) * len(times) / 100), 1)
+            high = math.ceil((percent + 0.5) * len(times) / 100)
+            assert times[low - 1] <= row[f"p{percent}_seconds"] <= times[high - 1]
+
+
+@checks("approx_frequent_products")
+def frequent_products_are_found_and_rare_ones_are_not(rows, folder):
+    lines = Counter(row["product_id"] for row in stated("explode_payments", folder))
+    total, reported = lines.total(), keyed(rows, "product_id")
+    assert all((product,) in reported for product in lines if lines[product] > total / 1000)
+    for (product,), row in reported.items():
+        assert lines[product] >= total / 2000 and row["total_lines"] == total
+        assert abs(row["estimated_lines"] - lines[product]) <= total / 2000
+
+
+@checks("predict_delivery_time")
+def every_later_delivery_is_predicted(rows, folder):
+    later = [row for row in timed_deliveries(folder) if row["delivery_ts"] >= NEW_YEAR]
+    assert sorted((row["delivery_id"], row["actual_seconds"]) for row in rows) == sorted(
+        (row["delivery_id"], row["seconds_taken"]) for row in later
+    )
+    assert all(0 <= row["predicted_seconds"] < math.inf for row in rows)
+
+
+@checks("predict_order_cancellation")
+def every_later_order_is_scored(rows, folder):
+    later = [row for row in stated("dim_orders", folder) if row["order_ts"] >= NEW_YEAR]
+    assert sorted((row["order_key"], row["cancelled"]) for row in rows) == sorted(
+        (row["order_key"], row["order_status"] == "CANCELLED") for row in later
+    )
+    assert all(0 <= row["probability"] <= 1 for row in rows)
+
+
+@checks("forecast_restaurant_orders")
+def every_open_restaurant_is_forecast_daily(rows, folder):
+    counts = Counter((row["restaurant_id"], row["order_ts"].date()) for row in closed_orders(folder))
+    opened = {place for place, day in counts if day < date(2023, 2, 1)}
+    days = keyed(rows, "restaurant_id", "forecast_date")
+    assert set(days) == {(place, date(2023, 2, day)) for place in opened for day in range(1, 29)}
+    for day, row in days.items():
+        assert row["actual_orders"] == counts[day] and 0 <= row["forecast_orders"] < math.inf
+
+
+@checks("recommend_restaurants")
+def every_customer_gets_untried_restaurants(rows, folder):
+    history = [row for row in closed_orders(folder) if row["order_ts"] < NEW_YEAR]
+    by_user = partial(grouped, key=lambda row: row["user_id"])
+    known, offers = {row["restaurant_id"] for row in history}, by_user(rows)
+    assert set(offers) <= set(by_user(history))
+    for user_id, orders in by_user(history).items():
+        untried = known - {row["restaurant_id"] for row in orders}
+        offered = sorted(offers[user_id], key=lambda row: row["place"])
+        scores = [row["score"] for row in offered]
+        assert [row["place"] for row in offered] == list(range(1, min(5, len(untried)) + 1))
+        assert {place for (place,) in keyed(offered, "restaurant_id")} <= untried
+        assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
+
+
+@checks("segment_customers")
+def every_customer_is_profiled(rows, folder):
+    paid = {row["order_key"]: row["paid_sum"] or 0 for row in stated("reconcile_orders", folder)}
+    customers = grouped(closed_orders(folder), lambda row: (row["user_id"],))
+    assert set(keyed(rows, "user_id")) == set(customers)
+    for row in rows:
+        orders = customers[row["user_id"],]
+        last_day = max(order["order_ts"] for order in orders).date()
+        assert row["recency_days"] == max((AS_OF.date() - last_day).days, 0)
+        assert row["orders_count"] == len(orders) and row["segment"] in range(5)
+        assert row["revenue"] == sum(paid[order["order_key"]] for order in orders)
