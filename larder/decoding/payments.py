@@ -47,7 +47,8 @@ def decode_payments(outbox: DataFrame) -> DataFrame:
         "event_value",
     )
     sound = " AND ".join(
-        f"line.{name} {'IS NOT NULL' if kind == 'string' else '>= 0'}" for name, kind in LINE.items()
+        f"line.{name} IS NOT NULL" if kind == "string" else f"line.{name} >= 0"
+        for name, kind in LINE.items()
     )
     problem = first_match(
         {

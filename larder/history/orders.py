@@ -15,7 +15,6 @@ ORDER_NUMBERS = TableSpec(
     {"order_key": "string", "id": "bigint", "first_load_seq": "bigint"},
     key=("order_key",),
     surrogate=True,
-    insert_only=True,
 )
 
 _STATE = {

@@ -24,8 +24,8 @@ RANK_HISTORY = TableSpec(
 
 def rank_intervals(outbox: DataFrame, ranks: DataFrame) -> DataFrame:
     """One row per account and unbroken run of one rank, with its terms if the rank is known."""
-    events = valid_account_events(outbox, RANK_EVENT)
-    instants = events.groupBy("user_id", "event_ts").agg(*named(rank_id="max_by(rank_id, event_id)"))
+    events = valid_account_events(outbox, RANK_EVENT).groupBy("user_id", "event_ts")
+    instants = events.agg(*named(rank_id="max_by(rank_id, event_id)"))
     runs = validity_intervals(instants, ["user_id"], "event_ts", ["rank_id"])
     terms = ranks.selectExpr("id AS rank_id", "name AS rank_name", "bonus_percent")
     return lookup(runs, terms, ["rank_id"]).selectExpr(*RANK_HISTORY.columns)

@@ -68,7 +68,8 @@ def merge_name_history(warehouse: Warehouse, restaurant_docs: DataFrame) -> None
     )
     upsert(versions, last_per_key(batch, NAME_VERSIONS.key, ["load_seq"]), when=later("load_seq"))
     touched = within(batch.select("restaurant_id").distinct())
-    runs = validity_intervals(touched(versions), ["restaurant_id"], "update_ts", ["restaurant_name"])
+    timeline = touched(versions)
+    runs = validity_intervals(timeline, ["restaurant_id"], "update_ts", ["restaurant_name"])
     restate(warehouse.table(NAME_HISTORY), runs, touched)
 
 

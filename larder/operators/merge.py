@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.joins import lookup
 from larder.operators.surrogates import fill_ids, serial_ids
-from larder.storage.table import DELETED, Table, TableSpec
+from larder.storage.table import DELETED, REPLACES, Table, TableSpec
 
 
 def side_by_side(
@@ -61,15 +61,16 @@ def _changes(spec: TableSpec, pairs: DataFrame, keep: Sequence[str]) -> DataFram
         *(f"if(old._present, old.{name}, new.{name}) AS {name}" for name in (*spec.key, *keep)),
         *carried,
         f"new._present IS NULL AS {DELETED}",
+        f"old._present IS NOT NULL AS {REPLACES}",
     )
 
 
-def _write(table: Table, rows: DataFrame) -> int:
-    if table.spec.surrogate:
-        if "id" not in rows.columns:
-            rows = rows.selectExpr("CAST(NULL AS bigint) AS id", "*")
-        rows = fill_ids(rows, table.spec.key, table.state().last_id)
-    return table.write(rows)
+def _with_ids(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.spec.surrogate:
+        return rows
+    if "id" not in rows.columns:
+        rows = rows.selectExpr("CAST(NULL AS bigint) AS id", "*")
+    return fill_ids(rows, table.spec.key, table.state().last_id)
 
 
 def upsert(table: Table, rows: DataFrame, *, when: str = "true", keep: Sequence[str] = ()) -> int:
@@ -84,7 +85,7 @@ def upsert(table: Table, rows: DataFrame, *, when: str = "true", keep: Sequence[
     if table.version():
         pairs = side_by_side(table.read_near(rows), rows, spec.key, "left")
         rows = _changes(spec, pairs.where(f"old._present IS NULL OR {when}"), keep)
-    return _write(table, rows)
+    return table.write(_with_ids(table, rows))
 
 
 def insert_missing(table: Table, rows: DataFrame, *, number_by: Sequence[str] = ()) -> int:
@@ -96,8 +97,8 @@ def insert_missing(table: Table, rows: DataFrame, *, number_by: Sequence[str] =
     if table.version():
         rows = rows.join(table.read_near(rows), list(table.spec.key), "left_anti")
     if number_by:
-        return table.write(serial_ids(rows, number_by, table.state().last_id))
-    return _write(table, rows)
+        return table.append(serial_ids(rows, number_by, table.state().last_id))
+    return table.append(_with_ids(table, rows))
 
 
 def restate(
@@ -117,7 +118,7 @@ def restate(
     rows = _conformed(spec, rows)
     if table.version():
         rows = _changes(spec, side_by_side(scope(table), rows, spec.key), keep)
-    return _write(table, rows)
+    return table.write(_with_ids(table, rows))
 
 
 def within(groups: DataFrame) -> Callable[[Table], DataFrame]:

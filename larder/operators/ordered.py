@@ -101,12 +101,16 @@ def last_known(value: str) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows cut into slices of their order. Build it with ``in_order``."""
+    """Rows cut into slices of their order. Build it with ``in_order``.
+
+    ``last_keys`` holds the key that ends each slice; no other key can go on in another slice.
+    """
 
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    one_slice: bool
+    slices: int
+    last_keys: DataFrame
 
     @property
     def rows(self) -> DataFrame:
@@ -122,12 +126,13 @@ class OrderedRows:
         group = [*self.key, "_slice"]
         window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(self.order)}"
         rows = self.sliced
-        if not self.one_slice:
+        if self.slices > 1:
+            rows = rows.repartitionById(self.slices, "_slice")
             rows = rows.join(F.broadcast(self._carried(measures)), group, "left")
         results = (
             measure.combined.format(
                 within=measure.within.format(value=measure.value, window=window),
-                carried="NULL" if self.one_slice else f"_carried_{name}",
+                carried=f"_carried_{name}" if self.slices > 1 else "NULL",
             )
             + f" AS {name}"
             for name, measure in measures.items()
@@ -135,11 +140,10 @@ class OrderedRows:
         return replace(self, sliced=rows.selectExpr(*self.sliced.columns, *results))
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
-        """At most two rows per slice: only a key that ends a slice can go on in another."""
+        """What other slices contribute to a slice's first and last key: two rows per slice."""
         rows, window = self.sliced, "ORDER BY _slice"
         if self.key:
-            last_keys = rows.groupBy("_slice").agg(*named(_key=f"max({struct_of(self.key)})"))
-            rows = rows.join(F.broadcast(last_keys.select("_key.*")), list(self.key), "left_semi")
+            rows = rows.join(F.broadcast(self.last_keys), list(self.key), "left_semi")
             window = f"PARTITION BY {', '.join(self.key)} {window}"
         summaries = {
             name: measure.summary.format(value=measure.value, order=struct_of(self.order))
@@ -162,4 +166,5 @@ def in_order(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Order
     sliced = materialize(
         rows.repartitionByRange(*key, *order).selectExpr("*", "spark_partition_id() AS _slice")
     )
-    return OrderedRows(sliced, key, order, one_slice=len(sliced.inputFiles()) <= 1)
+    last_keys = sliced.groupBy("_slice").agg(*named(_key=f"max({struct_of(key)})")).select("_key.*")
+    return OrderedRows(sliced, key, order, len(sliced.inputFiles()), last_keys)

@@ -51,13 +51,16 @@ def _count_with_large_baskets(
     spared = materialize(
         large.selectExpr("item", "basket", rank).where(f"rank < {min_baskets}").drop("rank")
     )
-    blocks = materialize(_blocks(members.join(spared, ["item", "basket"], "left_anti"), block_items))
+    paired = members.join(spared, ["item", "basket"], "left_anti")
+    blocks = materialize(_blocks(paired, block_items))
     candidates = materialize(_add_up(_pairs_inside(blocks), _pairs_across(blocks)))
     spared_by_item = spared.groupBy("item").agg(*named(baskets="collect_list(basket)"))
 
     def probes(own: str, other: str) -> DataFrame:
         found = lookup(candidates, spared_by_item.withColumnRenamed("item", own), [own], "inner")
-        return found.selectExpr("item_a", "item_b", "explode(baskets) AS basket", f"{other} AS item")
+        return found.selectExpr(
+            "item_a", "item_b", "explode(baskets) AS basket", f"{other} AS item"
+        )
 
     asked = probes("item_a", "item_b").unionByName(probes("item_b", "item_a"))
     confirmed = lookup(asked, large.select("basket", "item"), ["basket", "item"], "left_semi")

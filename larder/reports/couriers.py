@@ -80,7 +80,7 @@ def scorecards(delivered_orders: DataFrame) -> DataFrame:
         .selectExpr("delivery_month", "rate_avg", f"{as_good} - tied + 1 AS rating_rank")
     )
     return lookup(cards, ranks, ["delivery_month", "rate_avg"]).selectExpr(
-        *card, "deliveries", "low_ratings", "rate_avg", "rating_rank", "median_seconds", "p90_seconds"
+        "* EXCEPT (median_seconds, p90_seconds)", "median_seconds", "p90_seconds"
     )
 
 

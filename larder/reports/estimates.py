@@ -16,6 +16,7 @@ _PERCENTILE_ACCURACY = 2_000
 
 # A count is off by at most 3.5 / 16,384 of all lines, about 0.02%.
 _TRACKED_PRODUCTS = 12_000
+_SKETCHES_PER_MERGE = 128
 
 CUSTOMER_SKETCHES = TableSpec(
     "reports/customer_sketches",
@@ -72,12 +73,20 @@ def delivery_percentiles(delivered_orders: DataFrame) -> DataFrame:
 
 
 def frequent_products(payments: DataFrame, share: float) -> DataFrame:
-    """The products estimated to be in at least ``share`` of all lines of distinct payments."""
+    """The products estimated to be in at least ``share`` of all lines of distinct payments.
+
+    Tasks' sketches are merged in two steps, so that no task receives one from every other.
+    """
     events = payments.selectExpr("event_id", "lines.product_id AS products").distinct()
-    lines = events.selectExpr("explode(products) AS product_id")
-    places = min(int(1 / share) + 1, _TRACKED_PRODUCTS)
-    counted = lines.selectExpr(
-        f"approx_top_k(product_id, {places}, {_TRACKED_PRODUCTS}) AS top", "count(*) AS total_lines"
+    lines = events.selectExpr("spark_partition_id() AS task", "explode(products) AS product_id")
+    sketch = f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS})"
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS})"
+    top = f"approx_top_k_estimate(sketch, {min(int(1 / share) + 1, _TRACKED_PRODUCTS)})"
+    return (
+        lines.groupBy(*named(tasks=f"task div {_SKETCHES_PER_MERGE}"))
+        .agg(*named(sketch=sketch, lines="count(*)"))
+        .groupBy(*named(everything="true"))
+        .agg(*named(sketch=merged, total_lines="sum(lines)"))
+        .selectExpr(f"inline({top}) AS (product_id, estimated_lines)", "total_lines")
+        .where(f"estimated_lines >= {share} * total_lines")
     )
-    found = counted.selectExpr("inline(top) AS (product_id, estimated_lines)", "total_lines")
-    return found.where(f"estimated_lines >= {share} * total_lines")

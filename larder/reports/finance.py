@@ -58,10 +58,10 @@ def monthly_margin(settlement: DataFrame, ledger: DataFrame) -> DataFrame:
 def daily_trend(settlement: DataFrame) -> DataFrame:
     """Each restaurant's days from its first settlement to its last, with moving sums."""
     by_day = "PARTITION BY restaurant_id ORDER BY settlement_date"
-    by_month = "PARTITION BY restaurant_id, trunc(settlement_date, 'month') ORDER BY settlement_date"
+    by_month = "PARTITION BY restaurant_id, last_day(settlement_date) ORDER BY settlement_date"
 
-    def moving(amount: str, window: str) -> str:
-        return as_total(f"coalesce(sum({amount}) OVER ({window}), 0)")
+    def moving(name: str, amount: str, window: str) -> str:
+        return as_total(f"coalesce(sum({amount}) OVER ({window}), 0)") + f" AS {name}"
 
     spans = settlement.selectExpr(
         "*", f"coalesce(lead(settlement_date) OVER ({by_day}) - 1, settlement_date) AS quiet_until"
@@ -76,9 +76,9 @@ def daily_trend(settlement: DataFrame) -> DataFrame:
         "restaurant_id",
         "settlement_date",
         "revenue",
-        moving("revenue", f"{by_day} ROWS 6 PRECEDING") + " AS revenue_7d",
-        moving("revenue", f"{by_day} ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING") + " AS previous_7d",
-        moving("reward", f"{by_month} ROWS UNBOUNDED PRECEDING") + " AS reward_month_to_date",
+        moving("revenue_7d", "revenue", f"{by_day} ROWS 6 PRECEDING"),
+        moving("previous_7d", "revenue", f"{by_day} ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING"),
+        moving("reward_month_to_date", "reward", f"{by_month} ROWS UNBOUNDED PRECEDING"),
     )
 
 

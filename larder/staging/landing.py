@@ -19,7 +19,7 @@ def append_once(table: Table, rows: DataFrame, cursor: int | None) -> int:
     """
     (number,) = table.spec.key
     stored = rows_after(table.read(), number, cursor)
-    return table.write(rows.dropDuplicates([number]).join(stored, number, "left_anti"))
+    return table.append(rows.dropDuplicates([number]).join(stored, number, "left_anti"))
 
 
 def land_versions(warehouse: Warehouse, sources: Sources, source: str) -> None:

@@ -13,16 +13,14 @@ STAGED_ACCOUNTS = TableSpec("staging/bonus_users", SCHEMAS["bonus_users"], key=(
 
 # Every version that a source ever sent, once each. The star is loaded from these.
 LOGS = {
-    source: TableSpec(
-        f"staging/{source}", SCHEMAS[source], key=(arrival_column(source),), insert_only=True
-    )
+    source: TableSpec(f"staging/{source}", SCHEMAS[source], key=(arrival_column(source),))
     for source in (*DOCUMENT_SOURCES, "bonus_outbox", "courier_records", "delivery_records")
 }
 
 LANDED = {**LOGS, "bonus_ranks": STAGED_RANKS, "bonus_users": STAGED_ACCOUNTS}
 
 STAGED_EVENTS, LATE_EVENTS = (
-    TableSpec(f"staging/{name}", SCHEMAS["bonus_outbox"], key=("id",), insert_only=True)
+    TableSpec(f"staging/{name}", SCHEMAS["bonus_outbox"], key=("id",))
     for name in ("bonus_events", "bonus_events_late")
 )
 

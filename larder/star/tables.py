@@ -62,7 +62,6 @@ DIM_TIMESTAMPS = TableSpec(
     },
     key=("ts",),
     surrogate=True,
-    insert_only=True,
 )
 
 DIM_PRODUCTS = TableSpec(
@@ -88,7 +87,6 @@ DIM_COURIERS = TableSpec(
     {"id": "bigint", "courier_id": "string", "courier_name": "string"},
     key=("courier_id",),
     surrogate=True,
-    insert_only=True,
 )
 
 # ``booked_month`` is the order's month when it was first loaded. Its sales are filed under that,

@@ -1,8 +1,9 @@
 """Keyed tables as insert-only Parquet.
 
 Every write adds one folder ``batch=N`` with just the rows it changes, and then records it in the
-table's journal. A read takes each key from its newest recorded batch. So a merge writes as much as
-its increment, a failed write leaves the table as it was, and earlier states stay readable.
+table's journal. A read scans the recorded batches and leaves out the rows that a later batch has
+replaced. So a merge writes as much as its increment, a failed write leaves the table as it was,
+and earlier states stay readable.
 A table has one writer at a time. Nothing is ever overwritten or removed.
 """
 
@@ -15,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import named
+from larder.functions.expressions import named, struct_of
 from larder.operators.joins import key_filter
 from larder.session import in_parallel
 from larder.storage.files import Folder, Journal, next_free
@@ -24,11 +25,16 @@ from larder.storage.scratch import NO_SUCCESS_FILE
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
+REPLACES = "_replaces"
 DECLARATION = "_declaration.json"
 
 # Up to this many rows, joining a whole table is cheaper than working out which part is needed.
 SMALL_TABLE_ROWS = 2_000_000
 
+# While the keys of replaced rows measure no more than this, a read shuffles nothing.
+MAX_REPLACED_BYTES = 128 << 20
+_KEY_OVERHEAD_BYTES = 48
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
@@ -46,7 +52,6 @@ class TableSpec:
         partition_by: Date or number columns that lay out the files.
         fixed_partitions: Whether a key always stays in the partition it was first written to.
         surrogate: Whether the warehouse fills the column ``id`` itself.
-        insert_only: Whether no key is ever written twice, which makes a read a plain scan.
         defaults: Values for columns that a write leaves out.
     """
 
@@ -56,7 +61,6 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     fixed_partitions: bool = False
     surrogate: bool = False
-    insert_only: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
@@ -90,6 +94,7 @@ class TableState:
     version: int = 0
     batches: Sequence[int] = ()
     rows_written: int = 0
+    replaced_bytes: int = 0
     last_batch: int = 0
     last_id: int = 0
     compacted: bool = False
@@ -127,7 +132,7 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version. Later writes don't affect the DataFrame."""
-        return self._newest(self.state(version).batches)
+        return self._newest(self.state(version))
 
     def read_near(
         self, rows: DataFrame, on: Sequence[str] | None = None, version: int | None = None
@@ -139,11 +144,11 @@ class Table:
         """
         state = self.state(version)
         if state.rows_written <= SMALL_TABLE_ROWS:
-            return self._newest(state.batches)
+            return self._newest(state)
         on = on or self.spec.key
         known = rows.columns if self.spec.fixed_partitions else on
         near = key_filter(rows, on, [name for name in self.spec.partition_by if name in known])
-        return self._newest(state.batches, near, by_key=set(on) <= set(self.spec.key))
+        return self._newest(state, near)
 
     def changes(self, since: int) -> DataFrame:
         """Every row written after a version, including rows replaced again since."""
@@ -160,16 +165,23 @@ class Table:
     def write(self, rows: DataFrame) -> int:
         """Store rows, unique by key, in place of those with their key. Returns how many.
 
-        A row whose optional ``_deleted`` column is true takes its key out of the table.
+        Two optional columns say more about a row: ``_deleted`` takes its key out of the table, and
+        a false ``_replaces`` promises that the key isn't stored, which spares readers the check.
         """
         before = self.state()
-        added = self._add_batch(before, rows)
+        added = self._add_batch(before, rows, replaces=bool(before.batches))
         if added.batches:
-            batches = [*before.batches, *added.batches]
-            total = before.rows_written + added.rows_written
-            self._record(replace(added, batches=batches, rows_written=total))
+            summed = {
+                name: getattr(before, name) + getattr(added, name)
+                for name in ("rows_written", "replaced_bytes")
+            }
+            self._record(replace(added, batches=[*before.batches, *added.batches], **summed))
         return added.rows_written
 
+    def append(self, rows: DataFrame) -> int:
+        """Store rows whose keys are known to be new. Returns how many."""
+        return self.write(rows.selectExpr("*", f"false AS {REPLACES}"))
+
     def replace(self, rows: DataFrame, once: Callable[[], object] = lambda: None) -> None:
         """Make ``rows`` the whole table.
 
@@ -199,32 +211,33 @@ class Table:
     def _record(self, state: TableState) -> None:
         self._journal.put(state.version, asdict(state))
 
-    def _add_batch(self, before: TableState, rows: DataFrame) -> TableState:
+    def _add_batch(self, before: TableState, rows: DataFrame, replaces: bool = False) -> TableState:
         """Write a new batch folder. Returns the next state if that batch were the whole table."""
         self.create()
         spec = self.spec
         batch = next_free(before.last_batch, lambda number: self._root.has(self._folder(number)))
-        deleted = DELETED if DELETED in rows.columns else f"false AS {DELETED}"
-        rows = rows.selectExpr(*spec.typed(rows, list(spec.columns)), deleted)
+        marks = (
+            name if name in rows.columns else f"{default} AS {name}"
+            for name, default in ((DELETED, False), (REPLACES, replaces))
+        )
+        rows = rows.selectExpr(*spec.typed(rows, list(spec.columns)), *marks)
         if spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
-        seen = Observation()
-        greatest_id = "coalesce(max(id), 0)" if spec.surrogate else "0"
-        rows = rows.observe(seen, *named(count="count(*)", greatest_id=greatest_id))
-        writer = rows.write.options(**NO_SUCCESS_FILE).partitionBy(*spec.partition_by)
-        writer.parquet(f"{self._root.path}/{self._folder(batch)}")
-        measured = seen.get
-        log.info("%s: wrote %d rows as batch %d", spec.name, measured["count"], batch)
-        return TableState(
-            version=before.version + 1,
-            batches=[batch] if measured["count"] else [],
-            rows_written=measured["count"],
-            last_batch=batch,
-            last_id=max(before.last_id, measured["greatest_id"]),
+        key_bytes = f"octet_length(string({struct_of(spec.key)})) + {_KEY_OVERHEAD_BYTES}"
+        measures = named(
+            rows_written="count(*)",
+            replaced_bytes=f"coalesce(sum(if({REPLACES}, {key_bytes}, 0)), 0)",
+            last_id=f"greatest(max(id), {before.last_id})" if spec.surrogate else "0",
         )
+        seen = Observation()
+        writer = rows.observe(seen, *measures).write.options(**NO_SUCCESS_FILE)
+        writer.partitionBy(*spec.partition_by).parquet(f"{self._root.path}/{self._folder(batch)}")
+        added = TableState(before.version + 1, [batch], last_batch=batch, **seen.get)
+        log.info("%s: wrote %d rows as batch %d", spec.name, added.rows_written, batch)
+        return added if added.rows_written else replace(added, batches=[])
 
     def _scan_batches(self, batches: tuple[int, ...]) -> DataFrame:
-        columns = {**self.spec.columns, DELETED: "boolean", "batch": "bigint"}
+        columns = {**self.spec.columns, DELETED: "boolean", REPLACES: "boolean", "batch": "bigint"}
         if not batches:
             nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
@@ -236,19 +249,14 @@ class Table:
         return rows.where(f"NOT {DELETED}").selectExpr(*self.spec.columns)
 
     def _newest(
-        self,
-        batches: Sequence[int],
-        near: Callable[[DataFrame], DataFrame] | None = None,
-        by_key: bool = False,
+        self, state: TableState, near: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        rows = self._scan(tuple(batches))
-        if near:
-            rows = near(rows)
-        if len(batches) > 1 and not self.spec.insert_only:
-            later = self._scan(tuple(batches[1:]))
+        rows = near(self._scan(tuple(state.batches)))
+        if state.replaced_bytes:
+            later = self._scan(tuple(state.batches[1:])).where(REPLACES).alias("later")
             same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.spec.key)
             rows = rows.alias("stored").join(
-                (near(later) if by_key else later).alias("later"),
+                F.broadcast(later) if state.replaced_bytes <= MAX_REPLACED_BYTES else later,
                 F.expr(f"{same_key} AND stored.batch < later.batch"),
                 "left_anti",
             )

@@ -28,7 +28,6 @@ STREAMED_EVENTS = TableSpec(
     key=("id",),
     partition_by=("event_month",),
     fixed_partitions=True,
-    insert_only=True,
 )
 
 ACCOUNT_STATES = TableSpec(

@@ -16,8 +16,8 @@ PROMISED_SECONDS = 90 * 60
 _ORDER = {"order_key": "string", "order_date": "timestamp_ntz"}
 _HANDOVER = {"order_key": "string", "delivery_id": "string", "delivery_ts": "timestamp_ntz"}
 
-SEEN_ORDERS = TableSpec("reports/match_orders", _ORDER, tuple(_ORDER), insert_only=True)
-SEEN_HANDOVERS = TableSpec("reports/match_handovers", _HANDOVER, tuple(_HANDOVER), insert_only=True)
+SEEN_ORDERS = TableSpec("reports/match_orders", _ORDER, tuple(_ORDER))
+SEEN_HANDOVERS = TableSpec("reports/match_handovers", _HANDOVER, tuple(_HANDOVER))
 ORDER_MATCHES = TableSpec(
     "reports/order_delivery_matches",
     {**_ORDER, **_HANDOVER, "on_time": "boolean"},

@@ -22,7 +22,6 @@ PAYMENT_TOTALS = TableSpec(
     key=("event_id",),
     partition_by=("event_month",),
     fixed_partitions=True,
-    insert_only=True,
 )
 
 PAYMENT_WINDOWS = TableSpec(

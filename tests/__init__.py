@@ -2,4 +2,4 @@
 
 import pytest
 
-pytest.register_assert_rewrite("tests.oracles", "tests.support")
+pytest.register_assert_rewrite("tests.brute_force", "tests.support")

@@ -128,11 +128,11 @@ def changes_lead_from_the_old_settlement_to_the_new(rows, folder):
     new = keyed(stated("settlement_report", folder), *key)
     assert set(keyed(rows, *key)) == set(old) | set(new)
     for day, row in keyed(rows, *key).items():
-        before, after = ([state.get(day, {}).get(name) for name in MEASURES] for state in (old, new))
-        kept = "unchanged" if before == after else "updated"
+        before, after = ([mart.get(day, {}).get(name) for name in MEASURES] for mart in (old, new))
+        change = "unchanged" if before == after else "updated" if day in new else "deleted"
         assert [row[name] for name in MEASURES] == after
         assert row["old_reward_sum"] == before[-1]
-        assert row["change"] == ("inserted" if day not in old else kept if day in new else "deleted")
+        assert row["change"] == (change if day in old else "inserted")
 
 
 @checks("warehouse_restart")
@@ -187,7 +187,8 @@ def paid_rewards(folder):
 def every_payout_is_scored(rows, folder):
     scored = keyed(rows, "mart", "payee_id", "period_start")
     assert {key: row["reward_sum"] for key, row in scored.items()} == paid_rewards(folder)
-    assert all(math.isfinite(row["score"]) and row["flagged"] == bool(row["reason"]) for row in rows)
+    for row in rows:
+        assert math.isfinite(row["score"]) and row["flagged"] == bool(row["reason"])
 
 
 @checks("approx_active_customers")
@@ -252,7 +253,8 @@ def every_later_order_is_scored(rows, folder):
 
 @checks("forecast_restaurant_orders")
 def every_open_restaurant_is_forecast_daily(rows, folder):
-    counts = Counter((row["restaurant_id"], row["order_ts"].date()) for row in closed_orders(folder))
+    orders = closed_orders(folder)
+    counts = Counter((row["restaurant_id"], row["order_ts"].date()) for row in orders)
     opened = {place for place, day in counts if day < date(2023, 2, 1)}
     days = keyed(rows, "restaurant_id", "forecast_date")
     assert set(days) == {(place, date(2023, 2, day)) for place in opened for day in range(1, 29)}

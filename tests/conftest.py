@@ -11,6 +11,9 @@ from larder.storage.warehouse import Warehouse
 from tests.made_up import odd_rows
 from tests.support import settings, write_sources
 
+# Test data is too small to repay the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,7 +25,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_COMPILER,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -127,7 +127,8 @@ class _OddRows(Random):
         return {"_id": product, "name": self.name(), "price": self.mostly(Decimal(price), None)}
 
     def restaurant(self):
-        menu = self.mostly([self.mostly(self.entry(), None) for _ in range(self.randrange(7))], None)
+        entries = [self.mostly(self.entry(), None) for _ in range(self.randrange(7))]
+        menu = self.mostly(entries, None)
         restaurant_id = self.key("r", 6)
         name = None if restaurant_id == "r5" else self.name()
         return {"_id": restaurant_id, "name": name, "menu": menu, **self.updated()}
@@ -173,8 +174,9 @@ class _OddRows(Random):
             value |= {"balance": self.amount(0, 5, 10, -5), "tags": [{"a": None}, [], 1, {"b": {}}]}
         else:
             placed = self.mostly(f"{self.time():%Y-%m-%d %H:%M:%S}", "2022-02-30 10:00:00", None)
-            lines = self.mostly([self.line() for _ in range(self.randrange(5))], None, {}, [None], [1])
-            value |= {"order_id": self.key("o", 52), "order_date": placed, "product_payments": lines}
+            lines = [self.line() for _ in range(self.randrange(5))]
+            value |= {"product_payments": self.mostly(lines, None, {}, [None], [1])}
+            value |= {"order_id": self.key("o", 52), "order_date": placed}
         return {"event_type": self.mostly(kind, kind.upper(), ""), "event_value": self.text(value)}
 
     def text(self, value):

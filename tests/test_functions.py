@@ -16,8 +16,8 @@ from larder.functions.payloads import document_json, skeleton, with_fields
 from larder.functions.text import read_amount, read_integer, read_second, read_time
 from larder.functions.times import calendar_parts, cut_to_second, previous_month, seconds_between
 from larder.quality.monitors import field_profile
+from tests.brute_force import exact_value
 from tests.made_up import at, event
-from tests.oracles import exact_value
 from tests.support import bag, frame, source_frame
 
 

@@ -17,7 +17,7 @@ from larder.reports import estimates
 from larder.reports import jobs as reports
 from larder.star.views import IS_CLOSED, open_star
 from larder.storage.scratch import materialize
-from tests.oracles import CHECKS
+from tests.brute_force import CHECKS
 from tests.support import bag, frame
 
 IS_PAST = f"order_ts < '{LEARN_BEFORE}'"

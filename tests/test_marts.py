@@ -21,6 +21,7 @@ from tests.support import assert_rows, bag, frame, sources_of
 
 OCTOBER_1, OCTOBER_2 = date(2022, 10, 1), date(2022, 10, 2)
 
+RESTAURANTS = [restaurant(1, "r1", "One", ["p1", "p2"]), restaurant(2, "r2", "Two", ["p3"])]
 ORDERS = [
     order(1, "o1", "2022-10-01 10:00"),
     order(2, "o2", "2022-10-01 10:00"),
@@ -53,7 +54,7 @@ def business(spark, orders=(), payments=(), deliveries=()):
     return sources_of(
         spark,
         user_docs=[user(1, "u1")],
-        restaurant_docs=[restaurant(1, "r1", "One", ["p1", "p2"]), restaurant(2, "r2", "Two", ["p3"])],
+        restaurant_docs=RESTAURANTS,
         order_docs=[*ORDERS, *orders],
         bonus_outbox=[*PAYMENTS, *payments],
         courier_records=[courier(1, "c1"), courier(2, "c2")],
@@ -139,12 +140,13 @@ def test_last_months_ledger_is_merged_beside_other_months(spark, warehouse, sche
 
 
 def test_last_years_payout_does_not_stand_in_for_a_quarantined_one(spark, warehouse):
-    star = DerivedStar(sources_of(spark, courier_records=[courier(1, "c1")], delivery_records=DELIVERIES[3:4]))
-    ledger.pay_last_month(warehouse, star, date(2022, 11, 10), CODED)
+    past = sources_of(spark, courier_records=[courier(1, "c1")], delivery_records=DELIVERIES[3:4])
+    ledger.pay_last_month(warehouse, DerivedStar(past), date(2022, 11, 10), CODED)
     clawback = [delivery(7, "d7", "2023-10-09 12:00:00", tip="-900")]
     star, november = DerivedStar(business(spark, deliveries=clawback)), date(2023, 11, 10)
     ledger.pay_last_month(warehouse, star, november, CODED)
-    assert_rows(ledger.last_months_payouts(warehouse, november, CODED).select("courier_id"), [("c2",)])
+    payouts = ledger.last_months_payouts(warehouse, november, CODED)
+    assert_rows(payouts.select("courier_id"), [("c2",)])
 
 
 def test_rebuilding_a_month_replaces_only_that_month(spark, warehouse):

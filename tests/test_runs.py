@@ -62,7 +62,13 @@ def test_a_run_without_news_gives_the_same_marts_and_writes_nothing(spark, loade
 
 @pytest.mark.parametrize(
     "name",
-    ["join_sales_star", "join_delivery_star", "reconcile_orders", "sales_price_audit", "check_foreign_keys"],
+    [
+        "join_sales_star",
+        "join_delivery_star",
+        "reconcile_orders",
+        "sales_price_audit",
+        "check_foreign_keys",
+    ],
 )
 def test_reports_read_a_warehouse_as_they_read_sources(spark, loaded, odd_dir, name):
     assert_matches(all_jobs()[name](spark, loaded.root), expected(name, odd_dir))

@@ -101,7 +101,8 @@ def test_checked_rows_are_stored_once_by_their_verdict(spark, warehouse, odd_dir
         for verdict in (checks.passing_rows, checks.failing_rows)
     )
     assert set(failing) == set(bag(breaches.where("source = 'restaurant_docs'"), "row_id"))
-    assert passing + failing == bag(run_sql("SELECT DISTINCT load_seq FROM restaurant_docs", odd_dir))
+    versions = run_sql("SELECT DISTINCT load_seq FROM restaurant_docs", odd_dir)
+    assert passing + failing == bag(versions)
 
 
 @pytest.mark.parametrize(

@@ -18,8 +18,15 @@ NOON = "2022-10-01 12:00:00"
 def test_rows_wait_for_their_parents_and_then_take_their_rightful_place(spark, warehouse):
     rows = {
         "user_docs": [user(1, "u1")],
-        "restaurant_docs": [restaurant(1, "r2", None, ["p1", "p2"]), restaurant(2, "r1", "A", ["p1"])],
-        "order_docs": [order(1, "o1", NOON), order(2, "o2", NOON, user_id="u2"), order(3, "o3", None)],
+        "restaurant_docs": [
+            restaurant(1, "r2", None, ["p1", "p2"]),
+            restaurant(2, "r1", "A", ["p1"]),
+        ],
+        "order_docs": [
+            order(1, "o1", NOON),
+            order(2, "o2", NOON, user_id="u2"),
+            order(3, "o3", None),
+        ],
         "bonus_outbox": [
             payment(1, "o1", line("p1", 1), line("p2", 2)),
             payment(2, "o1", line("p1", 3)),
@@ -62,8 +69,16 @@ def test_strict_loads_stop_at_a_gap_and_resume_there(spark, warehouse):
     rows = {
         "user_docs": [user(1, "u1")],
         "restaurant_docs": [restaurant(1, "r1", products=["p1"])],
-        "order_docs": [order(1, "o1", NOON), order(2, "o2", NOON, user_id="u2"), order(3, "o3", NOON)],
-        "bonus_outbox": [payment(1, "o1", line("p1", 1)), payment(2, "o2"), payment(3, "o1", line("p1", 2))],
+        "order_docs": [
+            order(1, "o1", NOON),
+            order(2, "o2", NOON, user_id="u2"),
+            order(3, "o3", NOON),
+        ],
+        "bonus_outbox": [
+            payment(1, "o1", line("p1", 1)),
+            payment(2, "o2"),
+            payment(3, "o1", line("p1", 2)),
+        ],
     }
 
     def run():

@@ -62,7 +62,9 @@ def test_upsert_obeys_its_condition_and_kept_columns(table, things):
 def test_insert_missing_lets_the_first_write_win_and_fills_defaults(table, things):
     batch = things(("cup", "green", 9, 9), ("jar", "green", 9, 9)).drop("shelf")
     assert (insert_missing(table, batch), insert_missing(table, batch)) == (1, 0)
-    assert_rows(contents(table), [("cup", "red", 5, 1), ("pot", "blue", 5, 2), ("jar", "green", 9, 0)])
+    assert_rows(
+        contents(table), [("cup", "red", 5, 1), ("pot", "blue", 5, 2), ("jar", "green", 9, 0)]
+    )
     assert table.version() == 2
 
 
@@ -99,6 +101,20 @@ def test_changes_and_earlier_versions_survive_compaction(table, things):
     assert_rows(table.touched(1).select("colour"), [("red",), ("green",), ("white",)])
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_reads_check_only_for_updates_and_broadcast_them_while_they_are_few(
+    warehouse, things, as_if_large, monkeypatch, limit, join
+):
+    monkeypatch.setattr("larder.storage.table.MAX_REPLACED_BYTES", limit)
+    table = warehouse.table(THINGS)
+    upsert(table, things(("cup", "red", 1, 1)))
+    upsert(table, things(("pot", "red", 1, 1)))
+    assert "Join" not in executed_plan(table.read())
+    upsert(table, things(("cup", "blue", 2, 1)))
+    assert join in executed_plan(table.read())
+    assert_rows(contents(table), [("cup", "blue", 2, 1), ("pot", "red", 1, 1)])
+
+
 def test_replacing_waits_for_the_step_it_depends_on(table):
     def fail():
         raise OSError("stopped")

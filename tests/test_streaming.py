@@ -57,7 +57,10 @@ def results(spark, odd_dir):
     sources = Sources.from_folder(spark, odd_dir)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(CASES)) as pool:
         patch.setattr(table, "SMALL_TABLE_ROWS", 0)
-        return {name: pool.submit(stream_in_disorder, spark, sources, *CASES[name]) for name in CASES}
+        return {
+            name: pool.submit(stream_in_disorder, spark, sources, *case)
+            for name, case in CASES.items()
+        }
 
 
 @pytest.mark.parametrize("name", CASES)
