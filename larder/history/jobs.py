@@ -10,7 +10,6 @@ from larder.history import orders, restaurants
 from larder.history.couriers import listing_changes
 from larder.history.ranks import RANK_HISTORY, rank_intervals
 from larder.staging.landing import open_sources
-from larder.star.layer import Load
 from larder.storage.warehouse import Warehouse
 
 
@@ -62,12 +61,15 @@ def assign_surrogate_keys(
 
 
 def dim_restaurants_history(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Keep every name that each restaurant has had, as numbered validity intervals."""
+    """Keep every name that each restaurant has had as validity intervals, batch by batch."""
     warehouse, spec = Warehouse(spark, warehouse_dir), restaurants.NAME_HISTORY
-    load = Load(spec.name, "restaurant_docs", restaurants.merge_name_history)
-    load.run(warehouse, open_sources(spark, source_dir))
+    restaurant_docs = open_sources(spark, source_dir).read("restaurant_docs")
+    increment = warehouse.cursors.increment(spec.name, restaurant_docs, "load_seq")
+    for batch in increment.parts(batches):
+        restaurants.merge_name_history(warehouse, batch)
+    increment.commit()
     return warehouse.read(spec)
 
 

@@ -26,8 +26,7 @@ def set_aside(warehouse: Warehouse) -> DataFrame:
             f"{spec.key[0]} AS row_id",
         )
 
-    loads = (load for wave in WHOLE_STAR for load in wave)
-    rejected = [reasons(rejects_of(load.name), "rejected", "reason") for load in loads]
+    rejected = [reasons(rejects_of(load.name), "rejected", "reason") for load in WHOLE_STAR]
     waiting = [reasons(room, "waiting", "missing_parent") for room in _WAITING_ROOMS]
     return (
         union_all(rejected + waiting)

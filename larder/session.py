@@ -1,7 +1,8 @@
 """A Spark session tuned for the warehouse, and concurrent submission of independent jobs."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -20,6 +21,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_STEPS_AT_ONCE = 16
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,16 +32,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so that a small one doesn't leave the cluster idle.
+@contextmanager
+def concurrently(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Gives a function that starts a step at once, so that a small one doesn't idle the cluster.
 
-    Returns their results in order. If one fails, the others finish before its error is raised.
+    The block ends when all steps have, and then raises the error of the first that failed.
     """
-    if len(steps) < 2:
-        return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
-        return [step.result() for step in running]
+    started: list[Future] = []
+
+    def start(step: Callable[[], Any]) -> Future:
+        started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+        return started[-1]
+
+    with ThreadPoolExecutor(_MAX_STEPS_AT_ONCE) as pool:
+        yield start
+    for step in started:
+        step.result()
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps concurrently and return their results in order."""
+    with concurrently(spark) as start:
+        running = [start(step) for step in steps]
+    return [step.result() for step in running]

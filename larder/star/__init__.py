@@ -1,6 +1,6 @@
 """The second layer: dimensions and facts linked by surrogate ids.
 
 Each entity's module states its rules as DataFrame functions and offers a ``merge_*`` step that
-applies any batch of source rows to the stored table. ``layer`` runs those steps from cursors, and
+applies valid rows to the stored table. ``layer`` runs those steps and keeps their rejects, and
 ``views`` gives reports the same star, stored or derived on the fly.
 """

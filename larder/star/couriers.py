@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from larder.decoding.deliveries import decode_couriers
 from larder.functions.expressions import first_match, named
 from larder.operators.merge import insert_missing
-from larder.session import in_parallel
 from larder.star.tables import DIM_COURIERS
 from larder.storage.warehouse import Warehouse
 
@@ -22,17 +21,11 @@ def checked_couriers(courier_records: DataFrame) -> DataFrame:
     return decode_couriers(courier_records).selectExpr("* EXCEPT (is_object)", problem)
 
 
-def first_names(couriers: DataFrame) -> DataFrame:
-    """Each courier with the name in its first usable record."""
-    usable = couriers.where("problem IS NULL")
-    return usable.groupBy("courier_id").agg(*named(courier_name="min_by(courier_name, load_seq)"))
+def first_names(records: DataFrame) -> DataFrame:
+    """Each courier with the name in the first of its valid records."""
+    return records.groupBy("courier_id").agg(*named(courier_name="min_by(courier_name, load_seq)"))
 
 
-def merge_couriers(warehouse: Warehouse, courier_records: DataFrame) -> None:
-    """Insert the couriers that aren't stored yet."""
-    couriers = checked_couriers(courier_records)
-    in_parallel(
-        warehouse.spark,
-        lambda: insert_missing(warehouse.table(DIM_COURIERS), first_names(couriers)),
-        lambda: warehouse.reject(DIM_COURIERS.name, couriers),
-    )
+def merge_couriers(warehouse: Warehouse, records: DataFrame) -> None:
+    """Insert the couriers of valid records that aren't stored yet."""
+    insert_missing(warehouse.table(DIM_COURIERS), first_names(records))

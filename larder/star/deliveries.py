@@ -8,7 +8,6 @@ from larder.functions.money import overflows
 from larder.functions.times import cut_to_second, month_of, outside_calendar
 from larder.operators.merge import earlier, upsert
 from larder.operators.versions import first_per_key
-from larder.session import in_parallel
 from larder.star.parents import Parent, admit, waiting_room
 from larder.star.tables import DELIVERY_AMOUNT, DIM_COURIERS, DIM_TIMESTAMPS, FCT_DELIVERIES, TIME
 from larder.storage.warehouse import Warehouse
@@ -68,16 +67,9 @@ def _store_deliveries(warehouse: Warehouse, resolved: DataFrame) -> None:
     upsert(warehouse.table(FCT_DELIVERIES), first_reports(resolved), when=earlier("load_seq"))
 
 
-def merge_deliveries(warehouse: Warehouse, delivery_records: DataFrame) -> None:
-    """Insert unseen deliveries; a record with an unknown courier waits.
+def merge_deliveries(warehouse: Warehouse, records: DataFrame) -> None:
+    """Insert unseen deliveries; a valid record with an unknown courier waits.
 
     A stored delivery gives way only to an earlier record of it that waited or came out of turn.
     """
-    records = checked_deliveries(delivery_records)
-    valid = records.where("problem IS NULL")
-    as_sent = records.selectExpr("load_seq", "sent.*", "problem")
-    in_parallel(
-        warehouse.spark,
-        lambda: admit(warehouse, valid, WAITING_DELIVERIES, _PARENTS, _store_deliveries),
-        lambda: warehouse.reject(FCT_DELIVERIES.name, as_sent),
-    )
+    admit(warehouse, records, WAITING_DELIVERIES, _PARENTS, _store_deliveries)

@@ -11,16 +11,16 @@ from larder.storage.warehouse import Warehouse
 
 
 def _load(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None, waves: layer.Waves
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *loads: layer.Load
 ) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
-    layer.load_star(warehouse, open_sources(spark, source_dir), waves)
+    layer.load_star(warehouse, open_sources(spark, source_dir), loads)
     return warehouse
 
 
 def dim_users(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the customer dimension: one row per login, with its latest owner and name."""
-    warehouse = _load(spark, source_dir, warehouse_dir, [[layer.USERS]])
+    warehouse = _load(spark, source_dir, warehouse_dir, layer.USERS)
     return warehouse.read(tables.DIM_USERS).selectExpr("id", "user_login", "user_id", "user_name")
 
 
@@ -28,7 +28,7 @@ def dim_restaurants(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the restaurant dimension, which keeps the first name and closes at the first update."""
-    warehouse = _load(spark, source_dir, warehouse_dir, [[layer.RESTAURANTS]])
+    warehouse = _load(spark, source_dir, warehouse_dir, layer.RESTAURANTS)
     return warehouse.read(tables.DIM_RESTAURANTS).drop("opening_load_seq", "closing_load_seq")
 
 
@@ -36,15 +36,15 @@ def dim_timestamps(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the calendar with every second of a finished order or a delivery, once each."""
-    waves = [[layer.ORDER_TIMES], [layer.DELIVERY_TIMES]]
-    return _load(spark, source_dir, warehouse_dir, waves).read(tables.DIM_TIMESTAMPS)
+    warehouse = _load(spark, source_dir, warehouse_dir, layer.ORDER_TIMES, layer.DELIVERY_TIMES)
+    return warehouse.read(tables.DIM_TIMESTAMPS)
 
 
 def dim_products(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the product dimension from the menus, each product as it first appeared."""
-    warehouse = _load(spark, source_dir, warehouse_dir, [[layer.RESTAURANTS], [layer.PRODUCTS]])
+    warehouse = _load(spark, source_dir, warehouse_dir, layer.RESTAURANTS, layer.PRODUCTS)
     return warehouse.read(tables.DIM_PRODUCTS).drop("restaurant_sk", "load_seq", "position")
 
 
@@ -52,12 +52,12 @@ def dim_couriers(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the courier dimension, in which the first name seen stays."""
-    return _load(spark, source_dir, warehouse_dir, [[layer.COURIERS]]).read(tables.DIM_COURIERS)
+    return _load(spark, source_dir, warehouse_dir, layer.COURIERS).read(tables.DIM_COURIERS)
 
 
 def dim_orders(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load finished orders with their restaurant, customer and time, following later changes."""
-    warehouse = _load(spark, source_dir, warehouse_dir, [*layer.BEFORE_ORDERS, [layer.ORDERS]])
+    warehouse = _load(spark, source_dir, warehouse_dir, *layer.ORDERS.after, layer.ORDERS)
     return warehouse.read(tables.DIM_ORDERS).selectExpr(
         "id", "order_key", "order_status", "restaurant_id", "user_id", "order_ts"
     )
@@ -67,8 +67,8 @@ def fct_deliveries(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load each delivery once, typed and linked to its courier and calendar second."""
-    waves = [*layer.BEFORE_DELIVERIES, [layer.DELIVERIES]]
-    deliveries = _load(spark, source_dir, warehouse_dir, waves).read(tables.FCT_DELIVERIES)
+    warehouse = _load(spark, source_dir, warehouse_dir, *layer.DELIVERIES.after, layer.DELIVERIES)
+    deliveries = warehouse.read(tables.FCT_DELIVERIES)
     return deliveries.drop("courier_sk", "timestamp_sk", "load_seq", "delivery_month")
 
 
@@ -76,7 +76,7 @@ def fct_product_sales(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load sales facts from payment events, accepting each event whole or not at all."""
-    warehouse = _load(spark, source_dir, warehouse_dir, [*layer.BEFORE_SALES, [layer.SALES]])
+    warehouse = _load(spark, source_dir, warehouse_dir, *layer.BEFORE_SALES, layer.SALES)
     return warehouse.read(tables.FCT_PRODUCT_SALES).selectExpr("id", *tables.SALE_COLUMNS)
 
 
@@ -84,7 +84,7 @@ def load_star_schema(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load all dimensions and facts, and report rows, ids and orphans; fail on a broken key."""
-    warehouse = _load(spark, source_dir, warehouse_dir, layer.WHOLE_STAR)
+    warehouse = _load(spark, source_dir, warehouse_dir, *layer.WHOLE_STAR)
     report = materialize(integrity_report(warehouse))
     require_intact(report)
     return report.drop("distinct_keys")
@@ -94,7 +94,7 @@ def load_orders_until_gap(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load order versions in arrival order up to the first that lacks a parent; show the queue."""
-    warehouse = _load(spark, source_dir, warehouse_dir, layer.BEFORE_ORDERS)
+    warehouse = _load(spark, source_dir, warehouse_dir, *layer.ORDERS.after)
     queue = load_order_prefix(warehouse, open_sources(spark, source_dir).read("order_docs"))
     return queue.selectExpr("load_seq", "order_key", "state", "missing_parent")
 
@@ -103,6 +103,6 @@ def load_sales_until_gap(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load payments in id order up to the first that can't be resolved whole; show the queue."""
-    warehouse = _load(spark, source_dir, warehouse_dir, layer.BEFORE_SALES)
+    warehouse = _load(spark, source_dir, warehouse_dir, *layer.BEFORE_SALES)
     queue = load_payment_prefix(warehouse, open_sources(spark, source_dir).read("bonus_outbox"))
     return queue.selectExpr("event_id", "order_key", "line_count", "state", "missing_parent")

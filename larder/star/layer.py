@@ -1,36 +1,24 @@
-"""Loading the star from saved cursors, parents before their children."""
+"""Loading the star, from saved cursors or from micro-batches, parents before their children."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from larder.session import in_parallel
+from larder.session import concurrently, in_parallel
 from larder.sources.catalog import Sources, arrival_column
-from larder.star.couriers import merge_couriers
-from larder.star.deliveries import merge_deliveries
-from larder.star.orders import merge_orders
-from larder.star.products import merge_products
-from larder.star.restaurants import merge_restaurants
-from larder.star.sales import merge_sales
-from larder.star.tables import (
-    DIM_COURIERS,
-    DIM_ORDERS,
-    DIM_PRODUCTS,
-    DIM_RESTAURANTS,
-    DIM_USERS,
-    FCT_DELIVERIES,
-    FCT_PRODUCT_SALES,
-)
-from larder.star.timestamps import (
-    DELIVERY_TIMES_LOAD,
-    ORDER_TIMES_LOAD,
-    merge_delivery_times,
-    merge_order_times,
-)
-from larder.star.users import merge_users
-from larder.storage.scratch import scratch_scope
+from larder.star import tables
+from larder.star.couriers import checked_couriers, merge_couriers
+from larder.star.deliveries import checked_deliveries, merge_deliveries
+from larder.star.orders import finished_versions, merge_orders
+from larder.star.products import checked_entries, merge_products
+from larder.star.restaurants import merge_restaurants, restaurant_versions
+from larder.star.sales import checked_payments, merge_sales
+from larder.star.timestamps import delivery_times, merge_times, order_times
+from larder.star.users import merge_users, user_versions
+from larder.storage.scratch import materialize, scratch_scope
 from larder.storage.warehouse import Warehouse
 
 
@@ -40,53 +28,119 @@ class Load:
 
     Attributes:
         name: Names the load's cursor and its rejects.
-        waits_for: The loads whose progress may release rows that this one holds back.
+        check: Types source rows and gives the invalid ones a ``problem``.
+        merge: Applies valid rows to the stored table.
+        after: The loads that must finish first; their progress may release waiting rows.
+        row_id: The columns by which a rejected row is known.
     """
 
     name: str
     source: str
+    check: Callable[[DataFrame], DataFrame]
     merge: Callable[[Warehouse, DataFrame], None]
-    waits_for: tuple["Load", ...] = ()
+    after: tuple["Load", ...] = ()
+    row_id: tuple[str, ...] = ("load_seq",)
+
+    @scratch_scope()
+    def apply(self, warehouse: Warehouse, rows: DataFrame, running: Sequence[Future]) -> None:
+        """Reject the invalid rows, and merge the others once the ``running`` loads are done."""
+        checked = self.check(rows)
 
-    def run(self, warehouse: Warehouse, sources: Sources) -> None:
-        """Merge the rows past the cursor, then save it. With no news at all, write nothing."""
+        def merge() -> None:
+            _await(running)
+            self.merge(warehouse, checked.where("problem IS NULL").drop("problem"))
+
+        reject = partial(warehouse.reject, self.name, checked, *self.row_id)
+        in_parallel(warehouse.spark, merge, reject)
+
+    def catch_up(self, warehouse: Warehouse, source: DataFrame, running: Sequence[Future]) -> None:
+        """Apply the rows past the cursor, then save it. With no news at all, write nothing."""
         cursors = warehouse.cursors
-        rows = sources.read(self.source)
-        increment = cursors.increment(self.name, rows, arrival_column(self.source))
-        parents = {parent.name: cursors.get(parent.name) for parent in self.waits_for}
-        if increment.is_empty and parents == cursors.get(self.name).get("parents", {}):
-            return
-        with scratch_scope():
-            self.merge(warehouse, increment.rows)
-        increment.commit(parents=parents)
-
-
-USERS = Load(DIM_USERS.name, "user_docs", merge_users)
-RESTAURANTS = Load(DIM_RESTAURANTS.name, "restaurant_docs", merge_restaurants)
-COURIERS = Load(DIM_COURIERS.name, "courier_records", merge_couriers)
-ORDER_TIMES = Load(ORDER_TIMES_LOAD, "order_docs", merge_order_times)
-DELIVERY_TIMES = Load(DELIVERY_TIMES_LOAD, "delivery_records", merge_delivery_times)
-PRODUCTS = Load(DIM_PRODUCTS.name, "restaurant_docs", merge_products, (RESTAURANTS,))
-ORDERS = Load(DIM_ORDERS.name, "order_docs", merge_orders, (USERS, RESTAURANTS, ORDER_TIMES))
+        increment = cursors.increment(self.name, source, arrival_column(self.source))
+
+        def parents() -> dict:
+            _await(running)
+            return {parent.name: cursors.get(parent.name) for parent in self.after}
+
+        if not increment.is_empty or parents() != cursors.get(self.name).get("parents", {}):
+            self.apply(warehouse, increment.rows, running)
+            increment.commit(parents=parents())
+
+
+def _await(running: Sequence[Future]) -> None:
+    for load in running:
+        load.result()
+
+
+USERS = Load(tables.DIM_USERS.name, "user_docs", user_versions, merge_users)
+COURIERS = Load(tables.DIM_COURIERS.name, "courier_records", checked_couriers, merge_couriers)
+RESTAURANTS = Load(
+    tables.DIM_RESTAURANTS.name, "restaurant_docs", restaurant_versions, merge_restaurants
+)
+ORDER_TIMES = Load(
+    f"{tables.DIM_TIMESTAMPS.name}_of_orders", "order_docs", order_times, merge_times
+)
+DELIVERY_TIMES = Load(
+    f"{tables.DIM_TIMESTAMPS.name}_of_deliveries",
+    "delivery_records",
+    delivery_times,
+    merge_times,
+    # Both write the calendar, which takes one writer at a time.
+    after=(ORDER_TIMES,),
+)
+PRODUCTS = Load(
+    tables.DIM_PRODUCTS.name,
+    "restaurant_docs",
+    checked_entries,
+    merge_products,
+    after=(RESTAURANTS,),
+    row_id=("load_seq", "position"),
+)
+ORDERS = Load(
+    tables.DIM_ORDERS.name,
+    "order_docs",
+    finished_versions,
+    merge_orders,
+    after=(USERS, RESTAURANTS, ORDER_TIMES),
+)
 DELIVERIES = Load(
-    FCT_DELIVERIES.name, "delivery_records", merge_deliveries, (COURIERS, DELIVERY_TIMES)
+    tables.FCT_DELIVERIES.name,
+    "delivery_records",
+    checked_deliveries,
+    merge_deliveries,
+    after=(COURIERS, DELIVERY_TIMES),
 )
-SALES = Load(FCT_PRODUCT_SALES.name, "bonus_outbox", merge_sales, (ORDERS, PRODUCTS))
-
-# The loads of one wave are independent of each other and need all earlier waves.
-Waves = Sequence[Sequence[Load]]
-
-BEFORE_ORDERS = ((USERS, RESTAURANTS, ORDER_TIMES),)
-BEFORE_SALES = (*BEFORE_ORDERS, (ORDERS, PRODUCTS))
-BEFORE_DELIVERIES = ((COURIERS, DELIVERY_TIMES),)
-WHOLE_STAR = (
-    (USERS, RESTAURANTS, COURIERS, ORDER_TIMES),
-    (ORDERS, PRODUCTS, DELIVERY_TIMES),
-    (SALES, DELIVERIES),
+SALES = Load(
+    tables.FCT_PRODUCT_SALES.name,
+    "bonus_outbox",
+    lambda outbox: materialize(checked_payments(outbox)),
+    merge_sales,
+    after=(ORDERS, PRODUCTS),
+    row_id=("event_id",),
 )
 
+BEFORE_SALES = (*ORDERS.after, ORDERS, PRODUCTS)
+WHOLE_STAR = (*BEFORE_SALES, SALES, *DELIVERIES.after, DELIVERIES)
+
+
+def _run(
+    warehouse: Warehouse,
+    loads: Sequence[Load],
+    step: Callable[..., None],
+    read: Callable[[str], DataFrame],
+) -> None:
+    started: dict[Load, Future] = {}
+    with concurrently(warehouse.spark) as start:
+        for load in loads:
+            running = [started[parent] for parent in load.after if parent in loads]
+            started[load] = start(partial(step, load, warehouse, read(load.source), running))
+
+
+def load_star(warehouse: Warehouse, sources: Sources, loads: Sequence[Load] = WHOLE_STAR) -> None:
+    """Bring the star up to date with the sources. ``loads`` must list parents first."""
+    _run(warehouse, loads, Load.catch_up, sources.read)
+
 
-def load_star(warehouse: Warehouse, sources: Sources, waves: Waves = WHOLE_STAR) -> None:
-    """Bring the star, or the part of it that ``waves`` names, up to date with the sources."""
-    for wave in waves:
-        in_parallel(warehouse.spark, *(partial(load.run, warehouse, sources) for load in wave))
+def merge_batch(warehouse: Warehouse, batch: Mapping[str, DataFrame], *loads: Load) -> None:
+    """Apply rows of the named sources, in any order of arrival and without touching cursors."""
+    _run(warehouse, loads, Load.apply, batch.__getitem__)

@@ -8,7 +8,6 @@ from larder.functions.times import cut_to_second, month_of
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.quality.rules import ORDER_RULES
-from larder.session import in_parallel
 from larder.star.parents import Parent, admit, waiting_room
 from larder.star.tables import DIM_ORDERS, DIM_RESTAURANTS, DIM_TIMESTAMPS, TIME, USER_ACCOUNTS
 from larder.storage.warehouse import Warehouse
@@ -69,12 +68,6 @@ def store_orders(warehouse: Warehouse, resolved: DataFrame) -> None:
     upsert(warehouse.table(DIM_ORDERS), orders, when=later(*_VERSION), keep=["booked_month"])
 
 
-def merge_orders(warehouse: Warehouse, order_docs: DataFrame) -> None:
-    """Merge finished versions. One with an unknown parent waits, without blocking the others."""
-    versions = finished_versions(order_docs)
-    valid = versions.where("problem IS NULL")
-    in_parallel(
-        warehouse.spark,
-        lambda: admit(warehouse, valid, WAITING_ORDERS, ORDER_PARENTS, store_orders),
-        lambda: warehouse.reject(DIM_ORDERS.name, versions),
-    )
+def merge_orders(warehouse: Warehouse, versions: DataFrame) -> None:
+    """Merge valid versions. One with an unknown parent waits, without blocking the others."""
+    admit(warehouse, versions, WAITING_ORDERS, ORDER_PARENTS, store_orders)

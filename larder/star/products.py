@@ -9,7 +9,6 @@ from larder.functions.times import OPEN_END, cut_to_second
 from larder.operators.merge import earlier, upsert
 from larder.operators.versions import first_per_key
 from larder.quality.rules import MENU_ENTRY_RULES
-from larder.session import in_parallel
 from larder.star.parents import Parent, admit, waiting_room
 from larder.star.tables import DIM_PRODUCTS, DIM_RESTAURANTS, TIME
 from larder.storage.warehouse import Warehouse
@@ -54,16 +53,10 @@ def _store_products(warehouse: Warehouse, entries: DataFrame) -> None:
     upsert(warehouse.table(DIM_PRODUCTS), products, when=earlier(*ENTRY_ORDER))
 
 
-def merge_products(warehouse: Warehouse, restaurant_docs: DataFrame) -> None:
-    """Insert unseen products; entries of a restaurant that has no name yet wait for one.
+def merge_products(warehouse: Warehouse, entries: DataFrame) -> None:
+    """Insert unseen products; valid entries of a restaurant that has no name yet wait for one.
 
     Later entries never change a product. Only an earlier one that had to wait takes its place,
     under the same id, so the result doesn't depend on where runs were split.
     """
-    entries = checked_entries(restaurant_docs)
-    offers = first_offers(entries.where("problem IS NULL").drop("problem"))
-    in_parallel(
-        warehouse.spark,
-        lambda: admit(warehouse, offers, WAITING_PRODUCTS, _PARENTS, _store_products),
-        lambda: warehouse.reject(DIM_PRODUCTS.name, entries, position="position"),
-    )
+    admit(warehouse, first_offers(entries), WAITING_PRODUCTS, _PARENTS, _store_products)

@@ -10,7 +10,6 @@ from larder.functions.times import OPEN_END, cut_to_second
 from larder.operators.joins import lookup
 from larder.operators.merge import upsert
 from larder.operators.versions import first_per_key
-from larder.session import in_parallel
 from larder.star.tables import DIM_RESTAURANTS
 from larder.storage.warehouse import Warehouse
 
@@ -59,14 +58,8 @@ def _deciding_versions(stored: DataFrame) -> DataFrame:
     ).where("load_seq IS NOT NULL")
 
 
-def merge_restaurants(warehouse: Warehouse, restaurant_docs: DataFrame) -> None:
-    """Insert new restaurants, and close the open row of those that were updated."""
-    versions = restaurant_versions(restaurant_docs)
-    valid = versions.where("problem IS NULL").drop("problem")
+def merge_restaurants(warehouse: Warehouse, versions: DataFrame) -> None:
+    """Insert new restaurants, and close the open row of those that valid versions update."""
     table = warehouse.table(DIM_RESTAURANTS)
-    known = valid.unionByName(_deciding_versions(table.read_near(valid)))
-    in_parallel(
-        warehouse.spark,
-        lambda: upsert(table, restaurant_rows(known)),
-        lambda: warehouse.reject(DIM_RESTAURANTS.name, versions),
-    )
+    stored = _deciding_versions(table.read_near(versions))
+    upsert(table, restaurant_rows(versions.unionByName(stored)))

@@ -13,7 +13,6 @@ from larder.functions.expressions import named
 from larder.operators.joins import lookup, without_ids
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
-from larder.session import in_parallel
 from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_waiting
 from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES
 from larder.storage.scratch import materialize
@@ -79,18 +78,8 @@ def store_sales(warehouse: Warehouse, lines: DataFrame) -> None:
     upsert(warehouse.table(FCT_PRODUCT_SALES), standing_sales(lines), when=later(*_LINE_ORDER))
 
 
-def merge_sales(warehouse: Warehouse, outbox: DataFrame) -> None:
-    """Merge the payments among outbox events, together with those that have been waiting."""
-    payments = materialize(checked_payments(outbox))
+def merge_sales(warehouse: Warehouse, payments: DataFrame) -> None:
+    """Merge valid payments, which are read more than once, together with those that waited."""
     waiting = warehouse.table(WAITING_PAYMENTS)
-
-    def admit() -> None:
-        candidates = with_waiting(payments.where("problem IS NULL"), waiting)
-        resolved = resolve_payments(warehouse, candidates)
-        hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, resolved.lines))
-
-    in_parallel(
-        warehouse.spark,
-        admit,
-        lambda: warehouse.reject(FCT_PRODUCT_SALES.name, payments, "event_id"),
-    )
+    resolved = resolve_payments(warehouse, with_waiting(payments, waiting))
+    hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, resolved.lines))

@@ -8,33 +8,26 @@ from larder.functions.payloads import with_computed
 from larder.functions.text import read_time
 from larder.functions.times import calendar_parts, cut_to_second, outside_calendar
 from larder.operators.merge import insert_missing
-from larder.session import in_parallel
 from larder.star.tables import DIM_TIMESTAMPS
 from larder.storage.warehouse import Warehouse
 
-ORDER_TIMES_LOAD = f"{DIM_TIMESTAMPS.name}_of_orders"
-DELIVERY_TIMES_LOAD = f"{DIM_TIMESTAMPS.name}_of_deliveries"
 
-
-def _merge_times(warehouse: Warehouse, load: str, times: DataFrame) -> None:
+def _checked(times: DataFrame) -> DataFrame:
     problem = first_match({"year_range": outside_calendar("ts")})
-    checked = times.where("ts IS NOT NULL").selectExpr("load_seq", "ts", f"{problem} AS problem")
-    seconds = checked.where("problem IS NULL").selectExpr(f"{cut_to_second('ts')} AS ts").distinct()
-    calendar = seconds.selectExpr("ts", *calendar_parts("ts"))
-    in_parallel(
-        warehouse.spark,
-        lambda: insert_missing(warehouse.table(DIM_TIMESTAMPS), calendar),
-        lambda: warehouse.reject(load, checked),
-    )
-
-
-def merge_order_times(warehouse: Warehouse, order_docs: DataFrame) -> None:
-    """Insert the unseen seconds in which finished orders were placed."""
-    times = order_docs.where(IS_FINISHED).selectExpr("load_seq", "order_date AS ts")
-    _merge_times(warehouse, ORDER_TIMES_LOAD, times)
-
-
-def merge_delivery_times(warehouse: Warehouse, delivery_records: DataFrame) -> None:
-    """Insert the unseen seconds of deliveries, so that none depends on an order's second."""
-    times = with_computed(delivery_records, "ts", read_time("delivery_ts"))
-    _merge_times(warehouse, DELIVERY_TIMES_LOAD, times)
+    return times.where("ts IS NOT NULL").selectExpr("load_seq", "ts", f"{problem} AS problem")
+
+
+def order_times(order_docs: DataFrame) -> DataFrame:
+    """When finished orders were placed, with the ``problem`` that keeps a time out."""
+    return _checked(order_docs.where(IS_FINISHED).selectExpr("load_seq", "order_date AS ts"))
+
+
+def delivery_times(delivery_records: DataFrame) -> DataFrame:
+    """Every readable delivery time, with the ``problem`` that keeps a time out."""
+    return _checked(with_computed(delivery_records, "ts", read_time("delivery_ts")))
+
+
+def merge_times(warehouse: Warehouse, times: DataFrame) -> None:
+    """Insert the seconds of valid times that the calendar doesn't have yet."""
+    seconds = times.selectExpr(f"{cut_to_second('ts')} AS ts").distinct()
+    insert_missing(warehouse.table(DIM_TIMESTAMPS), seconds.selectExpr("ts", *calendar_parts("ts")))

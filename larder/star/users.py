@@ -6,7 +6,6 @@ from larder.functions.expressions import first_match, named, struct_of
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.quality.rules import USER_RULES
-from larder.session import in_parallel
 from larder.star.parents import Parent, resolve
 from larder.star.tables import DIM_USERS, USER_ACCOUNTS
 from larder.storage.warehouse import Warehouse
@@ -35,19 +34,10 @@ def login_owners(versions: DataFrame) -> DataFrame:
     )
 
 
-def _store_users(warehouse: Warehouse, versions: DataFrame) -> None:
+def merge_users(warehouse: Warehouse, versions: DataFrame) -> None:
+    """Merge valid versions into the dimension, and point each account at its last login."""
     newer = later(*_VERSION)
     upsert(warehouse.table(DIM_USERS), login_owners(versions), when=newer, keep=["first_load_seq"])
-    held = last_per_key(versions.drop("user_name", "problem"), ["user_id"], _VERSION)
+    held = last_per_key(versions.drop("user_name"), ["user_id"], _VERSION)
     accounts = resolve(warehouse, held, Parent("user", DIM_USERS, "user_login"))
     upsert(warehouse.table(USER_ACCOUNTS), accounts, when=newer)
-
-
-def merge_users(warehouse: Warehouse, user_docs: DataFrame) -> None:
-    """Merge account versions into the dimension, and point each account at its last login."""
-    versions = user_versions(user_docs)
-    in_parallel(
-        warehouse.spark,
-        lambda: _store_users(warehouse, versions.where("problem IS NULL")),
-        lambda: warehouse.reject(DIM_USERS.name, versions),
-    )

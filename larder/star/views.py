@@ -155,7 +155,7 @@ class DerivedStar(Star):
         return first.select("product_id", "product_name")
 
     def couriers(self) -> DataFrame:
-        return first_names(checked_couriers(self._read("courier_records")))
+        return first_names(checked_couriers(self._read("courier_records")).where("problem IS NULL"))
 
     def orders(self) -> DataFrame:
         versions = finished_versions(self._read("order_docs")).where("problem IS NULL")

@@ -11,10 +11,7 @@ from larder.marts.settlement import update_settlement
 from larder.operators.merge import insert_missing
 from larder.reports.loyalty import account_states
 from larder.sources.catalog import SCHEMAS
-from larder.star.deliveries import merge_deliveries
-from larder.star.orders import merge_orders
-from larder.star.sales import merge_sales
-from larder.star.timestamps import merge_delivery_times, merge_order_times
+from larder.star import layer
 from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
 from larder.streaming.flow import Flow
@@ -60,9 +57,8 @@ def _store_accounts(warehouse: Warehouse, changed_accounts: DataFrame) -> None:
 
 
 def _load_sales(warehouse: Warehouse, order_docs: DataFrame, outbox: DataFrame) -> None:
-    merge_order_times(warehouse, order_docs)
-    merge_orders(warehouse, order_docs)
-    merge_sales(warehouse, outbox)
+    batch = {"order_docs": order_docs, "bonus_outbox": outbox}
+    layer.merge_batch(warehouse, batch, layer.ORDER_TIMES, layer.ORDERS, layer.SALES)
 
 
 def _settle(warehouse: Warehouse, order_docs: DataFrame, outbox: DataFrame) -> None:
@@ -71,8 +67,8 @@ def _settle(warehouse: Warehouse, order_docs: DataFrame, outbox: DataFrame) -> N
 
 
 def _pay_couriers(warehouse: Warehouse, delivery_records: DataFrame) -> None:
-    merge_delivery_times(warehouse, delivery_records)
-    merge_deliveries(warehouse, delivery_records)
+    batch = {"delivery_records": delivery_records}
+    layer.merge_batch(warehouse, batch, layer.DELIVERY_TIMES, layer.DELIVERIES)
     update_monthly_ledger(warehouse)
 
 

@@ -11,7 +11,7 @@ from larder.history.restaurants import NAME_HISTORY
 from larder.marts.ledger import MONTHLY_LEDGER
 from larder.marts.settlement import stored_settlement
 from larder.staging.landing import open_sources
-from larder.star.layer import COURIERS, PRODUCTS, RESTAURANTS, USERS, Waves, load_star
+from larder.star.layer import COURIERS, PRODUCTS, RESTAURANTS, USERS, Load, load_star
 from larder.star.tables import FCT_PRODUCT_SALES, SALE_COLUMNS
 from larder.storage.warehouse import Warehouse
 from larder.streaming import flows
@@ -21,7 +21,7 @@ from larder.streaming.windows import PAYMENT_WINDOWS
 
 BATCHES = 3
 
-_SALES_DIMENSIONS = ((USERS, RESTAURANTS), (PRODUCTS,))
+_SALES_DIMENSIONS = (USERS, RESTAURANTS, PRODUCTS)
 
 
 def _replay(
@@ -30,7 +30,7 @@ def _replay(
     warehouse_dir: str | None,
     batches: int,
     flow: Flow,
-    dimensions: Waves = (),
+    dimensions: tuple[Load, ...] = (),
 ) -> Warehouse:
     warehouse, sources = Warehouse(spark, warehouse_dir), open_sources(spark, source_dir)
     load_star(warehouse, sources, dimensions)
@@ -82,7 +82,7 @@ def stream_courier_ledger(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each courier's monthly earnings current as deliveries stream in."""
-    warehouse = _replay(spark, source_dir, warehouse_dir, batches, flows.LEDGER, [[COURIERS]])
+    warehouse = _replay(spark, source_dir, warehouse_dir, batches, flows.LEDGER, (COURIERS,))
     return warehouse.read(MONTHLY_LEDGER.table)
 
 

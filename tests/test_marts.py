@@ -105,7 +105,7 @@ def test_a_refresh_restates_only_touched_days_and_moves_rows_through_quarantine(
 
     def refresh(**news):
         version, sources = mart.version(), business(spark, **news)
-        load_star(warehouse, sources, [*BEFORE_SALES, [SALES]])
+        load_star(warehouse, sources, [*BEFORE_SALES, SALES])
         update_settlement(warehouse)
         assert bag(mart.read()) == bag(settlement_rows(DerivedStar(sources)))
         return set(bag(mart.changes(version), "settlement_date"))

@@ -83,7 +83,7 @@ def test_strict_loads_stop_at_a_gap_and_resume_there(spark, warehouse):
 
     def run():
         sources = sources_of(spark, **rows)
-        load_star(warehouse, sources, [*layer.BEFORE_ORDERS, [layer.PRODUCTS]])
+        load_star(warehouse, sources, [*layer.ORDERS.after, layer.PRODUCTS])
         orders = load_order_prefix(warehouse, sources.read("order_docs"))
         sales = load_payment_prefix(warehouse, sources.read("bonus_outbox"))
         assert bag(orders, "load_seq", "state") == bag(sales, "event_id", "state")
@@ -106,7 +106,7 @@ def test_strict_loads_stop_at_a_gap_and_resume_there(spark, warehouse):
 @pytest.mark.parametrize("damage", ["restaurant_sk + 1000 AS restaurant_sk", "1 AS id"])
 def test_an_orphan_or_a_repeated_id_stops_the_run(spark, warehouse, damage):
     sources = sources_of(spark, restaurant_docs=[restaurant(1, "r1", products=["p1", "p2"])])
-    load_star(warehouse, sources, [[layer.RESTAURANTS], [layer.PRODUCTS]])
+    load_star(warehouse, sources, [layer.RESTAURANTS, layer.PRODUCTS])
     verify_changes(warehouse)
     products = warehouse.table(tables.DIM_PRODUCTS)
     products.write(products.read().selectExpr(f"* EXCEPT ({damage.split()[-1]})", damage))

@@ -21,8 +21,8 @@ from larder.streaming.windows import PAYMENT_WINDOWS
 from tests.support import assert_matches, expected
 
 CASES = {
-    "stream_settlement": (flows.SETTLEMENT, SETTLEMENT.table, [[USERS, RESTAURANTS], [PRODUCTS]]),
-    "stream_courier_ledger": (flows.LEDGER, MONTHLY_LEDGER.table, [[COURIERS]]),
+    "stream_settlement": (flows.SETTLEMENT, SETTLEMENT.table, [USERS, RESTAURANTS, PRODUCTS]),
+    "stream_courier_ledger": (flows.LEDGER, MONTHLY_LEDGER.table, [COURIERS]),
     "stream_append_events": (flows.EVENTS, flows.STREAMED_EVENTS, []),
     "stream_upsert_orders": (flows.ORDERS, CURRENT_ORDERS, []),
     "stream_restaurants_history": (flows.RESTAURANT_NAMES, NAME_HISTORY, []),
