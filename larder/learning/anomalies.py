@@ -1,10 +1,13 @@
 """Unusual payouts, judged against each payee's own other payouts.
 
-Two signals are watched on a logarithmic scale: the payout, and the payout per order. The payout
-being judged is left out of its payee's mean and spread, so it can't hide itself. Both are blended
-with those of all payees in the mart, which is all there is to go by for a newcomer.
+Two signals are watched on a logarithmic scale: the payout, and the payout per order, which is
+expected to be steadier the more orders there are. The payout being judged is left out of its
+payee's mean and spread, so it can't hide itself. Both are blended with those of all payees in the
+mart, which is all there is to go by for a newcomer.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from larder.functions.expressions import named
@@ -12,11 +15,6 @@ from larder.functions.money import MONEY
 from larder.operators.joins import lookup
 from larder.storage.scratch import materialize
 
-_SIGNALS = {
-    "amount": "log1p(double(reward_sum))",
-    "per_order": "log1p(double(reward_sum) / orders_count)",
-}
-
 # How many payouts the mart's mean and spread count for beside a payee's own; and the least spread,
 # so that a perfectly regular payee isn't flagged over cents.
 _MEAN_PRIOR = 0.5
@@ -24,18 +22,49 @@ _SPREAD_PRIOR = 5
 _LEAST_SPREAD = 0.05
 
 
-def _norm(signal: str) -> list[str]:
-    """The ``usual`` value and ``z`` score of a signal, from the payee's and the mart's moments."""
-    others = "(n - 1)"
-    rest = f"(sum_{signal} - {signal})"
-    scatter = f"squares_{signal} - pow({signal}, 2) - pow({rest}, 2) / greatest({others}, 1)"
-    variance = (
-        f"({scatter} + {_SPREAD_PRIOR} * variance_{signal})"
-        f" / (greatest({others} - 1, 0) + {_SPREAD_PRIOR})"
-    )
-    usual = f"({rest} + {_MEAN_PRIOR} * mean_{signal}) / ({others} + {_MEAN_PRIOR})"
-    spread = f"sqrt(greatest({variance}, {_LEAST_SPREAD**2:.6f}))"
-    return [f"{usual} AS usual_{signal}", f"({signal} - {usual}) / {spread} AS z_{signal}"]
+@dataclass(frozen=True)
+class _Signal:
+    """A ``value`` of a payout, whose variance is taken to fall with its ``weight``."""
+
+    name: str
+    value: str
+    weight: str
+
+    @property
+    def moments(self) -> str:
+        """Aggregate: the number of payouts, their weight, and the weighted sum and squares."""
+        weighted = f"{self.weight} * {self.value}"
+        return (
+            f"struct(count(*) AS n, sum({self.weight}) AS weight, sum({weighted}) AS total,"
+            f" sum({weighted} * {self.value}) AS squares)"
+        )
+
+    def judged(self, rows: DataFrame) -> DataFrame:
+        """Add the ``usual`` value and the ``z`` score, from the payee's and the mart's moments."""
+        own, mart = f"own_{self.name}", f"mart_{self.name}"
+        others = rows.selectExpr(
+            "*",
+            f"{own}.weight - {self.weight} AS weight",
+            f"{own}.total - {self.weight} * {self.value} AS total",
+            f"{own}.squares - {self.weight} * pow({self.value}, 2) AS squares",
+            f"{mart}.total / {mart}.weight AS mart_mean",
+            f"({mart}.squares - {mart}.total * mart_mean) / {mart}.n AS mart_variance",
+        )
+        usual = f"(total + {_MEAN_PRIOR} * mart_mean) / (weight + {_MEAN_PRIOR})"
+        scatter = f"squares - pow(total, 2) / greatest(weight, 1) + {_SPREAD_PRIOR} * mart_variance"
+        variance = f"({scatter}) / (greatest({own}.n - 2, 0) + {_SPREAD_PRIOR}) / {self.weight}"
+        spread = f"greatest(sqrt(abs({variance})), {_LEAST_SPREAD})"
+        return others.selectExpr(
+            *rows.columns,
+            f"{usual} AS usual_{self.name}",
+            f"({self.value} - {usual}) / {spread} AS z_{self.name}",
+        )
+
+
+_SIGNALS = (
+    _Signal("amount", "log1p(double(reward_sum))", "1"),
+    _Signal("per_order", "log1p(double(reward_sum) / orders_count)", "orders_count"),
+)
 
 
 def scored_payouts(payouts: DataFrame, threshold: float) -> DataFrame:
@@ -43,24 +72,19 @@ def scored_payouts(payouts: DataFrame, threshold: float) -> DataFrame:
 
     The score counts standard deviations, and ``reason`` names the signal and its direction.
     """
-    signals = (f"{value} AS {signal}" for signal, value in _SIGNALS.items())
-    rows = materialize(payouts.selectExpr("*", *signals))
-    own, overall = {"n": "count(*)"}, {}
+    rows = stored = materialize(payouts)
+    for level, key in (("own", ["mart", "payee_id"]), ("mart", ["mart"])):
+        moments = {f"{level}_{signal.name}": signal.moments for signal in _SIGNALS}
+        rows = lookup(rows, stored.groupBy(*key).agg(*named(**moments)), key)
+    deviations = []
     for signal in _SIGNALS:
-        own |= {f"sum_{signal}": f"sum({signal})", f"squares_{signal}": f"sum(pow({signal}, 2))"}
-        overall |= {f"mean_{signal}": f"avg({signal})", f"variance_{signal}": f"var_pop({signal})"}
-    known = lookup(rows, rows.groupBy("mart", "payee_id").agg(*named(**own)), ["mart", "payee_id"])
-    known = lookup(known, rows.groupBy("mart").agg(*named(**overall)), ["mart"])
-    deviations = ", ".join(
-        f"(abs(z_{signal}) AS score, '{signal}_' || if(z_{signal} > 0, 'high', 'low') AS reason)"
-        for signal in _SIGNALS
-    )
-    worst = f"greatest({deviations})"
-    normed = known.selectExpr("*", *(column for signal in _SIGNALS for column in _norm(signal)))
-    return normed.selectExpr(
+        rows, z = signal.judged(rows), f"z_{signal.name}"
+        reason = f"if({z} > 0, '{signal.name}_high', '{signal.name}_low')"
+        deviations.append(f"struct(abs({z}) AS score, {reason} AS reason)")
+    return rows.selectExpr("*", f"greatest({', '.join(deviations)}) AS worst").selectExpr(
         *payouts.columns,
         f"try_cast(expm1(usual_amount) AS {MONEY}) AS usual_reward_sum",
-        f"{worst}.score AS score",
-        f"{worst}.score >= {threshold} AS flagged",
-        f"if({worst}.score >= {threshold}, {worst}.reason, NULL) AS reason",
+        "worst.score",
+        f"worst.score >= {threshold} AS flagged",
+        "if(flagged, worst.reason, NULL) AS reason",
     )

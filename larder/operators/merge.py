@@ -111,7 +111,7 @@ def restate(
     """Make a part of the table equal to ``rows``: insert, update, and delete what is left over.
 
     Args:
-        scope: Reads the stored rows of that part, by default the whole table.
+        scope: Reads the stored rows of that part, by default all. It must cover ``rows``.
         keep: Columns that stay as first written.
     """
     spec = table.spec

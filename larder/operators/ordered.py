@@ -104,6 +104,7 @@ class OrderedRows:
     """Rows cut into slices of their order. Build it with ``in_order``.
 
     ``last_keys`` holds the key that ends each slice; no other key can go on in another slice.
+    ``placed`` says whether each slice already has a task of its own.
     """
 
     sliced: DataFrame
@@ -111,6 +112,7 @@ class OrderedRows:
     order: Sequence[str]
     slices: int
     last_keys: DataFrame
+    placed: bool = False
 
     @property
     def rows(self) -> DataFrame:
@@ -127,7 +129,8 @@ class OrderedRows:
         window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(self.order)}"
         rows = self.sliced
         if self.slices > 1:
-            rows = rows.repartitionById(self.slices, "_slice")
+            if not self.placed:
+                rows = rows.repartitionById(self.slices, "_slice")
             rows = rows.join(F.broadcast(self._carried(measures)), group, "left")
         results = (
             measure.combined.format(
@@ -137,7 +140,7 @@ class OrderedRows:
             + f" AS {name}"
             for name, measure in measures.items()
         )
-        return replace(self, sliced=rows.selectExpr(*self.sliced.columns, *results))
+        return replace(self, sliced=rows.selectExpr(*self.sliced.columns, *results), placed=True)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """What other slices contribute to a slice's first and last key: two rows per slice."""

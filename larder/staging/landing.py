@@ -8,7 +8,7 @@ from larder.staging.tables import LANDED, LOGS
 from larder.storage.cursors import CURSORS
 from larder.storage.files import Folder
 from larder.storage.table import Table
-from larder.storage.warehouse import Warehouse
+from larder.storage.warehouse import LoadedWarehouse, Warehouse
 
 
 def append_once(table: Table, rows: DataFrame, cursor: int | None) -> int:
@@ -44,5 +44,5 @@ def is_warehouse(spark: SparkSession, folder: str) -> bool:
 def open_sources(spark: SparkSession, folder: str) -> Sources:
     """The source tables in a folder, or their landed copies if the folder is a warehouse."""
     if is_warehouse(spark, folder):
-        return landed_sources(Warehouse(spark, folder))
+        return landed_sources(LoadedWarehouse(spark, folder))
     return Sources.from_folder(spark, folder)

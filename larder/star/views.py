@@ -20,7 +20,7 @@ from larder.star.restaurants import first_versions, restaurant_versions
 from larder.star.sales import checked_payments, sale_lines, standing_sales
 from larder.star.users import login_owners, user_versions
 from larder.storage.scratch import materialize
-from larder.storage.warehouse import Warehouse
+from larder.storage.warehouse import LoadedWarehouse, Warehouse
 
 IS_CLOSED = f"order_status = '{CLOSED}'"
 
@@ -182,5 +182,5 @@ class DerivedStar(Star):
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The stored star if the folder is a warehouse, else the one its source tables give."""
     if is_warehouse(spark, folder):
-        return StoredStar(Warehouse(spark, folder))
+        return StoredStar(LoadedWarehouse(spark, folder))
     return DerivedStar(Sources.from_folder(spark, folder))

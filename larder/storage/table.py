@@ -107,18 +107,22 @@ class Table:
         self.spark = root.spark
         self.spec = spec
         self._root = root
+        self._declaration = f"{spec.name}/{DECLARATION}"
         self._journal = Journal(root, f"{spec.name}/_journal")
         self._scan = lru_cache(maxsize=4)(self._scan_batches)
         self._created = False
 
+    def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
+        return self._root.has(self._declaration)
+
     def create(self) -> None:
         """Record the declaration if the table is new; fail if it was created with another."""
         if self._created:
             return
-        record = f"{self.spec.name}/{DECLARATION}"
-        if not self._root.has(record):
-            self._root.create_json(record, asdict(self.spec))
-        elif TableSpec.from_json(self._root.read_json(record)) != self.spec:
+        if not self.exists():
+            self._root.create_json(self._declaration, asdict(self.spec))
+        elif TableSpec.from_json(self._root.read_json(self._declaration)) != self.spec:
             raise ValueError(f"{self.spec.name} was created with another declaration")
         self._created = True
 

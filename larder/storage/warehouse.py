@@ -56,3 +56,12 @@ class Warehouse:
             "to_json(struct(* EXCEPT (problem))) AS record",
         )
         return self.table(rejects_of(load)).write(refused.distinct())
+
+
+class LoadedWarehouse(Warehouse):
+    """A warehouse opened as a job's input, where a missing table is a mistake, not just empty."""
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        if not self.table(spec).exists():
+            raise FileNotFoundError(f"{spec.name} was never loaded into {self.root}")
+        return super().read(spec)

@@ -74,6 +74,12 @@ def test_reports_read_a_warehouse_as_they_read_sources(spark, loaded, odd_dir, n
     assert_matches(all_jobs()[name](spark, loaded.root), expected(name, odd_dir))
 
 
+def test_a_report_refuses_a_warehouse_that_lacks_its_tables(spark, warehouse, odd_dir):
+    all_jobs()["dim_couriers"](spark, odd_dir, warehouse.root)
+    with pytest.raises(FileNotFoundError, match="fct_deliveries was never loaded"):
+        all_jobs()["courier_shifts"](spark, warehouse.root)
+
+
 def test_the_command_line_compacts_and_runs_jobs(spark, loaded, odd_dir, tmp_path, capsys):
     main(["compact", "--warehouse-dir", loaded.root, "--min-batches", "2"], spark)
     assert "star/dim_orders/batch=1" in capsys.readouterr().out
