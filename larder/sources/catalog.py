@@ -11,7 +11,8 @@ from larder.functions.expressions import literal
 from larder.functions.money import MONEY
 from larder.storage.table import ddl
 
-_ARRIVAL = {"load_seq": "bigint", "fetched_at": "timestamp_ntz"}
+# What a poll adds to each document or record that it fetches.
+ARRIVAL = {"load_seq": "bigint", "fetched_at": "timestamp_ntz"}
 
 # The fields of a record of the courier service's delivery list, all text as sent.
 DELIVERY_FIELDS = (
@@ -28,21 +29,21 @@ DELIVERY_FIELDS = (
 
 SCHEMAS = {
     "user_docs": {
-        **_ARRIVAL,
+        **ARRIVAL,
         "_id": "string",
         "name": "string",
         "login": "string",
         "update_ts": "timestamp_ntz",
     },
     "restaurant_docs": {
-        **_ARRIVAL,
+        **ARRIVAL,
         "_id": "string",
         "name": "string",
         "update_ts": "timestamp_ntz",
         "menu": f"array<struct<_id string, name string, price {MONEY}>>",
     },
     "order_docs": {
-        **_ARRIVAL,
+        **ARRIVAL,
         "_id": "string",
         "order_date": "timestamp_ntz",
         "final_status": "string",
@@ -63,8 +64,8 @@ SCHEMAS = {
         "event_type": "string",
         "event_value": "string",
     },
-    "courier_records": {**_ARRIVAL, "payload": "string"},
-    "delivery_records": {**_ARRIVAL, **dict.fromkeys(DELIVERY_FIELDS, "string")},
+    "courier_records": {**ARRIVAL, "payload": "string"},
+    "delivery_records": {**ARRIVAL, **dict.fromkeys(DELIVERY_FIELDS, "string")},
     "workflow_cursors": {"workflow_key": "string", "workflow_settings": "string"},
 }
 
