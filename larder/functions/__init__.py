@@ -1,5 +1,5 @@
 """Scalar building blocks.
 
 Functions here take and return Spark SQL expression text, so they nest freely inside
-``selectExpr`` and ``where`` and run in the JVM.
+``selectExpr`` and ``where``. Those named ``with_*`` add a column to a DataFrame instead.
 """

@@ -18,22 +18,25 @@ _STRICT = (
 )
 _DOCUMENT_FORMAT = "map('ignoreNullFields', 'false', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss')"
 
+# Pieces of JSON text, as Java patterns. All are possessive, so no payload overflows the stack.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_VALID_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+_COLON_AFTER_KEY = r":(?<!\d:)\s*+"
+_UP_TO_NUMBER = rf'\G((?:[^"\d-]++|{_STRING})*+)'
+_UP_TO_FIELD_VALUE = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+["\d-]))*+:\s*+)'
+
 # ``from_json`` passes a bare number through a double on its way to a text field, which only whole
 # numbers and ordinary prices survive. And it is lenient with a quoted number in a decimal field.
 _SAFE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}+\.(?:\d[1-9]|\d))[\s,}]"
 _FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SAFE_NUMBER})"
 _QUOTED_NUMBER = r'"(?:[-+.,eE\p{Nd}]++|\\u....)++"'
-_BEFORE_VALUE = r":(?<!\d:)\s*+"
-_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
-_UP_TO_FIELD_VALUE = r'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+["\d-]))*+:\s*+)'
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
-_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 
 
 def keep_digits(text: str) -> str:
     """JSON text from which ``from_json`` reads every number into a string exactly as written."""
-    quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_NUMBER}', '$1"$2"')"""
-    return f"if({text} RLIKE r'{_BEFORE_VALUE}{_FRAGILE_NUMBER}', {quoted}, {text})"
+    quoted = f"""regexp_replace({text}, r'{_UP_TO_NUMBER}{_VALID_NUMBER}', '$1"$2"')"""
+    return f"if({text} RLIKE r'{_COLON_AFTER_KEY}{_FRAGILE_NUMBER}', {quoted}, {text})"
 
 
 def _enclosed(text: str) -> str:
@@ -89,9 +92,9 @@ def with_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     of a repeated key the last counts. ``doc`` is null unless the text is exactly one JSON object.
 
     Most payloads hold only plain, bare numbers, which Spark's typed parser reads to the same values
-    several times faster. The rest, and any that it stumbles on, are read as text field by field.
+    in half the time. The rest, and any that it stumbles on, are read as text field by field.
     """
-    unusual = f"{text} RLIKE r'{_BEFORE_VALUE}(?:{_FRAGILE_NUMBER}|{_QUOTED_NUMBER})'"
+    unusual = f"{text} RLIKE r'{_COLON_AFTER_KEY}(?:{_FRAGILE_NUMBER}|{_QUOTED_NUMBER})'"
     typed_pair = (
         f"""from_json(concat('{{"pair":', {_enclosed(text)}, '}}'),"""
         f" 'pair array<{_struct_type(fields)}>, misfit string', {_STRICT})"
@@ -109,7 +112,8 @@ def with_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
 
 def skeleton(text: str) -> str:
     """JSON text with every field's string or number blanked, and valid only if ``text`` is."""
-    blankable = f'(?:("){_STRING_BODY}"|{_NUMBER})'
+    # Group 2 is a string's quote, so a string becomes "0" and a number 0.
+    blankable = f'(?:("){_VALID_STRING_BODY}"|{_VALID_NUMBER})'
     return f"regexp_replace({text}, r'{_UP_TO_FIELD_VALUE}{blankable}', '$1$20$2')"
 
 

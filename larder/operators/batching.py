@@ -19,26 +19,21 @@ def high_water_mark(rows: DataFrame, column: str) -> Position | None:
     return rows.selectExpr(f"max({column})").first()[0]
 
 
-def _oldest(rows: DataFrame, column: str, count: int) -> tuple[int, Position | None]:
-    return tuple(rows.orderBy(column).limit(count).selectExpr("count(*)", f"max({column})").first())
-
-
 def batch_end(rows: DataFrame, column: str, size: int | None) -> Position | None:
     """The position of the last of the ``size`` oldest distinct rows, or of all rows.
 
-    Removing copies from a whole backlog would shuffle all of it. So a top-k scan first finds a
-    stretch that almost always holds the batch, and only that stretch is made distinct.
+    Removing copies from a whole backlog would shuffle all of it. So the batch is first looked for
+    in a top-k scan of twice its size, which holds it unless rows run out or copies crowd it.
     """
     if size is None:
         return high_water_mark(rows, column)
     if size < 1:
         raise ValueError("a batch holds at least one row")
-    found, horizon = _oldest(rows, column, 2 * size)
-    if not found:
-        return None
-    distinct, end = _oldest(rows.where(f"{column} <= {literal(horizon)}").distinct(), column, size)
-    if distinct < size and found == 2 * size:
-        _, end = _oldest(rows.distinct(), column, size)
+    for candidates in (rows.orderBy(column).limit(2 * size), rows):
+        oldest = candidates.distinct().orderBy(column).limit(size)
+        found, end = oldest.selectExpr("count(*)", f"max({column})").first()
+        if found in (0, size):
+            break
     return end
 
 

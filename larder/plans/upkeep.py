@@ -1,4 +1,4 @@
-"""Looking after a loaded warehouse: what its loads have set aside, and keeping its reads fast."""
+"""Looking after a loaded warehouse: what its loads have set aside, and what it no longer needs."""
 
 from pyspark.sql import DataFrame
 
@@ -35,15 +35,9 @@ def set_aside(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def compact_tables(warehouse: Warehouse, min_batches: int) -> list[str]:
-    """Fold each table that has piled up ``min_batches`` or more into one.
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    """The folders that no table's current version uses any more.
 
-    Returns the folders that no table's current version uses any more. They may be expired once
-    every load has run again and no reader needs an earlier state.
+    They may be expired once every load has run again and no reader needs an earlier state.
     """
-    unused = []
-    for table in warehouse.stored_tables():
-        if len(table.state().batches) >= min_batches:
-            table.compact()
-        unused += table.superseded()
-    return unused
+    return [folder for table in warehouse.stored_tables() for folder in table.superseded()]

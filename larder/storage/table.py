@@ -3,15 +3,14 @@
 Every write adds one folder ``batch=N`` with just the rows it changes, and then records it in the
 table's journal. A read scans the recorded batches and leaves out the rows that a later batch has
 replaced. So a merge writes as much as its increment, a failed write leaves the table as it was,
-and earlier states stay readable.
-A table has one writer at a time. Nothing is ever overwritten or removed.
+and earlier states stay readable. Nothing is overwritten or removed; there is one writer at a time.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,12 +28,15 @@ REPLACES = "_replaces"
 DECLARATION = "_declaration.json"
 
 # Up to this many rows, joining a whole table is cheaper than working out which part is needed.
-SMALL_TABLE_ROWS = 2_000_000
+SMALL_TABLE_ROWS = 500_000
 
 # While the keys of replaced rows measure no more than this, a read shuffles nothing.
 MAX_REPLACED_BYTES = 128 << 20
 _KEY_OVERHEAD_BYTES = 48
 
+# A write that leaves this many batches folds the small ones together.
+MAX_BATCHES = 32
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""
@@ -87,14 +89,20 @@ class TableSpec:
         ]
 
 
+class Batch(NamedTuple):
+    """A written folder: its number, its rows, and the size of the keys that it replaces."""
+
+    number: int
+    rows: int
+    replaced_bytes: int
+
+
 @dataclass(frozen=True)
 class TableState:
     """What the journal says about one version of a table."""
 
+    batches: tuple[Batch, ...] = ()
     version: int = 0
-    batches: Sequence[int] = ()
-    rows_written: int = 0
-    replaced_bytes: int = 0
     last_batch: int = 0
     last_id: int = 0
     compacted: bool = False
@@ -132,11 +140,12 @@ class Table:
 
     def state(self, version: int | None = None) -> TableState:
         """The journal's entry for a version, by default the current one."""
-        return TableState(**self._journal.get(self.version() if version is None else version))
+        entry = self._journal.get(self.version() if version is None else version)
+        return TableState(tuple(Batch(*batch) for batch in entry.pop("batches", ())), **entry)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version. Later writes don't affect the DataFrame."""
-        return self._newest(self.state(version))
+        return self._visible(self._newest(self.state(version).batches))
 
     def read_near(
         self, rows: DataFrame, on: Sequence[str] | None = None, version: int | None = None
@@ -146,13 +155,13 @@ class Table:
         Use it before joining an increment to the table: on a large table it filters the scan, so
         that the join shuffles about as many stored rows as the increment has.
         """
-        state = self.state(version)
-        if state.rows_written <= SMALL_TABLE_ROWS:
-            return self._newest(state)
+        batches = self.state(version).batches
+        if sum(batch.rows for batch in batches) <= SMALL_TABLE_ROWS:
+            return self.read(version)
         on = on or self.spec.key
         known = rows.columns if self.spec.fixed_partitions else on
         near = key_filter(rows, on, [name for name in self.spec.partition_by if name in known])
-        return self._newest(state, near)
+        return self._visible(self._newest(batches, near))
 
     def changes(self, since: int) -> DataFrame:
         """Every row written after a version, including rows replaced again since."""
@@ -173,14 +182,13 @@ class Table:
         a false ``_replaces`` promises that the key isn't stored, which spares readers the check.
         """
         before = self.state()
-        added = self._add_batch(before, rows, replaces=bool(before.batches))
-        if added.batches:
-            summed = {
-                name: getattr(before, name) + getattr(added, name)
-                for name in ("rows_written", "replaced_bytes")
-            }
-            self._record(replace(added, batches=[*before.batches, *added.batches], **summed))
-        return added.rows_written
+        after = self._add_batch(before, rows, onto=before.batches)
+        if after.batches == before.batches:
+            return 0
+        self._record(after)
+        if len(after.batches) >= MAX_BATCHES:
+            self.compact()
+        return after.batches[-1].rows
 
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be new. Returns how many."""
@@ -197,15 +205,22 @@ class Table:
             self._record(after)
 
     def compact(self) -> None:
-        """Fold all batches into one, which makes reads plain scans again. No row changes."""
+        """Fold batches into one without changing a row.
+
+        Leading batches that are each larger than all later ones together stay as they are, so the
+        bulk of a table is rewritten only when the table has doubled.
+        """
         before = self.state()
-        if len(before.batches) > 1:
-            after = self._add_batch(before, self.read(before.version))
-            self._record(replace(after, compacted=True))
+        kept, folded = (), before.batches
+        while folded and folded[0].rows > sum(batch.rows for batch in folded[1:]):
+            kept, folded = (*kept, folded[0]), folded[1:]
+        if folded:
+            rows = self._newest(folded) if kept else self.read(before.version)
+            self._record(replace(self._add_batch(before, rows, onto=kept), compacted=True))
 
     def superseded(self) -> list[str]:
         """The batch folders that the current version doesn't use, for a retention policy."""
-        used = set(map(self._folder, self.state().batches))
+        used = {self._folder(batch.number) for batch in self.state().batches}
         found = self._root.matches(self._folder("*"))
         return [f"{self._root.path}/{folder}" for folder in found if folder not in used]
 
@@ -215,37 +230,41 @@ class Table:
     def _record(self, state: TableState) -> None:
         self._journal.put(state.version, asdict(state))
 
-    def _add_batch(self, before: TableState, rows: DataFrame, replaces: bool = False) -> TableState:
-        """Write a new batch folder. Returns the next state if that batch were the whole table."""
+    def _add_batch(
+        self, before: TableState, rows: DataFrame, onto: tuple[Batch, ...] = ()
+    ) -> TableState:
+        """Write a batch folder. Returns the next state, in which it follows those ``onto``."""
         self.create()
         spec = self.spec
-        batch = next_free(before.last_batch, lambda number: self._root.has(self._folder(number)))
+        number = next_free(before.last_batch, lambda taken: self._root.has(self._folder(taken)))
         marks = (
             name if name in rows.columns else f"{default} AS {name}"
-            for name, default in ((DELETED, False), (REPLACES, replaces))
+            for name, default in ((DELETED, False), (REPLACES, bool(onto)))
         )
         rows = rows.selectExpr(*spec.typed(rows, list(spec.columns)), *marks)
         if spec.partition_by:
             rows = rows.hint("rebalance", *spec.partition_by)
         key_bytes = f"octet_length(string({struct_of(spec.key)})) + {_KEY_OVERHEAD_BYTES}"
         measures = named(
-            rows_written="count(*)",
+            rows="count(*)",
             replaced_bytes=f"coalesce(sum(if({REPLACES}, {key_bytes}, 0)), 0)",
             last_id=f"greatest(max(id), {before.last_id})" if spec.surrogate else "0",
         )
         seen = Observation()
         writer = rows.observe(seen, *measures).write.options(**NO_SUCCESS_FILE)
-        writer.partitionBy(*spec.partition_by).parquet(f"{self._root.path}/{self._folder(batch)}")
-        added = TableState(before.version + 1, [batch], last_batch=batch, **seen.get)
-        log.info("%s: wrote %d rows as batch %d", spec.name, added.rows_written, batch)
-        return added if added.rows_written else replace(added, batches=[])
-
-    def _scan_batches(self, batches: tuple[int, ...]) -> DataFrame:
+        writer.partitionBy(*spec.partition_by).parquet(f"{self._root.path}/{self._folder(number)}")
+        measured = seen.get
+        log.info("%s: wrote %d rows as batch %d", spec.name, measured["rows"], number)
+        added = Batch(number, measured["rows"], measured["replaced_bytes"])
+        batches = (*onto, added) if added.rows else onto
+        return TableState(batches, before.version + 1, number, measured["last_id"])
+
+    def _scan_batches(self, batches: tuple[Batch, ...]) -> DataFrame:
         columns = {**self.spec.columns, DELETED: "boolean", REPLACES: "boolean", "batch": "bigint"}
         if not batches:
             nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        folders = (f"{self._root.path}/{self._folder(batch)}" for batch in batches)
+        folders = (f"{self._root.path}/{self._folder(batch.number)}" for batch in batches)
         base = f"{self._root.path}/{self.spec.name}"
         return self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*folders)
 
@@ -253,15 +272,16 @@ class Table:
         return rows.where(f"NOT {DELETED}").selectExpr(*self.spec.columns)
 
     def _newest(
-        self, state: TableState, near: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self, batches: tuple[Batch, ...], near: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        rows = near(self._scan(tuple(state.batches)))
-        if state.replaced_bytes:
-            later = self._scan(tuple(state.batches[1:])).where(REPLACES).alias("later")
-            same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.spec.key)
-            rows = rows.alias("stored").join(
-                F.broadcast(later) if state.replaced_bytes <= MAX_REPLACED_BYTES else later,
-                F.expr(f"{same_key} AND stored.batch < later.batch"),
-                "left_anti",
-            )
-        return self._visible(rows)
+        """The rows, deletions included, that no later one of the batches replaces."""
+        rows = near(self._scan(batches))
+        replacing = tuple(batch for batch in batches[1:] if batch.replaced_bytes)
+        if not replacing:
+            return rows
+        later = self._scan(replacing).where(REPLACES).alias("later")
+        if sum(batch.replaced_bytes for batch in replacing) <= MAX_REPLACED_BYTES:
+            later = F.broadcast(later)
+        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.spec.key)
+        replaced = F.expr(f"{same_key} AND stored.batch < later.batch")
+        return rows.alias("stored").join(later, replaced, "left_anti")

@@ -39,6 +39,7 @@ def loaded(spark, odd_dir, tmp_path_factory):
     ]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(table, "SMALL_TABLE_ROWS", 0)
+        patch.setattr(table, "MAX_BATCHES", 3)
         run_warehouse(Warehouse(spark, root), sources.seen_at(FIRST_RUN), AS_OF)
         for journals in stops:
             with patch.context() as stopping, pytest.raises(Stopped):
@@ -80,10 +81,11 @@ def test_a_report_refuses_a_warehouse_that_lacks_its_tables(spark, warehouse, od
         all_jobs()["courier_shifts"](spark, warehouse.root)
 
 
-def test_the_command_line_compacts_and_runs_jobs(spark, loaded, odd_dir, tmp_path, capsys):
-    main(["compact", "--warehouse-dir", loaded.root, "--min-batches", "2"], spark)
-    assert "star/dim_orders/batch=1" in capsys.readouterr().out
-    assert all(len(stored.state().batches) <= 1 for stored in loaded.stored_tables())
+def test_the_command_line_lists_folders_and_runs_jobs(spark, loaded, odd_dir, tmp_path, capsys):
+    main(["unused_folders", "--warehouse-dir", loaded.root], spark)
+    unused = capsys.readouterr().out.split()
+    in_use = [name for stored in loaded.stored_tables() for name in stored.read().inputFiles()]
+    assert unused and not any(f"{folder}/" in name for folder in unused for name in in_use)
     output = str(tmp_path / "result")
     options = ["--source-dir", loaded.root, "--as-of", "2023-03-31", "--output", output]
     main(["courier_ledger", *options], spark)

@@ -101,6 +101,21 @@ def test_changes_and_earlier_versions_survive_compaction(table, things):
     assert_rows(table.touched(1).select("colour"), [("red",), ("green",), ("white",)])
 
 
+def test_piled_up_batches_are_folded_without_rewriting_the_large_one(
+    spark, warehouse, things, monkeypatch
+):
+    monkeypatch.setattr("larder.storage.table.MAX_BATCHES", 4)
+    table, stock = warehouse.table(THINGS), [(f"plate {n}", "", 1, 2) for n in range(20)]
+    first_shelf = within(frame(spark, "shelf int", [(1,)]))
+    upsert(table, things(*stock, ("cup", "red", 1, 1), ("pot", "red", 1, 1)))
+    restate(table, things(("jar", "red", 2, 1)), first_shelf)
+    restate(table, things(("jar", "blue", 3, 1)), first_shelf)
+    left = [("jar", "blue", 3, 1), ("cup", "blue", 4, 1), ("mug", "blue", 4, 1)]
+    restate(table, things(*left), first_shelf)
+    assert [batch.number for batch in table.state().batches] == [1, 5]
+    assert_rows(contents(table), [*stock, *left])
+
+
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_reads_check_only_for_updates_and_broadcast_them_while_they_are_few(
     warehouse, things, as_if_large, monkeypatch, limit, join
