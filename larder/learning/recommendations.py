@@ -75,10 +75,13 @@ def untried_restaurants(history: DataFrame, places: int) -> DataFrame:
     """
     visits = _visits(history)
     users = _communities(visits, visits.selectExpr("coalesce(sum(orders), 1)").first()[0])
+    tried = in_order(visits.select("user_id", "restaurant_id"), ["user_id"], ["restaurant_id"])
+    # Each tried restaurant asks for one more rank, which spreads a busy account over many tasks.
+    ranks = f"sequence(if(n = 1, 1, n + {places:d}), n + {places:d})"
     wanted = (
-        users.join(visits.groupBy("user_id").agg(*named(tried="count(*)")), "user_id")
-        .selectExpr("user_id", "tried", "explode(array(community, 0)) AS community")
-        .selectExpr("user_id", "community", f"explode(sequence(1, tried + {places:d})) AS rank")
+        lookup(tried.annotate(n=running_count()).rows, users, ["user_id"])
+        .selectExpr("user_id", "n", "explode(array(community, 0)) AS community")
+        .selectExpr("user_id", "community", f"explode({ranks}) AS rank")
     )
     untried = (
         lookup(wanted, _charts(visits, users), ["community", "rank"], "inner")
