@@ -77,7 +77,7 @@ def batch_ranges(
     key: Sequence[str],
     size: int,
     *,
-    block_rows: int = 200_000,
+    block_rows: int = 20_000,
     fan_in: int = 256,
 ) -> DataFrame:
     """Cut each key's backlog into batches of ``size`` rows, never between rows of one position.

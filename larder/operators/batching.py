@@ -8,6 +8,9 @@ from larder.functions.expressions import literal
 
 Position = int | datetime
 
+# One task merges the top rows of all the others, so their number mustn't grow with the input.
+_MAX_TOP_K_TASKS = 256
+
 
 def rows_after(source: DataFrame, column: str, cursor: Position | None) -> DataFrame:
     """The rows strictly past a cursor, or all without one. The filter reaches the scan."""
@@ -19,6 +22,10 @@ def high_water_mark(rows: DataFrame, column: str) -> Position | None:
     return rows.selectExpr(f"max({column})").first()[0]
 
 
+def _oldest(rows: DataFrame, column: str, count: int) -> DataFrame:
+    return rows.coalesce(_MAX_TOP_K_TASKS).orderBy(column).limit(count)
+
+
 def batch_end(rows: DataFrame, column: str, size: int | None) -> Position | None:
     """The position of the last of the ``size`` oldest distinct rows, or of all rows.
 
@@ -29,8 +36,8 @@ def batch_end(rows: DataFrame, column: str, size: int | None) -> Position | None
         return high_water_mark(rows, column)
     if size < 1:
         raise ValueError("a batch holds at least one row")
-    for candidates in (rows.orderBy(column).limit(2 * size), rows):
-        oldest = candidates.distinct().orderBy(column).limit(size)
+    for candidates in (_oldest(rows, column, 2 * size), rows):
+        oldest = _oldest(candidates.distinct(), column, size)
         found, end = oldest.selectExpr("count(*)", f"max({column})").first()
         if found in (0, size):
             break
@@ -50,7 +57,7 @@ def instalments(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Split rows into ``count`` parts of about equal size, by rising values of an id column."""
     if count < 2:
         return [rows]
-    shares = ", ".join(str(part / count) for part in range(1, count))
-    cuts = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)").first()[0] or []
+    shares = [part / count for part in range(1, count)]
+    cuts = [int(cut) for cut in rows.approxQuantile(column, shares, 0.01)]
     *parts, last = (rows_after(rows, column, after) for after in (None, *cuts))
     return [*(part.where(f"{column} <= {literal(cut)}") for part, cut in zip(parts, cuts)), last]

@@ -70,7 +70,8 @@ def recovery_drill(
 ) -> DataFrame:
     """Load in three runs, stopping and restarting the second; return each table's growth.
 
-    Every run opens the warehouse afresh, so nothing but stored state passes between them.
+    Every run opens the warehouse afresh, so nothing but stored state passes between them. A last
+    run, with nothing new to load, must leave every table at its version.
     """
     spark, root = warehouse.spark, warehouse.root
 
@@ -83,6 +84,8 @@ def recovery_drill(
     run_without_saving_cursors(spark, root, seen, second)
     runs[2] = finish(seen, second)
     runs[3] = finish(sources, last)
+    if finish(sources, last) != runs[3]:
+        raise RuntimeError("a run without new rows changed the warehouse")
     return union_all(
         table_growth(warehouse.table(spec), {run: left[spec.name] for run, left in runs.items()})
         for spec in _WATCHED

@@ -13,6 +13,14 @@ from larder.sources.catalog import DOCUMENT_SOURCES, Sources
 
 _DAY_SECONDS = 24 * 60 * 60
 
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def events_beyond_horizon(outbox: DataFrame, horizon_days: int) -> DataFrame:
     """The events dated ``horizon_days`` or more before the earliest they can have been inserted."""
@@ -46,26 +54,22 @@ def daily_freshness(sources: Sources) -> DataFrame:
 
 
 def _entries(variant: str) -> str:
+    """The keys and values of a JSON object; none for any other value."""
     return f"coalesce(map_entries(try_cast({variant} AS map<string, variant>)), array())"
 
 
-def _items(variant: str) -> str:
-    return f"try_cast({variant} AS array<variant>)"
-
-
 def _field(name: str, variant: str) -> str:
-    json_type = (
-        f"CASE if({_items(variant)} IS NULL, left(schema_of_variant({variant}), 4), 'ARRA')"
-        " WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'"
-        " WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"
-    )
-    return f"named_struct('field', {name}, 'json_type', {json_type})"
+    """A field's name with the JSON type of its value."""
+    spark_type = f"regexp_extract(schema_of_variant({variant}), '^([A-Z]+)')"
+    cases = " ".join(f"WHEN '{spark}' THEN '{json}'" for spark, json in _JSON_TYPES.items())
+    return f"struct({name} AS field, CASE {spark_type} {cases} ELSE 'number' END AS json_type)"
 
 
 def _shape(variant: str) -> str:
     """The distinct fields and types of a JSON object; none for any other value."""
+    items = "try_cast(top.value AS array<variant>)"
     inner = _field("concat(top.key, '.', sub.key)", "sub.value")
-    in_items = f"transform({_items('top.value')}, i -> transform({_entries('i')}, sub -> {inner}))"
+    in_items = f"transform({items}, item -> transform({_entries('item')}, sub -> {inner}))"
     fields = f"array({_field('top.key', 'top.value')}) || coalesce(flatten({in_items}), array())"
     return f"array_distinct(flatten(transform({_entries(variant)}, top -> {fields})))"
 

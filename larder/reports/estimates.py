@@ -85,6 +85,7 @@ def frequent_products(payments: DataFrame, share: float) -> DataFrame:
     return (
         lines.groupBy(*named(tasks=f"task div {_SKETCHES_PER_MERGE}"))
         .agg(*named(sketch=sketch, lines="count(*)"))
+        # Grouped, so that no input gives no row: combining zero sketches is an error.
         .groupBy(*named(everything="true"))
         .agg(*named(sketch=merged, total_lines="sum(lines)"))
         .selectExpr(f"inline({top}) AS (product_id, estimated_lines)", "total_lines")

@@ -65,12 +65,12 @@ class Cursors:
         """The rows of ``source`` whose id or time ``column`` is past the workflow's cursor.
 
         Without a saved cursor the load begins after ``start``, or reads everything. ``size`` takes
-        only the oldest rows, together with all that tie with the last of them.
+        only the rows at that many of the oldest positions, so ties are never split.
         """
         name = LAST_TIME if dict(source.dtypes)[column] == "timestamp_ntz" else LAST_ID
         after = self.get(workflow).get(name, start)
         unread = rows_after(source, column, after)
-        end = batch_end(unread, column, size)
+        end = batch_end(unread.select(column), column, size)
         rows = unread.limit(0) if end is None else unread.where(f"{column} <= {literal(end)}")
         return Increment(rows, column, after, end, self, workflow, name)
 

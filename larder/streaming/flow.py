@@ -97,6 +97,7 @@ class Flow:
 
     @scratch_scope()
     def _apply(self, warehouse: Warehouse, batch: DataFrame) -> None:
+        # Merges read a batch several times, and a micro-batch can't prune columns or rows itself.
         rows = materialize(batch, warehouse.spark)
         parts = (rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.sources)
         self.merge(warehouse, *parts)

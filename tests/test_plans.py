@@ -6,6 +6,7 @@ import pytest
 
 from larder.cli import all_jobs
 from larder.decoding.payments import payment_lines, valid_payments
+from larder.operators import batching
 from larder.operators.joins import lookup
 from larder.sources.catalog import Sources
 from larder.star.views import open_star
@@ -61,3 +62,9 @@ def test_reports_need_no_pairing_of_all_rows_and_no_single_task(spark, small_dir
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
     plan = executed_plan(all_jobs()["top_products"](spark, small_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_the_task_that_finds_a_batch_hears_from_a_bounded_number_of_others(spark, monkeypatch):
+    monkeypatch.setattr(batching, "_MAX_TOP_K_TASKS", 3)
+    plan = executed_plan(batching._oldest(spark.range(0, 99, 1, 9).selectExpr("-id AS t"), "t", 5))
+    assert re.search(r"TakeOrderedAndProject.*\n.*Coalesce 3", plan)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,7 @@ from larder.operators import joins
 from larder.operators.merge import insert_missing, later, restate, upsert, within
 from larder.storage.cursors import LAST_ID, LAST_TIME
 from larder.storage.files import Journal, next_free
-from larder.storage.scratch import materialize, scratch_scope
+from larder.storage.scratch import materialize, new_folder, scratch_scope
 from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
 from tests.made_up import at
@@ -202,3 +203,11 @@ def test_a_scope_removes_its_own_scratch_copies_only(spark):
         inner = files(materialize(spark.range(3)))
         assert inner and all(path.exists() for path in inner)
     assert all(path.exists() for path in outer) and not any(path.exists() for path in inner)
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    shared = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert new_folder(shared, "scratch").startswith("hdfs:///shared/larder-scratch-")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "scratch")
