@@ -52,6 +52,13 @@ def exact_value(text):
     return json.loads(text, parse_float=Decimal, parse_int=Decimal)
 
 
+def frozen(value):
+    """A JSON value in a form that can be hashed."""
+    if isinstance(value, dict):
+        return frozenset((key, frozen(item)) for key, item in value.items())
+    return tuple(map(frozen, value)) if isinstance(value, list | tuple) else value
+
+
 def sorted_value(text):
     """The value of JSON text that must have sorted keys and unescaped letters."""
 
@@ -114,10 +121,11 @@ def equal_values_share_a_text_and_a_first_event(rows, folder):
     said = {row["id"]: (row["event_type"], exact_value(row["event_value"])) for row in events}
     results = keyed(rows, "event_id")
     assert {event_id for (event_id,) in results} == set(said)
+    alike = grouped(said, lambda event_id: frozen(said[event_id]))
     for row in rows:
         own = said[row["event_id"]]
         assert sorted_value(row["canonical"]) == own[1]
-        assert row["first_event_id"] == min(other for other in said if said[other] == own)
+        assert row["first_event_id"] == min(alike[frozen(own)])
         assert row["canonical"] == results[row["first_event_id"],]["canonical"]
 
 
