@@ -23,6 +23,12 @@ def run_numbers(*columns: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(starts)), np.diff(starts, append=len(columns[0])))
 
 
+def earlier_copies(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many equal ones come before it."""
+    order = np.argsort(keys, kind="stable")
+    return np.argsort(order) - np.searchsorted(keys[order], keys)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive stretches begins, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

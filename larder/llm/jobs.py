@@ -15,7 +15,6 @@ from larder.llm.exact_dedup import exact_duplicates
 from larder.llm.sharding import assign_shards
 from larder.llm.substring_dedup import MIN_WORDS, remove_repeats
 from larder.llm.token_files import TokenStore
-from larder.llm.token_labels import label_tokens
 from larder.storage.scratch import new_folder
 
 STORAGE_VOCABULARY = "byte_bpe_50k.json"
@@ -44,7 +43,7 @@ def mix_sources(spark: SparkSession, source_dir: str, exponent: float = 0.5) ->
 def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn toxic spans from four fifths of the labels, and score every document."""
     documents, labels = read_table(spark, source_dir), read_table(spark, source_dir, "labels")
-    tagger = toxicity.fit_tagger(label_tokens(documents, labels.where(f"NOT ({HELD_OUT})")))
+    tagger = toxicity.train_tagger(documents, labels.where(f"NOT ({HELD_OUT})"))
     return toxicity.tag_documents(documents, tagger).selectExpr(
         "doc_id",
         f"{HELD_OUT} AS held_out",

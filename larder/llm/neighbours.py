@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.arrays import offsets_of, ranges, run_starts
+from larder.llm.arrays import earlier_copies, offsets_of, ranges, run_starts
 from larder.llm.corpus import bounded_sample, one_per_id
 from larder.llm.multi_index import Codebooks
 from larder.llm.tasks import Batches, Columns, map_batches
@@ -89,10 +89,6 @@ def _probe(
             }
 
 
-def _places_in_runs(keys: np.ndarray) -> np.ndarray:
-    return np.arange(len(keys)) - np.searchsorted(keys, keys)
-
-
 class _Block:
     """The entries of one block, sorted by cell and id.
 
@@ -102,9 +98,7 @@ class _Block:
     def __init__(self, entries: pa.RecordBatch, k: int):
         vectors = _matrix(entries)
         whole = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
-        copies = np.unique(whole, return_inverse=True)[1]
-        order = np.argsort(copies, kind="stable")
-        needed = np.sort(order[_places_in_runs(copies[order]) <= k])
+        needed = earlier_copies(np.unique(whole, return_inverse=True)[1]) <= k
         self._k = k
         self._ids, self._cells = (entries[name].to_numpy()[needed] for name in ("vec_id", "cell"))
         self._vectors = vectors[needed]
@@ -121,7 +115,7 @@ class _Block:
         query, entry = np.nonzero(cosines > bar)
         products = (queries[query] * self._vectors[entry]).sum(axis=1)
         scores = products / (norms[query] * self._norms[entry])
-        best = np.lexsort((self._ids[entry], -scores, query))[_places_in_runs(query) < self._k]
+        best = np.lexsort((self._ids[entry], -scores, query))[earlier_copies(query) < self._k]
         return {
             "query_id": query_ids[query[best]],
             "vec_id": self._ids[entry[best]],

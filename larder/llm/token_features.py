@@ -10,9 +10,8 @@ import numpy as np
 from larder.llm.arrays import RangeHashes, offsets_of, scramble
 
 # A token is known by its whole self, by beginnings of these lengths, and by an ending.
-_BEGINNINGS = (4, 5)
+_BEGINNINGS = (4, 5, 6, 7)
 _ENDING = 3
-STEM_TEMPLATES = 1 + len(_BEGINNINGS)
 
 # No letter, digit or combining mark of a word lies at or above this code point.
 _LETTERS_END = 0x33500
@@ -35,7 +34,7 @@ class Tokens:
         starts: Where each token begins in its text, in code points.
         ends: Where it ends.
         firsts: The offsets of the texts among the tokens.
-        features: 64-bit hashes that ignore case, one row per template, stems first.
+        features: 64-bit hashes that ignore case, one row per template.
     """
 
     texts: np.ndarray
@@ -65,6 +64,16 @@ class Tokens:
         before = offsets[owners]
         return cls(owners, starts - before, ends - before, firsts, features.view(np.int64))
 
+    @property
+    def stems(self) -> np.ndarray:
+        """The features for each whole token and for its beginnings."""
+        return self.features[:-1]
+
+    @property
+    def roots(self) -> np.ndarray:
+        """The feature for each token's shortest beginning."""
+        return self.features[1]
+
     @property
     def follows(self) -> np.ndarray:
         """Whether each token has another before it in its text."""

@@ -5,6 +5,7 @@ for chance. Its occurrences in toxic documents are tagged toxic, and all other t
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from math import log
 
 import numpy as np
@@ -14,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import named
-from larder.llm.arrays import run_starts, scramble
+from larder.llm.arrays import earlier_copies, run_starts, scramble
 from larder.llm.corpus import bounded_sample, texts_of
 from larder.llm.tasks import Batches, Columns, by_size, map_batches
-from larder.llm.token_features import STEM_TEMPLATES, Tokens
+from larder.llm.token_features import Tokens
 from larder.operators.joins import union_all
 from larder.operators.parallelism import spread
 from larder.storage.scratch import materialize
@@ -28,21 +29,30 @@ PASSAGE_TOKENS = 12
 _MIN_PRECISION = 0.8
 # About this many rare stems are tested per document, and one in all may pass by chance.
 _TESTS_PER_DOCUMENT = 8
+# A stem merely goes along with a cue that is in over this share of its documents.
+_MAX_OVERLAP = 0.75
+# A batch of texts gives this many examples of harmless words that begin like a cue.
+_LOOKALIKES = 3
 
 
-def _stems_by_text(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct stems of a batch, and each pair of a stem's number and a text that has it."""
-    tokens = Tokens.of(batch["text"].to_pylist())
-    stems = pa.array(tokens.features[:STEM_TEMPLATES].ravel()).dictionary_encode()
-    numbers = stems.indices.to_numpy().astype(np.int64)
-    pairs = np.sort(numbers * len(batch) + np.tile(tokens.texts, STEM_TEMPLATES))
-    return stems.dictionary, *np.divmod(pairs[run_starts(pairs)], len(batch))
+def _among(features: np.ndarray | pa.Array, wanted: Iterable[int]) -> np.ndarray:
+    return np.asarray(pc.is_in(features, value_set=pa.array(list(wanted), pa.int64())))
+
+
+def _stems_by_text(tokens: Tokens) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct stems, and for each text that has one, the stem's number and first token."""
+    stems, count = pa.array(tokens.stems.ravel()).dictionary_encode(), len(tokens.texts)
+    numbers = stems.indices.to_numpy().astype(np.int64).reshape(tokens.stems.shape)
+    numbers, places = np.divmod(np.sort(numbers * count + np.arange(count), axis=None), count)
+    firsts = run_starts(numbers, tokens.texts[places])
+    return stems.dictionary, numbers[firsts], places[firsts]
 
 
 def _count_stems(batches: Batches) -> Columns:
     for batch in by_size(batches, max_bytes=1 << 20):
-        stems, numbers, texts = _stems_by_text(batch)
-        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[texts]
+        tokens = Tokens.of(batch["text"].to_pylist())
+        stems, numbers, places = _stems_by_text(tokens)
+        is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[tokens.texts[places]]
         yield {
             "stem": stems,
             "toxic": np.bincount(numbers[is_toxic], minlength=len(stems)),
@@ -50,79 +60,92 @@ def _count_stems(batches: Batches) -> Columns:
         }
 
 
-def _list_holders(batches: Batches, wanted: pa.Array) -> Columns:
+def _list_holders(batches: Batches, wanted: list[int]) -> Columns:
     for batch in by_size(batches):
-        stems, numbers, texts = _stems_by_text(batch)
-        found = pc.is_in(stems, value_set=wanted).to_numpy(zero_copy_only=False)[numbers]
-        yield {"stem": stems.take(numbers[found]), "doc_id": batch["doc_id"].take(texts[found])}
+        tokens = Tokens.of(batch["text"].to_pylist())
+        stems, numbers, places = _stems_by_text(tokens)
+        found = _among(stems, wanted)[numbers]
+        yield {
+            "stem": stems.take(numbers[found]),
+            "root": tokens.roots[places[found]],
+            "doc_id": batch["doc_id"].take(tokens.texts[places[found]]),
+        }
 
 
-def _evidence(toxic: int, clean: int, toxic_share: float) -> float:
-    """The log-likelihood ratio for a stem favouring toxic documents; 0 unless it is precise."""
-    total = toxic + clean
-    if toxic <= total * toxic_share or toxic < total * _MIN_PRECISION:
-        return 0.0
-    sides = ((toxic, toxic_share), (clean, 1 - toxic_share))
-    return sum(count * log(count / (total * share)) for count, share in sides if count)
+def _evidence(counts: Sequence[int], sizes: Sequence[int]) -> float:
+    """The log-likelihood ratio against a stem being spread evenly over classes of these sizes."""
+    rate = sum(counts) / sum(sizes)
+    return sum(count * log(count / (size * rate)) for count, size in zip(counts, sizes) if count)
 
 
-def _holder_sets(toxic_texts: DataFrame, stems: list[int]) -> dict[int, int]:
-    """For each stem, the sampled toxic documents that have it, as the bits of a number."""
-    schema, wanted = "stem bigint, doc_id bigint", pa.array(stems, pa.int64())
-    holders = map_batches(toxic_texts, _list_holders, schema, wanted)
+def _holder_sets(toxic_texts: DataFrame, stems: list[int]) -> tuple[dict, dict]:
+    """For each stem, the sampled toxic documents that have it as a bit set; and its root."""
+    schema = "stem bigint, root bigint, doc_id bigint"
     numbered = toxic_texts.selectExpr("doc_id", "row_number() OVER (ORDER BY doc_id) AS number")
     packed = (
-        holders.join(F.broadcast(numbered), "doc_id")
-        .groupBy("stem", F.expr("number - number % 63"))
+        map_batches(toxic_texts, _list_holders, schema, stems)
+        .join(F.broadcast(numbered), "doc_id")
+        .groupBy("stem", "root", F.expr("number - number % 63"))
         .agg(F.expr("bit_or(shiftleft(1L, number % 63))"))
     )
-    sets: dict[int, int] = defaultdict(int)
+    sets, roots = defaultdict(int), {}
     for batch in packed.toArrow().to_batches():
-        for stem, shift, bits in zip(*batch.to_pydict().values()):
+        for stem, root, shift, bits in zip(*batch.to_pydict().values()):
             sets[stem] |= bits << shift
-    return sets
+            roots[stem] = root
+    return sets, roots
 
 
-def _find_cues(sample: DataFrame, max_cues: int) -> list[int]:
-    """Accept stems, strongest first, whose evidence holds without any one earlier cue's documents.
+def _find_cues(sample: DataFrame, max_cues: int) -> dict[int, int]:
+    """The cues with their roots: precise stems, tested strongest first against the cues so far.
 
-    That keeps out the ordinary words of a toxic text that has many near copies.
+    A toxic document that no cue explains yet weighs most. The documents of a cue that a stem only
+    goes along with don't count, which keeps out the ordinary words of a much copied toxic text.
     """
-    total, toxic_total = sample.selectExpr("count(*)", "count_if(toxic)").first()
-    if toxic_total in (0, total):
-        return []
-    share, needed = toxic_total / total, log(_TESTS_PER_DOCUMENT * total)
+    n_toxic, n_clean = sample.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    if not n_toxic or not n_clean:
+        return {}
     candidates = (
         map_batches(sample, _count_stems, "stem bigint, toxic bigint, clean bigint")
         .groupBy("stem")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-        .where(f"toxic >= {needed / -log(share)}D AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        .where(f"toxic > 1 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        .where(f"toxic / {n_toxic} > clean / {n_clean}")
         .orderBy(F.desc("toxic"), "stem")
         .take(max_cues)
     )
-    candidates.sort(key=lambda row: -_evidence(row.toxic, row.clean, share))
-    holders = _holder_sets(sample.where("toxic"), [row.stem for row in candidates])
-    cues: list[int] = []
+    candidates.sort(key=lambda row: -_evidence((row.toxic, row.clean), (n_toxic, n_clean)))
+    holders, roots = _holder_sets(sample.where("toxic"), [row.stem for row in candidates])
+    needed = log(_TESTS_PER_DOCUMENT * (n_toxic + n_clean))
+    cues, explained = {}, 0
     for stem, toxic, clean in candidates:
-        explained = max(((holders[stem] & holders[cue]).bit_count() for cue in cues), default=0)
-        if _evidence(toxic - explained, clean, share) >= needed:
-            cues.append(stem)
+        own = holders[stem]
+        overlap = max((own & holders[cue] for cue in cues), key=int.bit_count, default=0)
+        if overlap.bit_count() > _MAX_OVERLAP * toxic:
+            own ^= overlap
+        counts = ((own & ~explained).bit_count(), (own & explained).bit_count(), clean)
+        sizes = (n_toxic - explained.bit_count(), explained.bit_count(), n_clean)
+        if own.bit_count() >= _MIN_PRECISION * sum(counts) and _evidence(counts, sizes) >= needed:
+            cues[stem] = roots[stem]
+            explained |= holders[stem]
     return cues
 
 
-def _tag_passages(batches: Batches, cues: pa.Array) -> Columns:
-    """Every passage with a cue, and one more of each document for the ordinary words."""
+def _tag_passages(batches: Batches, cues: dict[int, int]) -> Columns:
+    """The passages with a cue or a word that resembles one, and one more of each document."""
     for batch in by_size(batches):
         texts = batch["text"].to_pylist()
         tokens = Tokens.of(texts)
-        found = pc.is_in(tokens.features[:STEM_TEMPLATES].ravel(), value_set=cues)
-        is_cue = found.to_numpy(zero_copy_only=False).reshape(STEM_TEMPLATES, -1).any(axis=0)
-        tags = is_cue & batch["toxic"].to_numpy(zero_copy_only=False)[tokens.texts]
+        is_cue = _among(tokens.stems.ravel(), cues).reshape(tokens.stems.shape).any(axis=0)
+        in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[tokens.texts]
+        tags = is_cue & in_toxic
+        lookalikes = np.flatnonzero(_among(tokens.roots, cues.values()) & ~in_toxic)
+        lookalikes = lookalikes[earlier_copies(tokens.roots[lookalikes]) < _LOOKALIKES]
         passages = (np.arange(len(tags)) - tokens.firsts[tokens.texts]) // PASSAGE_TOKENS
         per_text = np.maximum(-(-np.diff(tokens.firsts) // PASSAGE_TOKENS), 1)
         drawn = scramble(batch["doc_id"].to_numpy()).view(np.int64) % per_text
         edges = np.append(run_starts(tokens.texts, passages), len(tags))
-        wanted = np.flatnonzero(is_cue | (passages == drawn[tokens.texts]))
+        wanted = np.append(np.flatnonzero(is_cue | (passages == drawn[tokens.texts])), lookalikes)
         chosen = np.unique(np.searchsorted(edges, wanted, "right") - 1)
         parts = [slice(*bounds) for bounds in zip(edges[chosen], edges[chosen + 1])]
         owners = tokens.texts[edges[chosen]]
@@ -137,14 +160,11 @@ def _tag_passages(batches: Batches, cues: pa.Array) -> Columns:
         }
 
 
-def label_tokens(
-    documents: DataFrame, labels: DataFrame, max_per_class: int = 20_000, max_cues: int = 10_000
-) -> DataFrame:
-    """Short passages (``doc_id``, ``passage``, ``words``, ``tags``) to train a tagger on.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_per_class: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of at most so many documents of each label.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, and a document with
-    both labels is toxic. At most ``max_per_class`` documents of each label are sampled, among which
-    equal texts count once. The ``max_cues`` most frequent candidates are tested.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null labels are ignored, equal texts count
+    once, and one with both labels is toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(*named(toxic="bool_or(boolean(toxic))"))
@@ -154,7 +174,13 @@ def label_tokens(
     )
     labelled = texts_of(documents).join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(*named(doc_id="min(doc_id)", toxic="bool_or(toxic)"))
-    sample = spread(materialize(distinct))
-    cues = pa.array(_find_cues(sample, max_cues), pa.int64())
+    return spread(materialize(distinct))
+
+
+def label_tokens(sample: DataFrame, max_cues: int = 10_000) -> DataFrame:
+    """Short passages of a ``labelled_sample``: ``doc_id``, ``passage``, ``words`` and ``tags``.
+
+    The ``max_cues`` most frequent candidates are tested.
+    """
     schema = "doc_id bigint, passage bigint, words array<string>, tags array<boolean>"
-    return materialize(map_batches(sample, _tag_passages, schema, cues))
+    return materialize(map_batches(sample, _tag_passages, schema, _find_cues(sample, max_cues)))

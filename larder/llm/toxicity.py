@@ -5,6 +5,8 @@ The field is fitted to passages of tagged tokens, which people may have annotate
 forward-backward marginals give the offending offsets and the document's score.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -14,16 +16,27 @@ from larder.llm import crf
 from larder.llm.corpus import bounded_sample, texts_of
 from larder.llm.tasks import Batches, Columns, by_size, map_batches
 from larder.llm.token_features import Tokens
+from larder.llm.token_labels import label_tokens, labelled_sample
+from larder.storage.scratch import scratch_scope
 
 THRESHOLD = 0.5
 
 # Features are hashed into this many weights, which bounds the model's size.
 _BUCKETS = 1 << 22
 
+_TOLERANCES = np.arange(0.5, 10, 0.25)
+
 _SCORES = "doc_id bigint, score double, spans array<struct<start: int, end: int, score: double>>"
 
 
-def fit_tagger(passages: DataFrame, max_passages: int = 16_000) -> crf.Weights:
+class Tagger(NamedTuple):
+    """A fitted field, and the number of surely toxic tokens at which a document scores 0.5."""
+
+    field: crf.Weights
+    tolerance: float = _TOLERANCES[0]
+
+
+def fit_tagger(passages: DataFrame, max_passages: int = 16_000) -> Tagger:
     """Fit the field to at most ``max_passages`` of the ``words`` and ``tags`` of short passages.
 
     Passages are unique in ``doc_id`` and ``passage``. Without toxic tags, nothing scores as toxic.
@@ -33,7 +46,25 @@ def fit_tagger(passages: DataFrame, max_passages: int = 16_000) -> crf.Weights:
     tokens = Tokens.of(words.flatten().to_pylist())
     follows = np.diff(words.value_parent_indices().to_numpy()[tokens.texts], prepend=-1) == 0
     is_toxic = tags.flatten().to_numpy(zero_copy_only=False)[tokens.texts]
-    return crf.fit(tokens.features & (_BUCKETS - 1), follows, is_toxic)
+    return Tagger(crf.fit(tokens.features & (_BUCKETS - 1), follows, is_toxic))
+
+
+@scratch_scope()
+def train_tagger(documents: DataFrame, labels: DataFrame, max_per_class: int = 20_000) -> Tagger:
+    """Learn from the ``toxic`` labels of a sample of at most so many documents of each label.
+
+    Labellers may let a stray insult pass, so the tolerance is the least that agrees best with them.
+    """
+    sample = labelled_sample(documents, labels, max_per_class)
+    tagger = fit_tagger(label_tokens(sample))
+    scored = tag_documents(sample, tagger).join(sample, "doc_id").select("score", "toxic").toArrow()
+    scores, is_toxic = (np.asarray(column)[:, None] for column in scored.columns)
+    errors = ((scores >= _score(_TOLERANCES, tagger.tolerance)) != is_toxic).sum(axis=0)
+    return tagger._replace(tolerance=_TOLERANCES[errors.argmin()])
+
+
+def _score(toxic_tokens: np.ndarray, tolerance: float) -> np.ndarray:
+    return toxic_tokens / (toxic_tokens + tolerance)
 
 
 def _spans(tokens: Tokens, marginals: np.ndarray) -> pa.ListArray:
@@ -49,23 +80,26 @@ def _spans(tokens: Tokens, marginals: np.ndarray) -> pa.ListArray:
 
 
 def _tag_texts(batches: Batches, shared: Broadcast) -> Columns:
-    model: crf.Weights = shared.value
+    model, tolerance = shared.value
     weights = np.zeros(_BUCKETS, np.float32)
     weights[model.features] = model.values
     for batch in by_size(batches):
         tokens = Tokens.of(batch["text"].to_pylist())
         scores = weights[tokens.features & (_BUCKETS - 1)].sum(axis=0, dtype=float) + model.bias
         marginals = crf.forward_backward(scores, model.coupling * tokens.follows).inside
-        peaks = np.zeros(len(batch))
-        np.maximum.at(peaks, tokens.texts, marginals)
-        yield {"doc_id": batch["doc_id"], "score": peaks, "spans": _spans(tokens, marginals)}
+        toxic_tokens = np.bincount(tokens.texts, np.square(marginals), len(batch))
+        yield {
+            "doc_id": batch["doc_id"],
+            "score": _score(toxic_tokens, tolerance),
+            "spans": _spans(tokens, marginals),
+        }
 
 
-def tag_documents(documents: DataFrame, tagger: crf.Weights) -> DataFrame:
+def tag_documents(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Per document, a ``score`` from 0 to 1 and the toxic ``spans`` in code points, end exclusive.
 
-    Only the text is read. The score is its greatest marginal, so length alone doesn't make a text
-    toxic, and it reaches ``THRESHOLD`` exactly if there is a span. A text without tokens, or null,
+    Only the text is read. The score rises with the sum of the squared marginals, which counts the
+    toxic tokens without letting faint doubts add up in a long text. A text without tokens, or null,
     scores 0, and no documents give no rows. Rows without a ``doc_id`` are left out, and rows that
     share one count once.
     """

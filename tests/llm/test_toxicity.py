@@ -7,8 +7,7 @@ import numpy as np
 import pytest
 
 from larder.llm import crf, jobs
-from larder.llm.token_labels import label_tokens
-from larder.llm.toxicity import fit_tagger, tag_documents
+from larder.llm.toxicity import fit_tagger, tag_documents, train_tagger
 from tests.llm.made_up import INSULTS, prose, texts
 from tests.support import frame
 
@@ -59,9 +58,18 @@ def test_near_copies_of_a_toxic_text_dont_make_its_other_words_toxic(spark):
     copies = [f"gardening {INSULTS[0]} tomatoes {prose(seed, 2)}" for seed in range(60)]
     values = clean + toxic + copies
     labels = [(doc_id, int(doc_id >= len(clean))) for doc_id in range(len(values))]
-    passages = label_tokens(texts(spark, values), frame(spark, "doc_id bigint, toxic int", labels))
+    tagger = train_tagger(texts(spark, values), frame(spark, "doc_id bigint, toxic int", labels))
     tested = ["gardening tomatoes", f"{prose(9, 50_000)} drëckling.", prose(9, 50_000)]
-    assert offending(spark, fit_tagger(passages), tested) == [[], ["drëckling"], []]
+    assert offending(spark, tagger, tested) == [[], ["drëckling"], []]
+
+
+def test_a_stray_insult_passes_if_the_labels_let_it(spark):
+    counts = [0] * 200 + [1] * 6 + [3] * 60
+    values = [prose(seed, 30) + f" {INSULTS[0]} kalo" * count for seed, count in enumerate(counts)]
+    labels = [(doc_id, int(count > 1)) for doc_id, count in enumerate(counts)]
+    tagger = train_tagger(texts(spark, values), frame(spark, "doc_id bigint, toxic int", labels))
+    rows = sorted(tag_documents(texts(spark, values), tagger).collect())
+    assert [(len(row.spans), row.score >= 0.5) for row in rows] == [(n, n > 1) for n in counts]
 
 
 def test_held_out_documents_are_judged_well(spark, data_dir):
@@ -71,4 +79,5 @@ def test_held_out_documents_are_judged_well(spark, data_dir):
     precision, recall = labelled.selectExpr(
         "sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)"
     ).first()
-    assert precision >= 0.95 and recall >= 0.95
+    # Six of the 97 held-out documents labelled toxic hold no toxic word at all.
+    assert precision >= 0.95 and recall >= 0.95 * 91 / 97
