@@ -14,14 +14,13 @@ from larder.llm.corpus import keep_documents, whole_rows
 from larder.llm.exact_dedup import exact_duplicates
 from larder.llm.jobs import HELD_OUT, PACKING_VOCABULARY, read_table, vocabulary_file
 from larder.llm.simhash import near_duplicates
-from larder.llm.token_labels import label_tokens
 from larder.storage.scratch import new_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a toxic span. Without toxic labels to learn from, all stay."""
+    """Drop the documents that score as toxic. Without toxic labels to learn from, all stay."""
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
-    tagger = toxicity.fit_tagger(label_tokens(read_table(spark, sf_dir), labels))
+    tagger = toxicity.train_tagger(read_table(spark, sf_dir), labels)
     scores = toxicity.tag_documents(docs, tagger)
     return keep_documents(docs, scores.where(F.col("score") < toxicity.THRESHOLD))
 
