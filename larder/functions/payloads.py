@@ -1,6 +1,7 @@
 """Reading fields out of JSON text, and writing typed documents as JSON text."""
 
 from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -28,10 +29,17 @@ _UP_TO_FIELD_VALUE = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+["\d-]))*+:\s*+)'
 
 # ``from_json`` passes a bare number through a double on its way to a text field, which only whole
 # numbers and ordinary prices survive. And it is lenient with a quoted number in a decimal field.
-_SAFE_NUMBER = r"(?:0|-?[1-9]\d*+|-?\d{1,7}+\.(?:\d[1-9]|\d))[\s,}]"
+_SAFE_NUMBER = r"(?:0|-?[1-9]\d{0,40}+|-?\d{1,7}+\.(?:\d[1-9]|\d))[\s,}]"
 _FRAGILE_NUMBER = rf"(?=[-\d])(?!{_SAFE_NUMBER})"
 _QUOTED_NUMBER = r'"(?:[-+.,eE\p{Nd}]++|\\u....)++"'
 
+# A field name that no payload can know.
+_MARK = f"mark_{uuid4().hex}"
+
+# Spark's parser gives up at twice this depth.
+_LAYER_DEPTH = 450
+_FROM_BRACKET = rf'(?s).(?:[^"\[\]{{}}]++|{_STRING})*+'
+
 
 def keep_digits(text: str) -> str:
     """JSON text from which ``from_json`` reads every number into a string exactly as written."""
@@ -40,16 +48,48 @@ def keep_digits(text: str) -> str:
 
 
 def _enclosed(text: str) -> str:
-    """JSON text as the first of two array elements, the second being null.
+    """JSON text as the first of two array elements, the second being marked.
 
     Spark's JSON readers stop after the first value. Enclosed, text with anything behind that
-    value no longer reads as such a pair.
+    value no longer reads as such a pair, even if it closes the array itself.
     """
-    return f"concat('[', {text}, ',null]')"
+    return f"""concat('[', {text}, ',{{"{_MARK}":""}}]')"""
+
+
+def _first_of_pair(pair: str, fields: Fields) -> str:
+    first = f"get({pair}, 0)"
+    is_pair = f"size({pair}) = 2 AND {first} IS NOT NULL AND get({pair}, 1).{_MARK} IS NOT NULL"
+    return f"if({is_pair}, {struct_of(f'{first}.{name} AS {name}' for name in fields)}, NULL)"
+
 
+def _shallow(text: str) -> str:
+    """An object with its very deep values moved up into a field of their own, layer by layer.
 
-def _first_of_pair(pair: str) -> str:
-    return f"if(size({pair}) = 2 AND get({pair}, 1) IS NULL, get({pair}, 0), NULL)"
+    The parser then still checks all of the text, however deeply it is nested.
+    """
+    opens, closes = "left(piece, 1) IN ('[', '{')", "left(piece, 1) IN (']', '}')"
+    depth, outer = f"it.depth + int({opens}) - int({closes})", "slice(it.open, {}, size(it.open))"
+
+    def state(still_open: str, moved: str = "it.moved") -> str:
+        return f"named_struct('depth', {depth}, 'open', {still_open}, 'moved', {moved})"
+
+    descend = state("array(piece) || it.open")
+    ascend = state(
+        f"array(it.open[1] || '[]' || substr(piece, 2)) || {outer.format(3)}",
+        "it.moved || ',' || it.open[0] || left(piece, 1)",
+    )
+    layered = f"""aggregate(
+        regexp_extract_all({text}, r'{_FROM_BRACKET}', 0),
+        named_struct('depth', 0, 'open', array(''), 'moved', ''),
+        (it, piece) -> CASE
+            WHEN {opens} AND ({depth}) % {_LAYER_DEPTH} = 0 THEN {descend}
+            WHEN {closes} AND it.depth % {_LAYER_DEPTH} = 0 AND size(it.open) > 1 THEN {ascend}
+            ELSE {state(f"array(it.open[0] || piece) || {outer.format(2)}")} END,
+        it -> if(size(it.open) > 1 OR it.moved = '', {text}, overlay(
+            it.open[0] PLACING '{{"":[0' || it.moved || '],' FROM instr(it.open[0], '{{') FOR 1)))"""
+    brackets = rf"regexp_count({text}, r'[\[{{]')"
+    may_be_deep = f"octet_length({text}) > {4 * _LAYER_DEPTH} AND {brackets} > {2 * _LAYER_DEPTH}"
+    return f"if({may_be_deep}, {layered}, {text})"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -95,16 +135,19 @@ def with_fields(rows: DataFrame, text: str, fields: Fields) -> DataFrame:
     in half the time. The rest, and any that it stumbles on, are read as text field by field.
     """
     unusual = f"{text} RLIKE r'{_COLON_AFTER_KEY}(?:{_FRAGILE_NUMBER}|{_QUOTED_NUMBER})'"
+    marked = {**fields, _MARK: "string"}
     typed_pair = (
-        f"""from_json(concat('{{"pair":', {_enclosed(text)}, '}}'),"""
-        f" 'pair array<{_struct_type(fields)}>, misfit string', {_STRICT})"
+        f"""from_json(concat('{{"{_MARK}":', {_enclosed(text)}, '}}'),"""
+        f" '{_MARK} array<{_struct_type(marked)}>, misfit string', {_STRICT})"
     )
-    text_type = _struct_type(fields, "string")
-    text_pair = f"from_json({_enclosed(keep_digits(text))}, 'array<{text_type}>', {_STRICT})"
-    read_pair = f"transform({text_pair}, texts -> {_read_strictly('texts', fields)})"
+    as_texts = f"'array<{_struct_type(marked, 'string')}>', {_STRICT}"
+    parsed = f"from_json({_enclosed(keep_digits('flat'))}, {as_texts})"
+    text_pair = _let("flat", _shallow(text), parsed)
+    read_pair = f"transform({text_pair}, texts -> {_read_strictly('texts', marked)})"
     doc = (
-        f"if(_quick IS NOT NULL AND _quick.misfit IS NULL, {_first_of_pair('_quick.pair')},"
-        f" {_let('pair', read_pair, _first_of_pair('pair'))})"
+        "if(_quick IS NOT NULL AND _quick.misfit IS NULL,"
+        f" {_first_of_pair(f'_quick.{_MARK}', fields)},"
+        f" {_let('pair', read_pair, _first_of_pair('pair', fields))})"
     )
     attempted = with_computed(rows, "_quick", f"if({unusual}, NULL, {typed_pair})")
     return with_computed(attempted, "doc", doc).drop("_quick")

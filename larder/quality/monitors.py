@@ -88,7 +88,7 @@ def field_profile(outbox: DataFrame) -> DataFrame:
         .agg(*named(events="count(*)", first_ts="min(event_ts)", last_ts="max(event_ts)"))
     )
     return (
-        with_canonical(skeletons, "skeleton", "canonical")
+        with_canonical(skeletons, "skeleton", "canonical", depth=3)
         .selectExpr("*", f"inline({_shape('try_parse_json(canonical)')})")
         .groupBy("event_type", "field", "json_type")
         .agg(*named(event_count="sum(events)", first_ts="min(first_ts)", last_ts="max(last_ts)"))

@@ -5,9 +5,10 @@ import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 from itertools import product
+from random import Random
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from larder.functions.canonical_text import canonical_object
@@ -118,6 +119,34 @@ def test_fields_are_read_from_their_written_text(spark):
     assert found == {text: read_by_hand(text) for text in texts}
 
 
+PIECES = ['{"count": 1}', "{}", *'{}[],:"1 ', "null", ",null]", '"x":', '"pair":[', "]}"]
+
+
+@settings(deadline=None, max_examples=5, database=None)
+@given(st.integers())
+def test_both_readers_agree_on_what_is_a_complete_object(spark, seed):
+    draw = Random(seed)
+    tails = ("".join(draw.choices(PIECES, k=draw.randrange(6))) for _ in range(1000))
+    texts = {draw.choice(PIECES[:3]) + tail for tail in tails}
+    texts |= {"{},null]", '{},null],"x":[1', '{}],"pair":[{}'}
+    rows = frame(spark, "x string", [(text,) for text in texts])
+    read = with_fields(rows, "x", {"count": "int"}).where("doc IS NOT NULL")
+    assert {row.x for row in read.collect()} == set(filter(canonical_object, texts))
+
+
+def test_very_deep_payloads_and_very_long_numbers_are_read(spark):
+    extras = ["9" * 1200, '[{"]":' * 600 + "1" + "}]" * 600, "[" * 30_000 + "]" * 30_000]
+    valid = [f'{{"count":7,"extra":{extra}}}' for extra in extras]
+    broken = [valid[1].replace("1", "1,"), valid[1].replace("1}", "1]"), valid[2][:-2] + "}"]
+    rows = frame(spark, "x string", [(text,) for text in valid + broken])
+    counts = dict(with_fields(rows, "x", {"count": "int"}).select("x", "doc.count").collect())
+    assert [counts[text] for text in valid + broken] == [7, 7, 7, None, None, None]
+    assert list(map(canonical_object, valid[1:] + broken)) == [*valid[1:], None, None, None]
+    events = [event(number, "any", text) for number, text in enumerate(valid + broken)]
+    profile = field_profile(source_frame(spark, "bonus_outbox", events))
+    assert profile.where("field = 'count'").first().event_count == len(valid)
+
+
 def test_very_long_payloads_are_read_whole(spark):
     text = json.dumps({"pad": ['a "b" \\' * 20_000, *range(20_000)]})[:-1] + ', "cost": 1.005}'
     rows = frame(spark, "x string", [(text,)])
