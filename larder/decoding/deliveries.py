@@ -23,8 +23,8 @@ def decode_couriers(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_deliveries(records: DataFrame) -> DataFrame:
-    """Delivery records with typed fields, and the fields as ``sent``.
+def decode_deliveries(records: DataFrame, *carried: str) -> DataFrame:
+    """Delivery records with typed fields, the fields as ``sent``, and any ``carried`` columns.
 
     ``problem`` names the first faulty field. The two amounts may be absent but not unreadable.
     """
@@ -44,6 +44,7 @@ def decode_deliveries(records: DataFrame) -> DataFrame:
         with_computed(records, "typed", typed)
         .selectExpr(
             "load_seq",
+            *carried,
             "delivery_id",
             "order_id",
             f"{read_time('order_ts')} AS order_ts",

@@ -8,6 +8,9 @@ from datetime import date, datetime
 # The reporting time: which month is paid out, and which events are too old to stage.
 AS_OF = datetime(2023, 3, 10)
 
+# The last payday to run, later that morning.
+LAST_PAYDAY = datetime(2023, 3, 10, 9)
+
 # The times of the earlier runs, for jobs that show how one run's state develops into the next.
 FIRST_RUN = datetime(2022, 7, 1)
 PREVIOUS_RUN = datetime(2022, 12, 15, 14)

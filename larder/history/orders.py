@@ -29,9 +29,15 @@ _STATE = {
 
 # Each order as the version that arrived last, and as the version that is dated latest.
 LAST_WRITTEN_ORDERS = TableSpec(
-    "history/last_written_orders", {"id": "bigint", **_STATE}, key=("order_key",), surrogate=True
+    "history/last_written_orders",
+    {"id": "bigint", **_STATE},
+    key=("order_key",),
+    monthly_by="order_date",
+    surrogate=True,
+)
+CURRENT_ORDERS = TableSpec(
+    "history/current_orders", _STATE, key=("order_key",), monthly_by="order_date"
 )
-CURRENT_ORDERS = TableSpec("history/current_orders", _STATE, key=("order_key",))
 
 
 def number_orders(numbers: Table, order_docs: DataFrame) -> None:

@@ -1,6 +1,5 @@
 """The courier ledgers: deliveries, ratings, pay and tips per courier and month."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,9 +11,9 @@ from larder.marts.mart import Mart
 from larder.marts.pay import CODED, DOCUMENTED, PayScheme
 from larder.marts.settlement import PROCESSING_FEE
 from larder.operators.joins import lookup, union_all
-from larder.operators.merge import within
+from larder.operators.merge import matching, within
 from larder.operators.versions import last_per_key
-from larder.star.tables import FCT_DELIVERIES
+from larder.star.tables import FCT_DELIVERIES, TOUCHED_MONTHS
 from larder.star.views import Star, StoredStar
 from larder.storage.scratch import materialize, scratch_scope
 from larder.storage.table import Table, TableSpec
@@ -51,31 +50,41 @@ PAYOUTS = {CODED: _ledger("courier_ledger"), DOCUMENTED: _ledger("courier_ledger
 MONTHLY_LEDGER = _ledger("courier_ledger_monthly")
 
 
+def exact_sums(scheme: PayScheme) -> dict[str, str]:
+    """The aggregates of deliveries that a payout is made from. They can be added up further."""
+    return {
+        "orders_count": "count(*)",
+        "stars": RATE_SUM,
+        "delivered": "coalesce(sum(order_sum), 0)",
+        "pay": f"sum({scheme.pay})",
+        "tips": "coalesce(sum(tip_sum), 0)",
+    }
+
+
 def ledger(
     deliveries: DataFrame, couriers: DataFrame, scheme: PayScheme = CODED, *, pooled: bool = False
 ) -> DataFrame:
-    """One row per courier and month, before the mart's rules. Each measure is rounded once.
+    """One row per courier and month, before the mart's rules.
 
     If ``pooled``, each courier has one row for all the deliveries, dated by the latest.
     """
     sums = deliveries.groupBy("courier_id", *([] if pooled else ["delivery_month"])).agg(
-        *named(
-            period="max(delivery_month)",
-            orders_count="count(*)",
-            rate_avg=to_cents(f"{RATE_SUM} / count(*)"),
-            delivered="coalesce(sum(order_sum), 0)",
-            pay=f"sum({scheme.pay})",
-            tips="coalesce(sum(tip_sum), 0)",
-        )
+        *named(period="max(delivery_month)", **exact_sums(scheme))
     )
-    return lookup(sums, couriers, ["courier_id"]).selectExpr(
+    return rounded_payouts(lookup(sums, couriers, ["courier_id"]), scheme)
+
+
+def rounded_payouts(sums: DataFrame, scheme: PayScheme, *carried: str) -> DataFrame:
+    """Ledger rows from a courier's ``exact_sums`` for a ``period``. Each is rounded once."""
+    return sums.selectExpr(
+        *carried,
         "courier_id",
         "courier_name",
         "year(period) AS settlement_year",
         "month(period) AS settlement_month",
         "orders_count",
         f"{to_cents('delivered')} AS orders_total_sum",
-        "rate_avg",
+        f"{to_cents('stars / orders_count')} AS rate_avg",
         f"{to_cents(f'delivered * {PROCESSING_FEE}')} AS order_processing_fee",
         f"{to_cents('pay')} AS courier_order_sum",
         f"{to_cents('tips')} AS courier_tips_sum",
@@ -93,21 +102,30 @@ def _is_paid_for(month: date, scheme: PayScheme, year_of: str, month_of: str) ->
     return same_month if scheme.pools_years else f"{same_month} AND {year_of} = {month.year}"
 
 
-def _one_month(month: date) -> Callable[[Table], DataFrame]:
-    period = f"settlement_year = {month.year} AND settlement_month = {month.month}"
-    return lambda table: table.read().where(period)
+def last_months_dues(star: Star, as_of: date, scheme: PayScheme) -> DataFrame:
+    """Each courier's payout for the month before ``as_of``, with any ``reason`` to refuse it."""
+    month = previous_month(as_of)
+    due = _is_paid_for(month, scheme, "year(delivery_month)", "month(delivery_month)")
+    rows = ledger(star.deliveries().where(due), star.couriers(), scheme, pooled=True)
+    return PAYOUTS[scheme].checked(rows)
 
 
 @scratch_scope()
 def pay_last_month(warehouse: Warehouse, star: Star, as_of: date, scheme: PayScheme) -> None:
-    """Merge the payouts for the month before ``as_of`` into the scheme's ledger.
+    """Restate the month before ``as_of`` in the scheme's ledger.
 
-    Rows of other couriers, years and months stay as they are.
+    A courier whose deliveries have all gone to others loses the payout. Other months stay as they
+    are, and so do the pooled payouts of earlier years that a courier's new one takes in.
     """
-    mart, month = PAYOUTS[scheme], previous_month(as_of)
-    due = _is_paid_for(month, scheme, "year(delivery_month)", "month(delivery_month)")
-    rows = ledger(star.deliveries().where(due), star.couriers(), scheme, pooled=True)
-    mart.publish(warehouse, rows, scope=None)
+    dues = materialize(last_months_dues(star, as_of, scheme))
+    is_due = _is_paid_for(previous_month(as_of), scheme, "settlement_year", "settlement_month")
+
+    def restated(table: Table) -> DataFrame:
+        years = dues.selectExpr("courier_id", "settlement_year AS paid_year")
+        stored = lookup(table.located().where(is_due), years, ["courier_id"])
+        return stored.where("(settlement_year < paid_year) IS NOT TRUE")
+
+    PAYOUTS[scheme].store(warehouse, dues, restated)
 
 
 def last_months_payouts(warehouse: Warehouse, as_of: date, scheme: PayScheme) -> DataFrame:
@@ -136,10 +154,10 @@ def update_payouts(warehouse: Warehouse, as_of: date) -> None:
 
 def rebuild_months(warehouse: Warehouse, star: Star, month: date | None = None) -> None:
     """Replace one month of the monthly ledger, or all of them."""
-    deliveries, scope = star.deliveries(), Table.read
+    deliveries, scope = star.deliveries(), Table.located
     if month:
         deliveries = deliveries.where(f"delivery_month = {literal(month.replace(day=1))}")
-        scope = _one_month(month)
+        scope = matching(f"settlement_year = {month.year} AND settlement_month = {month.month}")
     MONTHLY_LEDGER.publish(warehouse, ledger(deliveries, star.couriers()), scope)
 
 
@@ -150,13 +168,15 @@ def update_monthly_ledger(warehouse: Warehouse) -> None:
     They are summed afresh from their deliveries, so rounding never builds up.
     """
     workflow, star = MONTHLY_LEDGER.table.name, StoredStar(warehouse)
-    paid, versions = warehouse.cursors.get(workflow), warehouse.versions(FCT_DELIVERIES)
-    if not paid:
+    paid = warehouse.cursors.get(workflow)
+    versions = warehouse.versions(FCT_DELIVERIES, TOUCHED_MONTHS)
+    if paid == versions:
+        return
+    if not paid.get(FCT_DELIVERIES.name):
         rebuild_months(warehouse, star)
-    elif paid != versions:
-        facts = warehouse.table(FCT_DELIVERIES)
-        touched = facts.touched(paid[facts.spec.name])
-        months = materialize(touched.select("courier_id", "delivery_month").distinct())
+    else:
+        facts, touched = warehouse.table(FCT_DELIVERIES), warehouse.table(TOUCHED_MONTHS)
+        months = materialize(touched.changed_since(paid[TOUCHED_MONTHS.name]).distinct())
         ledger_months = months.selectExpr(
             "courier_id",
             "year(delivery_month) AS settlement_year",

@@ -1,17 +1,16 @@
 """A payout table whose rows must pass its rules, and the quarantine for those that don't."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from larder.functions.expressions import first_match
 from larder.functions.money import MONEY, UNCHECKED_MONEY, overflows
-from larder.operators.merge import restate, within
+from larder.operators.merge import Scope, restate
 from larder.quality.rules import MAX_NAME_LENGTH
 from larder.session import in_parallel
 from larder.storage.scratch import materialize, scratch_scope
-from larder.storage.table import Table, TableSpec
+from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
 
 _WIDER = {MONEY: UNCHECKED_MONEY, "int": "bigint"}
@@ -55,19 +54,15 @@ class Mart:
         return good.selectExpr(*self.table.typed(good, self.table.supplied))
 
     @scratch_scope()
-    def publish(
-        self,
-        warehouse: Warehouse,
-        rows: DataFrame,
-        scope: Callable[[Table], DataFrame] | None,
-    ) -> None:
+    def publish(self, warehouse: Warehouse, rows: DataFrame, scope: Scope) -> None:
+        """Check rows, and store them as the part of the mart that ``scope`` reads."""
+        self.store(warehouse, materialize(self.checked(rows)), scope)
+
+    def store(self, warehouse: Warehouse, checked: DataFrame, scope: Scope) -> None:
         """Restate the part that ``scope`` reads, in both the mart and its quarantine.
 
         A row moves between the two when its totals change, and leaves both when it is gone.
-        Without a scope, just the keys of ``rows`` are restated.
         """
-        checked = materialize(self.checked(rows))
-        scope = scope or within(checked.select(*self.table.key))
         good, bad = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
         in_parallel(
             warehouse.spark,

@@ -10,8 +10,8 @@ from larder.functions.money import MONEY, to_cents
 from larder.functions.times import month_of
 from larder.marts.mart import Mart
 from larder.operators.joins import lookup
-from larder.operators.merge import within
-from larder.star.tables import DIM_ORDERS, FCT_PRODUCT_SALES
+from larder.operators.merge import matching, within
+from larder.star.tables import DIM_ORDERS, FCT_PRODUCT_SALES, TOUCHED_DAYS
 from larder.star.views import IS_CLOSED, Star, StoredStar, with_sales_totals
 from larder.storage.scratch import materialize, scratch_scope
 from larder.storage.table import TableSpec
@@ -98,20 +98,16 @@ def publish_settlement(warehouse: Warehouse, star: Star, after: date | None = No
         return "true" if after is None else f"CAST({day} AS date) > {literal(after)}"
 
     rows = settle(star.order_totals().where(is_due("order_ts")), star.restaurants())
-    SETTLEMENT.publish(warehouse, rows, lambda table: table.read().where(is_due("settlement_date")))
-
-
-def _touched_days(warehouse: Warehouse, settled: dict[str, int]) -> DataFrame:
-    """The restaurant days that gained or lost an order, or in which an order's sales changed."""
-    orders, sales = warehouse.table(DIM_ORDERS), warehouse.table(FCT_PRODUCT_SALES)
-    repaid = sales.changes(settled[sales.spec.name]).selectExpr("order_sk AS id").distinct()
-    touched = orders.touched(settled[orders.spec.name]).unionByName(within(repaid)(orders))
-    return materialize(touched.select("restaurant_id", "order_day", "order_month").distinct())
+    SETTLEMENT.publish(warehouse, rows, matching(is_due("settlement_date")))
 
 
 def _restate_days(warehouse: Warehouse, days: DataFrame) -> None:
     orders = within(days)(warehouse.table(DIM_ORDERS)).where(IS_CLOSED)
-    orders = orders.withColumnRenamed("id", "order_sk")
+    orders = materialize(
+        orders.selectExpr(
+            "id AS order_sk", "order_status", "restaurant_id", "order_ts", "booked_month"
+        )
+    )
     sales = warehouse.table(FCT_PRODUCT_SALES).read_near(orders, ["order_sk"])
     rows = settle(with_sales_totals(orders, sales, "order_sk"), StoredStar(warehouse).restaurants())
     mart_days = days.toDF("restaurant_id", "settlement_date", "settlement_month")
@@ -122,14 +118,17 @@ def _restate_days(warehouse: Warehouse, days: DataFrame) -> None:
 def update_settlement(warehouse: Warehouse) -> None:
     """Bring the mart up to date with the stored star, restating only the days that changed.
 
-    The cursor holds the versions of the orders and sales last settled, not a date, so that a late
-    cancellation or correction reaches its day however old that is.
+    The cursor holds table versions, not a date, so that a late cancellation or correction reaches
+    its day however old that is.
     """
     workflow = SETTLEMENT.table.name
     settled = warehouse.cursors.get(workflow)
-    versions = warehouse.versions(DIM_ORDERS, FCT_PRODUCT_SALES)
-    if not settled:
+    versions = warehouse.versions(DIM_ORDERS, FCT_PRODUCT_SALES, TOUCHED_DAYS)
+    if settled == versions:
+        return
+    if settled.get(DIM_ORDERS.name) and settled.get(FCT_PRODUCT_SALES.name):
+        days = warehouse.table(TOUCHED_DAYS).changed_since(settled[TOUCHED_DAYS.name])
+        _restate_days(warehouse, materialize(days.distinct()))
+    else:
         publish_settlement(warehouse, StoredStar(warehouse))
-    elif settled != versions:
-        _restate_days(warehouse, _touched_days(warehouse, settled))
     warehouse.cursors.save(workflow, **versions)

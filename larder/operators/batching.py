@@ -5,11 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from larder.functions.expressions import literal
+from larder.operators.parallelism import scan_tasks
 
 Position = int | datetime
 
-# One task merges the top rows of all the others, so their number mustn't grow with the input.
-_MAX_TOP_K_TASKS = 256
+# No task merges the top rows of more than this many others.
+_FAN_IN = 64
+
+# Spark counts the rows of a task in the low bits of ``monotonically_increasing_id``.
+_PLACE_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"
 
 
 def rows_after(source: DataFrame, column: str, cursor: Position | None) -> DataFrame:
@@ -23,7 +27,13 @@ def high_water_mark(rows: DataFrame, column: str) -> Position | None:
 
 
 def _oldest(rows: DataFrame, column: str, count: int) -> DataFrame:
-    return rows.coalesce(_MAX_TOP_K_TASKS).orderBy(column).limit(count)
+    """Top-k as a tree: after a scan at full width, groups of tasks pass on only their own top k."""
+    tasks = scan_tasks(rows)
+    while tasks > _FAN_IN:
+        tasks = -(-tasks // _FAN_IN)
+        leading = rows.sortWithinPartitions(column).where(f"{_PLACE_IN_TASK} < {count}")
+        rows = leading.repartition(tasks)
+    return rows.orderBy(column).limit(count)
 
 
 def batch_end(rows: DataFrame, column: str, size: int | None) -> Position | None:

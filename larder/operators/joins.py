@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import literal
-from larder.storage.scratch import materialize
+from larder.storage.scratch import measured
 
 # The most 8-byte keys ever broadcast: 32 MB of values, whatever the real keys' length.
 MAX_BROADCAST_KEYS = 4_000_000
@@ -44,14 +44,19 @@ def key_filter(
     follows does all the work.
     """
     digest = f"xxhash64({', '.join(on)})"
-    digests = materialize(wanted.selectExpr(f"{digest} AS _digest", *partition_by).distinct())
-    partitions = digests.groupBy(*partition_by).count().collect()
-    few = sum(partition["count"] for partition in partitions) <= MAX_BROADCAST_KEYS
+    digests, found = measured(
+        wanted.selectExpr(f"{digest} AS _digest", *partition_by).distinct(),
+        _keys="count(*)",
+        **{name: f"collect_set({name})" for name in partition_by},
+    )
+    few = found["_keys"] <= MAX_BROADCAST_KEYS
 
     def apply(rows: DataFrame) -> DataFrame:
         for name in partition_by:
-            values = sorted({literal(partition[name]) for partition in partitions})
+            values = sorted(map(literal, found[name]))
             rows = rows.where(f"{name} IN ({', '.join(values)})" if values else "false")
+        if not found["_keys"]:
+            return rows.where("false")
         if not few:
             return rows
         probe = F.broadcast(digests.select("_digest"))

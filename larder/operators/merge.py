@@ -9,9 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.expressions import struct_of
 from larder.operators.joins import lookup
 from larder.operators.surrogates import fill_ids, serial_ids
-from larder.storage.table import DELETED, REPLACES, Table, TableSpec
+from larder.storage.scratch import scratch_scope
+from larder.storage.table import DELETED, FOLDER, Table, TableSpec
+
+# Reads a part of a table, as ``Table.located`` does.
+Scope = Callable[[Table], DataFrame]
 
 
 def side_by_side(
@@ -52,19 +57,23 @@ def _conformed(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*spec.typed(rows, spec.supplied))
 
 
-def _changes(spec: TableSpec, pairs: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _changes(spec: TableSpec, pairs: DataFrame, keep: Sequence[str], *more: str) -> DataFrame:
     updated = [name for name in spec.supplied if name not in spec.key and name not in keep]
-    # A deletion is filed in the partition of the row that it deletes.
-    carried = (f"if(new._present, new.{name}, old.{name}) AS {name}" for name in updated)
     return pairs.where(differs(updated)).selectExpr(
         *(["old.id"] if spec.surrogate else []),
         *(f"if(old._present, old.{name}, new.{name}) AS {name}" for name in (*spec.key, *keep)),
-        *carried,
+        *(f"new.{name}" for name in updated),
         f"new._present IS NULL AS {DELETED}",
-        f"old._present IS NOT NULL AS {REPLACES}",
+        f"old.{FOLDER}",
+        *more,
     )
 
 
+def _both_states(columns: Sequence[str]) -> str:
+    new, old = (struct_of(f"{side}.{name}" for name in columns) for side in ("new", "old"))
+    return f"if(old._present, array({new}, {old}), array({new}))"
+
+
 def _with_ids(table: Table, rows: DataFrame) -> DataFrame:
     if not table.spec.surrogate:
         return rows
@@ -73,40 +82,55 @@ def _with_ids(table: Table, rows: DataFrame) -> DataFrame:
     return fill_ids(rows, table.spec.key, table.state().last_id)
 
 
-def upsert(table: Table, rows: DataFrame, *, when: str = "true", keep: Sequence[str] = ()) -> int:
+@scratch_scope()
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    *,
+    when: str = "true",
+    keep: Sequence[str] = (),
+    touched: Table | None = None,
+) -> int:
     """Insert new keys and overwrite stored ones, nulls included. Surrogate ids survive.
 
     Args:
         when: A condition on ``new`` and ``old`` that an update must meet, such as ``later(...)``.
         keep: Columns that stay as first written.
+        touched: A table that is first given its columns of every changed row, as they were and as
+            they become. The merge that fills an empty table touches all of it and gives none.
     """
     spec = table.spec
     rows = _conformed(spec, rows)
-    if table.version():
-        pairs = side_by_side(table.read_near(rows), rows, spec.key, "left")
-        rows = _changes(spec, pairs.where(f"old._present IS NULL OR {when}"), keep)
-    return table.write(_with_ids(table, rows))
+    if not table.has_rows():
+        return table.append(_with_ids(table, rows))
+    pairs = side_by_side(table.located(rows), rows, spec.key, "left")
+    pairs = pairs.where(f"old._present IS NULL OR {when}")
+    if touched is None:
+        return table.apply(_with_ids(table, _changes(spec, pairs, keep)))
+    changes = _changes(spec, pairs, keep, f"{_both_states(touched.spec.supplied)} AS _states")
+    return table.apply(
+        _with_ids(table, changes),
+        announce=lambda found: touched.append(found.selectExpr("inline(_states)").distinct()),
+    )
 
 
+@scratch_scope()
 def insert_missing(table: Table, rows: DataFrame, *, number_by: Sequence[str] = ()) -> int:
     """Insert the rows whose key isn't stored yet; the first write wins.
 
     With ``number_by``, surrogate ids follow that order and have no gaps.
     """
     rows = _conformed(table.spec, rows)
-    if table.version():
+    if table.has_rows():
         rows = rows.join(table.read_near(rows), list(table.spec.key), "left_anti")
     if number_by:
         return table.append(serial_ids(rows, number_by, table.state().last_id))
     return table.append(_with_ids(table, rows))
 
 
+@scratch_scope()
 def restate(
-    table: Table,
-    rows: DataFrame,
-    scope: Callable[[Table], DataFrame] = Table.read,
-    *,
-    keep: Sequence[str] = (),
+    table: Table, rows: DataFrame, scope: Scope = Table.located, *, keep: Sequence[str] = ()
 ) -> int:
     """Make a part of the table equal to ``rows``: insert, update, and delete what is left over.
 
@@ -116,15 +140,21 @@ def restate(
     """
     spec = table.spec
     rows = _conformed(spec, rows)
-    if table.version():
-        rows = _changes(spec, side_by_side(scope(table), rows, spec.key), keep)
-    return table.write(_with_ids(table, rows))
+    if not table.has_rows():
+        return table.append(_with_ids(table, rows))
+    changes = _changes(spec, side_by_side(scope(table), rows, spec.key), keep)
+    return table.apply(_with_ids(table, changes))
+
+
+def matching(condition: str) -> Scope:
+    """Reads the stored rows that meet a condition."""
+    return lambda table: table.located().where(condition)
 
 
-def within(groups: DataFrame) -> Callable[[Table], DataFrame]:
+def within(groups: DataFrame) -> Scope:
     """Reads exactly the stored rows that agree with one of the distinct ``groups``."""
 
     def read(table: Table) -> DataFrame:
-        return lookup(table.read_near(groups, groups.columns), groups, groups.columns, "left_semi")
+        return lookup(table.located(groups, groups.columns), groups, groups.columns, "left_semi")
 
     return read

@@ -8,11 +8,25 @@ _SMALLEST_SCAN_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, which for a scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def scan_tasks(rows: DataFrame) -> int:
+    """About how many tasks read the rows; for a source of unknown size, one per core."""
+    settings, size = rows.sparkSession._jsparkSession.sessionState().conf(), estimated_bytes(rows)
+    # An unknown size is a huge default, of which a few columns are still a huge share.
+    if size > settings.defaultSizeInBytes() >> 10:
+        return rows.sparkSession.sparkContext.defaultParallelism
+    return size // settings.filesMaxPartitionBytes() + 1
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input too small to be scanned by every core. Large inputs aren't shuffled."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _WORTH_A_TASK_BYTES)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SCAN_BYTES else rows

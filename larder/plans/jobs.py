@@ -70,12 +70,15 @@ def load_exceptions(
 def advance_cursors(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Count the rows past each source's cursor, and store the cursor table moved beyond them."""
+    """Count the rows past each source's cursor, and store the cursor table moved beyond them.
+
+    The first run starts from the source's ``workflow_cursors``, later ones from the stored copy.
+    """
     sources = Sources.from_folder(spark, source_dir)
-    cursor_table = sources.read("workflow_cursors")
+    stored = Warehouse(spark, warehouse_dir).table(increments.CURSOR_TABLE)
+    cursor_table = stored.read() if stored.has_rows() else sources.read("workflow_cursors")
     moves = materialize(increments.backlogs(sources, saved_positions(cursor_table)))
-    advanced = increments.advanced_settings(cursor_table, moves)
-    Warehouse(spark, warehouse_dir).table(increments.CURSOR_TABLE).replace(advanced)
+    stored.replace(increments.advanced_settings(cursor_table, moves))
     return moves
 
 

@@ -13,7 +13,7 @@ from larder.plans.runs import run_warehouse
 from larder.sources.catalog import Sources
 from larder.star.tables import STAR_TABLES
 from larder.storage.cursors import Cursors
-from larder.storage.table import Table
+from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
 
 _WATCHED = (*STAR_TABLES, SETTLEMENT.table)
@@ -35,16 +35,14 @@ def run_without_saving_cursors(
     run_warehouse(warehouse, sources, as_of)
 
 
-def table_growth(table: Table, versions: Mapping[int, int]) -> DataFrame:
+def table_growth(spec: TableSpec, states: Mapping[int, DataFrame]) -> DataFrame:
     """Per run: a table's size, and how many rows have another id than after an earlier run.
 
-    ``versions`` gives the version of the table that each run left.
+    ``states`` gives the rows that each run left.
     """
-    spec = table.spec
     surrogate = "id" if spec.surrogate else "0 AS id"
     sightings = union_all(
-        table.read(version).selectExpr(*spec.key, f"{run} AS run", surrogate)
-        for run, version in versions.items()
+        rows.selectExpr(*spec.key, f"{run} AS run", surrogate) for run, rows in states.items()
     )
     so_far = f"OVER (PARTITION BY {', '.join(spec.key)} ORDER BY run)"
     per_run = ", ".join(
@@ -75,18 +73,20 @@ def recovery_drill(
     """
     spark, root = warehouse.spark, warehouse.root
 
-    def finish(seen: Sources, as_of: datetime) -> dict[str, int]:
+    def finish(seen: Sources, as_of: datetime) -> dict[str, DataFrame]:
         run_warehouse(Warehouse(spark, root), seen, as_of)
-        return warehouse.versions(*_WATCHED)
+        return {spec.name: warehouse.read(spec) for spec in _WATCHED}
 
     runs = {1: finish(sources.seen_at(first), first)}
     seen = sources.seen_at(second)
     run_without_saving_cursors(spark, root, seen, second)
     runs[2] = finish(seen, second)
     runs[3] = finish(sources, last)
-    if finish(sources, last) != runs[3]:
+    versions = warehouse.versions(*_WATCHED)
+    finish(sources, last)
+    if warehouse.versions(*_WATCHED) != versions:
         raise RuntimeError("a run without new rows changed the warehouse")
     return union_all(
-        table_growth(warehouse.table(spec), {run: left[spec.name] for run, left in runs.items()})
+        table_growth(spec, {run: left[spec.name] for run, left in runs.items()})
         for spec in _WATCHED
     )

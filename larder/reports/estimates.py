@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from larder.functions.expressions import named
 from larder.functions.times import month_of
-from larder.operators.merge import within
 from larder.operators.rollups import by_restaurant_and_month
-from larder.storage.table import Table, TableSpec
+from larder.storage.table import TableSpec
 
 # 2^14 registers give a standard error of 0.8%, and near-exact counts for small groups.
 _REGISTER_BITS = 14
@@ -38,16 +37,11 @@ def customer_sketches(orders: DataFrame) -> DataFrame:
     return months.agg(*named(orders_count="count(*)", customers=sketch))
 
 
-def extend_customer_sketches(sketches: Table, new_orders: DataFrame) -> None:
-    """Add orders that no stored sketch has counted yet, without reading the earlier orders."""
-    added, key = customer_sketches(new_orders), sketches.spec.key
-    both = added.unionByName(within(added.select(*key))(sketches))
-    merged = named(orders_count="sum(orders_count)", customers="hll_union_agg(customers)")
-    sketches.write(both.groupBy(*key).agg(*merged))
-
-
 def active_customers(sketches: DataFrame) -> DataFrame:
-    """Orders and estimated distinct customers by restaurant and month, with subtotals."""
+    """Orders and estimated distinct customers by restaurant and month, with subtotals.
+
+    A restaurant's month may have several sketches, such as one from each load.
+    """
     return by_restaurant_and_month(
         sketches,
         "order_month",

@@ -1,10 +1,14 @@
 """Reporting jobs. ``source_dir`` may hold source tables or a loaded warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.decoding.payments import valid_payments
+from larder.defaults import AS_OF
 from larder.history.restaurants import price_intervals
-from larder.marts.ledger import MONTHLY_LEDGER, ledger, monthly_ledger_rows
+from larder.marts.ledger import last_months_dues, monthly_ledger_rows
+from larder.marts.pay import CODED
 from larder.marts.payouts import all_payouts
 from larder.marts.settlement import SETTLEMENT, settle, settlement_rows
 from larder.reports import couriers, customers, estimates, finance, loyalty, products, wide
@@ -63,11 +67,11 @@ def reconcile_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return finance.order_verdicts(star.order_totals(), star.deliveries())
 
 
-def quarantined_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the restaurant days and courier months that the marts refuse to pay, with the reason."""
+def quarantined_payouts(spark: SparkSession, source_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """List the restaurant days and last month's courier payouts that are refused, and why."""
     star = open_star(spark, source_dir)
     days = SETTLEMENT.checked(settle(star.order_totals(), star.restaurants()))
-    months = MONTHLY_LEDGER.checked(ledger(star.deliveries(), star.couriers()))
+    months = last_months_dues(star, as_of, CODED)
     return all_payouts(days, months, "reason").where("reason IS NOT NULL")
 
 

@@ -1,30 +1,27 @@
 """Document collections exported as JSON files, one document per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from larder.functions.expressions import first_match
 from larder.sources.catalog import SCHEMAS
 from larder.storage.table import ddl
 
+# A line may have no readable load_seq, so a reject is known by a hash of its contents.
+REJECT_ID = "xxhash64(*)"
+
 _UNREADABLE = "unreadable_line"
 _IDENTITY = ("load_seq", "_id", "update_ts")
 
 
-def write_export(documents: DataFrame, folder: str) -> None:
-    """Write documents to a new folder, leaving out null fields and keeping microseconds."""
-    documents.write.options(
-        ignoreNullFields=True, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    ).json(folder)
-
-
-def read_export(spark: SparkSession, folder: str, source: str) -> DataFrame:
+def read_export(reader: DataFrameReader | DataStreamReader, folder: str, source: str) -> DataFrame:
     """Read a collection's export under its declared schema.
 
     ``problem`` marks a line that isn't a document of that schema, kept in ``unreadable_line``,
     and a document that lacks a field by which versions are told apart.
     """
     schema = ddl({**SCHEMAS[source], _UNREADABLE: "string"})
-    reader = spark.read.schema(schema).options(
+    reader = reader.schema(schema).options(
         mode="PERMISSIVE", columnNameOfCorruptRecord=_UNREADABLE, allowSingleQuotes=False
     )
     rules = {"unreadable": f"{_UNREADABLE} IS NOT NULL"}

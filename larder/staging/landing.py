@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.batching import rows_after
+from larder.operators.joins import union_all
 from larder.sources.catalog import Sources, arrival_column
 from larder.staging.tables import LANDED, LOGS
 from larder.storage.cursors import CURSORS
@@ -11,15 +12,20 @@ from larder.storage.table import Table
 from larder.storage.warehouse import LoadedWarehouse, Warehouse
 
 
-def append_once(table: Table, rows: DataFrame, cursor: int | None) -> int:
-    """Append rows that lie past an id cursor, never storing an id twice.
+def not_yet_stored(rows: DataFrame, cursor: int | None, *tables: Table) -> DataFrame:
+    """The distinct rows, all past an id cursor, whose id is in none of the tables.
 
     Only a run that stopped before saving its cursor can have stored such ids, so the check reads
     just the stored rows past the cursor, normally none.
     """
-    (number,) = table.spec.key
-    stored = rows_after(table.read(), number, cursor)
-    return table.append(rows.dropDuplicates([number]).join(stored, number, "left_anti"))
+    (number,) = tables[0].spec.key
+    stored = rows_after(union_all(table.read() for table in tables), number, cursor)
+    return rows.dropDuplicates([number]).join(stored, number, "left_anti")
+
+
+def append_once(table: Table, rows: DataFrame, cursor: int | None) -> int:
+    """Append rows that lie past an id cursor, never storing an id twice."""
+    return table.append(not_yet_stored(rows, cursor, table))
 
 
 def land_versions(warehouse: Warehouse, sources: Sources, source: str) -> None:

@@ -34,7 +34,9 @@ def _envelopes(name: str, **more: str) -> TableSpec:
         "update_ts": "timestamp_ntz",
         "object_value": "string",
     }
-    return TableSpec(f"staging/{name}", columns, key=("object_id",), surrogate=True)
+    return TableSpec(
+        f"staging/{name}", columns, key=("object_id",), monthly_by="update_ts", surrogate=True
+    )
 
 
 # The latest version of each object as JSON, for consumers that want current documents.

@@ -9,7 +9,14 @@ from larder.functions.times import cut_to_second, month_of, outside_calendar
 from larder.operators.merge import earlier, upsert
 from larder.operators.versions import first_per_key
 from larder.star.parents import Parent, admit, waiting_room
-from larder.star.tables import DELIVERY_AMOUNT, DIM_COURIERS, DIM_TIMESTAMPS, FCT_DELIVERIES, TIME
+from larder.star.tables import (
+    DELIVERY_AMOUNT,
+    DIM_COURIERS,
+    DIM_TIMESTAMPS,
+    FCT_DELIVERIES,
+    TIME,
+    TOUCHED_MONTHS,
+)
 from larder.storage.warehouse import Warehouse
 
 _RULES = {
@@ -40,10 +47,11 @@ WAITING_DELIVERIES = waiting_room(
 )
 
 
-def checked_deliveries(delivery_records: DataFrame) -> DataFrame:
+def checked_deliveries(delivery_records: DataFrame, *carried: str) -> DataFrame:
     """Delivery records in the fact's types, with the ``problem`` that makes one invalid."""
-    return decode_deliveries(delivery_records).selectExpr(
+    return decode_deliveries(delivery_records, *carried).selectExpr(
         "load_seq",
+        *carried,
         "delivery_id",
         "order_id",
         "courier_id",
@@ -64,7 +72,8 @@ def first_reports(records: DataFrame) -> DataFrame:
 
 
 def _store_deliveries(warehouse: Warehouse, resolved: DataFrame) -> None:
-    upsert(warehouse.table(FCT_DELIVERIES), first_reports(resolved), when=earlier("load_seq"))
+    table, months = warehouse.table(FCT_DELIVERIES), warehouse.table(TOUCHED_MONTHS)
+    upsert(table, first_reports(resolved), when=earlier("load_seq"), touched=months)
 
 
 def merge_deliveries(warehouse: Warehouse, records: DataFrame) -> None:

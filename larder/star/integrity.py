@@ -1,27 +1,31 @@
 """Unique and foreign keys of the stored star."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from larder.operators.constraints import require_none
-from larder.operators.joins import lookup, union_all
+from larder.operators.joins import key_filter, lookup, union_all
+from larder.session import in_parallel
 from larder.star.tables import FOREIGN_KEYS, STAR_TABLES
 from larder.storage.scratch import scratch_scope
-from larder.storage.table import TableSpec
+from larder.storage.table import Table, TableSpec
 from larder.storage.warehouse import Warehouse
 
 _WORKFLOW = "star/integrity"
 _BROKEN = "distinct_ids < row_count OR distinct_keys < row_count OR orphan_rows > 0"
 
 
-def _measure(warehouse: Warehouse, spec: TableSpec, since: int = 0) -> DataFrame:
-    table = warehouse.table(spec)
-    rows = table.read_near(table.changes(since)) if since else table.read()
-    linked, orphaned = rows, ["false"]
-    for column in (name for name in spec.columns if name in FOREIGN_KEYS):
-        parent = warehouse.table(FOREIGN_KEYS[column])
-        wanted = rows.selectExpr(f"{column} AS id")
-        ids = parent.read_near(wanted, ["id"]) if since else parent.read()
-        found = ids.selectExpr(f"id AS {column}", f"true AS has_{column}")
+def _references(spec: TableSpec) -> list[str]:
+    return [name for name in spec.columns if name in FOREIGN_KEYS]
+
+
+def _measure(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    linked, orphaned = warehouse.read(spec), ["false"]
+    for column in _references(spec):
+        parents = warehouse.read(FOREIGN_KEYS[column])
+        found = parents.selectExpr(f"id AS {column}", f"true AS has_{column}")
         linked = lookup(linked, found, [column])
         orphaned.append(f"has_{column} IS NULL")
     return linked.selectExpr(
@@ -43,16 +47,55 @@ def require_intact(report: DataFrame) -> None:
     require_none(report.where(_BROKEN), "the star breaks a key rule")
 
 
+def _mentions(rows: DataFrame, spec: TableSpec, *, held: bool, referenced: bool) -> DataFrame:
+    """The ids and keys that rows hold, and the parent ids that they refer to."""
+
+    def mention(table: TableSpec, holders: int, surrogate: str = "NULL", key: str = "NULL") -> str:
+        return (
+            f"struct('{table.short_name}' AS table_name, bigint({surrogate}) AS id,"
+            f" string({key}) AS key, {holders} AS holders)"
+        )
+
+    key = " || ' ' || ".join(f"string({name})" for name in spec.key)
+    own = [mention(spec, 1, "id"), mention(spec, 1, key=key)] if held else []
+    parents = [mention(FOREIGN_KEYS[name], 0, name) for name in _references(spec) if referenced]
+    return rows.selectExpr(f"inline(array({', '.join(own + parents)}))")
+
+
+def _holders_of(table: Table, wanted: DataFrame) -> DataFrame:
+    """At least the stored holders of the ``wanted`` ids and keys, in one narrow pass."""
+    stored = _mentions(table.read(), table.spec, held=True, referenced=False)
+    if table.is_small():
+        return stored
+    return key_filter(wanted.where(f"table_name = '{table.spec.short_name}'"), ["id", "key"])(stored)
+
+
+def _breaches(warehouse: Warehouse, changes: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids and keys that changed rows mention and that are null or lack exactly one holder."""
+    changed = [(changes[spec.name], spec) for spec in STAR_TABLES if spec.name in changes]
+    parents = {FOREIGN_KEYS[name].name for _, spec in changed for name in _references(spec)}
+    involved = [warehouse.table(spec) for spec in STAR_TABLES if spec.name in {*changes, *parents}]
+    wanted = union_all(_mentions(*change, held=True, referenced=True) for change in changed)
+    held = in_parallel(warehouse.spark, *(partial(_holders_of, t, wanted) for t in involved))
+    referenced = [
+        _mentions(rows, spec, held=False, referenced=True)
+        for rows, spec in changed
+        if _references(spec)
+    ]
+    tally = union_all(held + referenced).groupBy("table_name", "id", "key").sum("holders")
+    return tally.toDF(*wanted.columns).where("holders <> 1 OR (id IS NULL AND key IS NULL)")
+
+
 @scratch_scope()
 def verify_changes(warehouse: Warehouse) -> None:
-    """Enforce the key rules on what was written since they last held."""
+    """Enforce the key rules between all stored rows and those written since the rules last held."""
     verified = warehouse.cursors.get(_WORKFLOW)
     versions = warehouse.versions(*STAR_TABLES)
-    reports = [
-        _measure(warehouse, spec, verified.get(spec.name, 0))
+    changes = {
+        spec.name: warehouse.table(spec).changed_since(verified.get(spec.name, 0))
         for spec in STAR_TABLES
         if versions[spec.name] != verified.get(spec.name, 0)
-    ]
-    if reports:
-        require_intact(union_all(reports))
+    }
+    if changes:
+        require_none(_breaches(warehouse, changes), "the star breaks a key rule")
         warehouse.cursors.save(_WORKFLOW, **versions)

@@ -32,6 +32,7 @@ class Load:
         merge: Applies valid rows to the stored table.
         after: The loads that must finish first; their progress may release waiting rows.
         row_id: The columns by which a rejected row is known.
+        decodes: Whether checking parses JSON, which costs more than storing its result.
     """
 
     name: str
@@ -40,11 +41,17 @@ class Load:
     merge: Callable[[Warehouse, DataFrame], None]
     after: tuple["Load", ...] = ()
     row_id: tuple[str, ...] = ("load_seq",)
+    decodes: bool = False
 
     @scratch_scope()
     def apply(self, warehouse: Warehouse, rows: DataFrame, running: Sequence[Future]) -> None:
-        """Reject the invalid rows, and merge the others once the ``running`` loads are done."""
+        """Reject the invalid rows, and merge the others once the ``running`` loads are done.
+
+        An increment is checked once and stored, since probing large tables reads it repeatedly.
+        """
         checked = self.check(rows)
+        if self.decodes or warehouse.cursors.get(self.name):
+            checked = materialize(checked)
 
         def merge() -> None:
             _await(running)
@@ -73,7 +80,9 @@ def _await(running: Sequence[Future]) -> None:
 
 
 USERS = Load(tables.DIM_USERS.name, "user_docs", user_versions, merge_users)
-COURIERS = Load(tables.DIM_COURIERS.name, "courier_records", checked_couriers, merge_couriers)
+COURIERS = Load(
+    tables.DIM_COURIERS.name, "courier_records", checked_couriers, merge_couriers, decodes=True
+)
 RESTAURANTS = Load(
     tables.DIM_RESTAURANTS.name, "restaurant_docs", restaurant_versions, merge_restaurants
 )
@@ -113,10 +122,11 @@ DELIVERIES = Load(
 SALES = Load(
     tables.FCT_PRODUCT_SALES.name,
     "bonus_outbox",
-    lambda outbox: materialize(checked_payments(outbox)),
+    checked_payments,
     merge_sales,
     after=(ORDERS, PRODUCTS),
     row_id=("event_id",),
+    decodes=True,
 )
 
 BEFORE_SALES = (*ORDERS.after, ORDERS, PRODUCTS)

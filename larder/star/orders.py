@@ -9,7 +9,14 @@ from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.quality.rules import ORDER_RULES
 from larder.star.parents import Parent, admit, waiting_room
-from larder.star.tables import DIM_ORDERS, DIM_RESTAURANTS, DIM_TIMESTAMPS, TIME, USER_ACCOUNTS
+from larder.star.tables import (
+    DIM_ORDERS,
+    DIM_RESTAURANTS,
+    DIM_TIMESTAMPS,
+    TIME,
+    TOUCHED_DAYS,
+    USER_ACCOUNTS,
+)
 from larder.storage.warehouse import Warehouse
 
 _VERSION = ("update_ts", "load_seq")
@@ -65,7 +72,8 @@ def store_orders(warehouse: Warehouse, resolved: DataFrame) -> None:
         f"{month_of('order_ts')} AS order_month",
         f"{month_of('order_ts')} AS booked_month",
     )
-    upsert(warehouse.table(DIM_ORDERS), orders, when=later(*_VERSION), keep=["booked_month"])
+    table, days = warehouse.table(DIM_ORDERS), warehouse.table(TOUCHED_DAYS)
+    upsert(table, orders, when=later(*_VERSION), keep=["booked_month"], touched=days)
 
 
 def merge_orders(warehouse: Warehouse, versions: DataFrame) -> None:

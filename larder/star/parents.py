@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from larder.functions.expressions import first_match
 from larder.operators.joins import lookup
+from larder.operators.merge import restate
+from larder.session import in_parallel
 from larder.storage.scratch import materialize
 from larder.storage.table import Table, TableSpec
 from larder.storage.warehouse import Warehouse
@@ -31,12 +33,17 @@ class Parent:
     carried: tuple[str, ...] = ()
 
 
-def resolve(warehouse: Warehouse, rows: DataFrame, *parents: Parent) -> DataFrame:
-    """Add the parents' ids, and as ``missing_parent`` the role of the first that isn't stored."""
+def resolve(
+    warehouse: Warehouse, rows: DataFrame, *parents: Parent, keys: DataFrame | None = None
+) -> DataFrame:
+    """Add the parents' ids, and as ``missing_parent`` the role of the first that isn't stored.
+
+    A large parent is first narrowed to the keys in ``rows``, or in ``keys`` if that is cheaper.
+    """
     resolved = rows
     for parent in parents:
         (key,) = parent.table.key
-        wanted = rows.selectExpr(f"{parent.column} AS {key}")
+        wanted = (rows if keys is None else keys).selectExpr(f"{parent.column} AS {key}")
         stored = warehouse.table(parent.table).read_near(wanted)
         ids = stored.selectExpr(
             f"{key} AS {parent.column}", f"{parent.id_column} AS {parent.role}_sk", *parent.carried
@@ -60,10 +67,15 @@ def with_waiting(candidates: DataFrame, waiting: Table) -> DataFrame:
 def hold_back(waiting: Table, resolved: DataFrame, once: Callable[[], None]) -> None:
     """Leave in the waiting room just the rows that still miss a parent.
 
-    The others leave only ``once`` they are stored, so a stop in between loses none.
+    The others leave only ``once`` they are stored, so a stop in between loses none. Rows that
+    go on waiting are left where they are.
     """
-    held = resolved.where("missing_parent IS NOT NULL")
-    waiting.replace(held.dropDuplicates(list(waiting.spec.key)), once)
+    held = resolved.where("missing_parent IS NOT NULL").dropDuplicates(list(waiting.spec.key))
+    if waiting.has_rows():
+        once()
+        restate(waiting, held)
+    else:
+        in_parallel(waiting.spark, once, lambda: waiting.append(held))
 
 
 def admit(

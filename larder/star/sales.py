@@ -14,13 +14,13 @@ from larder.operators.joins import lookup, without_ids
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_waiting
-from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES
+from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES, TOUCHED_DAYS
 from larder.storage.scratch import materialize
 from larder.storage.table import ddl
 from larder.storage.warehouse import Warehouse
 
 _LINE_ORDER = ("event_id", "position")
-_ORDER = Parent("order", DIM_ORDERS, "order_key", carried=("booked_month",))
+_ORDER = Parent("order", DIM_ORDERS, "order_key", carried=("booked_month", *TOUCHED_DAYS.columns))
 _PRODUCT = Parent("product", DIM_PRODUCTS, "product_id")
 
 WAITING_PAYMENTS = waiting_room(
@@ -62,20 +62,24 @@ class ResolvedPayments:
 
 def resolve_payments(warehouse: Warehouse, payments: DataFrame) -> ResolvedPayments:
     """Look up orders and products. An event's ``missing_parent`` is the first that it lacks."""
-    events = resolve(warehouse, payments, _ORDER)
-    of_known_orders = events.where("missing_parent IS NULL").drop("missing_parent")
-    lines = materialize(resolve(warehouse, sale_lines(of_known_orders), _PRODUCT))
-    unknown = lines.where("missing_parent IS NOT NULL")
-    blocked = unknown.groupBy("event_id").agg(*named(missing_in_line="min(missing_parent)"))
-    judged = lookup(events, blocked, ["event_id"]).selectExpr(
-        *payments.columns, "coalesce(missing_parent, missing_in_line) AS missing_parent"
+    # An event of an unknown order gets one empty line, so that the lines tell of every event.
+    events = resolve(warehouse, payments, _ORDER).selectExpr(
+        "* EXCEPT (lines, missing_parent)", "if(order_sk IS NULL, array(NULL), lines) AS lines"
     )
-    return ResolvedPayments(judged, lines)
+    resolved = resolve(warehouse, sale_lines(events), _PRODUCT, keys=sale_lines(payments))
+    lines = materialize(resolved)
+    first_missing = f"min(if(order_sk IS NULL, '{_ORDER.role}', missing_parent))"
+    unknown = lines.where("missing_parent IS NOT NULL")
+    blocked = unknown.groupBy("event_id").agg(*named(missing_parent=first_missing))
+    return ResolvedPayments(lookup(payments, blocked, ["event_id"]), lines)
 
 
 def store_sales(warehouse: Warehouse, lines: DataFrame) -> None:
     """Merge resolved lines. One released late never overwrites a line of a later event."""
-    upsert(warehouse.table(FCT_PRODUCT_SALES), standing_sales(lines), when=later(*_LINE_ORDER))
+    table, sales = warehouse.table(FCT_PRODUCT_SALES), standing_sales(lines)
+    if table.has_rows():
+        warehouse.table(TOUCHED_DAYS).append(sales.select(*TOUCHED_DAYS.columns).distinct())
+    upsert(table, sales, when=later(*_LINE_ORDER))
 
 
 def merge_sales(warehouse: Warehouse, payments: DataFrame) -> None:

@@ -27,6 +27,11 @@ def blocker_of(target: TableSpec) -> TableSpec:
     return TableSpec(f"{target.name}_blocker", columns, key=("row_id",))
 
 
+def cursor_of(target: TableSpec) -> str:
+    """The strict load's workflow, which the ordinary load of ``target`` doesn't move."""
+    return f"{target.name}_until_gap"
+
+
 def _load_until_gap(
     warehouse: Warehouse,
     target: TableSpec,
@@ -47,14 +52,15 @@ def _load_until_gap(
         lambda: high_water_mark(queue.where(loaded), number),
     )
     if last_loaded is not None:
-        warehouse.cursors.save(target.name, **{LAST_ID: last_loaded})
+        warehouse.cursors.save(cursor_of(target), **{LAST_ID: last_loaded})
     state = f"CASE WHEN {loaded} THEN 'loaded' WHEN {blocking} THEN 'blocking' ELSE 'waiting' END"
     return queue.selectExpr("*", f"{state} AS state")
 
 
 def load_order_prefix(warehouse: Warehouse, order_docs: DataFrame) -> DataFrame:
     """Load finished versions up to the first gap. Returns those past the cursor, with a state."""
-    versions = finished_versions(warehouse.cursors.unread(DIM_ORDERS.name, order_docs, "load_seq"))
+    unread = warehouse.cursors.unread(cursor_of(DIM_ORDERS), order_docs, "load_seq")
+    versions = finished_versions(unread)
     candidates = versions.where("problem IS NULL").drop("problem").distinct()
     queue, _ = in_parallel(
         warehouse.spark,
@@ -70,7 +76,7 @@ def load_order_prefix(warehouse: Warehouse, order_docs: DataFrame) -> DataFrame:
 
 def load_payment_prefix(warehouse: Warehouse, outbox: DataFrame) -> DataFrame:
     """Load payment events up to the first gap. Returns those past the cursor, with a state."""
-    unread = warehouse.cursors.unread(FCT_PRODUCT_SALES.name, outbox, "id")
+    unread = warehouse.cursors.unread(cursor_of(FCT_PRODUCT_SALES), outbox, "id")
     payments = materialize(checked_payments(unread))
     resolved, _ = in_parallel(
         warehouse.spark,

@@ -163,6 +163,19 @@ FCT_PRODUCT_SALES = TableSpec(
     surrogate=True,
 )
 
+# The merges note here, before they take effect, which payouts their changes bear on. The marts read
+# on from where they stopped, so a group may be listed once for every change.
+TOUCHED_DAYS = TableSpec(
+    "star/touched_days",
+    {"restaurant_id": "string", "order_day": "date", "order_month": "date"},
+    key=("restaurant_id", "order_day"),
+)
+TOUCHED_MONTHS = TableSpec(
+    "star/touched_months",
+    {"courier_id": "string", "delivery_month": "date"},
+    key=("courier_id", "delivery_month"),
+)
+
 STAR_TABLES = (
     DIM_USERS,
     DIM_RESTAURANTS,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from larder.functions.expressions import literal
 from larder.operators.batching import Position, batch_end, instalments, rows_after
-from larder.storage.files import Folder, Journal
+from larder.storage.files import Folder, Pointer
 
 CURSORS = "cursors"
 
@@ -25,15 +25,14 @@ START_TIME = datetime(2022, 1, 1)
 
 
 class Cursors:
-    """One JSON setting per workflow, with its earlier values kept beside it."""
+    """One JSON setting per workflow."""
 
     def __init__(self, root: Folder):
-        self._journal = cache(lambda workflow: Journal(root, f"{CURSORS}/{workflow}"))
+        self._pointer = cache(lambda workflow: Pointer(root, f"{CURSORS}/{workflow}"))
 
     def get(self, workflow: str) -> dict[str, Any]:
         """A workflow's setting; empty if it never ran."""
-        journal = self._journal(workflow)
-        setting = journal.get(journal.last_number())
+        setting = self._pointer(workflow).get()
         if LAST_TIME in setting:
             setting[LAST_TIME] = datetime.fromisoformat(setting[LAST_TIME])
         return setting
@@ -46,8 +45,7 @@ class Cursors:
             return
         if LAST_TIME in setting:
             setting[LAST_TIME] = setting[LAST_TIME].isoformat(sep=" ")
-        journal = self._journal(workflow)
-        journal.put(journal.last_number() + 1, setting)
+        self._pointer(workflow).move(setting)
 
     def unread(self, workflow: str, source: DataFrame, column: str) -> DataFrame:
         """The rows past a workflow's id cursor, for a load that decides itself how far it gets."""

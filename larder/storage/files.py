@@ -69,27 +69,30 @@ def next_free(after: int, is_taken: Callable[[int], bool]) -> int:
     return unknown.start + bisect_left(unknown, True, key=lambda number: not is_taken(number))
 
 
-class Journal:
-    """JSON entries numbered from 1 that never change, of which the last is in force."""
+class Pointer:
+    """A JSON value that is replaced atomically, even where files can't be.
+
+    Each value is a new numbered file, and the one with the highest number is in force.
+    """
 
     def __init__(self, root: Folder, name: str):
         self._root = root
         self._name = name
         self._seen = 0
-        self._read = lru_cache(maxsize=8)(root.read_json)
-
-    def last_number(self) -> int:
-        """The number of the entry in force, 0 before the first."""
-        self._seen = next_free(self._seen, lambda number: self._root.has(self._file(number))) - 1
-        return self._seen
+        self._read = lru_cache(maxsize=1)(root.read_json)
 
-    def get(self, number: int) -> dict[str, Any]:
-        """One entry; entry 0 is empty."""
+    def get(self) -> dict[str, Any]:
+        """The value in force, empty before the first."""
+        number = self._last_number()
         return dict(self._read(self._file(number))) if number else {}
 
-    def put(self, number: int, entry: dict[str, Any]) -> None:
-        """Add the entry after the one it builds on. Fails if another writer got there first."""
-        self._root.create_json(self._file(number), entry)
+    def move(self, value: dict[str, Any], number: int | None = None) -> None:
+        """Put the next value in force. Fails if another writer has taken its ``number``."""
+        self._root.create_json(self._file(number or self._last_number() + 1), value)
+
+    def _last_number(self) -> int:
+        self._seen = next_free(self._seen, lambda number: self._root.has(self._file(number))) - 1
+        return self._seen
 
     def _file(self, number: int) -> str:
         return f"{self._name}/{number:09d}.json"

@@ -4,10 +4,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from larder.functions.expressions import named
 from larder.storage.files import Folder
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -31,6 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/larder-{purpose}-{uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder under ``spark.checkpoint.dir`` that is removed when the session ends."""
+    folder = Folder(spark, new_folder(spark, purpose))
+    folder.create()
+    folder.file_system.deleteOnExit(folder.handle())
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back from Parquet, by default in their own session.
 
@@ -48,6 +58,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(copy.path)
 
 
+def measured(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, with the values of some small aggregates from the same pass."""
+    seen = Observation()
+    return materialize(rows.observe(seen, *named(**aggregates))), seen.get
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the copies that ``materialize`` made inside the block."""

@@ -1,41 +1,43 @@
-"""Keyed tables as insert-only Parquet.
+"""Keyed tables as plain Parquet folders behind one pointer.
 
-Every write adds one folder ``batch=N`` with just the rows it changes, and then records it in the
-table's journal. A read scans the recorded batches and leaves out the rows that a later batch has
-replaced. So a merge writes as much as its increment, a failed write leaves the table as it was,
-and earlier states stay readable. Nothing is overwritten or removed; there is one writer at a time.
+A write puts its rows into new folders, one per partition, and then moves the table's pointer. New
+keys are simply added. Where a row is updated or deleted, the folder that holds it is written anew.
+So a read is a plain scan, and a failed write leaves the table as it was. Nothing is overwritten or
+removed, and there is one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import lru_cache
 from typing import Any, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import named, struct_of
+from larder.functions.expressions import named
+from larder.functions.times import month_of
 from larder.operators.joins import key_filter
-from larder.session import in_parallel
-from larder.storage.files import Folder, Journal, next_free
-from larder.storage.scratch import NO_SUCCESS_FILE
+from larder.operators.parallelism import estimated_bytes
+from larder.storage.files import Folder, Pointer
+from larder.storage.scratch import NO_SUCCESS_FILE, measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
-DELETED = "_deleted"
-REPLACES = "_replaces"
 DECLARATION = "_declaration.json"
 
-# Up to this many rows, joining a whole table is cheaper than working out which part is needed.
-SMALL_TABLE_ROWS = 500_000
+# Columns beside the declared ones: where a row is stored, the version that last changed it, and
+# whether a change removes it.
+FOLDER = "_folder"
+VERSION = "_version"
+DELETED = "_deleted"
 
-# While the keys of replaced rows measure no more than this, a read shuffles nothing.
-MAX_REPLACED_BYTES = 128 << 20
-_KEY_OVERHEAD_BYTES = 48
+# Up to this size, joining a whole table is cheaper than working out which part is needed.
+SMALL_TABLE_BYTES = 32 << 20
 
-# A write that leaves this many batches folds the small ones together.
-MAX_BATCHES = 32
+# What Spark calls the partition folder of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -53,6 +55,7 @@ class TableSpec:
         key: The columns that identify a row.
         partition_by: Date or number columns that lay out the files.
         fixed_partitions: Whether a key always stays in the partition it was first written to.
+        monthly_by: A time column whose month lays out the files, without being a column itself.
         surrogate: Whether the warehouse fills the column ``id`` itself.
         defaults: Values for columns that a write leaves out.
     """
@@ -62,6 +65,7 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     fixed_partitions: bool = False
+    monthly_by: str | None = None
     surrogate: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
 
@@ -80,7 +84,7 @@ class TableSpec:
         """The columns that a load supplies."""
         return [name for name in self.columns if not (self.surrogate and name == "id")]
 
-    def typed(self, rows: DataFrame, names: Sequence[str]) -> list[str]:
+    def typed(self, rows: DataFrame, names: Iterable[str]) -> list[str]:
         """Expressions that give columns of ``rows`` their declared types and defaults."""
         present = set(rows.columns)
         absent = {name: value for name, value in self.defaults.items() if name not in present}
@@ -89,23 +93,16 @@ class TableSpec:
         ]
 
 
-class Batch(NamedTuple):
-    """A written folder: its number, its rows, and the size of the keys that it replaces."""
-
-    number: int
-    rows: int
-    replaced_bytes: int
-
+class TableState(NamedTuple):
+    """A table's pointer: its number of writes, its current folders and its greatest id."""
 
-@dataclass(frozen=True)
-class TableState:
-    """What the journal says about one version of a table."""
-
-    batches: tuple[Batch, ...] = ()
     version: int = 0
-    last_batch: int = 0
+    folders: Sequence[str] = ()
     last_id: int = 0
-    compacted: bool = False
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("_")[0])
 
 
 class Table:
@@ -115,9 +112,11 @@ class Table:
         self.spark = root.spark
         self.spec = spec
         self._root = root
+        self._path = f"{root.path}/{spec.name}"
         self._declaration = f"{spec.name}/{DECLARATION}"
-        self._journal = Journal(root, f"{spec.name}/_journal")
-        self._scan = lru_cache(maxsize=4)(self._scan_batches)
+        self._pointer = Pointer(root, f"{spec.name}/_pointer")
+        self._layout = [*spec.partition_by, *(["_month"] if spec.monthly_by else [])]
+        self._scan = lru_cache(maxsize=4)(self._scan_folders)
         self._created = False
 
     def exists(self) -> bool:
@@ -134,154 +133,137 @@ class Table:
             raise ValueError(f"{self.spec.name} was created with another declaration")
         self._created = True
 
+    def state(self) -> TableState:
+        """What the pointer says now."""
+        return TableState(**self._pointer.get())
+
     def version(self) -> int:
-        """The number of recorded writes."""
-        return self._journal.last_number()
+        """The number of writes that changed the table."""
+        return self.state().version
+
+    def has_rows(self) -> bool:
+        """Whether any row is stored."""
+        return bool(self.state().folders)
 
-    def state(self, version: int | None = None) -> TableState:
-        """The journal's entry for a version, by default the current one."""
-        entry = self._journal.get(self.version() if version is None else version)
-        return TableState(tuple(Batch(*batch) for batch in entry.pop("batches", ())), **entry)
+    def is_small(self) -> bool:
+        """Whether narrowing a scan of the table would cost more than it saves."""
+        return estimated_bytes(self._scan(tuple(self.state().folders))) <= SMALL_TABLE_BYTES
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version. Later writes don't affect the DataFrame."""
-        return self._visible(self._newest(self.state(version).batches))
+    def read(self) -> DataFrame:
+        """The current rows. Later writes don't affect the DataFrame."""
+        return self._scan(tuple(self.state().folders)).selectExpr(*self.spec.columns)
 
-    def read_near(
-        self, rows: DataFrame, on: Sequence[str] | None = None, version: int | None = None
-    ) -> DataFrame:
+    def changed_since(self, version: int) -> DataFrame:
+        """The current rows that were inserted or updated after a version."""
+        newer = tuple(folder for folder in self.state().folders if _version_of(folder) > version)
+        return self._scan(newer).where(f"{VERSION} > {version:d}").selectExpr(*self.spec.columns)
+
+    def read_near(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """At least the stored rows that agree with one of ``rows`` in ``on``, by default the key.
 
-        Use it before joining an increment to the table: on a large table it filters the scan, so
-        that the join shuffles about as many stored rows as the increment has.
+        Use it only before an exact join with an increment: on a large table it filters the scan,
+        so that the join shuffles about as many stored rows as the increment has.
         """
-        batches = self.state(version).batches
-        if sum(batch.rows for batch in batches) <= SMALL_TABLE_ROWS:
-            return self.read(version)
-        on = on or self.spec.key
-        known = rows.columns if self.spec.fixed_partitions else on
-        near = key_filter(rows, on, [name for name in self.spec.partition_by if name in known])
-        return self._visible(self._newest(batches, near))
-
-    def changes(self, since: int) -> DataFrame:
-        """Every row written after a version, including rows replaced again since."""
-        states = map(self.state, range(since + 1, self.version() + 1))
-        written = (state.batches[-1] for state in states if state.batches and not state.compacted)
-        return self._visible(self._scan(tuple(written)))
-
-    def touched(self, since: int) -> DataFrame:
-        """Every state that the keys written after a version have been in, from that version on."""
-        changes = self.changes(since)
-        before = self.read_near(changes, version=since)
-        return changes.unionByName(before.join(changes, list(self.spec.key), "left_semi"))
-
-    def write(self, rows: DataFrame) -> int:
-        """Store rows, unique by key, in place of those with their key. Returns how many.
-
-        Two optional columns say more about a row: ``_deleted`` takes its key out of the table, and
-        a false ``_replaces`` promises that the key isn't stored, which spares readers the check.
+        return self.read() if self.is_small() else self._filter_for(rows, on)(self.read())
+
+    def located(self, near: DataFrame | None = None, on: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or at least those ``near`` some others, each with its ``_folder``.
+
+        Of a large table only the columns ``on`` are scanned, and then just the folders with a hit.
         """
-        before = self.state()
-        after = self._add_batch(before, rows, onto=before.batches)
-        if after.batches == before.batches:
-            return 0
-        self._record(after)
-        if len(after.batches) >= MAX_BATCHES:
-            self.compact()
-        return after.batches[-1].rows
+        rows = self._located(self.state().folders)
+        if near is None or self.is_small():
+            return rows
+        narrowed = self._filter_for(near, on)
+        hits = narrowed(rows).select(FOLDER).distinct().collect()
+        return narrowed(self._located(sorted(hit[FOLDER] for hit in hits)))
 
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be new. Returns how many."""
-        return self.write(rows.selectExpr("*", f"false AS {REPLACES}"))
-
-    def replace(self, rows: DataFrame, once: Callable[[], object] = lambda: None) -> None:
-        """Make ``rows`` the whole table.
+        before = self.state()
+        return self._write(before, self._stamped(rows, before), kept=before.folders)
 
-        The step ``once`` runs while they are written, and must succeed for them to take effect.
-        """
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         before = self.state()
-        after, _ = in_parallel(self.spark, lambda: self._add_batch(before, rows), once)
-        if after.batches or before.batches:
-            self._record(after)
+        self._write(before, self._stamped(rows, before), kept=())
 
-    def compact(self) -> None:
-        """Fold batches into one without changing a row.
+    @scratch_scope()
+    def apply(
+        self, changes: DataFrame, announce: Callable[[DataFrame], object] | None = None
+    ) -> int:
+        """Store changes that are unique by key. Returns how many there were.
 
-        Leading batches that are each larger than all later ones together stay as they are, so the
-        bulk of a table is rewritten only when the table has doubled.
+        A change names the ``_folder`` of the row that it replaces, null for a new key, and says
+        whether that row is ``_deleted``. ``announce`` is given the changes before they take effect.
         """
-        before = self.state()
-        kept, folded = (), before.batches
-        while folded and folded[0].rows > sum(batch.rows for batch in folded[1:]):
-            kept, folded = (*kept, folded[0]), folded[1:]
-        if folded:
-            rows = self._newest(folded) if kept else self.read(before.version)
-            self._record(replace(self._add_batch(before, rows, onto=kept), compacted=True))
+        changes, found = measured(changes, rows="count(*)", folders=f"collect_set({FOLDER})")
+        if not found["rows"]:
+            return 0
+        if announce:
+            announce(changes)
+        before, touched = self.state(), set(found["folders"])
+        rows = self._stamped(changes.where(f"NOT {DELETED}"), before)
+        if touched:
+            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.spec.key)
+            stored = self._scan(tuple(sorted(touched))).selectExpr(*rows.columns).alias("old")
+            rows = rows.union(stored.join(changes.alias("new"), F.expr(same_key), "left_anti"))
+        self._write(before, rows, kept=[name for name in before.folders if name not in touched])
+        return found["rows"]
 
     def superseded(self) -> list[str]:
-        """The batch folders that the current version doesn't use, for a retention policy."""
-        used = {self._folder(batch.number) for batch in self.state().batches}
-        found = self._root.matches(self._folder("*"))
+        """The folders that the pointer doesn't name, for a retention policy."""
+        found = self._root.matches(f"{self.spec.name}/write=*{'/*' * len(self._layout)}")
+        used = {f"{self.spec.name}/{folder}" for folder in self.state().folders}
         return [f"{self._root.path}/{folder}" for folder in found if folder not in used]
 
-    def _folder(self, batch: int | str) -> str:
-        return f"{self.spec.name}/batch={batch}"
+    def _filter_for(
+        self, rows: DataFrame, on: Sequence[str] | None
+    ) -> Callable[[DataFrame], DataFrame]:
+        on = on or self.spec.key
+        known = rows.columns if self.spec.fixed_partitions else on
+        return key_filter(rows, on, [name for name in self.spec.partition_by if name in known])
+
+    def _folder_of_row(self, write: str) -> str:
+        levels = (f"'/{name}=', ifnull(string({name}), '{_NULL_PARTITION}')" for name in self._layout)
+        return f"concat('write=', {', '.join([write, *levels])})"
 
-    def _record(self, state: TableState) -> None:
-        self._journal.put(state.version, asdict(state))
+    def _located(self, folders: Sequence[str]) -> DataFrame:
+        folder = f"{self._folder_of_row('write')} AS {FOLDER}"
+        return self._scan(tuple(folders)).selectExpr(*self.spec.columns, folder)
 
-    def _add_batch(
-        self, before: TableState, rows: DataFrame, onto: tuple[Batch, ...] = ()
-    ) -> TableState:
-        """Write a batch folder. Returns the next state, in which it follows those ``onto``."""
+    def _stamped(self, rows: DataFrame, before: TableState) -> DataFrame:
+        stamp = f"{before.version + 1}L AS {VERSION}"
+        return rows.selectExpr(*self.spec.typed(rows, self.spec.columns), stamp)
+
+    def _write(self, before: TableState, rows: DataFrame, kept: Sequence[str]) -> int:
+        """Write rows to new folders, and point at these and the ``kept`` ones."""
         self.create()
-        spec = self.spec
-        number = next_free(before.last_batch, lambda taken: self._root.has(self._folder(taken)))
-        marks = (
-            name if name in rows.columns else f"{default} AS {name}"
-            for name, default in ((DELETED, False), (REPLACES, bool(onto)))
-        )
-        rows = rows.selectExpr(*spec.typed(rows, list(spec.columns)), *marks)
-        if spec.partition_by:
-            rows = rows.hint("rebalance", *spec.partition_by)
-        key_bytes = f"octet_length(string({struct_of(spec.key)})) + {_KEY_OVERHEAD_BYTES}"
+        spec, write = self.spec, f"{before.version + 1:09d}_{uuid4().hex[:8]}"
+        if spec.monthly_by:
+            rows = rows.selectExpr("*", f"{month_of(spec.monthly_by)} AS _month")
+        if self._layout:
+            rows = rows.hint("rebalance", *self._layout)
         measures = named(
             rows="count(*)",
-            replaced_bytes=f"coalesce(sum(if({REPLACES}, {key_bytes}, 0)), 0)",
+            folders=f"collect_set({self._folder_of_row(repr(write))})",
             last_id=f"greatest(max(id), {before.last_id})" if spec.surrogate else "0",
         )
         seen = Observation()
         writer = rows.observe(seen, *measures).write.options(**NO_SUCCESS_FILE)
-        writer.partitionBy(*spec.partition_by).parquet(f"{self._root.path}/{self._folder(number)}")
-        measured = seen.get
-        log.info("%s: wrote %d rows as batch %d", spec.name, measured["rows"], number)
-        added = Batch(number, measured["rows"], measured["replaced_bytes"])
-        batches = (*onto, added) if added.rows else onto
-        return TableState(batches, before.version + 1, number, measured["last_id"])
-
-    def _scan_batches(self, batches: tuple[Batch, ...]) -> DataFrame:
-        columns = {**self.spec.columns, DELETED: "boolean", REPLACES: "boolean", "batch": "bigint"}
-        if not batches:
+        writer.partitionBy(*self._layout).parquet(f"{self._path}/write={write}")
+        found = seen.get
+        log.info("%s: wrote %d rows", spec.name, found["rows"])
+        folders = [*kept, *sorted(found["folders"])]
+        if folders != list(before.folders):
+            after = TableState(before.version + 1, folders, found["last_id"])
+            self._pointer.move(after._asdict(), after.version)
+        return found["rows"]
+
+    def _scan_folders(self, folders: tuple[str, ...]) -> DataFrame:
+        columns = {**self.spec.columns, VERSION: "bigint", "write": "string"}
+        if not folders:
             nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        folders = (f"{self._root.path}/{self._folder(batch.number)}" for batch in batches)
-        base = f"{self._root.path}/{self.spec.name}"
-        return self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*folders)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {DELETED}").selectExpr(*self.spec.columns)
-
-    def _newest(
-        self, batches: tuple[Batch, ...], near: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The rows, deletions included, that no later one of the batches replaces."""
-        rows = near(self._scan(batches))
-        replacing = tuple(batch for batch in batches[1:] if batch.replaced_bytes)
-        if not replacing:
-            return rows
-        later = self._scan(replacing).where(REPLACES).alias("later")
-        if sum(batch.replaced_bytes for batch in replacing) <= MAX_REPLACED_BYTES:
-            later = F.broadcast(later)
-        same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in self.spec.key)
-        replaced = F.expr(f"{same_key} AND stored.batch < later.batch")
-        return rows.alias("stored").join(later, replaced, "left_anti")
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path)
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators.merge import insert_missing
 from larder.storage.cursors import Cursors
 from larder.storage.files import Folder
-from larder.storage.scratch import new_folder
+from larder.storage.scratch import session_folder
 from larder.storage.table import DECLARATION, Table, TableSpec
 
 
@@ -15,11 +16,11 @@ def rejects_of(load: str) -> TableSpec:
 
 
 class Warehouse:
-    """Tables and cursors under ``root``; without one, in a new folder on shared scratch space."""
+    """Tables and cursors under ``root``; without one, in a folder that goes with the session."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or new_folder(spark, "warehouse"))
+        self.folder = Folder(spark, root) if root else session_folder(spark, "warehouse")
         self.root = self.folder.path
         self.cursors = Cursors(self.folder)
         self._tables: dict[str, Table] = {}
@@ -55,7 +56,7 @@ class Warehouse:
             "problem AS reason",
             "to_json(struct(* EXCEPT (problem))) AS record",
         )
-        return self.table(rejects_of(load)).write(refused.distinct())
+        return insert_missing(self.table(rejects_of(load)), refused.distinct())
 
 
 class LoadedWarehouse(Warehouse):

@@ -8,10 +8,13 @@ from larder.history.orders import CURRENT_ORDERS, merge_current_orders
 from larder.history.restaurants import merge_name_history
 from larder.marts.ledger import update_monthly_ledger
 from larder.marts.settlement import update_settlement
-from larder.operators.merge import insert_missing
+from larder.operators.merge import insert_missing, upsert
 from larder.reports.loyalty import account_states
+from larder.session import in_parallel
 from larder.sources.catalog import SCHEMAS
+from larder.staging.tables import LOGS
 from larder.star import layer
+from larder.star.integrity import verify_changes
 from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
 from larder.streaming.flow import Flow
@@ -53,7 +56,7 @@ def _upsert_orders(warehouse: Warehouse, order_docs: DataFrame) -> None:
 
 
 def _store_accounts(warehouse: Warehouse, changed_accounts: DataFrame) -> None:
-    warehouse.table(ACCOUNT_STATES).write(changed_accounts)
+    upsert(warehouse.table(ACCOUNT_STATES), changed_accounts)
 
 
 def _load_sales(warehouse: Warehouse, order_docs: DataFrame, outbox: DataFrame) -> None:
@@ -72,6 +75,19 @@ def _pay_couriers(warehouse: Warehouse, delivery_records: DataFrame) -> None:
     update_monthly_ledger(warehouse)
 
 
+def _run_warehouse(warehouse: Warehouse, *batches: DataFrame) -> None:
+    layer.merge_batch(warehouse, dict(zip(LOGS, batches)), *layer.WHOLE_STAR)
+    verify_changes(warehouse)
+    in_parallel(
+        warehouse.spark,
+        lambda: update_settlement(warehouse),
+        lambda: update_monthly_ledger(warehouse),
+    )
+
+
+# The whole star and both marts. The narrower star flows below need their dimensions loaded first.
+WAREHOUSE = Flow("warehouse", tuple(LOGS), _run_warehouse)
+
 EVENTS = Flow("events", ("bonus_outbox",), _append_events)
 ORDERS = Flow("orders", ("order_docs",), _upsert_orders)
 RESTAURANT_NAMES = Flow("restaurant_names", ("restaurant_docs",), merge_name_history)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.history.orders import CURRENT_ORDERS
 from larder.history.restaurants import NAME_HISTORY
 from larder.marts.ledger import MONTHLY_LEDGER
+from larder.marts.payouts import all_payouts
 from larder.marts.settlement import stored_settlement
 from larder.staging.landing import open_sources
 from larder.star.layer import COURIERS, PRODUCTS, RESTAURANTS, USERS, Load, load_star
@@ -38,6 +39,14 @@ def _replay(
     return warehouse
 
 
+def stream_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
+) -> DataFrame:
+    """Keep the whole star and both marts current, also for parents that first appear mid-stream."""
+    warehouse = _replay(spark, source_dir, warehouse_dir, batches, flows.WAREHOUSE)
+    return all_payouts(stored_settlement(warehouse), warehouse.read(MONTHLY_LEDGER.table))
+
+
 def stream_append_events(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:

@@ -22,6 +22,7 @@ ORDER_MATCHES = TableSpec(
     "reports/order_delivery_matches",
     {**_ORDER, **_HANDOVER, "on_time": "boolean"},
     key=tuple(_ORDER | _HANDOVER),
+    monthly_by="order_date",
 )
 
 

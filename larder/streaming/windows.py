@@ -33,6 +33,7 @@ PAYMENT_WINDOWS = TableSpec(
         **_AMOUNTS,
     },
     key=("window_start",),
+    monthly_by="window_start",
 )
 
 

@@ -8,7 +8,9 @@ from decimal import Decimal
 from functools import partial
 
 from larder.defaults import AS_OF, FIRST_RUN, PREVIOUS_RUN
+from larder.functions.times import previous_month
 from larder.marts.settlement import MEASURES
+from larder.plain_sql import statement
 from larder.sources.catalog import DELIVERY_FIELDS, arrival_column
 from larder.staging.tables import COLLECTIONS
 from tests.support import expected, run_sql
@@ -172,14 +174,41 @@ def rows_set_aside_are_those_that_did_not_load(rows, folder):
 @checks("quarantined_payouts")
 def quarantine_holds_exactly_the_unpaid_groups(rows, folder):
     sales = [row for row in stated("join_sales_star", folder) if row["order_status"] == "CLOSED"]
-    months = stated("courier_ledger_variance", folder)
     due = {("settlement", row["restaurant_id"], row["order_date"]) for row in sales}
-    due |= {("ledger", row["courier_id"], row["delivery_month"]) for row in months}
-    assert set(keyed(rows, "mart", "payee_id", "period_start")) == due - set(paid_rewards(folder))
+    unpaid = due - set(paid_rewards(folder))
+    deliveries = [row for row in stated("tiered_payout", folder) if row["delivery_month"].month == 2]
+    paid = {row["courier_id"] for row in stated("courier_ledger", folder)}
+    for courier_id, own in grouped(deliveries, lambda row: row["courier_id"]).items():
+        if courier_id not in paid:
+            unpaid.add(("ledger", courier_id, max(row["delivery_month"] for row in own)))
+    assert set(keyed(rows, "mart", "payee_id", "period_start")) == unpaid
     for row in rows:
         assert (row["reason"] == "name_length") == (len(row["payee_name"]) > 255)
 
 
+@checks("courier_payout_runs")
+def each_payday_pays_what_its_ledger_adds(rows, folder):
+    paid, wanted = defaultdict(int), {}
+    for months in range(1, 15):
+        payday, due = datetime(2022 + months // 12, months % 12 + 1, 10, 9), defaultdict(int)
+        seen = "".join(
+            f"{name} AS (FROM main.{name} WHERE fetched_at <= '{payday}'), "
+            for name in ("courier_records", "delivery_records")
+        )
+        ledger = statement("courier_ledger_backfill").replace("WITH ", f"WITH {seen}", 1)
+        for row in run_sql(ledger, folder).to_pylist():
+            month = date(row["settlement_year"], row["settlement_month"], 1)
+            if month <= previous_month(payday):
+                due[row["courier_id"], month] = row["courier_reward_sum"]
+        for key in {*due, *paid}:
+            if due[key] != paid[key]:
+                kind = "regular" if key[1] == previous_month(payday) else "correction"
+                wanted[payday.date(), *key] = (kind, due[key], paid[key], due[key] - paid[key])
+        paid = due
+    found = keyed(rows, "pay_date", "courier_id", "settlement_month")
+    assert {key: tuple(row.values())[3:] for key, row in found.items()} == wanted
+
+
 def paid_rewards(folder):
     rewards = {
         ("settlement", row["restaurant_id"], row["settlement_date"]): row["restaurant_reward_sum"]

@@ -60,7 +60,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths of big data: filtered table scans, shuffled joins and several slices."""
-    monkeypatch.setattr(table, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(table, "SMALL_TABLE_BYTES", 0)
     with settings(
         spark,
         {

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from larder.marts import ledger
+from larder.marts import jobs, ledger
 from larder.marts.pay import CODED, DOCUMENTED
 from larder.marts.settlement import (
     SETTLEMENT,
@@ -16,8 +16,9 @@ from larder.marts.settlement import (
 )
 from larder.star.layer import BEFORE_SALES, SALES, load_star
 from larder.star.views import DerivedStar
-from tests.made_up import courier, delivery, line, order, payment, restaurant, user
-from tests.support import assert_rows, bag, frame, sources_of
+from tests.brute_force import CHECKS
+from tests.made_up import at, courier, delivery, line, order, payment, restaurant, user
+from tests.support import assert_rows, bag, files_under, frame, sources_of
 
 OCTOBER_1, OCTOBER_2 = date(2022, 10, 1), date(2022, 10, 2)
 
@@ -108,7 +109,7 @@ def test_a_refresh_restates_only_touched_days_and_moves_rows_through_quarantine(
         load_star(warehouse, sources, [*BEFORE_SALES, SALES])
         update_settlement(warehouse)
         assert bag(mart.read()) == bag(settlement_rows(DerivedStar(sources)))
-        return set(bag(mart.changes(version), "settlement_date"))
+        return set(bag(mart.changed_since(version), "settlement_date"))
 
     refresh()
     overpaid = [payment(6, "o4", line("p3", 100, 90))]
@@ -156,3 +157,37 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, warehouse):
     ledger.rebuild_months(warehouse, star, date(2022, 10, 15))
     stored = warehouse.read(ledger.MONTHLY_LEDGER.table).where("courier_id = 'c1'")
     assert_rows(stored.select("settlement_year", "orders_count"), [(2022, 2), (2023, 3)])
+
+
+@pytest.mark.parametrize(("scheme", "year"), [(CODED, 2023), (CODED, 2022), (DOCUMENTED, 2023)])
+def test_a_delivery_that_moves_to_another_courier_is_paid_once(spark, warehouse, scheme, year):
+    delivered, november = f"{year}-10-05 12:00:00", date(2023, 11, 10)
+    records = [delivery(1, "d1", delivered, "c2"), delivery(2, "d1", delivered, "c1")]
+    records.append(delivery(3, "d2", "2023-09-05 12:00:00", "c1"))
+
+    def pay(as_of, *couriers):
+        listed = [courier(seq, courier_id) for seq, courier_id in enumerate(couriers)]
+        star = DerivedStar(sources_of(spark, courier_records=listed, delivery_records=records))
+        ledger.pay_last_month(warehouse, star, as_of, scheme)
+
+    pay(date(2023, 10, 10), "c1")
+    pay(november, "c1")
+    pay(november, "c1", "c2")
+    stored = warehouse.read(ledger.PAYOUTS[scheme].table)
+    assert_rows(stored.select("courier_id", "settlement_month"), [("c1", 9), ("c2", 10)])
+
+
+def test_a_refresh_leaves_a_current_settlement_alone(spark, warehouse, odd_dir):
+    jobs.settlement_report(spark, odd_dir, warehouse.root)
+    changes = jobs.refresh_settlement(spark, odd_dir, warehouse.root)
+    assert set(bag(changes, "change")) == {("unchanged",)}
+    assert warehouse.table(SETTLEMENT.table).version() == 1
+
+
+def test_paydays_run_one_after_another_or_again_equal_one_run(spark, warehouse, odd_dir):
+    for as_of in ("2022-07-10 08:59:59", "2022-07-10 09:00", "2022-04-01", "2023-03-10 09:00"):
+        register = jobs.courier_payout_runs(spark, odd_dir, warehouse.root, at(as_of))
+    CHECKS["courier_payout_runs"](register.toArrow().to_pylist(), odd_dir)
+    written = files_under(warehouse.root)
+    jobs.courier_payout_runs(spark, odd_dir, warehouse.root)
+    assert files_under(warehouse.root) == written

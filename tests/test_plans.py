@@ -64,7 +64,11 @@ def test_rankings_are_cut_before_their_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-def test_the_task_that_finds_a_batch_hears_from_a_bounded_number_of_others(spark, monkeypatch):
-    monkeypatch.setattr(batching, "_MAX_TOP_K_TASKS", 3)
-    plan = executed_plan(batching._oldest(spark.range(0, 99, 1, 9).selectExpr("-id AS t"), "t", 5))
-    assert re.search(r"TakeOrderedAndProject.*\n.*Coalesce 3", plan)
+def test_a_wide_scan_finds_its_batch_through_a_tree_of_top_rows(spark, monkeypatch):
+    monkeypatch.setattr(batching, "_FAN_IN", 3)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        oldest = batching._oldest(spark.range(0, 1000, 1, 20).selectExpr("-id AS t"), "t", 5)
+    plan = executed_plan(oldest)
+    assert [row.t for row in oldest.collect()] == list(range(-999, -994))
+    assert re.findall(r"RoundRobinPartitioning\((\d+)\)", plan) == ["3", "7"]
+    assert "Coalesce" not in plan

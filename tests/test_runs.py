@@ -9,7 +9,7 @@ from larder.plans.runs import run_warehouse
 from larder.sources.catalog import Sources
 from larder.star.tables import STAR_TABLES
 from larder.storage import table
-from larder.storage.files import Journal
+from larder.storage.files import Pointer
 from larder.storage.warehouse import Warehouse
 from tests.support import assert_matches, expected, files_under
 
@@ -18,32 +18,31 @@ class Stopped(Exception):
     """The run ended here."""
 
 
-def stop_before(patch, *journals):
-    put = Journal.put
+def stop_before(patch, *pointers):
+    move = Pointer.move
 
-    def put_or_stop(journal, number, entry):
-        if journal._name in journals:
+    def move_or_stop(pointer, *value):
+        if pointer._name in pointers:
             raise Stopped
-        put(journal, number, entry)
+        move(pointer, *value)
 
-    patch.setattr(Journal, "put", put_or_stop)
+    patch.setattr(Pointer, "move", move_or_stop)
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, odd_dir, tmp_path_factory):
     root, sources = str(tmp_path_factory.mktemp("warehouse")), Sources.from_folder(spark, odd_dir)
     stops = [
-        ("cursors/staging/order_docs", "staging/bonus_outbox/_journal"),
-        ("star/dim_orders_waiting/_journal", "star/dim_products/_journal"),
+        ("cursors/staging/order_docs", "staging/bonus_outbox/_pointer"),
+        ("star/dim_orders_waiting/_pointer", "star/dim_products/_pointer"),
         ("cursors/marts/settlement_report",),
     ]
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(table, "SMALL_TABLE_ROWS", 0)
-        patch.setattr(table, "MAX_BATCHES", 3)
+        patch.setattr(table, "SMALL_TABLE_BYTES", 0)
         run_warehouse(Warehouse(spark, root), sources.seen_at(FIRST_RUN), AS_OF)
-        for journals in stops:
+        for pointers in stops:
             with patch.context() as stopping, pytest.raises(Stopped):
-                stop_before(stopping, *journals)
+                stop_before(stopping, *pointers)
                 run_warehouse(Warehouse(spark, root), sources.seen_at(PREVIOUS_RUN), AS_OF)
         run_warehouse(Warehouse(spark, root), sources, AS_OF)
     return Warehouse(spark, root)

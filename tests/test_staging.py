@@ -1,10 +1,11 @@
 """Staging in batches and across runs, and the checks that can fail a load."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
-from larder.defaults import PREVIOUS_RUN
+from larder.defaults import AS_OF, PREVIOUS_RUN
 from larder.history import jobs as history
 from larder.operators.constraints import ConstraintError
 from larder.plans.increments import CURSOR_TABLE
@@ -16,6 +17,7 @@ from larder.sources.cursor_table import saved_positions
 from larder.staging import jobs, tables
 from larder.storage.cursors import LAST_TIME, Cursors
 from larder.storage.warehouse import rejects_of
+from tests.made_up import at, restaurant
 from tests.support import (
     assert_matches,
     assert_rows,
@@ -79,6 +81,16 @@ def test_without_a_horizon_no_event_is_late(spark, odd_dir):
     assert set(bag(staged, "destination")) == {("staged",)}
 
 
+def test_a_later_retry_stores_no_event_on_both_sides_of_the_horizon(
+    spark, warehouse, odd_dir, monkeypatch
+):
+    with monkeypatch.context() as patch:
+        patch.setattr(Cursors, "save", lambda *_, **__: None)
+        jobs.stage_bonus_events(spark, odd_dir, warehouse.root)
+    retried = jobs.stage_bonus_events(spark, odd_dir, warehouse.root, AS_OF + timedelta(days=1))
+    assert_matches(retried, expected("stage_bonus_events", odd_dir))
+
+
 def test_the_delivery_cursor_is_the_latest_readable_time(spark, warehouse, odd_dir):
     jobs.stage_deliveries(spark, odd_dir, warehouse.root)
     readable = expected("project_deliveries", odd_dir)["delivery_ts"].drop_null().to_pylist()
@@ -92,6 +104,21 @@ def test_the_advanced_cursor_table_keeps_other_settings(spark, warehouse, odd_di
     settings = dict(stored.collect())
     assert json.loads(settings["bonus_outbox"])["note"] == [1]
     assert settings["Delivery_records"] == '{"last_loaded_ts": "2023-01-01 00:00:00"}'
+    assert set(bag(advance_cursors(spark, odd_dir, warehouse.root), "new_rows")) == {(0,)}
+
+
+def test_the_restaurant_reader_goes_by_whole_seconds_and_then_by_its_own_cursor(
+    spark, warehouse, tmp_path
+):
+    times = {"same second": "2022-05-01 10:00:00.9", "next second": "2022-05-01 10:00:01.5"}
+    folder = write_sources(
+        tmp_path / "sources",
+        restaurant_docs=[restaurant(n, key, None, ["p"], times[key]) for n, key in enumerate(times)],
+        workflow_cursors=[("restaurant_docs", '{"last_loaded_ts": "2022-05-01 10:00:00.1"}')],
+    )
+    updates = jobs.filter_payload_timestamp(spark, folder, warehouse.root)
+    assert_rows(updates, [("next second", None, at("2022-05-01 10:00:01"))])
+    assert jobs.filter_payload_timestamp(spark, folder, warehouse.root).isEmpty()
 
 
 def test_checked_rows_are_stored_once_by_their_verdict(spark, warehouse, odd_dir):

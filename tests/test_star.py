@@ -7,7 +7,7 @@ from larder.plans.upkeep import set_aside
 from larder.star import layer, tables
 from larder.star.integrity import verify_changes
 from larder.star.layer import load_star
-from larder.star.strict import blocker_of, load_order_prefix, load_payment_prefix
+from larder.star.strict import blocker_of, cursor_of, load_order_prefix, load_payment_prefix
 from larder.storage.cursors import LAST_ID
 from tests.made_up import courier, delivery, event, line, order, payment, restaurant, user
 from tests.support import assert_rows, bag, sources_of
@@ -91,7 +91,7 @@ def test_strict_loads_stop_at_a_gap_and_resume_there(spark, warehouse):
 
     assert run() == [(1, "loaded"), (2, "blocking"), (3, "waiting")]
     assert run() == [(2, "blocking"), (3, "waiting")]
-    assert warehouse.cursors.get(tables.DIM_ORDERS.name) == {LAST_ID: 1}
+    assert warehouse.cursors.get(cursor_of(tables.DIM_ORDERS)) == {LAST_ID: 1}
     assert_rows(warehouse.read(blocker_of(tables.DIM_ORDERS)), [(2, "o2", "user")])
     assert_rows(warehouse.read(blocker_of(tables.FCT_PRODUCT_SALES)), [(2, "o2", "order")])
     assert_rows(warehouse.read(tables.DIM_ORDERS).select("order_key"), [("o1",)])
@@ -103,12 +103,30 @@ def test_strict_loads_stop_at_a_gap_and_resume_there(spark, warehouse):
     assert_rows(warehouse.read(tables.FCT_PRODUCT_SALES).select("total_sum"), [(2,)])
 
 
-@pytest.mark.parametrize("damage", ["restaurant_sk + 1000 AS restaurant_sk", "1 AS id"])
-def test_an_orphan_or_a_repeated_id_stops_the_run(spark, warehouse, damage):
-    sources = sources_of(spark, restaurant_docs=[restaurant(1, "r1", products=["p1", "p2"])])
+def test_a_strict_load_shows_its_gap_even_after_an_ordinary_load(spark, warehouse):
+    sources = sources_of(spark, order_docs=[order(1, "o1", NOON)])
+    load_star(warehouse, sources, [layer.ORDERS])
+    queue = load_order_prefix(warehouse, sources.read("order_docs"))
+    assert_rows(queue.select("load_seq", "state"), [(1, "blocking")])
+
+
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_a_new_row_that_breaks_a_key_rule_stops_the_run_at_any_size(request, spark, warehouse, size):
+    sources = sources_of(spark, restaurant_docs=[restaurant(1, "r1", products=["p1"])])
     load_star(warehouse, sources, [layer.RESTAURANTS, layer.PRODUCTS])
     verify_changes(warehouse)
+    if size == "large":
+        request.getfixturevalue("as_if_large")
     products = warehouse.table(tables.DIM_PRODUCTS)
-    products.write(products.read().selectExpr(f"* EXCEPT ({damage.split()[-1]})", damage))
-    with pytest.raises(ConstraintError, match="dim_products"):
+    stored = products.read()
+    damaged = (
+        "stack(3, id, 'p2', restaurant_sk, 7777L, 'p1', restaurant_sk, 8888L, 'p3', 9999L)"
+        " AS (id, product_id, restaurant_sk)"
+    )
+    products.append(stored.selectExpr("* EXCEPT (id, product_id, restaurant_sk)", damaged))
+    with pytest.raises(ConstraintError) as stopped:
         verify_changes(warehouse)
+    assert str(stopped.value).count("table_name") == 3
+    stopped.match(f"'dim_products', 'id': {stored.first().id}, 'key': None, 'holders': 2")
+    stopped.match("'dim_products', 'id': None, 'key': 'p1', 'holders': 2")
+    stopped.match("'dim_restaurants', 'id': 9999, 'key': None, 'holders': 0")

@@ -4,13 +4,15 @@ from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
+from uuid import uuid4
 
 import pytest
 
 from larder.operators import joins
 from larder.operators.merge import insert_missing, later, restate, upsert, within
+from larder.star.parents import hold_back, waiting_room
 from larder.storage.cursors import LAST_ID, LAST_TIME
-from larder.storage.files import Journal, next_free
+from larder.storage.files import Pointer, next_free
 from larder.storage.scratch import materialize, new_folder, scratch_scope
 from larder.storage.table import TableSpec
 from larder.storage.warehouse import Warehouse
@@ -90,56 +92,48 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, warehouse, table, things
     assert table.read().count() == 3
 
 
-def test_changes_and_earlier_versions_survive_compaction(table, things):
-    upsert(table, things(("cup", "green", 6, 1)))
-    upsert(table, things(("cup", "white", 7, 1)))
-    current = bag(table.read())
-    table.compact()
-    assert bag(table.read()) == current and "Join" not in executed_plan(table.read())
-    assert len(table.superseded()) == 3
-    assert_rows(table.read(1).select("colour"), [("red",), ("blue",)])
-    assert_rows(table.changes(1).select("colour"), [("green",), ("white",)])
-    assert_rows(table.touched(1).select("colour"), [("red",), ("green",), ("white",)])
+def test_updates_rewrite_only_their_folders_and_leave_a_plain_scan(spark, table, things):
+    first = table.read()
+    upsert(table, things(("jar", "red", 1, 1)))
+    assert set(first.inputFiles()) < set(table.read().inputFiles())
+    for seq in (6, 7):
+        upsert(table, things(("cup", "green", seq, 1)))
+    rows = [("cup", "green", 7, 1), ("jar", "red", 1, 1), ("pot", "blue", 5, 2)]
+    assert_rows(contents(table), rows)
+    assert "Join" not in executed_plan(table.read())
+    assert_rows(spark.read.parquet(*table.read().inputFiles()).select("seq"), [(7,), (1,), (5,)])
+    assert [folder[-7:] for folder in table.superseded()] == ["shelf=1", "shelf=1"]
+    assert_rows(first.select("colour"), [("red",), ("blue",)])
 
 
-def test_piled_up_batches_are_folded_without_rewriting_the_large_one(
-    spark, warehouse, things, monkeypatch
-):
-    monkeypatch.setattr("larder.storage.table.MAX_BATCHES", 4)
-    table, stock = warehouse.table(THINGS), [(f"plate {n}", "", 1, 2) for n in range(20)]
-    first_shelf = within(frame(spark, "shelf int", [(1,)]))
-    upsert(table, things(*stock, ("cup", "red", 1, 1), ("pot", "red", 1, 1)))
-    restate(table, things(("jar", "red", 2, 1)), first_shelf)
-    restate(table, things(("jar", "blue", 3, 1)), first_shelf)
-    left = [("jar", "blue", 3, 1), ("cup", "blue", 4, 1), ("mug", "blue", 4, 1)]
-    restate(table, things(*left), first_shelf)
-    assert [batch.number for batch in table.state().batches] == [1, 5]
-    assert_rows(contents(table), [*stock, *left])
-
-
-@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_reads_check_only_for_updates_and_broadcast_them_while_they_are_few(
-    warehouse, things, as_if_large, monkeypatch, limit, join
-):
-    monkeypatch.setattr("larder.storage.table.MAX_REPLACED_BYTES", limit)
-    table = warehouse.table(THINGS)
-    upsert(table, things(("cup", "red", 1, 1)))
-    upsert(table, things(("pot", "red", 1, 1)))
-    assert "Join" not in executed_plan(table.read())
-    upsert(table, things(("cup", "blue", 2, 1)))
-    assert join in executed_plan(table.read())
-    assert_rows(contents(table), [("cup", "blue", 2, 1), ("pot", "red", 1, 1)])
+def test_a_merge_hands_on_both_states_of_what_it_changes(warehouse, table, things):
+    shelves = warehouse.table(TableSpec("layer/shelves", {"shelf": "int"}, key=("shelf",)))
+    upsert(table, things(("jar", "red", 1, 3), ("mug", "red", 1, 3)))
+    version = table.version()
+    batch = things(("jar", "red", 2, None), ("pot", "blue", 5, 2), ("pan", "red", 1, 4))
+    upsert(table, batch, touched=shelves)
+    assert_rows(shelves.read(), [(3,), (None,), (4,)])
+    assert_rows(table.changed_since(version).select("name"), [("jar",), ("pan",)])
+    upsert(table, things(("jar", "red", 3, 3)))
+    assert_rows(contents(table).where("name = 'jar'"), [("jar", "red", 3, 3)])
+
 
+def test_waiting_rows_leave_only_once_stored_and_others_are_not_rewritten(spark, warehouse):
+    def resolved(*rows):
+        return frame(spark, "name string, missing_parent string", rows)
 
-def test_replacing_waits_for_the_step_it_depends_on(table):
     def fail():
         raise OSError("stopped")
 
+    room = warehouse.table(waiting_room(THINGS, {"name": "string"}, "name"))
+    hold_back(room, resolved(("cup", "shelf")), once=lambda: None)
+    files = room.read().inputFiles()
+    hold_back(room, resolved(("cup", "shelf"), ("pot", "shelf")), once=lambda: None)
     with pytest.raises(OSError, match="stopped"):
-        table.replace(table.read().limit(0), once=fail)
-    assert table.read().count() == 2
-    table.replace(table.read().limit(0))
-    assert table.read().isEmpty()
+        hold_back(room, resolved(("cup", "shelf"), ("pot", None)), once=fail)
+    assert room.read().count() == 2
+    hold_back(room, resolved(("cup", "shelf"), ("pot", None)), once=lambda: None)
+    assert room.read().inputFiles() == files
 
 
 @pytest.mark.parametrize(("limit", "names"), [(1, {"cup"}), (0, {"cup", "mug"})])
@@ -164,11 +158,11 @@ def test_a_table_refuses_another_declaration(spark, warehouse):
 
 
 def test_a_second_writer_of_one_version_fails(warehouse):
-    one, other = (Journal(warehouse.folder, "journal") for _ in range(2))
-    one.put(1, {"by": "one"})
+    one, other = (Pointer(warehouse.folder, "pointer") for _ in range(2))
+    one.move({"by": "one"}, 1)
     with pytest.raises(FileExistsError):
-        other.put(1, {"by": "other"})
-    assert other.get(other.last_number()) == {"by": "one"}
+        other.move({"by": "other"}, 1)
+    assert other.get() == {"by": "one"}
 
 
 @pytest.mark.parametrize("taken", range(20))
@@ -211,3 +205,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     assert new_folder(shared, "scratch").startswith("hdfs:///shared/larder-scratch-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(sparkContext=context, conf={}), "scratch")
+
+
+def test_a_small_merge_reads_and_writes_little_of_a_large_table(spark, warehouse, as_if_large):
+    def stock(first, last, seq):
+        noise = " || ".join(f"sha2(string(id * {factor} + {seq}), 512)" for factor in (3, 5, 7))
+        return spark.range(first, last).selectExpr(
+            "string(id) AS name", f"{noise} AS colour", f"{seq} AS seq", "id DIV 2500 AS shelf"
+        )
+
+    def cost(merge):
+        files = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        files.reset()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+        try:
+            upsert(warehouse.table(THINGS), merge)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+        return len(jobs), files.getLong("bytesRead"), files.getLong("bytesWritten")
+
+    *_, table_bytes = cost(stock(0, 100_000, 1))
+    jobs, read, written = cost(stock(99_990, 100_010, 2))
+    assert 0 < jobs <= 15 and read < table_bytes / 8 and written < table_bytes / 25

@@ -12,16 +12,19 @@ from larder.marts.ledger import MONTHLY_LEDGER
 from larder.marts.settlement import SETTLEMENT
 from larder.sources.catalog import Sources, arrival_column
 from larder.star.layer import COURIERS, PRODUCTS, RESTAURANTS, USERS, load_star
+from larder.star.tables import FCT_PRODUCT_SALES
 from larder.storage import table
 from larder.storage.warehouse import Warehouse
 from larder.streaming import flows
 from larder.streaming.flow import deliver
 from larder.streaming.matching import ORDER_MATCHES
 from larder.streaming.windows import PAYMENT_WINDOWS
-from tests.support import assert_matches, expected
+from tests.made_up import line, order, payment, restaurant, user
+from tests.support import assert_matches, assert_rows, expected, source_frame
 
 CASES = {
     "stream_settlement": (flows.SETTLEMENT, SETTLEMENT.table, [USERS, RESTAURANTS, PRODUCTS]),
+    "stream_product_sales": (flows.SALES, FCT_PRODUCT_SALES, [USERS, RESTAURANTS, PRODUCTS]),
     "stream_courier_ledger": (flows.LEDGER, MONTHLY_LEDGER.table, [COURIERS]),
     "stream_append_events": (flows.EVENTS, flows.STREAMED_EVENTS, []),
     "stream_upsert_orders": (flows.ORDERS, CURRENT_ORDERS, []),
@@ -56,7 +59,7 @@ def stream_in_disorder(spark, sources, flow, spec, dimensions):
 def results(spark, odd_dir):
     sources = Sources.from_folder(spark, odd_dir)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(len(CASES)) as pool:
-        patch.setattr(table, "SMALL_TABLE_ROWS", 0)
+        patch.setattr(table, "SMALL_TABLE_BYTES", 0)
         return {
             name: pool.submit(stream_in_disorder, spark, sources, *case)
             for name, case in CASES.items()
@@ -78,3 +81,18 @@ def test_a_running_stream_picks_up_new_files(spark, warehouse, odd_dir, tmp_path
         query.stop()
     assert warehouse.table(CURRENT_ORDERS).version() == 2
     assert_matches(warehouse.read(CURRENT_ORDERS), expected("stream_upsert_orders", odd_dir))
+
+
+def test_a_customer_who_first_appears_mid_stream_gets_an_order_settled(spark, warehouse, tmp_path):
+    def arrive(**rows):
+        for source, new in rows.items():
+            deliver(source_frame(spark, source, new), str(tmp_path / "inbox"), source)
+        flows.WAREHOUSE.drain(warehouse, str(tmp_path / "inbox"))
+        return warehouse.read(SETTLEMENT.table).select("restaurant_id", "restaurant_reward_sum")
+
+    assert arrive(
+        restaurant_docs=[restaurant(1, "r1", products=["p1"])],
+        order_docs=[order(1, "o1", "2022-10-01 12:00")],
+        bonus_outbox=[payment(1, "o1", line("p1", 100))],
+    ).isEmpty()
+    assert_rows(arrive(user_docs=[user(1, "u1")]), [("r1", 75)])
