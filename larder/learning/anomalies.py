@@ -1,9 +1,9 @@
-"""Unusual payouts, judged against each payee's own other payouts.
+"""Unusual payouts, judged against each payee's own earlier payouts.
 
 Two signals are watched on a logarithmic scale: the payout, and the payout per order, which is
-expected to be steadier the more orders there are. The payout being judged is left out of its
-payee's mean and spread, so it can't hide itself. Both are blended with those of all payees in the
-mart, which is all there is to go by for a newcomer.
+expected to be steadier the more orders there are. The payee's mean and spread so far are blended
+with those of all payees in the mart, which is all there is to go by for a newcomer. Nothing from a
+later period is used, so a payout's score is known before it is sent and never changes.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from larder.functions.expressions import named
 from larder.functions.money import MONEY
 from larder.operators.joins import lookup
+from larder.operators.ordered import in_order, running_sum
 from larder.storage.scratch import materialize
 
 # How many payouts the mart's mean and spread count for beside a payee's own; and the least spread,
@@ -31,28 +32,28 @@ class _Signal:
     weight: str
 
     @property
-    def moments(self) -> str:
-        """Aggregate: the number of payouts, their weight, and the weighted sum and squares."""
+    def moments(self) -> dict[str, str]:
+        """What a payout adds to the count, the weight, and the weighted sum and squares."""
         weighted = f"{self.weight} * {self.value}"
-        return (
-            f"struct(count(*) AS n, sum({self.weight}) AS weight, sum({weighted}) AS total,"
-            f" sum({weighted} * {self.value}) AS squares)"
-        )
+        terms = {"n": "1", "weight": self.weight, "total": weighted}
+        terms["squares"] = f"{weighted} * {self.value}"
+        return {f"{self.name}_{name}": f"double({term})" for name, term in terms.items()}
 
     def judged(self, rows: DataFrame) -> DataFrame:
         """Add the ``usual`` value and the ``z`` score, from the payee's and the mart's moments."""
-        own, mart = f"own_{self.name}", f"mart_{self.name}"
+        mart = f"mart_{self.name}"
         others = rows.selectExpr(
             "*",
-            f"{own}.weight - {self.weight} AS weight",
-            f"{own}.total - {self.weight} * {self.value} AS total",
-            f"{own}.squares - {self.weight} * pow({self.value}, 2) AS squares",
-            f"{mart}.total / {mart}.weight AS mart_mean",
-            f"({mart}.squares - {mart}.total * mart_mean) / {mart}.n AS mart_variance",
+            *(
+                f"own_{name} - {term} AS {name.removeprefix(f'{self.name}_')}"
+                for name, term in self.moments.items()
+            ),
+            f"{mart}_total / {mart}_weight AS mart_mean",
+            f"({mart}_squares - {mart}_total * mart_mean) / {mart}_n AS mart_variance",
         )
         usual = f"(total + {_MEAN_PRIOR} * mart_mean) / (weight + {_MEAN_PRIOR})"
         scatter = f"squares - pow(total, 2) / greatest(weight, 1) + {_SPREAD_PRIOR} * mart_variance"
-        variance = f"({scatter}) / (greatest({own}.n - 2, 0) + {_SPREAD_PRIOR}) / {self.weight}"
+        variance = f"({scatter}) / (greatest(n - 2, 0) + {_SPREAD_PRIOR}) / {self.weight}"
         spread = f"greatest(sqrt(abs({variance})), {_LEAST_SPREAD})"
         return others.selectExpr(
             *rows.columns,
@@ -72,10 +73,19 @@ def scored_payouts(payouts: DataFrame, threshold: float) -> DataFrame:
 
     The score counts standard deviations, and ``reason`` names the signal and its direction.
     """
-    rows = stored = materialize(payouts)
-    for level, key in (("own", ["mart", "payee_id"]), ("mart", ["mart"])):
-        moments = {f"{level}_{signal.name}": signal.moments for signal in _SIGNALS}
-        rows = lookup(rows, stored.groupBy(*key).agg(*named(**moments)), key)
+    stored = materialize(payouts)
+    terms = {name: term for signal in _SIGNALS for name, term in signal.moments.items()}
+    own = in_order(stored, ["mart", "payee_id"], ["period_start"]).annotate(
+        **{f"own_{name}": running_sum(term) for name, term in terms.items()}
+    )
+    periods = stored.groupBy("mart", "period_start").agg(
+        *named(**{name: f"sum({term})" for name, term in terms.items()})
+    )
+    so_far = "OVER (PARTITION BY mart ORDER BY period_start)"
+    marts = periods.selectExpr(
+        "mart", "period_start", *(f"sum({name}) {so_far} AS mart_{name}" for name in terms)
+    )
+    rows = lookup(own.rows, marts, ["mart", "period_start"])
     deviations = []
     for signal in _SIGNALS:
         rows, z = signal.judged(rows), f"z_{signal.name}"
@@ -84,7 +94,7 @@ def scored_payouts(payouts: DataFrame, threshold: float) -> DataFrame:
     return rows.selectExpr("*", f"greatest({', '.join(deviations)}) AS worst").selectExpr(
         *payouts.columns,
         f"try_cast(expm1(usual_amount) AS {MONEY}) AS usual_reward_sum",
-        "worst.score",
+        "round(worst.score, 4) AS score",
         f"worst.score >= {threshold} AS flagged",
         "if(flagged, worst.reason, NULL) AS reason",
     )

@@ -13,13 +13,24 @@ from larder.operators.joins import lookup
 from larder.operators.ordered import in_order, running_sum
 from larder.storage.scratch import materialize
 
-_SHARE_HALF_LIFE_DAYS = 60
-_VOLUME_WEEKS = 4
+# Every past day counts, with a weight that halves after so many days.
+SHARE_HALF_LIFE = 60.0
+VOLUME_HALF_LIFE = 14.0
 
 
-def _shares(history: DataFrame, platform: DataFrame) -> DataFrame:
+def _volumes(platform: DataFrame, half_life: float) -> DataFrame:
+    """The platform's weighted mean orders per weekday, over all weeks since its first order."""
+    weeks = platform.selectExpr("coalesce(ceil(max(age) / 7), 1)").first()[0]
+    decay = 0.5 ** (7 / half_life)
+    total_weight = (1 - decay**weeks) / (1 - decay)
+    return platform.groupBy(*named(weekday="dayofweek(day)")).agg(
+        *named(volume=f"sum(orders * pow({decay}D, (age - 1) DIV 7)) / {total_weight}D")
+    )
+
+
+def _shares(history: DataFrame, platform: DataFrame, half_life: float) -> DataFrame:
     """Each restaurant's share of the orders since it opened, with recent days weighing most."""
-    weighted = f"orders * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})"
+    weighted = f"orders * pow(0.5, age / {half_life}D)"
     exposure = in_order(platform, [], ["age"]).annotate(possible=running_sum(weighted)).rows
     own = history.groupBy("restaurant_id").agg(*named(won=f"sum({weighted})", age="max(age)"))
     return lookup(own, exposure, ["age"]).selectExpr(
@@ -27,26 +38,26 @@ def _shares(history: DataFrame, platform: DataFrame) -> DataFrame:
     )
 
 
-def month_forecast(closed_orders: DataFrame, month: date) -> DataFrame:
+def month_forecast(
+    closed_orders: DataFrame,
+    month: date,
+    volume_half_life: float = VOLUME_HALF_LIFE,
+    share_half_life: float = SHARE_HALF_LIFE,
+) -> DataFrame:
     """Forecast and actual orders per restaurant and day of a month, learned from earlier days."""
     first_day = literal(month.replace(day=1))
     days = closed_orders.groupBy("restaurant_id", *named(day="CAST(order_ts AS date)"))
     counts = materialize(days.agg(*named(orders="count(*)")))
     history = counts.selectExpr("*", f"datediff({first_day}, day) AS age").where("age > 0")
     platform = history.groupBy("age", "day").agg(*named(orders="sum(orders)"))
-    volumes = (
-        platform.where(f"age <= {7 * _VOLUME_WEEKS}")
-        .groupBy(*named(weekday="dayofweek(day)"))
-        .agg(*named(volume=f"sum(orders) / {_VOLUME_WEEKS}"))
-    )
     coming = (
-        _shares(history, platform)
+        _shares(history, platform, share_half_life)
         .selectExpr("*", f"explode(sequence({first_day}, last_day({first_day}))) AS day")
         .selectExpr("*", "dayofweek(day) AS weekday")
     )
     actual = counts.where(f"day >= {first_day}")
     return (
-        lookup(coming, volumes, ["weekday"])
+        lookup(coming, _volumes(platform, volume_half_life), ["weekday"])
         .join(actual, ["restaurant_id", "day"], "left")
         .selectExpr(
             "restaurant_id",

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.defaults import AS_OF, FORECAST_MONTH, LEARN_BEFORE
 from larder.functions.expressions import literal
 from larder.learning.anomalies import scored_payouts
-from larder.learning.forecast import month_forecast
+from larder.learning.forecast import SHARE_HALF_LIFE, VOLUME_HALF_LIFE, month_forecast
 from larder.learning.predictions import cancellation_risks, delivery_times
-from larder.learning.recommendations import untried_restaurants
-from larder.learning.segments import customer_profiles, segmented
+from larder.learning.recommendations import MAX_PASSES, untried_restaurants
+from larder.learning.segments import MAX_STEPS, customer_profiles, segmented
 from larder.marts.ledger import monthly_ledger_rows
 from larder.marts.payouts import all_payouts
 from larder.marts.settlement import settlement_rows
@@ -32,26 +32,40 @@ def predict_order_cancellation(
 
 
 def forecast_restaurant_orders(
-    spark: SparkSession, source_dir: str, month: date = FORECAST_MONTH
+    spark: SparkSession,
+    source_dir: str,
+    month: date = FORECAST_MONTH,
+    volume_half_life: float = VOLUME_HALF_LIFE,
+    share_half_life: float = SHARE_HALF_LIFE,
 ) -> DataFrame:
     """Forecast each restaurant's daily closed orders for a month, to plan couriers and payouts."""
-    return month_forecast(open_star(spark, source_dir).closed_orders(), month)
+    orders = open_star(spark, source_dir).closed_orders()
+    return month_forecast(orders, month, volume_half_life, share_half_life)
 
 
 def recommend_restaurants(
-    spark: SparkSession, source_dir: str, learn_before: date = LEARN_BEFORE, places: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    learn_before: date = LEARN_BEFORE,
+    places: int = 5,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Recommend to every customer the untried restaurants that similar customers order from."""
     orders = open_star(spark, source_dir).closed_orders()
-    return untried_restaurants(orders.where(f"order_ts < {literal(learn_before)}"), places)
+    history = orders.where(f"order_ts < {literal(learn_before)}")
+    return untried_restaurants(history, places, max_passes)
 
 
 def segment_customers(
-    spark: SparkSession, source_dir: str, as_of: datetime = AS_OF, segments: int = 5
+    spark: SparkSession,
+    source_dir: str,
+    as_of: datetime = AS_OF,
+    segments: int = 5,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Cluster customers by how recently, how often and how much they order."""
     profiles = customer_profiles(open_star(spark, source_dir).order_totals(), as_of)
-    return segmented(profiles, segments)
+    return segmented(profiles, segments, max_steps)
 
 
 def detect_payout_anomalies(

@@ -6,6 +6,8 @@ for a customer is its number of customers in their community, plus its share of
 Every step is linear in the order history; no customer is ever paired with every restaurant.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from larder.functions.expressions import named
@@ -13,7 +15,12 @@ from larder.operators.joins import lookup
 from larder.operators.ordered import in_order, running_count
 from larder.storage.scratch import materialize
 
-_PASSES = 3
+log = logging.getLogger(__name__)
+
+MAX_PASSES = 10
+
+# Communities have settled once a pass moves no more than this share of the customers.
+_SETTLED = 0.02
 _RESOLUTION = 3
 _SIDES = {"user": "restaurant", "restaurant": "user"}
 
@@ -42,14 +49,21 @@ def _follow(visits: DataFrame, leaders: DataFrame, side: str, all_orders: int) -
     return materialize(lookup(ties, volumes, ["community"]).groupBy(f"{side}_id").agg(*choice))
 
 
-def _communities(visits: DataFrame, all_orders: int) -> DataFrame:
+def _communities(visits: DataFrame, max_passes: int) -> DataFrame:
     """Each customer's ``community``, which is never 0."""
+    all_orders = visits.selectExpr("coalesce(sum(orders), 1)").first()[0]
     restaurants = visits.groupBy("restaurant_id").agg(*named(orders="sum(orders)"))
     restaurants = restaurants.selectExpr("*", "xxhash64(restaurant_id) | 1 AS community")
     users = _follow(visits, restaurants, "user", all_orders)
-    for _ in range(_PASSES - 1):
+    for _ in range(max_passes - 1):
+        before = users.selectExpr("user_id", "community AS before")
         restaurants = _follow(visits, users, "restaurant", all_orders)
         users = _follow(visits, restaurants, "user", all_orders)
+        moves = users.join(before, "user_id").selectExpr("avg(int(community <> before))")
+        if (moves.first()[0] or 0) <= _SETTLED:
+            break
+    else:
+        log.warning("communities hadn't settled after %d passes", max_passes)
     return users.drop("orders")
 
 
@@ -67,14 +81,14 @@ def _charts(visits: DataFrame, users: DataFrame) -> DataFrame:
     return ordered.annotate(rank=running_count()).rows.drop("worse")
 
 
-def untried_restaurants(history: DataFrame, places: int) -> DataFrame:
+def untried_restaurants(history: DataFrame, places: int, max_passes: int = MAX_PASSES) -> DataFrame:
     """For every customer in the history, the best-scoring restaurants that they haven't tried.
 
     The result is exact: a customer who has tried n restaurants finds these among the first
     n + ``places`` of their community's chart and of the overall one.
     """
     visits = _visits(history)
-    users = _communities(visits, visits.selectExpr("coalesce(sum(orders), 1)").first()[0])
+    users = _communities(visits, max_passes)
     tried = in_order(visits.select("user_id", "restaurant_id"), ["user_id"], ["restaurant_id"])
     # Each tried restaurant asks for one more rank, which spreads a busy account over many tasks.
     ranks = f"sequence(if(n = 1, 1, n + {places:d}), n + {places:d})"

@@ -1,5 +1,6 @@
 """Customer segments by recency, frequency and spending."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,10 @@ from larder.functions.money import total
 from larder.star.views import IS_CLOSED
 from larder.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+MAX_STEPS = 100
+
 _FEATURES = tuple(f"log1p(double({name}))" for name in ("recency_days", "orders_count", "revenue"))
 _SEED = 7
 
@@ -24,7 +29,7 @@ def customer_profiles(order_totals: DataFrame, as_of: date) -> DataFrame:
     return order_totals.where(IS_CLOSED).groupBy("user_id").agg(*profile)
 
 
-def segmented(profiles: DataFrame, segments: int) -> DataFrame:
+def segmented(profiles: DataFrame, segments: int, max_steps: int = MAX_STEPS) -> DataFrame:
     """Add a k-means ``segment`` on standardised logarithms, numbered by rising spending."""
     profiles = materialize(profiles)
     moments = profiles.selectExpr(*(f"(avg({x}), stddev_pop({x}))" for x in _FEATURES)).first()
@@ -36,7 +41,9 @@ def segmented(profiles: DataFrame, segments: int) -> DataFrame:
     )
     points = profiles.selectExpr("*", f"array({scaled}) AS point")
     points = points.withColumn("features", array_to_vector(points.point))
-    model = KMeans(k=segments, seed=_SEED, maxIter=50, tol=0.005).fit(points)
+    model = KMeans(k=segments, seed=_SEED, maxIter=max_steps, tol=0.005).fit(points)
+    if model.summary.numIter >= max_steps:
+        log.warning("segments may not have settled after %d steps", max_steps)
     spending = [(centre[-1], cluster) for cluster, centre in enumerate(model.clusterCenters())]
     numbers = ", ".join(str(sorted(spending).index(entry)) for entry in spending)
     segment = f"array({numbers})[prediction] AS segment"

@@ -1,6 +1,6 @@
 """Models against simple baselines on held-out time, and sketches against exact counts."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
@@ -66,6 +66,20 @@ def test_the_forecast_beats_each_restaurants_mean_without_seeing_the_month(order
     assert np.allclose(sorted(found.forecast_orders), sorted(blind.forecast_orders))
 
 
+def test_quiet_weeks_lower_a_forecast_without_zeroing_it(spark):
+    placed = [("r1", datetime(2022, 11, 1) + timedelta(day)) for day in range(45)]
+    history = frame(spark, "restaurant_id string, order_ts timestamp_ntz", placed)
+    forecast = month_forecast(history, FORECAST_MONTH).toPandas().forecast_orders
+    assert forecast.between(0.01, 0.5).all()
+
+
+def test_models_say_when_they_stop_before_settling(orders, caplog):
+    some = orders.where("month(order_ts) = 5")
+    untried_restaurants(some, 5, max_passes=1)
+    segmented(customer_profiles(some, AS_OF), 5, max_steps=1)
+    assert "communities hadn't settled" in caplog.text and "segments may not" in caplog.text
+
+
 def test_recommendations_beat_popularity(orders):
     closed = orders.where(IS_CLOSED)
     tried, later = (
@@ -109,18 +123,20 @@ def test_planted_payouts_are_flagged_and_ordinary_ones_are_not(spark):
         ("settlement", payee, date(2022, 1, 1) + timedelta(day), count, Decimal(reward))
         for (payee, day), (count, reward) in payouts.items()
     ]
-    schema = "mart string, payee_id string, day date, orders_count int, reward_sum decimal(14,2)"
-    flagged = scored_payouts(frame(spark, schema, rows), 3.5).where("flagged")
-    assert set(bag(flagged, "payee_id", "reward_sum", "reason")) == {
+    schema = "mart string, payee_id string, period_start date, orders_count int, reward_sum decimal"
+    planted, is_early = frame(spark, schema, rows), "period_start < '2022-01-12'"
+    scored = scored_payouts(planted, 3.5)
+    assert bag(scored.where(is_early)) == bag(scored_payouts(planted.where(is_early), 3.5))
+    assert set(bag(scored.where("flagged"), "payee_id", "reward_sum", "reason")) == {
         ("r0", 40_000, "per_order_high"),
         ("r1", 150_000, "amount_high"),
     }
 
 
-def test_extended_sketches_count_returning_customers_once(warehouse, orders, large_dir):
+def test_sketches_of_several_loads_count_returning_customers_once(warehouse, orders, large_dir):
     sketches, closed = warehouse.table(estimates.CUSTOMER_SKETCHES), orders.where(IS_CLOSED)
     for half in ("day(order_ts) <= 15", "day(order_ts) > 15"):
-        estimates.extend_customer_sketches(sketches, closed.where(half))
+        sketches.append(estimates.customer_sketches(closed.where(half)))
     counts = estimates.active_customers(sketches.read()).toArrow().to_pylist()
     CHECKS["approx_active_customers"](counts, large_dir)
 
