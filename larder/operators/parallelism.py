@@ -1,6 +1,6 @@
-"""Keeping all cores busy on compact inputs that are costly per row."""
+"""Sizing inputs, and keeping all cores busy on compact ones that are costly per row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Spark gives a scan task no less than this much of a file, although decoding a fraction of it
 # already outweighs starting a task.
@@ -8,6 +8,11 @@ _SMALLEST_SCAN_BYTES = 4 << 20
 _WORTH_A_TASK_BYTES = 256 << 10
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which for a scan is that of its files."""
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

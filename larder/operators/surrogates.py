@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from larder.operators.ordered import in_order, running_count
+from larder.operators.parallelism import shuffle_partitions
 
 _LANES_PER_PARTITION = 8
 
@@ -17,8 +18,7 @@ def fill_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
 
     Keys are hashed into lanes that take turns at the numbers, which leaves a few gaps at the top.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = _LANES_PER_PARTITION * partitions
+    lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     names = ", ".join(key)
     turn = f"row_number() OVER (PARTITION BY _lane ORDER BY id NULLS FIRST, {names}) - 1L"
     return rows.selectExpr("*", f"pmod(xxhash64({names}), {lanes}) AS _lane").selectExpr(
