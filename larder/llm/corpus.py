@@ -6,10 +6,17 @@ once, and should they differ, the greatest stands for them. A null text is an em
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.joins import without_ids
 from larder.operators.parallelism import spread
+from larder.storage.scratch import materialize
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
+    """One table of a source folder."""
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", order: Sequence[str] = ()) -> DataFrame:
@@ -36,9 +43,12 @@ def whole_rows(documents: DataFrame) -> DataFrame:
     return one_per_id(documents, order=known)
 
 
-def keep_documents(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``chosen``, once each and with all their columns."""
-    return whole_rows(documents).join(chosen.select("doc_id"), "doc_id", "left_semi")
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't in ``unwanted``, once each and with all their columns.
+
+    Texts are shuffled only if the unwanted ids are counted and found too many to broadcast.
+    """
+    return without_ids(whole_rows(documents), materialize(unwanted.select("doc_id")), "doc_id")
 
 
 def bounded_sample(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:

@@ -5,17 +5,16 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic
 the operators that they call return the things themselves.
 """
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.llm import mixing, neighbours, packing, secret_scan, simhash, toxicity
-from larder.llm.corpus import texts_of
+from larder.llm.corpus import read_table, texts_of
 from larder.llm.exact_dedup import exact_duplicates
 from larder.llm.sharding import assign_shards
 from larder.llm.substring_dedup import MIN_WORDS, remove_repeats
 from larder.llm.token_files import TokenStore
-from larder.storage.scratch import new_folder
+from larder.llm.tokenization import vocabulary_file
+from larder.storage.scratch import session_folder
 
 STORAGE_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -24,16 +23,6 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
-    """One table of a source folder."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
-
-
-def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a vocabulary, by default in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def mix_sources(spark: SparkSession, source_dir: str, exponent: float = 0.5) -> DataFrame:
     """Schedule all documents so that every stretch of the mix has its sources' target shares."""
     documents = read_table(spark, source_dir)
@@ -60,7 +49,7 @@ def store_token_ids(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write all documents as randomly accessible token files, and check them by reading back."""
-    store = TokenStore(spark, store_dir or new_folder(spark, "tokens"))
+    store = TokenStore(spark, store_dir or session_folder(spark, "tokens").path)
     store.write(read_table(spark, source_dir), vocabulary_file(STORAGE_VOCABULARY, tokenizer_dir))
     return store.read().selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 

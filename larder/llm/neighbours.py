@@ -23,6 +23,7 @@ from larder.llm.corpus import bounded_sample, one_per_id
 from larder.llm.multi_index import Codebooks
 from larder.llm.tasks import Batches, Columns, map_batches
 from larder.operators.joins import union_all
+from larder.operators.parallelism import shuffle_partitions
 from larder.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,9 @@ log = logging.getLogger(__name__)
 MAX_CENTROIDS = 512
 
 _ENTRIES_PER_CELL = 32
-_QUERIES_AT_ONCE = 256
+_MIN_BLOCK_ROWS = 1024
+# A task holds this many numbers of a block's vectors, and as many cosines at a time.
+_NUMBERS_AT_ONCE = 1 << 22
 # A matrix product may round equal cosines this far apart.
 _ROUNDING = 1e-12
 
@@ -104,11 +107,15 @@ class _Block:
         self._vectors = vectors[needed]
         self._norms = np.linalg.norm(self._vectors, axis=1)
 
+    def __len__(self) -> int:
+        return len(self._ids)
+
     def rerank(self, probes: pa.RecordBatch) -> dict[str, np.ndarray]:
         """Each query's ``k`` nearest among the entries of the cells that it lists."""
         queries, query_ids = _matrix(probes), probes["vec_id"].to_numpy()
         norms = np.linalg.norm(queries, axis=1)
-        cosines = self._products(queries, probes["cells"]) / self._norms / norms[:, None]
+        cosines = self._products(queries / norms[:, None], probes["cells"])
+        cosines /= self._norms
         cosines[query_ids[:, None] == self._ids] = -np.inf
         last = min(self._k, len(self._ids))
         bar = np.partition(cosines, -last, axis=1)[:, [-last]] - _ROUNDING
@@ -148,9 +155,10 @@ def _rerank_blocks(batches: Batches, k: int) -> Columns:
         if not is_probe:
             held = {number: _Block(pa.concat_batches([rows for _, rows in run]), k)}
         elif number in held:
+            step = _NUMBERS_AT_ONCE // len(held[number]) + 1
             for _, probes in run:
-                for start in range(0, len(probes), _QUERIES_AT_ONCE):
-                    yield held[number].rerank(probes[start : start + _QUERIES_AT_ONCE])
+                for start in range(0, len(probes), step):
+                    yield held[number].rerank(probes[start : start + step])
 
 
 @dataclass(frozen=True)
@@ -165,10 +173,13 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, sample_rows: int = 16_384, block_rows: int = 4096
+        cls, vectors: DataFrame, sample_rows: int = 16_384, block_rows: int | None = None
     ) -> "VectorIndex":
         """Index all that ``usable_vectors`` gives, with codebooks fitted to ``sample_rows`` of it.
 
+        A query is copied to every block that it probes, so by default blocks are as large as the
+        number of shuffle partitions and a task's memory allow.
+
         Should lengths differ, only vectors of the most common length are indexed or searched for.
         """
         lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -182,6 +193,8 @@ class VectorIndex:
         counted = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cells, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        even_share = max(total // shuffle_partitions(vectors.sparkSession), _MIN_BLOCK_ROWS)
+        block_rows = block_rows or min(even_share, _NUMBERS_AT_ONCE // dimension) + 1
         return cls(codebooks, entries, sizes, dimension, block_rows)
 
     def _blocks(self) -> DataFrame:
@@ -204,10 +217,10 @@ class VectorIndex:
         schema = "block bigint, vec_id bigint, vector array<double>, cells array<int>"
         walk = (self.codebooks, self.sizes, self.block_rows, depth or self.codebooks.cells, k)
         together = union_all([self._blocks(), map_batches(asking, _probe, schema, *walk)])
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = int(self.sizes.sum()) // self.block_rows + 1
         ordered = (
             together.selectExpr("*", "cell IS NULL AS is_probe")
-            .repartition(tasks, "block")
+            .repartitionById(blocks, F.col("block").cast("int"))
             .sortWithinPartitions("block", "is_probe", "cell", "vec_id")
         )
         schema = "query_id bigint, vec_id bigint, score double, cell int"

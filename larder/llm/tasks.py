@@ -15,8 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.llm.arrays import offsets_of, run_starts
-from larder.storage.files import Folder
-from larder.storage.scratch import new_folder
+from larder.storage.scratch import session_folder
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Iterator[Mapping[str, Any]]
@@ -25,7 +24,7 @@ _ARCHIVE = "larder-library.zip"
 _shipping = Lock()
 
 
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Hand this package to the executors, once per application."""
     with _shipping:
         if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
@@ -34,20 +33,19 @@ def _ship_library(spark: SparkSession) -> None:
         with ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        folder = Folder(spark, new_folder(spark, "library"))
+        folder = session_folder(spark, "library")
         path = folder.file_system.makeQualified(folder.handle(_ARCHIVE))
         stream = folder.file_system.create(path, False)
         try:
             stream.write(content.getvalue())
         finally:
             stream.close()
-        folder.file_system.deleteOnExit(folder.handle())
         spark.sparkContext.addPyFile(path.toString())
 
 
 def map_batches(rows: DataFrame, step: Callable[..., Columns], schema: str, *given) -> DataFrame:
     """Apply ``step(batches, *given)`` to each partition. It yields columns by name."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:

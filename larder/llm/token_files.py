@@ -24,6 +24,7 @@ from larder.llm.direct_codes import WORD, DirectCodes
 from larder.llm.tasks import Batches, Columns, map_batches
 from larder.llm.tokenization import TOKEN, Encoded, encode_texts, share_vocabulary
 from larder.operators.ordered import in_order, running_sum
+from larder.operators.parallelism import shuffle_partitions
 from larder.storage.files import Folder
 from larder.storage.scratch import materialize, scratch_scope
 
@@ -143,7 +144,7 @@ class TokenStore:
 
     def read(self) -> DataFrame:
         """Each document's ``start``, ``n_tokens`` and ``token_ids`` (32 bits, little-endian)."""
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self._spark)
         segments = self.manifest().select("file", "start").repartition(tasks, "file")
         schema = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
         return map_batches(segments, _read_segments, schema, self.uri)

@@ -5,18 +5,20 @@ The field is fitted to passages of tagged tokens, which people may have annotate
 forward-backward marginals give the offending offsets and the document's score.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.llm import crf
-from larder.llm.corpus import bounded_sample, texts_of
-from larder.llm.tasks import Batches, Columns, by_size, map_batches
+from larder.llm.corpus import bounded_sample, texts_of, whole_rows
+from larder.llm.tasks import by_size, ship_library
 from larder.llm.token_features import Tokens
 from larder.llm.token_labels import label_tokens, labelled_sample
+from larder.operators.parallelism import spread
 from larder.storage.scratch import scratch_scope
 
 THRESHOLD = 0.5
@@ -26,7 +28,7 @@ _BUCKETS = 1 << 22
 
 _TOLERANCES = np.arange(0.5, 10, 0.25)
 
-_SCORES = "doc_id bigint, score double, spans array<struct<start: int, end: int, score: double>>"
+_JUDGEMENT = "score double, spans array<struct<start: bigint, end: bigint, score: double>>"
 
 
 class Tagger(NamedTuple):
@@ -79,20 +81,29 @@ def _spans(tokens: Tokens, marginals: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(firsts, tokens.firsts), spans)
 
 
-def _tag_texts(batches: Batches, shared: Broadcast) -> Columns:
-    model, tolerance = shared.value
-    weights = np.zeros(_BUCKETS, np.float32)
-    weights[model.features] = model.values
-    for batch in by_size(batches):
+def _tag_texts(columns: Iterator[pa.Array], tagger: Tagger) -> Iterator[pa.Array]:
+    field, weights = tagger.field, np.zeros(_BUCKETS, np.float32)
+    weights[field.features] = field.values
+    for batch in by_size(pa.record_batch({"text": texts}) for texts in columns):
         tokens = Tokens.of(batch["text"].to_pylist())
-        scores = weights[tokens.features & (_BUCKETS - 1)].sum(axis=0, dtype=float) + model.bias
-        marginals = crf.forward_backward(scores, model.coupling * tokens.follows).inside
+        scores = weights[tokens.features & (_BUCKETS - 1)].sum(axis=0, dtype=float) + field.bias
+        marginals = crf.forward_backward(scores, field.coupling * tokens.follows).inside
         toxic_tokens = np.bincount(tokens.texts, np.square(marginals), len(batch))
-        yield {
-            "doc_id": batch["doc_id"],
-            "score": _score(toxic_tokens, tolerance),
-            "spans": _spans(tokens, marginals),
-        }
+        judged = [_score(toxic_tokens, tagger.tolerance), _spans(tokens, marginals)]
+        yield pa.StructArray.from_arrays(judged, ["score", "spans"])
+
+
+def _judgement(spark: SparkSession, tagger: Tagger) -> Column:
+    """The ``score`` and ``spans`` of the column ``text``."""
+    ship_library(spark)
+    shared = spark.sparkContext.broadcast(tagger)
+
+    @F.arrow_udf(_JUDGEMENT)
+    def tag(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from _tag_texts(columns, shared.value)
+
+    # Marked so that using both fields, or filtering on one, doesn't run it a second time.
+    return tag.asNondeterministic()(F.coalesce("text", F.lit("")))
 
 
 def tag_documents(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -103,5 +114,11 @@ def tag_documents(documents: DataFrame, tagger: Tagger) -> DataFrame:
     scores 0, and no documents give no rows. Rows without a ``doc_id`` are left out, and rows that
     share one count once.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tagger)
-    return map_batches(texts_of(documents), _tag_texts, _SCORES, shared)
+    judged = _judgement(documents.sparkSession, tagger).alias("judged")
+    return texts_of(documents).select("doc_id", judged).select("doc_id", "judged.*")
+
+
+def harmless_documents(documents: DataFrame, tagger: Tagger) -> DataFrame:
+    """The documents that score below ``THRESHOLD``, with all their columns and without a join."""
+    score = _judgement(documents.sparkSession, tagger)["score"]
+    return spread(whole_rows(documents)).where(score < THRESHOLD)

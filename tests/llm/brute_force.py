@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from larder.llm import jobs
+from larder.llm.tokenization import vocabulary_file
 
 
 def rows_of(folder, table):
@@ -45,7 +46,7 @@ def ids_crc(ids):
 
 
 def token_ids(texts, vocabulary):
-    tokenizer = Tokenizer.from_file(jobs.vocabulary_file(vocabulary))
+    tokenizer = Tokenizer.from_file(vocabulary_file(vocabulary))
     return {
         doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         for doc_id, text in texts.items()

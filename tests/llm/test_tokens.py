@@ -14,9 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from larder.llm import direct_codes, packing
-from larder.llm.jobs import PACKING_VOCABULARY, STORAGE_VOCABULARY, vocabulary_file
+from larder.llm.jobs import PACKING_VOCABULARY, STORAGE_VOCABULARY
 from larder.llm.token_files import Segment, TokenStore
-from larder.llm.tokenization import TOKEN, Encoder
+from larder.llm.tokenization import TOKEN, Encoder, vocabulary_file
 from tests.llm import brute_force
 from tests.llm.made_up import prose, texts
 from tests.support import assert_rows, bag, frame

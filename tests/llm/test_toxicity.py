@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from larder.llm import crf, jobs
+from larder.llm.corpus import read_table
 from larder.llm.toxicity import fit_tagger, tag_documents, train_tagger
 from tests.llm.made_up import INSULTS, prose, texts
 from tests.support import frame
@@ -75,7 +76,7 @@ def test_a_stray_insult_passes_if_the_labels_let_it(spark):
 def test_held_out_documents_are_judged_well(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = jobs.score_toxicity(spark, folder).where("held_out")
-    labelled = judged.join(jobs.read_table(spark, folder, "labels"), "doc_id")
+    labelled = judged.join(read_table(spark, folder, "labels"), "doc_id")
     precision, recall = labelled.selectExpr(
         "sum(predicted * toxic) / sum(predicted)", "sum(predicted * toxic) / sum(toxic)"
     ).first()
