@@ -10,30 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import mixing, packing, toxicity
-from larder.llm.corpus import keep_documents, whole_rows
+from larder.llm.corpus import read_table, whole_rows, without_documents
 from larder.llm.exact_dedup import exact_duplicates
-from larder.llm.jobs import HELD_OUT, PACKING_VOCABULARY, read_table, vocabulary_file
+from larder.llm.jobs import HELD_OUT, PACKING_VOCABULARY
 from larder.llm.simhash import near_duplicates
-from larder.storage.scratch import new_folder, scratch_scope
+from larder.llm.tokenization import vocabulary_file
+from larder.storage.scratch import scratch_scope, session_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Without toxic labels to learn from, all stay."""
     labels = read_table(spark, sf_dir, "labels").where(f"NOT ({HELD_OUT})")
     tagger = toxicity.train_tagger(read_table(spark, sf_dir), labels)
-    scores = toxicity.tag_documents(docs, tagger)
-    return keep_documents(docs, scores.where(F.col("score") < toxicity.THRESHOLD))
+    return toxicity.harmless_documents(docs, tagger)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of identical texts, keep the one with the largest ``doc_id``."""
-    return keep_documents(docs, exact_duplicates(docs).where("kept"))
+    return without_documents(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each SimHash group, keep the document with the smallest ``doc_id``."""
     groups = near_duplicates(docs, shingle_words=3, max_distance=2)
-    return keep_documents(docs, groups.where("doc_id = component_id"))
+    return without_documents(docs, groups.where("doc_id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading the Parquet that the one before wrote.
 
-    The results stay under ``output_dir``, by default a new folder on shared scratch space.
+    The results stay under ``output_dir``, by default a shared folder that goes with the session.
     """
-    output_dir = output_dir or new_folder(spark, "corpus")
+    output_dir = output_dir or session_folder(spark, "corpus").path
     docs = read_table(spark, sf_dir)
     for name, stage in STAGES:
         with scratch_scope():
