@@ -73,12 +73,12 @@ def _bucket(value: str) -> Column:
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
-    last = f"int((length(content) - 1) DIV {block_bytes})"
+    last = f"int(greatest(length(content) - 1, 0) DIV {block_bytes})"
     contents = texts.selectExpr("doc_id", "binary(text) AS content")
-    return contents.selectExpr("*", f"explode(sequence(0, greatest({last}, 0))) AS place").selectExpr(
+    return contents.selectExpr("*", f"explode(sequence(0, {last})) AS place").selectExpr(
         "doc_id",
         "place",
-        f"greatest({last}, 0) + 1 AS places",
+        f"{last} + 1 AS places",
         f"substring(content, place * {block_bytes} + 1, {block_bytes}) AS value",
     )
 

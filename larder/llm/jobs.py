@@ -80,7 +80,7 @@ def pack_sequences(
     capacity: int = packing.SEQUENCE_TOKENS,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Place all documents in as few training sequences as best fit finds, cutting only long ones."""
+    """Pack all documents into as few sequences as best fit finds, cutting only long ones."""
     vocabulary = vocabulary_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = packing.cut_pieces(read_table(spark, source_dir), vocabulary, capacity)
     digested = pieces.selectExpr("* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32")

@@ -49,7 +49,8 @@ def tempered_weights(
     quotas = sizes.selectExpr("source", f"{quota} AS quota")
     unit = quotas.selectExpr(f"coalesce(ceil(sum(quota) / {resolution}), 1)").first()[0]
     pooled = quotas.groupBy(F.expr(f"if(quota >= {unit}, source, NULL)"))
-    return dict(pooled.agg(F.expr(f"sum(quota) DIV {unit} AS weight")).where("weight > 0").collect())
+    weights = pooled.agg(F.expr(f"sum(quota) DIV {unit} AS weight"))
+    return dict(weights.where("weight > 0").collect())
 
 
 def _release(block: str, weight: str, period: int) -> str:

@@ -2,8 +2,8 @@
 
 Every vector is filed under its cell. Cells are laid end to end and cut into blocks of even size, so
 a crowded cell spans several. A query walks its nearest cells and is sent to their blocks, where the
-entries of those cells are reranked by their exact cosine. How many cells to walk is measured against
-an exhaustive search for a sample of the queries.
+entries of those cells are reranked by their exact cosine. How many cells to walk is measured
+against an exhaustive search for a sample of the queries.
 """
 
 import logging

@@ -131,8 +131,8 @@ def pack_pieces(
         if groups == 1:
             break
         groups = -(-groups // fan_in)
-        underfull = rounds[-1].where("open AND offset = 0")
-        items = underfull.selectExpr("bin AS item", "load AS length", f"group DIV {fan_in} AS group")
+        bins = rounds[-1].where("open AND offset = 0")
+        items = bins.selectExpr("bin AS item", "load AS length", f"group DIV {fan_in} AS group")
     placed = rounds.pop()
     while rounds:
         placed = _follow(rounds.pop(), placed)

@@ -42,6 +42,7 @@ FORMATS = {
 # Any other long token, which is reported only if it is judged live.
 OPAQUE = "opaque"
 _OPAQUE_TOKEN = r"[A-Za-z0-9+/_-]{16,}"
+_DIGIT_BY_LETTER = "[0-9][A-Za-z]|[A-Za-z][0-9]"
 
 # Words by which people mark a value as made up.
 _PLACEHOLDER = re.compile("example|sample|dummy|changeme|placeholder|redacted|your|xxxx|123456")
@@ -79,7 +80,7 @@ def _candidates(text: str) -> Iterator[tuple[str, int, int, str]]:
 
 def _scan_texts(batches: Batches) -> Columns:
     """A linear-time pass over each batch picks out the few texts that need a closer look."""
-    hints = "|".join([*(known.pattern for known in FORMATS.values()), "[0-9][A-Za-z]|[A-Za-z][0-9]"])
+    hints = "|".join([*(known.pattern for known in FORMATS.values()), _DIGIT_BY_LETTER])
     for batch in by_size(batches):
         suspects = batch.filter(pc.match_substring_regex(batch["text"], hints))
         found = [
@@ -109,7 +110,7 @@ def find_secrets(
 ) -> DataFrame:
     """Per document, its ``findings`` in order of start, with offsets in code points.
 
-    ``owner`` and ``repository`` are SQL expressions; all nulls count as one. A finding's verdict is:
+    ``owner`` and ``repository`` are SQL expressions; all nulls count as one. The verdict is:
 
     - ``example`` with ``example_owners`` owners, or several and ``example_repositories``;
     - else ``weak`` if the value doesn't look generated;

@@ -38,7 +38,8 @@ def _reaches(stops: DataFrame, shards: int, capacity: str) -> DataFrame:
             'reach', transform(
                 walk.reach, (reach, i) -> if(i = stop.shard, walk.placed + {taken}, reach)))),
         walk -> walk.reach)"""
-    return stops.selectExpr(f"{walk} AS reaches").selectExpr("posexplode(reaches) AS (shard, reach)")
+    walked = stops.selectExpr(f"{walk} AS reaches")
+    return walked.selectExpr("posexplode(reaches) AS (shard, reach)")
 
 
 def _ranges(nodes: DataFrame, total: int, shards: int, capacity: str) -> DataFrame:
@@ -47,7 +48,7 @@ def _ranges(nodes: DataFrame, total: int, shards: int, capacity: str) -> DataFra
     A second lap places the keys that pass the top of the ring.
     """
     laps = nodes.selectExpr("*", "explode(array(0, 1)) AS lap")
-    stops = laps.selectExpr("lap", "position", "shard", f"if(lap = 0, arrived, {total}L) AS arrived")
+    stops = laps.selectExpr("* EXCEPT (arrived)", f"if(lap = 0, arrived, {total}L) AS arrived")
     high = f"max(least(arrived, reach)) OVER ({_CLOCKWISE})"
     earlier = f"sum(high - low) OVER (PARTITION BY shard {_CLOCKWISE} {_BEFORE})"
     return (

@@ -4,7 +4,7 @@
    anchor: its short phrase with the least hash. Equal windows have the same anchor at the same
    place, and neighbouring windows mostly share one.
 2. Anchors that occur more than once are seeds. Their occurrences are joined, each with the words
-   around it, and extended word by word to the left and right. All occurrences of a seed are extended
+   around it, and extended word by word to the left and right. All occurrences of a seed grow
    together and fall into classes where their words differ, so pairs are never listed.
 3. A match with an earlier occurrence counts once it is ``min_words`` long. In each document the
    matches are chained into maximal repeats, which are cut out.

@@ -164,7 +164,11 @@ def pack_sequences(rows, folder):
 
 def scan_secrets(rows, folder):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    kinds = {
+        "assign": (assign, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     wanted, spans = {}, by_id(rows, "spans")
     for doc_id, text in texts_in(folder).items():
         found = sorted(

@@ -3,7 +3,8 @@
 from larder.llm.secret_scan import find_secrets
 from tests.support import assert_rows, frame
 
-COPIED, OWNED, PASSED_ON, BARE = "q7w2e9r4t6y1u3i5", "z8x3c5v1b7n2m9k4", "h4j8k2l6g1", "P0o9I8u7Y6t5R4e3W"
+COPIED, OWNED = "q7w2e9r4t6y1u3i5", "z8x3c5v1b7n2m9k4"
+PASSED_ON, BARE = "h4j8k2l6g1", "P0o9I8u7Y6t5R4e3W"
 
 
 def test_ownership_separates_examples_from_live_credentials(spark):
@@ -32,7 +33,7 @@ def test_ownership_separates_examples_from_live_credentials(spark):
 
 
 def test_a_match_that_is_too_short_still_uses_up_its_text(spark):
-    values = ["token=token : abcdefgh", "toKen=abcdefgh", "AKIAAKIA0123456789A", "Api_Key=abcdef"]
+    values = ["token=token : abcdef", "to\u212aen=abcdef", "AKIAAKIA0123456789A", "Api_Key=abcdef"]
     documents = frame(spark, "doc_id bigint, text string, source string", list(enumerate(values)))
     found = find_secrets(documents).selectExpr("doc_id", "inline(findings)")
     assert_rows(found.select("doc_id", "start", "end"), [(3, 0, 14)])

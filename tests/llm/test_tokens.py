@@ -21,7 +21,7 @@ from tests.llm import brute_force
 from tests.llm.made_up import prose, texts
 from tests.support import assert_rows, bag, frame
 
-AWKWARD = [*" \n\t\r.,'sAZ9é日Σİ😀 \u0085 　̸́\x1c", "'re", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r.,'sAZ9é日Σİ😀\u00a0\u0085\u2003\u3000\u0301\u0338\x1c", "'re", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2), max_size=25).map("".join)
 
 
