@@ -86,7 +86,8 @@ def _shallow(text: str) -> str:
             WHEN {closes} AND it.depth % {_LAYER_DEPTH} = 0 AND size(it.open) > 1 THEN {ascend}
             ELSE {state(f"array(it.open[0] || piece) || {outer.format(2)}")} END,
         it -> if(size(it.open) > 1 OR it.moved = '', {text}, overlay(
-            it.open[0] PLACING '{{"":[0' || it.moved || '],' FROM instr(it.open[0], '{{') FOR 1)))"""
+            it.open[0] PLACING '{{"":[0' || it.moved || '],'
+            FROM instr(it.open[0], '{{') FOR 1)))"""
     brackets = rf"regexp_count({text}, r'[\[{{]')"
     may_be_deep = f"octet_length({text}) > {4 * _LAYER_DEPTH} AND {brackets} > {2 * _LAYER_DEPTH}"
     return f"if({may_be_deep}, {layered}, {text})"

@@ -94,7 +94,8 @@ def _transfers(dues: DataFrame, register: DataFrame, first: str, last: str) -> D
     balances = dues.selectExpr(
         "courier_id",
         "period AS settlement_month",
-        "stack(2, payday, reward, NULL, add_months(payday, 1), NULL, reward) AS (payday, due, paid)",
+        "stack(2, payday, reward, NULL, add_months(payday, 1), NULL, reward)"
+        " AS (payday, due, paid)",
     ).union(register.selectExpr("courier_id", "settlement_month", first, "NULL", "transfer_sum"))
     return (
         balances.groupBy("payday", "courier_id", "settlement_month")

@@ -67,7 +67,8 @@ def _holders_of(table: Table, wanted: DataFrame) -> DataFrame:
     stored = _mentions(table.read(), table.spec, held=True, referenced=False)
     if table.is_small():
         return stored
-    return key_filter(wanted.where(f"table_name = '{table.spec.short_name}'"), ["id", "key"])(stored)
+    own = wanted.where(f"table_name = '{table.spec.short_name}'")
+    return key_filter(own, ["id", "key"])(stored)
 
 
 def _breaches(warehouse: Warehouse, changes: Mapping[str, DataFrame]) -> DataFrame:

@@ -225,8 +225,10 @@ class Table:
         return key_filter(rows, on, [name for name in self.spec.partition_by if name in known])
 
     def _folder_of_row(self, write: str) -> str:
-        levels = (f"'/{name}=', ifnull(string({name}), '{_NULL_PARTITION}')" for name in self._layout)
-        return f"concat('write=', {', '.join([write, *levels])})"
+        levels = "".join(
+            f", '/{name}=', ifnull(string({name}), '{_NULL_PARTITION}')" for name in self._layout
+        )
+        return f"concat('write=', {write}{levels})"
 
     def _located(self, folders: Sequence[str]) -> DataFrame:
         folder = f"{self._folder_of_row('write')} AS {FOLDER}"

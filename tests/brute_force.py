@@ -176,9 +176,9 @@ def quarantine_holds_exactly_the_unpaid_groups(rows, folder):
     sales = [row for row in stated("join_sales_star", folder) if row["order_status"] == "CLOSED"]
     due = {("settlement", row["restaurant_id"], row["order_date"]) for row in sales}
     unpaid = due - set(paid_rewards(folder))
-    deliveries = [row for row in stated("tiered_payout", folder) if row["delivery_month"].month == 2]
+    february = [row for row in stated("tiered_payout", folder) if row["delivery_month"].month == 2]
     paid = {row["courier_id"] for row in stated("courier_ledger", folder)}
-    for courier_id, own in grouped(deliveries, lambda row: row["courier_id"]).items():
+    for courier_id, own in grouped(february, lambda row: row["courier_id"]).items():
         if courier_id not in paid:
             unpaid.add(("ledger", courier_id, max(row["delivery_month"] for row in own)))
     assert set(keyed(rows, "mart", "payee_id", "period_start")) == unpaid

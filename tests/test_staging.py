@@ -113,7 +113,7 @@ def test_the_restaurant_reader_goes_by_whole_seconds_and_then_by_its_own_cursor(
     times = {"same second": "2022-05-01 10:00:00.9", "next second": "2022-05-01 10:00:01.5"}
     folder = write_sources(
         tmp_path / "sources",
-        restaurant_docs=[restaurant(n, key, None, ["p"], times[key]) for n, key in enumerate(times)],
+        restaurant_docs=[restaurant(n, key, None, [], times[key]) for n, key in enumerate(times)],
         workflow_cursors=[("restaurant_docs", '{"last_loaded_ts": "2022-05-01 10:00:00.1"}')],
     )
     updates = jobs.filter_payload_timestamp(spark, folder, warehouse.root)

@@ -111,7 +111,7 @@ def test_a_strict_load_shows_its_gap_even_after_an_ordinary_load(spark, warehous
 
 
 @pytest.mark.parametrize("size", ["small", "large"])
-def test_a_new_row_that_breaks_a_key_rule_stops_the_run_at_any_size(request, spark, warehouse, size):
+def test_a_new_row_that_breaks_a_key_rule_stops_the_run(request, spark, warehouse, size):
     sources = sources_of(spark, restaurant_docs=[restaurant(1, "r1", products=["p1"])])
     load_star(warehouse, sources, [layer.RESTAURANTS, layer.PRODUCTS])
     verify_changes(warehouse)
