@@ -10,6 +10,7 @@ from larder.history import orders, restaurants
 from larder.history.couriers import listing_changes
 from larder.history.ranks import RANK_HISTORY, rank_intervals
 from larder.staging.landing import open_sources
+from larder.storage.scratch import scratch_scope
 from larder.storage.warehouse import Warehouse
 
 
@@ -60,6 +61,7 @@ def assign_surrogate_keys(
     return warehouse.read(spec)
 
 
+@scratch_scope()
 def dim_restaurants_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -73,6 +75,7 @@ def dim_restaurants_history(
     return warehouse.read(spec)
 
 
+@scratch_scope()
 def product_price_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -83,6 +86,7 @@ def product_price_history(
     return table.read()
 
 
+@scratch_scope()
 def user_rank_history(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

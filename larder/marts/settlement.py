@@ -91,6 +91,7 @@ def stored_settlement(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SETTLEMENT.table).drop("settlement_month")
 
 
+@scratch_scope()
 def publish_settlement(warehouse: Warehouse, star: Star, after: date | None = None) -> None:
     """Settle all days, or only those ``after`` a date, leaving earlier ones as stored."""
 

@@ -54,7 +54,7 @@ def table_growth(spec: TableSpec, states: Mapping[int, DataFrame]) -> DataFrame:
                 f"count_if(run = {run} AND changed) AS changed_ids",
             ]
         )
-        for run in versions
+        for run in states
     )
     return (
         sightings.selectExpr("run", f"min(id) {so_far} <> max(id) {so_far} AS changed")

@@ -15,9 +15,11 @@ from larder.reports import couriers, customers, estimates, finance, loyalty, pro
 from larder.session import in_parallel
 from larder.staging.landing import open_sources
 from larder.star.views import open_star
+from larder.storage.scratch import scratch_scope
 from larder.storage.warehouse import Warehouse
 
 
+@scratch_scope()
 def join_sales_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
