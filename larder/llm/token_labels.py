@@ -1,7 +1,7 @@
 """Labelled tokens from labels of whole documents.
 
-A cue is a word, or the beginning of one, that is found almost only in toxic documents and too often
-for chance. Its occurrences in toxic documents are tagged toxic, and all other tokens clean.
+A cue is a word, or the beginning of one, that is far more common in toxic documents, and not by
+chance. Its occurrences in toxic documents are tagged toxic, and all other tokens clean.
 """
 
 from collections import defaultdict
@@ -25,13 +25,13 @@ from larder.storage.scratch import materialize
 
 PASSAGE_TOKENS = 12
 
-# At least this share of the documents with a cue are toxic.
-_MIN_PRECISION = 0.8
+# A cue is at least this many times as likely in a toxic document as in a clean one.
+_MIN_LIFT = 10
 # About this many rare stems are tested per document, and one in all may pass by chance.
 _TESTS_PER_DOCUMENT = 8
 # A stem merely goes along with a cue that is in over this share of its documents.
 _MAX_OVERLAP = 0.75
-# A batch of texts gives this many examples of harmless words that begin like a cue.
+# A clean document gives up to this many examples of harmless words that begin like a cue.
 _LOOKALIKES = 3
 
 
@@ -97,7 +97,7 @@ def _holder_sets(toxic_texts: DataFrame, stems: list[int]) -> tuple[dict, dict]:
 
 
 def _find_cues(sample: DataFrame, max_cues: int) -> dict[int, int]:
-    """The cues with their roots: precise stems, tested strongest first against the cues so far.
+    """The cues with their roots: telling stems, tested strongest first against the cues so far.
 
     A toxic document that no cue explains yet weighs most. The documents of a cue that a stem only
     goes along with don't count, which keeps out the ordinary words of a much copied toxic text.
@@ -105,12 +105,12 @@ def _find_cues(sample: DataFrame, max_cues: int) -> dict[int, int]:
     n_toxic, n_clean = sample.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     if not n_toxic or not n_clean:
         return {}
+    min_odds = _MIN_LIFT * n_toxic / n_clean
     candidates = (
         map_batches(sample, _count_stems, "stem bigint, toxic bigint, clean bigint")
         .groupBy("stem")
         .agg(*named(toxic="sum(toxic)", clean="sum(clean)"))
-        .where(f"toxic > 1 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-        .where(f"toxic / {n_toxic} > clean / {n_clean}")
+        .where(f"toxic > 1 AND toxic >= {min_odds}D * clean")
         .orderBy(F.desc("toxic"), "stem")
         .take(max_cues)
     )
@@ -125,12 +125,20 @@ def _find_cues(sample: DataFrame, max_cues: int) -> dict[int, int]:
             own ^= overlap
         counts = ((own & ~explained).bit_count(), (own & explained).bit_count(), clean)
         sizes = (n_toxic - explained.bit_count(), explained.bit_count(), n_clean)
-        if own.bit_count() >= _MIN_PRECISION * sum(counts) and _evidence(counts, sizes) >= needed:
+        if own.bit_count() >= min_odds * clean and _evidence(counts, sizes) >= needed:
             cues[stem] = roots[stem]
             explained |= holders[stem]
     return cues
 
 
+def _few_per_text(tokens: Tokens, eligible: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """Some eligible tokens of each text, with different roots, drawn by the text's lot."""
+    places = np.flatnonzero(eligible)
+    draws = scramble(lots[tokens.texts[places]] ^ tokens.roots[places])
+    places = places[np.unique(draws, return_index=True)[1]]
+    return places[earlier_copies(tokens.texts[places]) < _LOOKALIKES]
+
+
 def _tag_passages(batches: Batches, cues: dict[int, int]) -> Columns:
     """The passages with a cue or a word that resembles one, and one more of each document."""
     for batch in by_size(batches):
@@ -139,11 +147,11 @@ def _tag_passages(batches: Batches, cues: dict[int, int]) -> Columns:
         is_cue = _among(tokens.stems.ravel(), cues).reshape(tokens.stems.shape).any(axis=0)
         in_toxic = batch["toxic"].to_numpy(zero_copy_only=False)[tokens.texts]
         tags = is_cue & in_toxic
-        lookalikes = np.flatnonzero(_among(tokens.roots, cues.values()) & ~in_toxic)
-        lookalikes = lookalikes[earlier_copies(tokens.roots[lookalikes]) < _LOOKALIKES]
+        lots = scramble(batch["doc_id"].to_numpy()).view(np.int64)
+        lookalikes = _few_per_text(tokens, _among(tokens.roots, cues.values()) & ~in_toxic, lots)
         passages = (np.arange(len(tags)) - tokens.firsts[tokens.texts]) // PASSAGE_TOKENS
         per_text = np.maximum(-(-np.diff(tokens.firsts) // PASSAGE_TOKENS), 1)
-        drawn = scramble(batch["doc_id"].to_numpy()).view(np.int64) % per_text
+        drawn = lots % per_text
         edges = np.append(run_starts(tokens.texts, passages), len(tags))
         wanted = np.append(np.flatnonzero(is_cue | (passages == drawn[tokens.texts])), lookalikes)
         chosen = np.unique(np.searchsorted(edges, wanted, "right") - 1)
