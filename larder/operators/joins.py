@@ -65,13 +65,15 @@ def key_filter(
     return apply
 
 
-def without_ids(rows: DataFrame, unwanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose whole-number ``column`` is not in ``unwanted``, which is read twice.
+def without_ids(
+    rows: DataFrame, unwanted: DataFrame, column: str, at_most: int | None = None
+) -> DataFrame:
+    """The rows whose whole-number ``column`` is not in ``unwanted``.
 
-    There are usually few such ids, and then ``rows`` isn't shuffled.
+    There are usually few such ids, and then ``rows`` isn't shuffled. They are counted unless the
+    caller knows that there are ``at_most`` so many.
     """
     ids = unwanted.select(column)
-    few = ids.count() <= MAX_BROADCAST_KEYS
-    if few:
+    if (ids.count() if at_most is None else at_most) <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(ids), column, "left_anti")
     return lookup(rows, ids.distinct(), [column], "left_anti")

@@ -106,10 +106,9 @@ def upsert(
     pairs = side_by_side(table.located(rows), rows, spec.key, "left")
     pairs = pairs.where(f"old._present IS NULL OR {when}")
     if touched is None:
-        return table.apply(_with_ids(table, _changes(spec, pairs, keep)))
-    changes = _changes(spec, pairs, keep, f"{_both_states(touched.spec.supplied)} AS _states")
+        return table.apply(_changes(spec, pairs, keep))
     return table.apply(
-        _with_ids(table, changes),
+        _changes(spec, pairs, keep, f"{_both_states(touched.spec.supplied)} AS _states"),
         announce=lambda found: touched.append(found.selectExpr("inline(_states)").distinct()),
     )
 
@@ -142,8 +141,7 @@ def restate(
     rows = _conformed(spec, rows)
     if not table.has_rows():
         return table.append(_with_ids(table, rows))
-    changes = _changes(spec, side_by_side(scope(table), rows, spec.key), keep)
-    return table.apply(_with_ids(table, changes))
+    return table.apply(_changes(spec, side_by_side(scope(table), rows, spec.key), keep))
 
 
 def matching(condition: str) -> Scope:

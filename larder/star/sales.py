@@ -15,7 +15,7 @@ from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_waiting
 from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES, TOUCHED_DAYS
-from larder.storage.scratch import materialize
+from larder.storage.scratch import measured
 from larder.storage.table import ddl
 from larder.storage.warehouse import Warehouse
 
@@ -43,13 +43,34 @@ def sale_lines(payments: DataFrame) -> DataFrame:
     return lines.withColumnsRenamed({"quantity": "count", "product_cost": "total_sum"})
 
 
-def standing_sales(lines: DataFrame) -> DataFrame:
-    """The last line per order and product, among events in which no line misses a parent.
+@dataclass(frozen=True)
+class ResolvedLines:
+    """Stored payment lines with their ``missing_parent``, and how many have one."""
+
+    rows: DataFrame
+    unresolved_count: int
+
+    @classmethod
+    def store(cls, lines: DataFrame) -> "ResolvedLines":
+        """Compute the lines once."""
+        rows, found = measured(lines, unresolved="count(missing_parent)")
+        return cls(rows, found["unresolved"])
+
+    @property
+    def unresolved(self) -> DataFrame:
+        """The lines that miss a parent."""
+        return self.rows.where("missing_parent IS NOT NULL")
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The lines of the events in which no line misses a parent."""
+        lines = self.rows.drop("missing_parent")
+        return without_ids(lines, self.unresolved, "event_id", self.unresolved_count)
+
 
-    A repeated product replaces the earlier line and isn't added to it.
-    """
-    accepted = without_ids(lines, lines.where("missing_parent IS NOT NULL"), "event_id")
-    return last_per_key(accepted.drop("missing_parent"), ["order_key", "product_id"], _LINE_ORDER)
+def standing_sales(accepted: DataFrame) -> DataFrame:
+    """The last line per order and product. A repeated product replaces the earlier line."""
+    return last_per_key(accepted, ["order_key", "product_id"], _LINE_ORDER)
 
 
 @dataclass(frozen=True)
@@ -57,7 +78,7 @@ class ResolvedPayments:
     """Valid payments after looking up their parents, both as ``events`` and as ``lines``."""
 
     events: DataFrame
-    lines: DataFrame
+    lines: ResolvedLines
 
 
 def resolve_payments(warehouse: Warehouse, payments: DataFrame) -> ResolvedPayments:
@@ -67,23 +88,23 @@ def resolve_payments(warehouse: Warehouse, payments: DataFrame) -> ResolvedPayme
         "* EXCEPT (lines, missing_parent)", "if(order_sk IS NULL, array(NULL), lines) AS lines"
     )
     resolved = resolve(warehouse, sale_lines(events), _PRODUCT, keys=sale_lines(payments))
-    lines = materialize(resolved)
+    lines = ResolvedLines.store(resolved)
     first_missing = f"min(if(order_sk IS NULL, '{_ORDER.role}', missing_parent))"
-    unknown = lines.where("missing_parent IS NOT NULL")
-    blocked = unknown.groupBy("event_id").agg(*named(missing_parent=first_missing))
+    blocked = lines.unresolved.groupBy("event_id").agg(*named(missing_parent=first_missing))
     return ResolvedPayments(lookup(payments, blocked, ["event_id"]), lines)
 
 
-def store_sales(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge resolved lines. One released late never overwrites a line of a later event."""
-    table, sales = warehouse.table(FCT_PRODUCT_SALES), standing_sales(lines)
+def store_sales(warehouse: Warehouse, accepted: DataFrame) -> None:
+    """Merge accepted lines. One released late never overwrites a line of a later event."""
+    table, days = warehouse.table(FCT_PRODUCT_SALES), list(TOUCHED_DAYS.columns)
     if table.has_rows():
-        warehouse.table(TOUCHED_DAYS).append(sales.select(*TOUCHED_DAYS.columns).distinct())
-    upsert(table, sales, when=later(*_LINE_ORDER))
+        warehouse.table(TOUCHED_DAYS).append(accepted.select(*days).distinct())
+    upsert(table, standing_sales(accepted.drop(*days)), when=later(*_LINE_ORDER))
 
 
 def merge_sales(warehouse: Warehouse, payments: DataFrame) -> None:
     """Merge valid payments, which are read more than once, together with those that waited."""
     waiting = warehouse.table(WAITING_PAYMENTS)
     resolved = resolve_payments(warehouse, with_waiting(payments, waiting))
-    hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, resolved.lines))
+    accepted = resolved.lines.accepted
+    hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, accepted))

@@ -90,6 +90,6 @@ def load_payment_prefix(warehouse: Warehouse, outbox: DataFrame) -> DataFrame:
     )
 
     def store(loaded: str) -> None:
-        store_sales(warehouse, resolved.lines.where(loaded))
+        store_sales(warehouse, resolved.lines.accepted.where(loaded))
 
     return _load_until_gap(warehouse, FCT_PRODUCT_SALES, queue, "event_id", store)

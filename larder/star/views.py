@@ -17,9 +17,8 @@ from larder.star.deliveries import checked_deliveries, first_reports
 from larder.star.orders import finished_versions, latest_versions
 from larder.star.products import ENTRY_ORDER, checked_entries, first_offers
 from larder.star.restaurants import first_versions, restaurant_versions
-from larder.star.sales import checked_payments, sale_lines, standing_sales
+from larder.star.sales import ResolvedLines, checked_payments, sale_lines, standing_sales
 from larder.star.users import login_owners, user_versions
-from larder.storage.scratch import materialize
 from larder.storage.warehouse import LoadedWarehouse, Warehouse
 
 IS_CLOSED = f"order_status = '{CLOSED}'"
@@ -176,7 +175,7 @@ class DerivedStar(Star):
         lines = lookup(sale_lines(payments), products, ["product_id"]).selectExpr(
             "* EXCEPT (is_known)", "if(is_known, NULL, 'product') AS missing_parent"
         )
-        return standing_sales(materialize(lines))
+        return standing_sales(ResolvedLines.store(lines).accepted)
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:

@@ -20,6 +20,7 @@ from larder.functions.expressions import named
 from larder.functions.times import month_of
 from larder.operators.joins import key_filter
 from larder.operators.parallelism import estimated_bytes
+from larder.operators.surrogates import fill_ids
 from larder.storage.files import Folder, Pointer
 from larder.storage.scratch import NO_SUCCESS_FILE, measured, scratch_scope
 
@@ -195,7 +196,8 @@ class Table:
         """Store changes that are unique by key. Returns how many there were.
 
         A change names the ``_folder`` of the row that it replaces, null for a new key, and says
-        whether that row is ``_deleted``. ``announce`` is given the changes before they take effect.
+        whether that row is ``_deleted``. New keys get their surrogate ids here. ``announce`` is
+        given the changes before they take effect.
         """
         changes, found = measured(changes, rows="count(*)", folders=f"collect_set({FOLDER})")
         if not found["rows"]:
@@ -204,6 +206,9 @@ class Table:
             announce(changes)
         before, touched = self.state(), set(found["folders"])
         rows = self._stamped(changes.where(f"NOT {DELETED}"), before)
+        if self.spec.surrogate:
+            numbered = fill_ids(rows.where("id IS NULL"), self.spec.key, before.last_id)
+            rows = rows.where("id IS NOT NULL").unionByName(numbered)
         if touched:
             same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.spec.key)
             stored = self._scan(tuple(sorted(touched))).selectExpr(*rows.columns).alias("old")
