@@ -111,7 +111,10 @@ class _Block:
         return len(self._ids)
 
     def rerank(self, probes: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Each query's ``k`` nearest among the entries of the cells that it lists."""
+        """Each query's ``k`` nearest among the entries of the cells that it lists.
+
+        Matrix products give a shortlist, which is scored pair by pair so that ties are exact.
+        """
         queries, query_ids = _matrix(probes), probes["vec_id"].to_numpy()
         norms = np.linalg.norm(queries, axis=1)
         cosines = self._products(queries / norms[:, None], probes["cells"])
@@ -120,8 +123,10 @@ class _Block:
         last = min(self._k, len(self._ids))
         bar = np.partition(cosines, -last, axis=1)[:, [-last]] - _ROUNDING
         query, entry = np.nonzero(cosines > bar)
-        products = (queries[query] * self._vectors[entry]).sum(axis=1)
-        scores = products / (norms[query] * self._norms[entry])
+        parts = len(query) * queries.shape[1] // _NUMBERS_AT_ONCE + 1
+        pairs = zip(np.array_split(query, parts), np.array_split(entry, parts))
+        products = [(queries[rows] * self._vectors[others]).sum(axis=1) for rows, others in pairs]
+        scores = np.concatenate(products) / (norms[query] * self._norms[entry])
         best = np.lexsort((self._ids[entry], -scores, query))[earlier_copies(query) < self._k]
         return {
             "query_id": query_ids[query[best]],

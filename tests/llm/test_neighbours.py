@@ -42,3 +42,9 @@ def test_recall_holds_for_queries_beyond_the_sample_and_a_crowded_cell(spark, as
 def test_fewer_candidates_than_asked_for_are_all_returned(spark, others, wanted):
     embeddings = frame(spark, SCHEMA, [(0, [2.0]), *others])
     assert_rows(nearest_neighbours(embeddings, "vec_id = 0", 5), wanted)
+
+
+def test_many_different_vectors_that_tie_are_ranked_by_id(spark):
+    sideways = [(vec_id, [0.0, float(vec_id)]) for vec_id in range(1, 400)]
+    found = nearest_neighbours(frame(spark, SCHEMA, [(0, [1.0, 0.0]), *sideways]), "vec_id = 0", 2)
+    assert_rows(found, [(0, 1, 1, 0.0), (0, 2, 2, 0.0)])
