@@ -6,6 +6,7 @@ So a read is a plain scan, and a failed write leaves the table as it was. Nothin
 removed, and there is one writer at a time.
 """
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -128,9 +129,10 @@ class Table:
         """Record the declaration if the table is new; fail if it was created with another."""
         if self._created:
             return
+        declared = json.loads(json.dumps(asdict(self.spec)))
         if not self.exists():
-            self._root.create_json(self._declaration, asdict(self.spec))
-        elif TableSpec.from_json(self._root.read_json(self._declaration)) != self.spec:
+            self._root.create_json(self._declaration, declared)
+        elif self._root.read_json(self._declaration) != declared:
             raise ValueError(f"{self.spec.name} was created with another declaration")
         self._created = True
 
