@@ -213,14 +213,18 @@ def _seeds_by_document(texts: DataFrame, shape: _Shape, part_size: int) -> DataF
 
 def _matches_by_document(matches: DataFrame) -> DataFrame:
     """Keep every match, and of equal claims only the earliest, which leaves one per task."""
-    contest = named(rivals="claim", alone="if(claim IS NULL, struct(doc_id, first), NULL)")
-    standing = matches.groupBy(*contest).agg(*named(won="min(struct(doc_id, first, windows))"))
-    listed = named(matches="collect_list(struct(first, windows))")
-    return standing.select("won.*").groupBy("doc_id").agg(*listed)
+    unrivalled = named(flagged="if(claim IS NULL, struct(doc_id, first, windows), NULL)")
+    earliest = named(won="min(struct(doc_id, first, windows)) FILTER (WHERE claim IS NOT NULL)")
+    standing = matches.groupBy("claim", *unrivalled).agg(*earliest)
+    return (
+        standing.selectExpr("inline(array(coalesce(flagged, won)))")
+        .groupBy("doc_id")
+        .agg(*named(matches="collect_list(struct(first, windows))"))
+    )
 
 
 def remove_repeats(
-    documents: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = 8, part_size: int = 1024
+    documents: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = 6, part_size: int = 1024
 ) -> DataFrame:
     """Cut out every passage of ``min_words`` or more words that also starts earlier in the corpus.
 
