@@ -14,7 +14,7 @@ from larder.llm.sharding import assign_shards
 from larder.llm.substring_dedup import MIN_WORDS, remove_repeats
 from larder.llm.token_files import TokenStore
 from larder.llm.tokenization import vocabulary_file
-from larder.storage.scratch import session_folder
+from larder.storage.scratch import materialize, session_folder
 
 STORAGE_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -124,10 +124,14 @@ def group_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, source_dir: str, shards: int = 40) -> DataFrame:
     """Deal all documents into shards whose counts are at most one apart, equal texts adjacent."""
-    texts = texts_of(read_table(spark, source_dir))
-    measures = texts.selectExpr(
-        "doc_id", "octet_length(text) + 16L AS size", "crc32(binary(text)) AS text_crc32"
+    measures = materialize(
+        texts_of(read_table(spark, source_dir)).selectExpr(
+            "doc_id",
+            "octet_length(text) + 16L AS size",
+            "crc32(binary(text)) AS text_crc32",
+            "xxhash64(text) AS text_hash",
+        )
     )
-    return measures.join(assign_shards(texts, shards, key="text"), "doc_id").selectExpr(
-        *measures.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return measures.join(assign_shards(measures, shards, key="text_hash"), "doc_id").selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
