@@ -49,7 +49,8 @@ def test_tempering_damps_a_hot_source_and_pools_tiny_ones(spark):
     weights = tempered_weights(documents, resolution=60)
     assert weights == {"hot": 40, "usual": 18, OTHER_SOURCES: 2}
     mix = interleave(documents, weights).where("selected")
-    assert dict(mix.groupBy("source").count().collect()) == {**sizes, "hot": 400}
+    # Ten whole periods, and two more slots before an exhausted source is due.
+    assert dict(mix.groupBy("source").count().collect()) == {**sizes, "hot": 402}
 
 
 def walk_ring(keys, nodes, capacities):
