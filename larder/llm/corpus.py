@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.joins import without_ids
+from larder.operators.joins import MAX_BROADCAST_KEYS, without_ids
 from larder.operators.parallelism import spread
-from larder.storage.scratch import materialize
+from larder.storage.scratch import materialize, measured
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
@@ -22,13 +22,26 @@ def read_table(spark: SparkSession, source_dir: str, name: str = "documents") ->
 def one_per_id(rows: DataFrame, key: str = "doc_id", order: Sequence[str] = ()) -> DataFrame:
     """One row per non-null ``key``: the greatest by ``order``, by default by all columns.
 
-    Only the key column is shuffled unless some key does repeat.
+    Beside the key column, only the rows of repeated keys are shuffled, unless these keys are
+    counted and found too many to broadcast.
     """
+
+    def greatest(rivals: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct("*"), F.struct(*(order or ["*"])))
+        return rivals.groupBy(key).agg(row.alias("row")).select("row.*")
+
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    if repeated.isEmpty():
         return rows
-    greatest = F.max_by(F.struct("*"), F.struct(*(order or ["*"])))
-    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
+    repeated, found = measured(repeated, keys="count(*)")
+    if found["keys"] > MAX_BROADCAST_KEYS:
+        return greatest(rows)
+    single, shared = (
+        rows.join(F.broadcast(repeated), rows[key] == repeated[key], how)
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(greatest(shared))
 
 
 def texts_of(documents: DataFrame, *more: str) -> DataFrame:
