@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 from math import ceil, isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -166,6 +167,13 @@ def _rerank_blocks(batches: Batches, k: int) -> Columns:
                     yield held[number].rerank(probes[start : start + step])
 
 
+class Calibration(NamedTuple):
+    """How many cells a query walks, and the share of its true neighbours that these hold."""
+
+    depth: int
+    recall: float
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Vectors filed by cell, and the number of them in each cell. Make one with ``build``."""
@@ -233,21 +241,35 @@ class VectorIndex:
         found = map_batches(ordered, _rerank_blocks, schema, k)
         return found.selectExpr("query_id", rank, "vec_id", "score", "cell").where(f"rank <= {k}")
 
-    def depth_for(self, queries: DataFrame, k: int, recall: float, sample_rows: int = 256) -> int:
-        """The fewest cells that hold ``recall`` of the true neighbours of sampled queries."""
-        sample = materialize(bounded_sample(queries, ["vec_id"], sample_rows))
+    def _true_depths(self, sample: DataFrame, k: int) -> list[np.ndarray]:
+        """Per sampled query, how far it must walk to each neighbour of an exhaustive search."""
         truth = self.search(sample, k).groupBy(F.col("query_id").alias("vec_id"))
         true_cells = truth.agg(F.collect_list("cell").alias("cells"))
         needed = []
-        for query in true_cells.join(sample, "vec_id").collect():
+        for query in sorted(true_cells.join(sample, "vec_id").collect()):
             depths = np.argsort(np.fromiter(self.codebooks.traverse(np.array(query.vector)), int))
-            needed.extend(depths[query.cells] + 1)
+            needed.append(depths[query.cells] + 1)
+        return needed
+
+    def calibrate(
+        self, queries: DataFrame, k: int, recall: float, sample_rows: int = 256
+    ) -> Calibration:
+        """The fewest cells that hold ``recall`` of the true neighbours of ``sample_rows`` queries.
+
+        The recall at that depth is measured on as many other queries. If the queries are too few
+        for that, it is measured on all of them, and so is no estimate.
+        """
+        sample = materialize(bounded_sample(queries, ["vec_id"], 2 * sample_rows))
+        tuning = testing = needed = self._true_depths(sample, k)
         if not needed:
-            return self.codebooks.cells
-        depth = int(sorted(needed)[ceil(recall * len(needed)) - 1])
-        reached = np.mean(np.array(needed) <= depth)
+            return Calibration(self.codebooks.cells, 1.0)
+        if len(needed) == 2 * sample_rows:
+            tuning, testing = needed[::2], needed[1::2]
+        depths = np.sort(np.concatenate(tuning))
+        depth = int(depths[ceil(recall * len(depths)) - 1])
+        reached = float(np.mean(np.concatenate(testing) <= depth))
         log.info("recall %.3f within %d of %d cells", reached, depth, self.codebooks.cells)
-        return depth
+        return Calibration(depth, reached)
 
 
 def nearest_neighbours(
@@ -255,10 +277,13 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index all embeddings, and search them for those that meet the SQL condition ``is_query``.
 
+    Every row also has the ``measured_recall`` of the whole search, from ``VectorIndex.calibrate``.
     ``usable_vectors`` and ``VectorIndex.search`` say what becomes of odd rows and ties.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     index = VectorIndex.build(usable_vectors(embeddings))
     queries = index.entries.where(is_query)
-    return index.search(queries, k, index.depth_for(queries, k, recall)).drop("cell")
+    calibration = index.calibrate(queries, k, recall)
+    found = index.search(queries, k, calibration.depth).drop("cell")
+    return found.withColumn("measured_recall", F.lit(calibration.recall))

@@ -26,7 +26,7 @@ def test_recall_holds_for_queries_beyond_the_sample_and_a_crowded_cell(spark, as
     embeddings = frame(spark, SCHEMA, list(enumerate(vectors.tolist())))
     index = VectorIndex.build(usable_vectors(embeddings), sample_rows=500, block_rows=200)
     queries = index.entries.where("vec_id % 10 = 0")
-    depth = index.depth_for(queries, 5, 0.97, sample_rows=100)
+    depth, estimate = index.calibrate(queries, 5, 0.97, sample_rows=100)
     assert index.sizes.sum() == len(vectors) and depth < index.codebooks.cells / 2
 
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -35,10 +35,11 @@ def test_recall_holds_for_queries_beyond_the_sample_and_a_crowded_cell(spark, as
     truth = {(10 * query, other) for query, others in enumerate(nearest) for other in others}
     found = set(index.search(queries, 5, depth).select("query_id", "vec_id").collect())
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
+    assert estimate == pytest.approx(len(found & truth) / len(truth), abs=0.03)
     assert_rows(index.search(queries, 5).select("query_id", "vec_id"), truth)
 
 
-@pytest.mark.parametrize("others, wanted", [([], []), ([(1, [-3.0])], [(0, 1, 1, -1.0)])])
+@pytest.mark.parametrize("others, wanted", [([], []), ([(1, [-3.0])], [(0, 1, 1, -1.0, 1.0)])])
 def test_fewer_candidates_than_asked_for_are_all_returned(spark, others, wanted):
     embeddings = frame(spark, SCHEMA, [(0, [2.0]), *others])
     assert_rows(nearest_neighbours(embeddings, "vec_id = 0", 5), wanted)
@@ -47,4 +48,4 @@ def test_fewer_candidates_than_asked_for_are_all_returned(spark, others, wanted)
 def test_many_different_vectors_that_tie_are_ranked_by_id(spark):
     sideways = [(vec_id, [0.0, float(vec_id)]) for vec_id in range(1, 400)]
     found = nearest_neighbours(frame(spark, SCHEMA, [(0, [1.0, 0.0]), *sideways]), "vec_id = 0", 2)
-    assert_rows(found, [(0, 1, 1, 0.0), (0, 2, 2, 0.0)])
+    assert_rows(found, [(0, 1, 1, 0.0, 1.0), (0, 2, 2, 0.0, 1.0)])
