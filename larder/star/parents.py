@@ -1,13 +1,14 @@
 """Resolving parents to surrogate ids, and holding back rows whose parent hasn't arrived."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from larder.functions.expressions import first_match
-from larder.operators.joins import lookup
-from larder.operators.merge import restate
+from larder.operators.joins import lookup, union_all
+from larder.operators.merge import restate, within
 from larder.session import in_parallel
 from larder.storage.scratch import materialize
 from larder.storage.table import Table, TableSpec
@@ -24,6 +25,7 @@ class Parent:
         column: The column of the rows that holds that key.
         id_column: The column of ``table`` that holds the parent's id.
         carried: Further columns of ``table`` to add.
+        listed_in: The array of keys in a waiting row that has several such parents.
     """
 
     role: str
@@ -31,6 +33,18 @@ class Parent:
     column: str
     id_column: str = "id"
     carried: tuple[str, ...] = ()
+    listed_in: str | None = None
+
+    @property
+    def awaited(self) -> str:
+        """The keys, as text, that a row waiting for this parent may be missing."""
+        return f"CAST({self.listed_in or f'array({self.column})'} AS array<string>)"
+
+    def arrivals(self, warehouse: Warehouse, seen: Mapping[str, int]) -> DataFrame:
+        """The keys, as text, that were stored after the ``seen`` versions."""
+        (key,) = self.table.key
+        changed = warehouse.table(self.table).changed_since(seen.get(self.table.name, 0))
+        return changed.selectExpr(f"'{self.role}' AS missing_parent", f"string({key}) AS awaited")
 
 
 def resolve(
@@ -58,14 +72,36 @@ def waiting_room(target: TableSpec, columns: Mapping[str, str], *key: str) -> Ta
     return TableSpec(f"{target.name}_waiting", {**columns, "missing_parent": "string"}, key)
 
 
-def with_waiting(candidates: DataFrame, waiting: Table) -> DataFrame:
-    """New candidates together with those that earlier runs held back."""
-    held = waiting.read().drop("missing_parent")
-    return candidates.selectExpr(*held.columns).unionByName(held)
+def _woken(
+    warehouse: Warehouse, waiting: Table, parents: Sequence[Parent], seen: Mapping[str, int]
+) -> DataFrame:
+    by_role = " ".join(f"WHEN '{parent.role}' THEN {parent.awaited}" for parent in parents)
+    held = waiting.read().selectExpr("*", f"explode(CASE missing_parent {by_role} END) AS awaited")
+    arrivals = union_all(parent.arrivals(warehouse, seen) for parent in parents)
+    woken = lookup(held, arrivals, arrivals.columns, "left_semi").drop(*arrivals.columns)
+    return woken.dropDuplicates(list(waiting.spec.key))
+
+
+@contextmanager
+def with_woken(
+    warehouse: Warehouse, candidates: DataFrame, waiting: Table, parents: Sequence[Parent]
+) -> Iterator[DataFrame]:
+    """Gives new candidates together with the waiting rows whose missing parent has arrived.
+
+    An arrival counts as seen only when the block ends, so a stop inside wakes the same rows again.
+    """
+    seen = warehouse.cursors.get(waiting.spec.name)
+    versions = warehouse.versions(*(parent.table for parent in parents))
+    columns = [name for name in waiting.spec.columns if name != "missing_parent"]
+    rows = candidates.selectExpr(*columns)
+    if waiting.has_rows() and seen != versions:
+        rows = rows.unionByName(materialize(_woken(warehouse, waiting, parents, seen)))
+    yield rows
+    warehouse.cursors.save(waiting.spec.name, **versions)
 
 
 def hold_back(waiting: Table, resolved: DataFrame, once: Callable[[], None]) -> None:
-    """Leave in the waiting room just the rows that still miss a parent.
+    """Of the ``resolved`` rows, leave in the waiting room just those that still miss a parent.
 
     The others leave only ``once`` they are stored, so a stop in between loses none. Rows that
     go on waiting are left where they are.
@@ -73,7 +109,7 @@ def hold_back(waiting: Table, resolved: DataFrame, once: Callable[[], None]) ->
     held = resolved.where("missing_parent IS NOT NULL").dropDuplicates(list(waiting.spec.key))
     if waiting.has_rows():
         once()
-        restate(waiting, held)
+        restate(waiting, held, within(resolved.select(*waiting.spec.key).distinct()))
     else:
         in_parallel(waiting.spark, once, lambda: waiting.append(held))
 
@@ -87,6 +123,7 @@ def admit(
 ) -> None:
     """Store the new and waiting rows whose parents are known, and hold the rest for a later run."""
     waiting = warehouse.table(room)
-    resolved = materialize(resolve(warehouse, with_waiting(candidates, waiting), *parents))
-    ready = resolved.where("missing_parent IS NULL").drop("missing_parent")
-    hold_back(waiting, resolved, once=lambda: store(warehouse, ready))
+    with with_woken(warehouse, candidates, waiting, parents) as rows:
+        resolved = materialize(resolve(warehouse, rows, *parents))
+        ready = resolved.where("missing_parent IS NULL").drop("missing_parent")
+        hold_back(waiting, resolved, once=lambda: store(warehouse, ready))

@@ -13,7 +13,7 @@ from larder.functions.expressions import named
 from larder.operators.joins import lookup, without_ids
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
-from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_waiting
+from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_woken
 from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES, TOUCHED_DAYS
 from larder.storage.scratch import measured
 from larder.storage.table import ddl
@@ -21,7 +21,7 @@ from larder.storage.warehouse import Warehouse
 
 _LINE_ORDER = ("event_id", "position")
 _ORDER = Parent("order", DIM_ORDERS, "order_key", carried=("booked_month", *TOUCHED_DAYS.columns))
-_PRODUCT = Parent("product", DIM_PRODUCTS, "product_id")
+_PRODUCT = Parent("product", DIM_PRODUCTS, "product_id", listed_in="lines.product_id")
 
 WAITING_PAYMENTS = waiting_room(
     FCT_PRODUCT_SALES,
@@ -105,6 +105,7 @@ def store_sales(warehouse: Warehouse, accepted: DataFrame) -> None:
 def merge_sales(warehouse: Warehouse, payments: DataFrame) -> None:
     """Merge valid payments, which are read more than once, together with those that waited."""
     waiting = warehouse.table(WAITING_PAYMENTS)
-    resolved = resolve_payments(warehouse, with_waiting(payments, waiting))
-    accepted = resolved.lines.accepted
-    hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, accepted))
+    with with_woken(warehouse, payments, waiting, (_ORDER, _PRODUCT)) as events:
+        resolved = resolve_payments(warehouse, events)
+        accepted = resolved.lines.accepted
+        hold_back(waiting, resolved.events, once=lambda: store_sales(warehouse, accepted))

@@ -7,6 +7,8 @@ from larder.plans.upkeep import set_aside
 from larder.star import layer, tables
 from larder.star.integrity import verify_changes
 from larder.star.layer import load_star
+from larder.star.orders import ORDER_PARENTS, WAITING_ORDERS
+from larder.star.parents import with_woken
 from larder.star.strict import blocker_of, cursor_of, load_order_prefix, load_payment_prefix
 from larder.storage.cursors import LAST_ID
 from tests.made_up import courier, delivery, event, line, order, payment, restaurant, user
@@ -65,6 +67,28 @@ def test_rows_wait_for_their_parents_and_then_take_their_rightful_place(spark, w
         assert before <= bag(warehouse.read(spec), "id", *spec.key)
 
 
+def test_only_rows_whose_parent_arrived_are_woken_and_again_after_a_stop(
+    spark, warehouse, as_if_large
+):
+    rows = {
+        "restaurant_docs": [restaurant(1, "r1")],
+        "order_docs": [order(1, "o1", NOON), order(2, "o2", NOON, user_id="u2")],
+    }
+    load_star(warehouse, sources_of(spark, **rows), [*layer.ORDERS.after, layer.ORDERS])
+    later = sources_of(spark, **rows, user_docs=[user(1, "u2")])
+    load_star(warehouse, later, [layer.USERS])
+
+    waiting = warehouse.table(WAITING_ORDERS)
+    waking = with_woken(warehouse, waiting.read().limit(0), waiting, ORDER_PARENTS)
+    with pytest.raises(OSError, match="stopped"), waking as woken:
+        assert_rows(woken.select("order_key"), [("o2",)])
+        raise OSError("stopped")
+
+    load_star(warehouse, later, [layer.ORDERS])
+    assert_rows(warehouse.read(tables.DIM_ORDERS).select("order_key"), [("o2",)])
+    assert_rows(waiting.read().select("order_key", "missing_parent"), [("o1", "user")])
+
+
 def test_strict_loads_stop_at_a_gap_and_resume_there(spark, warehouse):
     rows = {
         "user_docs": [user(1, "u1")],
