@@ -165,7 +165,9 @@ class DerivedStar(Star):
     def deliveries(self) -> DataFrame:
         records = checked_deliveries(self._read("delivery_records")).where("problem IS NULL")
         narrow = records.drop("address", "sent", "problem")
-        return first_reports(self._known(narrow, self.couriers(), "courier_id"))
+        # Asking for the name keeps it in the plan, so a later join for names reuses this decoding.
+        couriers = self.couriers().where("courier_name IS NOT NULL")
+        return first_reports(lookup(narrow, couriers, ["courier_id"], "left_semi"))
 
     def _sales(self) -> DataFrame:
         offers = self._menu_entries().select("restaurant_id", "product_id").distinct()

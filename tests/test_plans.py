@@ -6,6 +6,7 @@ import pytest
 
 from larder.cli import all_jobs
 from larder.decoding.payments import payment_lines, valid_payments
+from larder.marts.ledger import monthly_ledger_rows
 from larder.operators import batching
 from larder.operators.joins import lookup
 from larder.sources.catalog import Sources
@@ -47,6 +48,12 @@ def test_payments_are_decoded_once_in_the_jvm_without_a_shuffle(spark, small_dir
     assert "EqualTo(event_type,bonus_transaction)" in plan
 
 
+def test_a_ledger_decodes_the_couriers_once(spark, small_dir):
+    star = open_star(spark, small_dir)
+    ledger, couriers = map(executed_plan, (monthly_ledger_rows(star), star.couriers()))
+    assert ledger.count("from_json(") == couriers.count("from_json(") > 0
+
+
 def test_orders_are_resolved_without_reading_menus(spark, small_dir):
     assert "menu" not in executed_plan(open_star(spark, small_dir).orders())
 
