@@ -20,6 +20,8 @@ SETTINGS = {
     # Incremental runs repeat a few hundred plans; keep their generated code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan to its listeners after every adaptive step, even without a UI.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _MAX_STEPS_AT_ONCE = 16
