@@ -60,6 +60,12 @@ class Codebooks:
         first, second = self._to_centroids(vectors)
         return first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)
 
+    def distances(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The summed distance by which ``traverse`` orders, from each vector to each cell."""
+        first, second = self._to_centroids(vectors)
+        rows, columns = np.divmod(cells, len(self.second))
+        return first[:, rows] + second[:, columns]
+
     def traverse(self, vector: np.ndarray) -> Iterator[int]:
         """All cells by rising summed distance from a vector: the multi-sequence algorithm."""
         first, second = (distances[0] for distances in self._to_centroids(vector[None]))

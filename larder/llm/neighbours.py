@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by cosine, from an inverted multi-index.
 
 Every vector is filed under its cell. Cells are laid end to end and cut into blocks of even size, so
-a crowded cell spans several. A query walks its nearest cells and is sent to their blocks, where the
-entries of those cells are reranked by their exact cosine. How many cells to walk is measured
-against an exhaustive search for a sample of the queries.
+a crowded cell spans several. A query walks its nearest cells and is sent to their blocks with the
+radius that it reached. There the entries of the cells within it are reranked by their exact cosine.
+How many cells to walk is measured against an exhaustive search for a sample of the queries.
 """
 
 import logging
@@ -36,23 +36,29 @@ _ENTRIES_PER_CELL = 32
 _MIN_BLOCK_ROWS = 1024
 # A task holds this many numbers of a block's vectors, and as many cosines at a time.
 _NUMBERS_AT_ONCE = 1 << 22
-# A matrix product may round equal cosines this far apart.
+# A matrix product may round equal cosines or distances this far apart.
 _ROUNDING = 1e-12
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``vector``, unless that is null, zero, or has a null or non-finite part.
 
-    Rows without a ``vec_id`` are left out, and rows that share one count once.
+    Rows without a ``vec_id`` are left out, and rows that share one count once. Floats are stored
+    and shuffled as they are, and widened to doubles only inside a task.
     """
     rows = one_per_id(embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding"), "vec_id")
     squares = "aggregate(embedding, 0D, (total, x) -> total + double(x) * x)"
     usable = rows.where(f"nullif({squares}, 0) < double('inf')")
-    return usable.selectExpr("vec_id", "CAST(embedding AS array<double>) AS vector")
+    part = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    return usable.selectExpr("vec_id", f"CAST(embedding AS array<{part}>) AS vector")
+
+
+def _fields(vectors: DataFrame) -> str:
+    return f"vec_id bigint, vector {dict(vectors.dtypes)['vector']}"
 
 
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
+    return np.asarray(pc.list_flatten(rows["vector"]), np.float64).reshape(len(rows), -1)
 
 
 def _file_vectors(batches: Batches, codebooks: Codebooks) -> Columns:
@@ -68,28 +74,28 @@ def _nearest_cells(walk: Iterator[int], sizes: np.ndarray, depth: int, k: int) -
     while entries <= k and (cell := next(walk, None)) is not None:
         cells.append(cell)
         entries += sizes[cell]
-    return np.sort(np.array(cells, np.int32))
+    return np.array(cells)
 
 
 def _probe(
     batches: Batches, codebooks: Codebooks, sizes: np.ndarray, block_rows: int, depth: int, k: int
 ) -> Columns:
-    """One row per query and block, with the block's cells among the query's ``depth`` nearest."""
+    """One row per query and block that holds one of its ``depth`` nearest cells."""
     offsets = offsets_of(sizes)
     first_blocks = offsets[:-1] // block_rows
     spans = np.where(sizes > 0, (offsets[1:] - 1) // block_rows - first_blocks + 1, 0)
+    cells = np.arange(codebooks.cells)
     for batch in batches:
         for row, vector in enumerate(_matrix(batch)):
-            cells = _nearest_cells(codebooks.traverse(vector), sizes, depth, k)
-            blocks = ranges(first_blocks[cells], spans[cells])
-            starts = run_starts(blocks)
-            query = batch.take(np.full(len(starts), row))
-            listed = np.append(starts, len(blocks)), np.repeat(cells, spans[cells])
+            if depth < codebooks.cells:
+                cells = _nearest_cells(codebooks.traverse(vector), sizes, depth, k)
+            blocks = np.unique(ranges(first_blocks[cells], spans[cells]))
+            query = batch.take(np.full(len(blocks), row))
             yield {
-                "block": blocks[starts],
+                "block": blocks,
                 "vec_id": query["vec_id"],
                 "vector": query["vector"],
-                "cells": pa.ListArray.from_arrays(*listed),
+                "radius": np.full(len(blocks), codebooks.distances(vector[None], cells).max()),
             }
 
 
@@ -99,12 +105,13 @@ class _Block:
     Of identical vectors only the first ``k + 1`` can be among anyone's ``k`` nearest.
     """
 
-    def __init__(self, entries: pa.RecordBatch, k: int):
+    def __init__(self, entries: pa.RecordBatch, codebooks: Codebooks, k: int):
         vectors = _matrix(entries)
         whole = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
         needed = earlier_copies(np.unique(whole, return_inverse=True)[1]) <= k
-        self._k = k
+        self._codebooks, self._k = codebooks, k
         self._ids, self._cells = (entries[name].to_numpy()[needed] for name in ("vec_id", "cell"))
+        self._edges = np.append(run_starts(self._cells), len(self._cells))
         self._vectors = vectors[needed]
         self._norms = np.linalg.norm(self._vectors, axis=1)
 
@@ -112,13 +119,13 @@ class _Block:
         return len(self._ids)
 
     def rerank(self, probes: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Each query's ``k`` nearest among the entries of the cells that it lists.
+        """Each query's ``k`` nearest among the entries of the cells within its ``radius``.
 
         Matrix products give a shortlist, which is scored pair by pair so that ties are exact.
         """
         queries, query_ids = _matrix(probes), probes["vec_id"].to_numpy()
         norms = np.linalg.norm(queries, axis=1)
-        cosines = self._products(queries / norms[:, None], probes["cells"])
+        cosines = self._products(queries / norms[:, None], probes["radius"].to_numpy())
         cosines /= self._norms
         cosines[query_ids[:, None] == self._ids] = -np.inf
         last = min(self._k, len(self._ids))
@@ -136,13 +143,12 @@ class _Block:
             "cell": self._cells[entry[best]],
         }
 
-    def _products(self, queries: np.ndarray, listed: pa.ListArray) -> np.ndarray:
-        cells, askers = listed.flatten().to_numpy(), listed.value_parent_indices().to_numpy()
-        order = np.argsort(cells, kind="stable")
+    def _products(self, queries: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        distances = self._codebooks.distances(queries, self._cells[self._edges[:-1]])
+        walked = distances.T <= radii + _ROUNDING
         products = np.full((len(queries), len(self._ids)), -np.inf)
-        for start, end in pairwise([*run_starts(cells[order]), len(order)]):
-            cell, rows = cells[order[start]], askers[order[start:end]]
-            entries = slice(*np.searchsorted(self._cells, [cell, cell + 1]))
+        for cell in np.flatnonzero(walked.any(axis=1)):
+            rows, entries = walked[cell], slice(*self._edges[cell : cell + 2])
             products[rows, entries] = queries[rows] @ self._vectors[entries].T
         return products
 
@@ -154,12 +160,12 @@ def _runs(batches: Batches) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]
             yield (blocks[start], is_probe[start]), batch[start:end]
 
 
-def _rerank_blocks(batches: Batches, k: int) -> Columns:
+def _rerank_blocks(batches: Batches, codebooks: Codebooks, k: int) -> Columns:
     """Hold one block's entries, while the queries that follow them stream past."""
     held: dict[int, _Block] = {}
     for (number, is_probe), run in groupby(_runs(batches), key=lambda part: part[0]):
         if not is_probe:
-            held = {number: _Block(pa.concat_batches([rows for _, rows in run]), k)}
+            held = {number: _Block(pa.concat_batches([rows for _, rows in run]), codebooks, k)}
         elif number in held:
             step = _NUMBERS_AT_ONCE // len(held[number]) + 1
             for _, probes in run:
@@ -201,7 +207,7 @@ class VectorIndex:
         sample = bounded_sample(vectors, ["vec_id"], sample_rows).toArrow()
         centroids = min(isqrt(total // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
         codebooks = Codebooks.fit(_matrix(sample) if total else np.ones((1, 1)), centroids)
-        schema = "vec_id bigint, vector array<double>, cell int"
+        schema = f"{_fields(vectors)}, cell int"
         entries = materialize(map_batches(vectors, _file_vectors, schema, codebooks))
         counted = entries.groupBy("cell").count().toArrow()
         sizes = np.zeros(codebooks.cells, np.int64)
@@ -227,7 +233,7 @@ class VectorIndex:
         id, and an empty index or no queries give no rows.
         """
         asking = queries.where(F.size("vector") == self.dimension).select("vec_id", "vector")
-        schema = "block bigint, vec_id bigint, vector array<double>, cells array<int>"
+        schema = f"block bigint, {_fields(asking)}, radius double"
         walk = (self.codebooks, self.sizes, self.block_rows, depth or self.codebooks.cells, k)
         together = union_all([self._blocks(), map_batches(asking, _probe, schema, *walk)])
         blocks = int(self.sizes.sum()) // self.block_rows + 1
@@ -238,17 +244,17 @@ class VectorIndex:
         )
         schema = "query_id bigint, vec_id bigint, score double, cell int"
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-        found = map_batches(ordered, _rerank_blocks, schema, k)
+        found = map_batches(ordered, _rerank_blocks, schema, self.codebooks, k)
         return found.selectExpr("query_id", rank, "vec_id", "score", "cell").where(f"rank <= {k}")
 
     def _true_depths(self, sample: DataFrame, k: int) -> list[np.ndarray]:
         """Per sampled query, how far it must walk to each neighbour of an exhaustive search."""
         truth = self.search(sample, k).groupBy(F.col("query_id").alias("vec_id"))
         true_cells = truth.agg(F.collect_list("cell").alias("cells"))
-        needed = []
+        needed, every_cell = [], np.arange(self.codebooks.cells)
         for query in sorted(true_cells.join(sample, "vec_id").collect()):
-            depths = np.argsort(np.fromiter(self.codebooks.traverse(np.array(query.vector)), int))
-            needed.append(depths[query.cells] + 1)
+            (distances,) = self.codebooks.distances(np.array([query.vector]), every_cell)
+            needed.append((distances <= distances[query.cells, None]).sum(axis=1))
         return needed
 
     def calibrate(

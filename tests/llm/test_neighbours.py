@@ -19,6 +19,22 @@ def test_the_heap_lists_every_cell_once_by_rising_distance():
     assert books.cell_of(vectors[:1]) == distances.argmin()
 
 
+def test_a_search_reranks_exactly_the_cells_walked_and_keeps_floats_narrow(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32).astype(float)
+    embeddings = frame(spark, SCHEMA.replace("double", "float"), list(enumerate(vectors.tolist())))
+    index = VectorIndex.build(usable_vectors(embeddings), block_rows=100)
+    assert dict(index.entries.dtypes)["vector"] == "array<float>"
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cells, wanted = index.codebooks.cell_of(vectors), []
+    for query in range(40):
+        walked = np.isin(cells, list(index.codebooks.traverse(vectors[query]))[:2])
+        others = [n for n in np.argsort(-units @ units[query]).tolist() if walked[n] and n != query]
+        wanted += [(query, other) for other in others[:5]]
+    found = index.search(index.entries.where("vec_id < 40"), 5, depth=2)
+    assert_rows(found.select("query_id", "vec_id"), wanted)
+
+
 def test_recall_holds_for_queries_beyond_the_sample_and_a_crowded_cell(spark, as_if_large):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(3000, 16))
