@@ -9,11 +9,12 @@ worked out from the weights alone, and a document's slot follows from its rank w
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm import pfair
 from larder.llm.corpus import one_per_id
 from larder.operators.joins import union_all
 from larder.operators.ordered import in_order, running_count
@@ -22,77 +23,57 @@ from larder.storage.scratch import materialize
 # The weight under this key is shared by all sources without one of their own, null included.
 OTHER_SOURCES = None
 
-# One period is worked out in one task and broadcast, so the weights' sum is limited.
-MAX_PERIOD = 1 << 14
+# A lane is whatever has a weight. Its name is never null, and the shared one sorts last.
+_SHARED_LANE = "'shared'"
+_LANE = f"coalesce(concat('own ', source), {_SHARED_LANE})"
 
 
 def _sources_of(documents: DataFrame) -> DataFrame:
     return one_per_id(documents.selectExpr("bigint(doc_id) AS doc_id", "string(source) AS source"))
 
 
-def _small_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:
-    listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+def _weight_table(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
+    if any(weight < 0 or weight % 1 for weight in weights.values()):
+        raise ValueError("weights are whole numbers from 0")
+    rows = [{"source": source, "weight": int(weight)} for source, weight in weights.items()]
+    listed = F.from_json(F.lit(json.dumps(rows)), "array<struct<source string, weight bigint>>")
     return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
-def tempered_weights(
-    documents: DataFrame, exponent: float = 0.5, resolution: int = 4096
-) -> dict[str | None, int]:
-    """Weights that damp the sources larger than the mean, and need no document twice.
+def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """A ``weight`` per ``source`` that damps those above the mean, and needs no document twice.
 
-    A source of ``k`` times the mean size counts as ``k ** exponent`` times. The weights add up to
-    at most ``resolution``; sources too small for a weight of 1 share that of ``OTHER_SOURCES``.
+    A source of ``k`` times the mean size counts as ``k ** exponent`` times. A weight is the number
+    of documents that the source is to give, so every source, null included, has at least 1.
     """
     sizes = materialize(_sources_of(documents).groupBy("source").count())
     mean = sizes.selectExpr("coalesce(avg(count), 1)").first()[0]
     quota = f"least(count, ceil({mean}D * pow(count / {mean}D, {exponent}D)))"
-    quotas = sizes.selectExpr("source", f"{quota} AS quota")
-    unit = quotas.selectExpr(f"coalesce(ceil(sum(quota) / {resolution}), 1)").first()[0]
-    pooled = quotas.groupBy(F.expr(f"if(quota >= {unit}, source, NULL)"))
-    weights = pooled.agg(F.expr(f"sum(quota) DIV {unit} AS weight"))
-    return dict(weights.where("weight > 0").collect())
-
-
-def _release(block: str, weight: str, period: int) -> str:
-    return f"({block} * {period}L) DIV {weight}"
-
-
-def _deadline(block: str, weight: str, period: int) -> str:
-    return f"(({block} + 1) * {period}L + {weight} - 1) DIV {weight}"
-
-
-def _one_period(lanes: DataFrame, period: int) -> DataFrame:
-    """The ``first_slot`` of each ``turn`` of each lane. Equal deadlines go to the lower lane."""
-    released = f"filter(run.lanes, it -> {_release('it.done', 'it.weight', period)} <= slot)"
-    due = f"struct({_deadline('it.done', 'it.weight', period)} AS deadline, it.lane AS lane)"
-    picks = f"""aggregate(
-        sequence(0, {period - 1}),
-        named_struct(
-            'lanes', collect_list(named_struct('lane', lane, 'weight', weight, 'done', 0)),
-            'picks', CAST(array() AS array<int>)),
-        (run, slot) -> transform(
-            array(array_min(transform({released}, it -> {due})).lane),
-            pick -> named_struct(
-                'lanes', transform(run.lanes, it -> named_struct(
-                    'lane', it.lane, 'weight', it.weight, 'done', it.done + int(it.lane = pick))),
-                'picks', concat(run.picks, array(pick))))[0],
-        run -> run.picks)"""
-    turn = "row_number() OVER (PARTITION BY lane ORDER BY first_slot) - 1L AS turn"
-    slots = lanes.selectExpr(f"{picks} AS picks")
-    return slots.selectExpr("posexplode(picks) AS (first_slot, lane)").selectExpr("*", turn)
+    return sizes.selectExpr("source", f"{quota} AS weight")
+
+
+def _checked(weights: DataFrame) -> DataFrame:
+    weights = materialize(weights.selectExpr("string(source) AS source", "weight"))
+    whole = F.expr("every(coalesce(weight >= 0 AND weight % 1 = 0, false)) AND count(*) = 1 AS ok")
+    if not weights.groupBy("source").agg(whole).where("NOT ok").isEmpty():
+        raise ValueError("weights are whole numbers from 0, one per source")
+    return weights.selectExpr("source", f"{_LANE} AS lane", "bigint(weight) AS weight")
 
 
 def _schedule(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
-    """Add the ``slot`` to rows with a ``lane``, ``weight`` and ``block``."""
+    """Add the ``slot`` to rows with a ``weight``, ``member`` and ``block``."""
     return (
         blocks.selectExpr("*", "block % weight AS turn")
-        .join(F.broadcast(turns), ["lane", "turn"])
+        .join(turns, ["weight", "member", "turn"])
         .selectExpr("*", f"block DIV weight * {period} + first_slot AS slot")
     )
 
 
 def interleave(
-    documents: DataFrame, weights: Mapping[str | None, int], block_rows: int = 1, seed: int = 0
+    documents: DataFrame,
+    weights: DataFrame | Mapping[str | None, int],
+    block_rows: int = 1,
+    seed: int = 0,
 ) -> DataFrame:
     """Schedule every document, in blocks of ``block_rows`` of one source, shuffled by ``seed``.
 
@@ -101,34 +82,35 @@ def interleave(
     It ends at the first slot whose source has run out, as the shares can't hold beyond. The other
     documents keep their later slots, or have none if their source has no weight.
 
+    ``weights`` is a mapping or a table of ``source`` and ``weight``, and the work grows with their
+    sum. Equal deadlines go to the lighter source, then to the first by name.
+
     Texts aren't read. A null source is one of the ``OTHER_SOURCES``, the weight of a source without
     documents is ignored, and no documents give no rows. Rows without a ``doc_id`` are left out, and
     rows that share one count once.
     """
-    if any(weight < 0 or weight % 1 for weight in weights.values()):
-        raise ValueError("weights are whole numbers from 0")
-    if sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights add up to at most {MAX_PERIOD}")
-    spark = documents.sparkSession
-    names = [*sorted(set(weights) - {OTHER_SOURCES}), OTHER_SOURCES]
-    listed = [{"source": name, "lane": lane} for lane, name in enumerate(names)]
-    members = (
+    if isinstance(weights, Mapping):
+        weights = _weight_table(documents.sparkSession, weights)
+    weights = _checked(weights)
+    assigned = (
         _sources_of(documents)
-        .join(F.broadcast(_small_table(spark, listed, "source string, lane int")), "source", "left")
-        .fillna(len(names) - 1, "lane")
+        .join(weights.drop("weight"), "source", "left")
+        .selectExpr("doc_id", "source", f"coalesce(lane, {_SHARED_LANE}) AS lane")
+    )
+    sizes = assigned.groupBy("lane").count()
+    active = sizes.join(weights.where("weight > 0").drop("source"), "lane")
+    numbered = in_order(active, ["weight"], ["lane"]).annotate(number=running_count()).rows
+    lanes = materialize(
+        numbered.selectExpr(
+            "lane", "weight", "number - 1 AS member", f"(count - 1) DIV {block_rows} + 1 AS blocks"
+        )
     )
-    active = [
-        {"lane": lane, "weight": int(weights[names[lane]]), "blocks": -(-size // block_rows)}
-        for lane, size in members.groupBy("lane").count().collect()
-        if weights.get(names[lane])
-    ]
-    period = max(sum(lane["weight"] for lane in active), 1)
-    lanes = _small_table(spark, active, "lane int, weight int, blocks bigint")
-    turns = materialize(_one_period(lanes, period))
+    period = lanes.selectExpr("coalesce(sum(weight), 1)").first()[0]
+    turns = materialize(pfair.one_period(lanes, period))
     first_missing = _schedule(lanes.withColumnRenamed("blocks", "block"), turns, period)
     end = first_missing.selectExpr("coalesce(min(slot), 0)").first()[0]
 
-    shuffled = members.join(F.broadcast(lanes), "lane").selectExpr(
+    shuffled = assigned.join(lanes, "lane").selectExpr(
         "* EXCEPT (blocks)", f"xxhash64(doc_id, {seed}L) AS lot"
     )
     ranked = in_order(shuffled, ["lane"], ["lot", "doc_id"]).annotate(number=running_count()).rows
@@ -138,10 +120,10 @@ def interleave(
         "source",
         f"weight / {period} AS target_share",
         "block",
-        f"{_release('block', 'weight', period)} AS release",
-        f"{_deadline('block', 'weight', period)} AS deadline",
+        f"{pfair.release('block', period)} AS release",
+        f"{pfair.deadline('block', period)} AS deadline",
         "slot",
         f"slot < {end}L AS selected",
     )
-    unweighted = members.join(F.broadcast(lanes), "lane", "left_anti")
+    unweighted = assigned.join(lanes, "lane", "left_anti")
     return union_all([scheduled, unweighted.selectExpr("doc_id", "source", "false AS selected")])

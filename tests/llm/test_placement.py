@@ -1,5 +1,7 @@
 """Mixing and sharding against their one-at-a-time definitions."""
 
+import math
+import random
 from bisect import bisect_left
 from collections import Counter
 from itertools import cycle, islice
@@ -7,6 +9,7 @@ from itertools import cycle, islice
 import pytest
 
 from larder.llm.mixing import OTHER_SOURCES, interleave, tempered_weights
+from larder.llm.pfair import one_period
 from larder.llm.sharding import assign_shards
 from tests.llm import brute_force
 from tests.support import frame
@@ -43,14 +46,42 @@ def test_the_mix_is_the_earliest_deadline_first_schedule(spark, as_if_large, blo
     assert {row["source"] for row in rows if row["slot"] is None} == {"unwanted"}
 
 
-def test_tempering_damps_a_hot_source_and_pools_tiny_ones(spark):
+@pytest.mark.parametrize("seed, range_slots", [(0, 1), (1, 7), (2, 64)])
+def test_ranges_of_any_length_add_up_to_the_slot_by_slot_schedule(spark, seed, range_slots):
+    chance = random.Random(seed)
+    teams = Counter([400, *(int(2 ** chance.uniform(0, 7)) for _ in range(60))])
+    weights = {(weight, member): weight for weight in teams for member in range(teams[weight])}
+    table = frame(spark, "weight bigint", [(weight,) for weight in weights.values()])
+    turns = one_period(table, sum(weights.values()), range_slots).collect()
+    found = sorted((row.first_slot, (row.weight, row.member)) for row in turns)
+    assert found == list(enumerate(earliest_deadline_first(weights, weights)))
+
+
+def kept_by_source(mix):
+    return dict(mix.where("selected").groupBy("source").count().collect())
+
+
+def test_sources_without_a_weight_share_that_of_the_others(spark):
     sizes = {"hot": 800, "usual": 180, "tiny": 9, "tinier": 6, None: 5}
-    documents = from_sources(spark, sizes)
-    weights = tempered_weights(documents, resolution=60)
-    assert weights == {"hot": 40, "usual": 18, OTHER_SOURCES: 2}
-    mix = interleave(documents, weights).where("selected")
+    mix = interleave(from_sources(spark, sizes), {"hot": 40, "usual": 18, OTHER_SOURCES: 2})
     # Ten whole periods, and two more slots before an exhausted source is due.
-    assert dict(mix.groupBy("source").count().collect()) == {**sizes, "hot": 402}
+    assert kept_by_source(mix) == {**sizes, "hot": 402}
+
+
+def test_tempering_damps_a_hot_source_and_leaves_the_others_whole(spark):
+    sizes = {"hot": 800, "usual": 180, "tiny": 9, "tinier": 6, None: 5}
+    assert dict(tempered_weights(from_sources(spark, sizes)).collect()) == {**sizes, "hot": 400}
+
+
+def test_thousands_of_uneven_sources_each_get_their_quota(spark):
+    sizes = {"hot": 30_000, **{f"site {n}": 5 + n % 19 for n in range(2000)}}
+    documents = from_sources(spark, sizes)
+    mix = interleave(documents, tempered_weights(documents))
+    kept = kept_by_source(mix)
+    quota = math.ceil(math.sqrt(sizes["hot"] * sum(sizes.values()) / len(sizes)))
+    assert kept in ({**sizes, "hot": quota}, {**sizes, "hot": quota + 1})
+    in_time = mix.where("selected AND release <= slot AND slot < deadline").toArrow()
+    assert sorted(in_time["slot"].to_pylist()) == list(range(sum(kept.values())))
 
 
 def walk_ring(keys, nodes, capacities):
