@@ -84,6 +84,17 @@ def test_thousands_of_uneven_sources_each_get_their_quota(spark):
     assert sorted(in_time["slot"].to_pylist()) == list(range(sum(kept.values())))
 
 
+def test_the_rarest_sources_have_shares_of_their_own_and_stay_whole(spark):
+    sizes = {"web": 30_000, "books": 5000, "news": 5000, "rare": 2, None: 1}
+    documents = from_sources(spark, sizes)
+    rows = interleave(documents, tempered_weights(documents)).toArrow().to_pylist()
+    kept = Counter(row["source"] for row in rows if row["selected"])
+    assert all(kept[source] == size for source, size in sizes.items() if source != "web")
+    shares = {row["source"]: row["target_share"] for row in rows}
+    assert shares["rare"] == 2 * shares[None] == pytest.approx(shares["books"] * 2 / 5000)
+    brute_force.check_schedule(rows)
+
+
 def walk_ring(keys, nodes, capacities):
     """Place keys one by one, each on the first shard clockwise that has room."""
     loads, placed = Counter(), {}
