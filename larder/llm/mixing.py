@@ -40,15 +40,27 @@ def _weight_table(spark: SparkSession, weights: Mapping[str | None, int]) -> Dat
     return spark.range(0, 1, numPartitions=1).select(F.inline(listed))
 
 
+def _usual_size(sizes: DataFrame) -> float:
+    """The size of the median document's source, or the mean size if that is greater.
+
+    The median leaves out the largest source, which could otherwise set its own bound.
+    """
+    mean, largest = sizes.selectExpr("coalesce(avg(count), 1)", "coalesce(max(count), 0)").first()
+    alike = sizes.selectExpr("count AS size").groupBy("size").count()
+    median = f"percentile(size, 0.5, size * (count - int(size = {largest})))"
+    return max(mean, alike.selectExpr(median).first()[0] or 0)
+
+
 def tempered_weights(documents: DataFrame, exponent: float = 0.5) -> DataFrame:
-    """A ``weight`` per ``source`` that damps those above the mean, and needs no document twice.
+    """A ``weight`` per ``source`` that damps the oversized ones, and needs no document twice.
 
-    A source of ``k`` times the mean size counts as ``k ** exponent`` times. A weight is the number
-    of documents that the source is to give, so every source, null included, has at least 1.
+    A source of ``k`` times the usual size counts as ``k ** exponent`` times. Tiny sources lower the
+    usual size by the documents they hold, not by their number. A weight is the number of documents
+    that the source is to give, so every source, null included, has at least 1.
     """
     sizes = materialize(_sources_of(documents).groupBy("source").count())
-    mean = sizes.selectExpr("coalesce(avg(count), 1)").first()[0]
-    quota = f"least(count, ceil({mean}D * pow(count / {mean}D, {exponent}D)))"
+    usual = _usual_size(sizes)
+    quota = f"least(count, ceil({usual}D * pow(count / {usual}D, {exponent}D)))"
     return sizes.selectExpr("source", f"{quota} AS weight")
 
 

@@ -73,6 +73,12 @@ def test_tempering_damps_a_hot_source_and_leaves_the_others_whole(spark):
     assert dict(tempered_weights(from_sources(spark, sizes)).collect()) == {**sizes, "hot": 400}
 
 
+def test_a_tail_of_tiny_sources_does_not_make_ordinary_ones_oversized(spark):
+    sizes = {**{f"site {n}": 500 for n in range(20)}, **{f"page {n}": 1 for n in range(1000)}}
+    weights = tempered_weights(from_sources(spark, {**sizes, "hot": 4500}))
+    assert dict(weights.collect()) == {**sizes, "hot": 1500}
+
+
 def test_thousands_of_uneven_sources_each_get_their_quota(spark):
     sizes = {"hot": 30_000, **{f"site {n}": 5 + n % 19 for n in range(2000)}}
     documents = from_sources(spark, sizes)
