@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 from math import ceil, isqrt
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -199,11 +200,11 @@ class VectorIndex:
         A query is copied to every block that it probes, so by default blocks are as large as the
         number of shuffle partitions and a task's memory allow.
 
-        Should lengths differ, only vectors of the most common length are indexed or searched for.
+        The vectors must be of one length, and only queries of that length find neighbours in it.
         """
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-        vectors = vectors.where(F.size("vector") == dimension)
+        (dimension, total), *others = vectors.groupBy(F.size("vector")).count().take(2) or [(1, 0)]
+        if others:
+            raise ValueError("an index holds vectors of one length")
         sample = bounded_sample(vectors, ["vec_id"], sample_rows).toArrow()
         centroids = min(isqrt(total // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
         codebooks = Codebooks.fit(_matrix(sample) if total else np.ones((1, 1)), centroids)
@@ -283,13 +284,24 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Index all embeddings, and search them for those that meet the SQL condition ``is_query``.
 
-    Every row also has the ``measured_recall`` of the whole search, from ``VectorIndex.calibrate``.
+    Vectors of different lengths have no cosine, so each length is searched on its own. Every row
+    also has the ``measured_recall`` of the whole search: what ``VectorIndex.calibrate`` gives for
+    each length, weighted by the number of neighbours to be found there.
     ``usable_vectors`` and ``VectorIndex.search`` say what becomes of odd rows and ties.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
-    index = VectorIndex.build(usable_vectors(embeddings))
-    queries = index.entries.where(is_query)
-    calibration = index.calibrate(queries, k, recall)
-    found = index.search(queries, k, calibration.depth).drop("cell")
-    return found.withColumn("measured_recall", F.lit(calibration.recall))
+    vectors = usable_vectors(embeddings)
+    to_find = F.expr(f"count_if({is_query}) * least(count(*) - 1, {k}) AS neighbours")
+    lengths = vectors.groupBy(F.size("vector")).agg(to_find).where("neighbours > 0")
+    # With nothing to find, a search of no vectors gives the columns.
+    neighbours = dict(sorted(lengths.collect())) or {0: 1}
+    found, recalls = [], []
+    for length in neighbours:
+        index = VectorIndex.build(vectors.where(F.size("vector") == length))
+        queries = index.entries.where(is_query)
+        calibration = index.calibrate(queries, k, recall)
+        found.append(index.search(queries, k, calibration.depth).drop("cell"))
+        recalls.append(calibration.recall)
+    measured_recall = fmean(recalls, list(neighbours.values()))
+    return union_all(found).withColumn("measured_recall", F.lit(measured_recall))

@@ -65,3 +65,15 @@ def test_many_different_vectors_that_tie_are_ranked_by_id(spark):
     sideways = [(vec_id, [0.0, float(vec_id)]) for vec_id in range(1, 400)]
     found = nearest_neighbours(frame(spark, SCHEMA, [(0, [1.0, 0.0]), *sideways]), "vec_id = 0", 2)
     assert_rows(found, [(0, 1, 1, 0.0, 1.0), (0, 2, 2, 0.0, 1.0)])
+
+
+def test_each_vector_length_is_searched_on_its_own(spark):
+    common = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0, 0.0])]
+    rarer = [(10, [0.0, 0.0, 1.0]), (11, [0.0, 1.0, 0.0]), (12, [0.0, 0.0, 3.0])]
+    embeddings = frame(spark, SCHEMA, [*common, *rarer, (20, [1.0])])
+    assert_rows(
+        nearest_neighbours(embeddings, "vec_id % 10 = 0", 2),
+        [(0, 1, 1, 1.0, 1.0), (0, 2, 2, 0.0, 1.0), (10, 1, 12, 1.0, 1.0), (10, 2, 11, 0.0, 1.0)],
+    )
+    with pytest.raises(ValueError, match="one length"):
+        VectorIndex.build(usable_vectors(embeddings))
