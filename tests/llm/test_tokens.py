@@ -97,6 +97,23 @@ def test_merging_underfull_bins_recovers_what_small_groups_waste(spark):
     assert bag(again) == bag(packed)
 
 
+def test_passing_on_the_emptiest_bins_needs_no_more_sequences_than_passing_all(spark, monkeypatch):
+    chance = random.Random(7)
+    lengths = [chance.randrange(51, 70) if n % 4 else chance.randrange(30, 51) for n in range(2000)]
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", rows)
+
+    def sequences():
+        packed = packing.pack_pieces(pieces, 100, group_items=128, fan_in=4).toArrow()
+        assert bag(packed, *pieces.columns) == bag(pieces)
+        return brute_force.check_sequences(packed.to_pylist(), 100)
+
+    bounded, map_batches = sequences(), packing.map_batches
+    # The last argument is the number of bins that a group may pass on.
+    monkeypatch.setattr(packing, "map_batches", lambda *given: map_batches(*given[:-1], len(rows)))
+    assert bounded == sequences()
+
+
 def test_assembled_sequences_hold_every_piece_at_its_offset(spark):
     documents = texts(spark, [prose(seed, seed) for seed in range(30)])
     pieces = packing.cut_pieces(documents, vocabulary_file(PACKING_VOCABULARY), 32)
