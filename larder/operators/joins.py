@@ -1,17 +1,30 @@
 """Joins that stay balanced when a key is hot, and cheap when one side is an increment."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.expressions import literal
+from larder.functions.expressions import literal, named
+from larder.operators.parallelism import heap_bytes
 from larder.storage.scratch import measured
 
-# The most 8-byte keys ever broadcast: 32 MB of values, whatever the real keys' length.
+# The most keys in one broadcast. A sketch may hold as many for each gigabyte of the session's heap.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# A sketch's blocks for each gigabyte: under 10 MB, whatever the number and the length of the keys.
+_BLOCKS = 1 << 17
+
+# Executors hold a broadcast too, so a greater heap than this allows no more.
+_MAX_GIGABYTES = 8
+
+# A key that is broadcast as it is takes as much memory as this many in a sketch.
+_EXACT_KEY_COST = 32
+
+_WORDS = ("_word0", "_word1", "_word2", "_word3")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name. A column that a frame lacks is null there."""
@@ -34,37 +47,108 @@ def lookup(rows: DataFrame, parents: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(keyed, same_key, how).drop(*(f"_parent_{name}" for name in on))
 
 
+def _gigabytes(spark: SparkSession) -> int:
+    return min(max(heap_bytes(spark) >> 30, 1), _MAX_GIGABYTES)
+
+
+def _marks(spark: SparkSession, on: Sequence[str]) -> tuple[str, dict[str, str]]:
+    """The block of a row's key, and the bit that it sets in each word there."""
+    digest = f"xxhash64({', '.join(on)})"
+    bits = {
+        word: f"shiftleft(1L, int(shiftright({digest}, {32 + 6 * place}) & 63))"
+        for place, word in enumerate(_WORDS)
+    }
+    return f"pmod({digest}, {_BLOCKS * _gigabytes(spark)})", bits
+
+
+@dataclass(frozen=True)
+class KeySketch:
+    """A Bloom filter of bounded size, which splits other rows in two without a shuffle.
+
+    Their key columns must have the same types as those it was made of.
+
+    Attributes:
+        keys: A lower bound of the number of keys, 0 only if there are none.
+        noted: The distinct non-null values of some further columns.
+    """
+
+    on: Sequence[str]
+    blocks: DataFrame
+    keys: int
+    noted: Mapping[str, list]
+
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], noting: Sequence[str] = ()) -> "KeySketch":
+        """Sketch the keys of rows, ``noting`` columns with few values in the same pass."""
+        block, bits = _marks(rows.sparkSession, on)
+        marks = rows.select(*named(_block=block, **bits), *noting)
+        if noting:
+            groups = marks.groupingSets([["_block"], list(noting)], "_block", *noting)
+        else:
+            groups = marks.groupBy("_block")
+        stored, found = measured(
+            groups.agg(*named(**{word: f"bit_or({word})" for word in _WORDS})),
+            _keys=f"sum(if(_block IS NULL, 0, bit_count({_WORDS[0]})))",
+            **{name: f"collect_set({name})" for name in noting},
+        )
+        blocks = stored.where("_block IS NOT NULL").select("_block", *_WORDS)
+        return cls(on, blocks, found["_keys"] or 0, {name: found[name] for name in noting})
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """At least the rows with one of the keys; all rows if the keys are too many to tell."""
+        return self._probe(rows, hits=True)
+
+    def apart(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that aren't ``near``. None of them has one of the keys."""
+        return self._probe(rows, hits=False)
+
+    def _probe(self, rows: DataFrame, hits: bool) -> DataFrame:
+        spark = self.blocks.sparkSession
+        if not 0 < self.keys <= MAX_BROADCAST_KEYS * _gigabytes(spark):
+            return rows if hits == bool(self.keys) else rows.where("false")
+        block, bits = _marks(spark, self.on)
+        all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
+        marked = F.expr(f"{block} = _block AND {all_set}")
+        return rows.join(F.broadcast(self.blocks), marked, "left_semi" if hits else "left_anti")
+
+
 def key_filter(
     wanted: DataFrame, on: Sequence[str], partition_by: Sequence[str] = ()
 ) -> Callable[[DataFrame], DataFrame]:
     """A shuffle-free filter that keeps at least the rows agreeing with ``wanted`` in ``on``.
 
-    It prunes to the partitions that ``wanted`` touches. If the keys are counted and found to be
-    few enough, it also probes a broadcast set of their hashes; otherwise the exact join that
-    follows does all the work.
+    It prunes to the partitions that ``wanted`` touches. If the keys are found to be few enough, it
+    also probes a sketch of them; otherwise the exact join that follows does all the work.
     """
-    digest = f"xxhash64({', '.join(on)})"
-    digests, found = measured(
-        wanted.selectExpr(f"{digest} AS _digest", *partition_by).distinct(),
-        _keys="count(*)",
-        **{name: f"collect_set({name})" for name in partition_by},
-    )
-    few = found["_keys"] <= MAX_BROADCAST_KEYS
+    sketch = KeySketch.of(wanted, on, partition_by)
 
     def apply(rows: DataFrame) -> DataFrame:
         for name in partition_by:
-            values = sorted(map(literal, found[name]))
+            values = sorted(map(literal, sketch.noted[name]))
             rows = rows.where(f"{name} IN ({', '.join(values)})" if values else "false")
-        if not found["_keys"]:
-            return rows.where("false")
-        if not few:
-            return rows
-        probe = F.broadcast(digests.select("_digest"))
-        return rows.join(probe, F.expr(f"{digest} = _digest"), "left_semi")
+        return sketch.near(rows)
 
     return apply
 
 
+def sparse_join(
+    rows: DataFrame,
+    others: DataFrame,
+    on: Sequence[str],
+    at_most: int,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """A left or anti ``join`` in which few rows find a partner, and the rest aren't shuffled.
+
+    ``others`` amount to ``at_most`` so many narrow rows. If that is too much to broadcast, a
+    sketch of their keys picks the rows for a shuffled join.
+    """
+    if at_most * _EXACT_KEY_COST <= MAX_BROADCAST_KEYS * _gigabytes(rows.sparkSession):
+        return join(rows, F.broadcast(others))
+    sketch = KeySketch.of(others, on)
+    return union_all([join(sketch.near(rows), others), sketch.apart(rows)])
+
+
 def without_ids(
     rows: DataFrame, unwanted: DataFrame, column: str, at_most: int | None = None
 ) -> DataFrame:

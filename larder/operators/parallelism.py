@@ -13,6 +13,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The memory of the session's own JVM, in which every broadcast is built."""
+    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, which for a scan is that of its files."""
     return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -5,12 +5,13 @@ waits, without blocking other events.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from larder.decoding.payments import LINE, decode_payments, payment_lines
 from larder.functions.expressions import named
-from larder.operators.joins import lookup, without_ids
+from larder.operators.joins import lookup, sparse_join
 from larder.operators.merge import later, upsert
 from larder.operators.versions import last_per_key
 from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_woken
@@ -65,7 +66,11 @@ class ResolvedLines:
     def accepted(self) -> DataFrame:
         """The lines of the events in which no line misses a parent."""
         lines = self.rows.drop("missing_parent")
-        return without_ids(lines, self.unresolved, "event_id", self.unresolved_count)
+        if not self.unresolved_count:
+            return lines
+        blocked = self.unresolved.select("event_id").distinct()
+        unmatched = partial(lookup, on=["event_id"], how="left_anti")
+        return sparse_join(lines, blocked, ["event_id"], self.unresolved_count, unmatched)
 
 
 def standing_sales(accepted: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Building source tables, and comparing results with SQL."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -95,6 +96,14 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def exchanged_rows(rows, kind):
+    """Run a DataFrame and return the size in rows of each ``Shuffle`` or ``Broadcast`` in it."""
+    rows.collect()
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    return [float(count) for count in re.findall(rf"{kind}QueryStage.*rowCount=([^)]+)", plan)]
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
