@@ -1,6 +1,6 @@
 """Unique and foreign keys of the stored star."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,8 +47,10 @@ def require_intact(report: DataFrame) -> None:
     require_none(report.where(_BROKEN), "the star breaks a key rule")
 
 
-def _mentions(rows: DataFrame, spec: TableSpec, *, held: bool, referenced: bool) -> DataFrame:
-    """The ids and keys that rows hold, and the parent ids that they refer to."""
+def _mentions(
+    rows: DataFrame, spec: TableSpec, *, held: bool = False, references: Sequence[str] = ()
+) -> DataFrame:
+    """The ids and keys that rows hold, and the parent ids in their columns ``references``."""
 
     def mention(table: TableSpec, holders: int, surrogate: str = "NULL", key: str = "NULL") -> str:
         return (
@@ -58,33 +60,44 @@ def _mentions(rows: DataFrame, spec: TableSpec, *, held: bool, referenced: bool)
 
     key = " || ' ' || ".join(f"string({name})" for name in spec.key)
     own = [mention(spec, 1, "id"), mention(spec, 1, key=key)] if held else []
-    parents = [mention(FOREIGN_KEYS[name], 0, name) for name in _references(spec) if referenced]
+    parents = [mention(FOREIGN_KEYS[name], 0, name) for name in references]
     return rows.selectExpr(f"inline(array({', '.join(own + parents)}))")
 
 
-def _holders_of(table: Table, wanted: DataFrame) -> DataFrame:
-    """At least the stored holders of the ``wanted`` ids and keys, in one narrow pass."""
-    stored = _mentions(table.read(), table.spec, held=True, referenced=False)
-    if table.is_small():
+def _holders_of(table: Table, changes: Mapping[str, DataFrame], all_new: bool) -> DataFrame:
+    """At least the stored holders of the ids and keys that changes mention, in one narrow pass."""
+    stored = _mentions(table.read(), table.spec, held=True)
+    if all_new or table.is_small():
         return stored
-    own = wanted.where(f"table_name = '{table.spec.short_name}'")
-    return key_filter(own, ["id", "key"])(stored)
-
-
-def _breaches(warehouse: Warehouse, changes: Mapping[str, DataFrame]) -> DataFrame:
+    wanted = []
+    for spec in STAR_TABLES:
+        own = spec == table.spec
+        links = [name for name in _references(spec) if FOREIGN_KEYS[name] == table.spec]
+        if spec.name in changes and (own or links):
+            wanted.append(_mentions(changes[spec.name], spec, held=own, references=links))
+    return key_filter(union_all(wanted), ["id", "key"])(stored)
+
+
+def _breaches(
+    warehouse: Warehouse, changes: Mapping[str, DataFrame], verified: Mapping[str, int]
+) -> DataFrame:
     """The ids and keys that changed rows mention and that are null or lack exactly one holder."""
     changed = [(changes[spec.name], spec) for spec in STAR_TABLES if spec.name in changes]
     parents = {FOREIGN_KEYS[name].name for _, spec in changed for name in _references(spec)}
-    involved = [warehouse.table(spec) for spec in STAR_TABLES if spec.name in {*changes, *parents}]
-    wanted = union_all(_mentions(*change, held=True, referenced=True) for change in changed)
-    held = in_parallel(warehouse.spark, *(partial(_holders_of, t, wanted) for t in involved))
+    searches = (
+        partial(_holders_of, warehouse.table(spec), changes, not verified.get(spec.name))
+        for spec in STAR_TABLES
+        if spec.name in {*changes, *parents}
+    )
+    held = in_parallel(warehouse.spark, *searches)
     referenced = [
-        _mentions(rows, spec, held=False, referenced=True)
+        _mentions(rows, spec, references=_references(spec))
         for rows, spec in changed
         if _references(spec)
     ]
-    tally = union_all(held + referenced).groupBy("table_name", "id", "key").sum("holders")
-    return tally.toDF(*wanted.columns).where("holders <> 1 OR (id IS NULL AND key IS NULL)")
+    mentions = union_all(held + referenced)
+    tally = mentions.groupBy("table_name", "id", "key").sum("holders")
+    return tally.toDF(*mentions.columns).where("holders <> 1 OR (id IS NULL AND key IS NULL)")
 
 
 @scratch_scope()
@@ -98,5 +111,5 @@ def verify_changes(warehouse: Warehouse) -> None:
         if versions[spec.name] != verified.get(spec.name, 0)
     }
     if changes:
-        require_none(_breaches(warehouse, changes), "the star breaks a key rule")
+        require_none(_breaches(warehouse, changes, verified), "the star breaks a key rule")
         warehouse.cursors.save(_WORKFLOW, **versions)

@@ -3,8 +3,10 @@
 import pytest
 
 from larder.operators import joins
+from larder.star import integrity, layer
 from larder.star.sales import ResolvedLines
-from tests.support import assert_rows, exchanged_rows
+from tests.made_up import restaurant
+from tests.support import assert_rows, bag, exchanged_rows, sources_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -24,3 +26,24 @@ def test_a_broadcast_stays_small_however_many_keys_are_wanted(spark):
         assert max(exchanged_rows(result, "Broadcast")) <= 1 << 17
     assert_rows(near, [(500_000, True)])
     assert_rows(others, [(500_000, 1)])
+
+
+def test_the_key_check_sketches_only_increments_and_each_table_by_its_own_keys(
+    spark, warehouse, monkeypatch
+):
+    def recording(wanted, on):
+        sketched.append((bag(wanted, "table_name"), wanted.inputFiles()))
+        return joins.key_filter(wanted, on)
+
+    def load(*docs):
+        sources = sources_of(spark, restaurant_docs=docs)
+        layer.load_star(warehouse, sources, [layer.RESTAURANTS, layer.PRODUCTS])
+        integrity.verify_changes(warehouse)
+
+    sketched, first = [], restaurant(1, "r1", products=["p1"])
+    monkeypatch.setattr(integrity, "key_filter", recording)
+    load(first)
+    assert not sketched
+    load(first, restaurant(2, "r2", products=["p2"]))
+    (files,) = (files for keys, files in sketched if keys == {("dim_products",): 2})
+    assert files and all("/dim_products/" in name for name in files)
