@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators.batching import rows_after
 from larder.operators.joins import union_all
+from larder.operators.repeats import reduce_repeated
 from larder.sources.catalog import Sources, arrival_column
 from larder.staging.tables import LANDED, LOGS
 from larder.storage.cursors import CURSORS
 from larder.storage.files import Folder
+from larder.storage.scratch import scratch_scope
 from larder.storage.table import Table
 from larder.storage.warehouse import LoadedWarehouse, Warehouse
 
@@ -16,13 +18,20 @@ def not_yet_stored(rows: DataFrame, cursor: int | None, *tables: Table) -> DataF
     """The distinct rows, all past an id cursor, whose id is in none of the tables.
 
     Only a run that stopped before saving its cursor can have stored such ids, so the check reads
-    just the stored rows past the cursor, normally none.
+    just the stored rows past the cursor, normally none. Of rows that come from files, only the
+    copies are shuffled; any other source is read once.
     """
     (number,) = tables[0].spec.key
     stored = rows_after(union_all(table.read() for table in tables), number, cursor)
-    return rows.dropDuplicates([number]).join(stored, number, "left_anti")
 
+    def once(copies: DataFrame) -> DataFrame:
+        return copies.dropDuplicates([number])
 
+    distinct = reduce_repeated(rows, [number], once) if rows.inputFiles() else once(rows)
+    return distinct if stored.isEmpty() else distinct.join(stored, number, "left_anti")
+
+
+@scratch_scope()
 def append_once(table: Table, rows: DataFrame, cursor: int | None) -> int:
     """Append rows that lie past an id cursor, never storing an id twice."""
     return table.append(not_yet_stored(rows, cursor, table))

@@ -4,10 +4,12 @@ import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,6 +106,19 @@ def exchanged_rows(rows, kind):
     return [float(count) for count in re.findall(rf"{kind}QueryStage.*rowCount=([^)]+)", plan)]
 
 
+@contextmanager
+def shuffles():
+    """Gives the size in rows of each shuffle behind the writes inside the block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, path):
+        sizes.extend(exchanged_rows(writer._df, "Shuffle"))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", measure_and_write):
+        yield sizes
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

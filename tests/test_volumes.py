@@ -2,9 +2,12 @@
 
 import pytest
 
-from larder.operators import joins
+from larder.operators import joins, repeats
+from larder.staging.landing import append_once, not_yet_stored
 from larder.star import integrity, layer
 from larder.star.sales import ResolvedLines
+from larder.storage.scratch import materialize
+from larder.storage.table import TableSpec
 from tests.made_up import restaurant
 from tests.support import assert_rows, bag, exchanged_rows, sources_of
 
@@ -47,3 +50,14 @@ def test_the_key_check_sketches_only_increments_and_each_table_by_its_own_keys(
     load(first, restaurant(2, "r2", products=["p2"]))
     (files,) = (files for keys, files in sketched if keys == {("dim_products",): 2})
     assert files and all("/dim_products/" in name for name in files)
+
+
+def test_landing_shuffles_only_the_rows_that_have_copies(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(repeats, "SMALL_INPUT_BYTES", 0)
+    log = warehouse.table(TableSpec("layer/log", {"id": "bigint", "text": "string"}, ("id",)))
+    sent = spark.range(1000).union(spark.range(490, 510)).selectExpr("id", "string(id) AS text")
+    sent = materialize(sent)
+    assert append_once(log, sent.where("id < 500"), None) == 500
+    assert sum(exchanged_rows(not_yet_stored(sent.where("id > 499"), 499, log), "Shuffle")) <= 20
+    assert append_once(log, sent, None) == 500
+    assert_rows(log.read(), [(n, str(n)) for n in range(1000)])
