@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.expressions import struct_of
-from larder.operators.joins import lookup
+from larder.operators.joins import lookup, union_all
 from larder.operators.surrogates import fill_ids, serial_ids
 from larder.storage.scratch import scratch_scope
 from larder.storage.table import DELETED, FOLDER, Table, TableSpec
@@ -103,12 +103,16 @@ def upsert(
     rows = _conformed(spec, rows)
     if not table.has_rows():
         return table.append(_with_ids(table, rows))
-    pairs = side_by_side(table.located(rows), rows, spec.key, "left")
-    pairs = pairs.where(f"old._present IS NULL OR {when}")
+    states = [f"{_both_states(touched.spec.supplied)} AS _states"] if touched else []
+    parts = (side_by_side(old, new, spec.key, "left") for old, new in table.pair_up(rows))
+    changes = union_all(
+        _changes(spec, pairs.where(f"old._present IS NULL OR {when}"), keep, *states)
+        for pairs in parts
+    )
     if touched is None:
-        return table.apply(_changes(spec, pairs, keep))
+        return table.apply(changes)
     return table.apply(
-        _changes(spec, pairs, keep, f"{_both_states(touched.spec.supplied)} AS _states"),
+        changes,
         announce=lambda found: touched.append(found.selectExpr("inline(_states)").distinct()),
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.expressions import named
 from larder.functions.times import month_of
-from larder.operators.joins import key_filter
+from larder.operators.joins import KeySketch, key_filter, sparse_join
 from larder.operators.parallelism import estimated_bytes
 from larder.operators.surrogates import fill_ids
 from larder.storage.files import Folder, Pointer
@@ -181,6 +181,19 @@ class Table:
         hits = narrowed(rows).select(FOLDER).distinct().collect()
         return narrowed(self._located(sorted(hit[FOLDER] for hit in hits)))
 
+    def pair_up(self, rows: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+        """Split ``rows`` into parts, each after the ``located`` rows that may share its keys.
+
+        On a large table, one part is the rows that are surely new, so they need no shuffled join.
+        """
+        stored = self.located()
+        if self.is_small():
+            return [(stored, rows)]
+        narrowed = self._filter_for(rows, None)
+        hits = KeySketch.of(narrowed(stored), self.spec.key, [FOLDER])
+        stored = narrowed(self._located(sorted(hits.noted[FOLDER])))
+        return [(stored, hits.near(rows)), (self._located(()), hits.apart(rows))]
+
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be new. Returns how many."""
         before = self.state()
@@ -201,7 +214,14 @@ class Table:
         whether that row is ``_deleted``. New keys get their surrogate ids here. ``announce`` is
         given the changes before they take effect.
         """
-        changes, found = measured(changes, rows="count(*)", folders=f"collect_set({FOLDER})")
+        key_text = f"concat_ws('', {', '.join(f'string({name})' for name in self.spec.key)})"
+        changes, found = measured(
+            changes,
+            rows="count(*)",
+            folders=f"collect_set({FOLDER})",
+            # A long key counts as several narrow ones.
+            replaced=f"sum(if({FOLDER} IS NULL, 0, 1 + octet_length({key_text}) DIV 32))",
+        )
         if not found["rows"]:
             return 0
         if announce:
@@ -212,9 +232,8 @@ class Table:
             numbered = fill_ids(rows.where("id IS NULL"), self.spec.key, before.last_id)
             rows = rows.where("id IS NOT NULL").unionByName(numbered)
         if touched:
-            same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.spec.key)
-            stored = self._scan(tuple(sorted(touched))).selectExpr(*rows.columns).alias("old")
-            rows = rows.union(stored.join(changes.alias("new"), F.expr(same_key), "left_anti"))
+            stored = self._scan(tuple(sorted(touched))).selectExpr(*rows.columns)
+            rows = rows.union(self._unchanged(stored, changes, found["replaced"]))
         self._write(before, rows, kept=[name for name in before.folders if name not in touched])
         return found["rows"]
 
@@ -224,6 +243,16 @@ class Table:
         used = {f"{self.spec.name}/{folder}" for folder in self.state().folders}
         return [f"{self._root.path}/{folder}" for folder in found if folder not in used]
 
+    def _unchanged(self, stored: DataFrame, changes: DataFrame, at_most: int) -> DataFrame:
+        key = self.spec.key
+        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))
+
+        def unmatched(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.alias("old").join(new.alias("new"), same_key, "left_anti")
+
+        replaced = changes.where(f"{FOLDER} IS NOT NULL").select(*key)
+        return sparse_join(stored, replaced, key, at_most, unmatched)
+
     def _filter_for(
         self, rows: DataFrame, on: Sequence[str] | None
     ) -> Callable[[DataFrame], DataFrame]:
@@ -272,6 +301,7 @@ class Table:
     def _scan_folders(self, folders: tuple[str, ...]) -> DataFrame:
         columns = {**self.spec.columns, VERSION: "bigint", "write": "string"}
         if not folders:
+            columns |= {"_month": "date"} if self.spec.monthly_by else {}
             nulls = (f"CAST(NULL AS {type_name}) AS {name}" for name, type_name in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self._path)

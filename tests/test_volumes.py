@@ -3,16 +3,25 @@
 import pytest
 
 from larder.operators import joins, repeats
+from larder.operators.merge import upsert
 from larder.staging.landing import append_once, not_yet_stored
 from larder.star import integrity, layer
 from larder.star.sales import ResolvedLines
 from larder.storage.scratch import materialize
 from larder.storage.table import TableSpec
 from tests.made_up import restaurant
-from tests.support import assert_rows, bag, exchanged_rows, sources_of
+from tests.support import assert_rows, bag, exchanged_rows, shuffles, sources_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+STOCK = TableSpec("layer/stock", {"name": "string", "seq": "int", "shelf": "int"}, ("name",))
+
+
+def stock(spark, first, last, seq):
+    return spark.range(first, last).selectExpr(
+        "string(id) AS name", f"{seq} AS seq", "nullif(id % 3, 0) AS shelf"
+    )
+
 
 @pytest.fixture(autouse=True)
 def small_heap(monkeypatch):
@@ -61,3 +70,13 @@ def test_landing_shuffles_only_the_rows_that_have_copies(spark, warehouse, monke
     assert sum(exchanged_rows(not_yet_stored(sent.where("id > 499"), 499, log), "Shuffle")) <= 20
     assert append_once(log, sent, None) == 500
     assert_rows(log.read(), [(n, str(n)) for n in range(1000)])
+
+
+def test_new_keys_are_not_shuffled_to_meet_the_stored_ones(spark, warehouse):
+    table = warehouse.table(STOCK)
+    upsert(table, stock(spark, 0, 100, 1))
+    with shuffles() as sizes, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "_BLOCKS", 64)
+        assert upsert(table, stock(spark, 90, 2000, 2).coalesce(1)) == 1910
+    assert max(sizes) < 500
+    assert bag(table.read(), "seq") == {(1,): 90, (2,): 1910}
