@@ -14,6 +14,9 @@ from larder.storage.files import Folder
 
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# Ids and JSON text take little more than half the space that the default codec needs.
+COMPACT_FILES = {**NO_SUCCESS_FILE, "compression": "zstd"}
+
 _made_in_scope: ContextVar[list[Folder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -49,7 +52,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     copy = Folder(spark, new_folder(spark, "scratch"))
-    rows.write.options(**NO_SUCCESS_FILE).parquet(copy.path)
+    rows.write.options(**COMPACT_FILES).parquet(copy.path)
     made = _made_in_scope.get()
     if made is None:
         copy.file_system.deleteOnExit(copy.handle())

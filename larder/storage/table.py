@@ -23,7 +23,7 @@ from larder.operators.joins import KeySketch, key_filter, sparse_join
 from larder.operators.parallelism import estimated_bytes
 from larder.operators.surrogates import fill_ids
 from larder.storage.files import Folder, Pointer
-from larder.storage.scratch import NO_SUCCESS_FILE, measured, scratch_scope
+from larder.storage.scratch import COMPACT_FILES, measured, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -288,7 +288,7 @@ class Table:
             last_id=f"greatest(max(id), {before.last_id})" if spec.surrogate else "0",
         )
         seen = Observation()
-        writer = rows.observe(seen, *measures).write.options(**NO_SUCCESS_FILE)
+        writer = rows.observe(seen, *measures).write.options(**COMPACT_FILES)
         writer.partitionBy(*self._layout).parquet(f"{self._path}/write={write}")
         found = seen.get
         log.info("%s: wrote %d rows", spec.name, found["rows"])

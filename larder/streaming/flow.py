@@ -12,7 +12,7 @@ from larder.operators.joins import union_all
 from larder.session import in_parallel
 from larder.sources.catalog import SCHEMAS, Sources, arrival_column
 from larder.storage.files import Folder
-from larder.storage.scratch import NO_SUCCESS_FILE, materialize, scratch_scope
+from larder.storage.scratch import COMPACT_FILES, materialize, scratch_scope
 from larder.storage.table import ddl
 from larder.storage.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def read_inbox(
 
 def deliver(rows: DataFrame, inbox: str, source: str) -> None:
     """Put rows of a source into an inbox."""
-    rows.write.options(**NO_SUCCESS_FILE).mode("append").parquet(f"{inbox}/{source}")
+    rows.write.options(**COMPACT_FILES).mode("append").parquet(f"{inbox}/{source}")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from larder.star import integrity, layer
 from larder.star.sales import ResolvedLines
 from larder.storage.scratch import materialize
 from larder.storage.table import TableSpec
+from larder.streaming.flow import deliver
 from tests.made_up import restaurant
 from tests.support import assert_rows, bag, exchanged_rows, shuffles, sources_of
 
@@ -80,3 +81,12 @@ def test_new_keys_are_not_shuffled_to_meet_the_stored_ones(spark, warehouse):
         assert upsert(table, stock(spark, 90, 2000, 2).coalesce(1)) == 1910
     assert max(sizes) < 500
     assert bag(table.read(), "seq") == {(1,): 90, (2,): 1910}
+
+
+def test_inboxes_scratch_copies_and_tables_are_written_compactly(spark, warehouse, tmp_path):
+    rows = stock(spark, 0, 10, 1)
+    deliver(rows, str(tmp_path), "stock")
+    upsert(warehouse.table(STOCK), rows)
+    for copy in (spark.read.parquet(f"{tmp_path}/stock"), materialize(rows), warehouse.read(STOCK)):
+        assert {name.split(".")[-2] for name in copy.inputFiles()} == {"zstd"}
+        assert bag(copy) == bag(rows)
