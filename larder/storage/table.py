@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.expressions import named
 from larder.functions.times import month_of
-from larder.operators.joins import KeySketch, key_filter, sparse_join
+from larder.operators.joins import KeySketch, key_filter, sparse_join, union_all
 from larder.operators.parallelism import estimated_bytes
 from larder.operators.surrogates import fill_ids
 from larder.storage.files import Folder, Pointer
@@ -107,6 +107,17 @@ def _version_of(folder: str) -> int:
     return int(folder.removeprefix("write=").partition("_")[0])
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= SMALL_TABLE_BYTES
+
+
+class _Part(NamedTuple):
+    """Rows to write, and whether each task already holds only a few partitions of them."""
+
+    rows: DataFrame
+    gathered: bool = False
+
+
 class Table:
     """A declared table inside a warehouse folder."""
 
@@ -150,7 +161,7 @@ class Table:
 
     def is_small(self) -> bool:
         """Whether narrowing a scan of the table would cost more than it saves."""
-        return estimated_bytes(self._scan(tuple(self.state().folders))) <= SMALL_TABLE_BYTES
+        return _is_small(self._scan(tuple(self.state().folders)))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the DataFrame."""
@@ -197,12 +208,12 @@ class Table:
     def append(self, rows: DataFrame) -> int:
         """Store rows whose keys are known to be new. Returns how many."""
         before = self.state()
-        return self._write(before, self._stamped(rows, before), kept=before.folders)
+        return self._write(before, [_Part(self._stamped(rows, before))], kept=before.folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         before = self.state()
-        self._write(before, self._stamped(rows, before), kept=())
+        self._write(before, [_Part(self._stamped(rows, before))], kept=())
 
     @scratch_scope()
     def apply(
@@ -231,10 +242,12 @@ class Table:
         if self.spec.surrogate:
             numbered = fill_ids(rows.where("id IS NULL"), self.spec.key, before.last_id)
             rows = rows.where("id IS NOT NULL").unionByName(numbered)
+        parts = [_Part(rows)]
         if touched:
             stored = self._scan(tuple(sorted(touched))).selectExpr(*rows.columns)
-            rows = rows.union(self._unchanged(stored, changes, found["replaced"]))
-        self._write(before, rows, kept=[name for name in before.folders if name not in touched])
+            unchanged = self._unchanged(stored, changes, found["replaced"])
+            parts.append(_Part(unchanged, gathered=not _is_small(stored)))
+        self._write(before, parts, kept=[name for name in before.folders if name not in touched])
         return found["rows"]
 
     def superseded(self) -> list[str]:
@@ -274,14 +287,20 @@ class Table:
         stamp = f"{before.version + 1}L AS {VERSION}"
         return rows.selectExpr(*self.spec.typed(rows, self.spec.columns), stamp)
 
-    def _write(self, before: TableState, rows: DataFrame, kept: Sequence[str]) -> int:
+    def _laid_out(self, parts: Sequence[_Part]) -> DataFrame:
+        """All rows, with those that were scattered over the tasks gathered by partition."""
+        month = [f"{month_of(self.spec.monthly_by)} AS _month"] if self.spec.monthly_by else []
+        ready = [part.rows.selectExpr("*", *month) for part in parts if part.gathered]
+        if scattered := [part.rows for part in parts if not part.gathered]:
+            rows = union_all(scattered).selectExpr("*", *month)
+            ready.append(rows.hint("rebalance", *self._layout) if self._layout else rows)
+        return union_all(ready)
+
+    def _write(self, before: TableState, parts: Sequence[_Part], kept: Sequence[str]) -> int:
         """Write rows to new folders, and point at these and the ``kept`` ones."""
         self.create()
         spec, write = self.spec, f"{before.version + 1:09d}_{uuid4().hex[:8]}"
-        if spec.monthly_by:
-            rows = rows.selectExpr("*", f"{month_of(spec.monthly_by)} AS _month")
-        if self._layout:
-            rows = rows.hint("rebalance", *self._layout)
+        rows = self._laid_out(parts)
         measures = named(
             rows="count(*)",
             folders=f"collect_set({self._folder_of_row(repr(write))})",

@@ -1,5 +1,7 @@
 """How much the loads broadcast, shuffle and write."""
 
+from dataclasses import replace
+
 import pytest
 
 from larder.operators import joins, repeats
@@ -90,3 +92,14 @@ def test_inboxes_scratch_copies_and_tables_are_written_compactly(spark, warehous
     for copy in (spark.read.parquet(f"{tmp_path}/stock"), materialize(rows), warehouse.read(STOCK)):
         assert {name.split(".")[-2] for name in copy.inputFiles()} == {"zstd"}
         assert bag(copy) == bag(rows)
+
+
+@pytest.mark.parametrize("limit", [100, 100_000], ids=["sketched", "broadcast"])
+def test_a_correction_does_not_shuffle_the_rest_of_its_folder(spark, warehouse, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    table = warehouse.table(replace(STOCK, partition_by=("shelf",)))
+    upsert(table, stock(spark, 0, 2000, 1))
+    with shuffles() as sizes:
+        upsert(table, stock(spark, 0, 10, 2))
+    assert max(sizes) < 100
+    assert bag(table.read(), "seq") == {(1,): 1990, (2,): 10}
