@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.expressions import struct_of
 from larder.operators.joins import lookup, union_all
-from larder.operators.surrogates import fill_ids, serial_ids
+from larder.operators.surrogates import serial_ids
 from larder.storage.scratch import scratch_scope
 from larder.storage.table import DELETED, FOLDER, Table, TableSpec
 
@@ -74,14 +74,6 @@ def _both_states(columns: Sequence[str]) -> str:
     return f"if(old._present, array({new}, {old}), array({new}))"
 
 
-def _with_ids(table: Table, rows: DataFrame) -> DataFrame:
-    if not table.spec.surrogate:
-        return rows
-    if "id" not in rows.columns:
-        rows = rows.selectExpr("CAST(NULL AS bigint) AS id", "*")
-    return fill_ids(rows, table.spec.key, table.state().last_id)
-
-
 @scratch_scope()
 def upsert(
     table: Table,
@@ -102,7 +94,7 @@ def upsert(
     spec = table.spec
     rows = _conformed(spec, rows)
     if not table.has_rows():
-        return table.append(_with_ids(table, rows))
+        return table.insert(rows)
     states = [f"{_both_states(touched.spec.supplied)} AS _states"] if touched else []
     parts = (side_by_side(old, new, spec.key, "left") for old, new in table.pair_up(rows))
     changes = union_all(
@@ -128,7 +120,7 @@ def insert_missing(table: Table, rows: DataFrame, *, number_by: Sequence[str] =
         rows = rows.join(table.read_near(rows), list(table.spec.key), "left_anti")
     if number_by:
         return table.append(serial_ids(rows, number_by, table.state().last_id))
-    return table.append(_with_ids(table, rows))
+    return table.insert(rows)
 
 
 @scratch_scope()
@@ -144,7 +136,7 @@ def restate(
     spec = table.spec
     rows = _conformed(spec, rows)
     if not table.has_rows():
-        return table.append(_with_ids(table, rows))
+        return table.insert(rows)
     return table.apply(_changes(spec, side_by_side(scope(table), rows, spec.key), keep))
 
 

@@ -1,6 +1,6 @@
 """Surrogate ids for new rows, without a global sort on one task.
 
-Both ways depend only on the rows' contents, so a retried task hands out the same ids again.
+All ways depend only on the rows' contents, so a retried task hands out the same ids again.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,19 @@ from larder.operators.parallelism import shuffle_partitions
 
 _LANES_PER_PARTITION = 8
 
+# A lane that keeps to one group makes one file, and fewer such lanes would leave cores idle.
+ROWS_PER_LANE = 250_000
+_FEWEST_FULL_LANES = 8
+
+
+def _take_turns(
+    rows: DataFrame, key: Sequence[str], last_id: int, lane: str, lanes: int
+) -> DataFrame:
+    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY id NULLS FIRST, {', '.join(key)}) - 1L"
+    return rows.selectExpr("*", f"{lane} AS _lane").selectExpr(
+        f"coalesce(id, {last_id + 1}L + ({turn}) * {lanes} + _lane) AS id", "* EXCEPT (id, _lane)"
+    )
+
 
 def fill_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
     """Give rows whose ``id`` is null a unique one above ``last_id``, in a single shuffle.
@@ -19,11 +32,33 @@ def fill_ids(rows: DataFrame, key: Sequence[str], last_id: int) -> DataFrame:
     Keys are hashed into lanes that take turns at the numbers, which leaves a few gaps at the top.
     """
     lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    names = ", ".join(key)
-    turn = f"row_number() OVER (PARTITION BY _lane ORDER BY id NULLS FIRST, {names}) - 1L"
-    return rows.selectExpr("*", f"pmod(xxhash64({names}), {lanes}) AS _lane").selectExpr(
-        f"coalesce(id, {last_id + 1}L + ({turn}) * {lanes} + _lane) AS id", "* EXCEPT (id, _lane)"
-    )
+    return _take_turns(rows, key, last_id, f"pmod(xxhash64({', '.join(key)}), {lanes})", lanes)
+
+
+def fills_lanes(count: int) -> bool:
+    """Whether so many rows are enough for ``fill_ids_by_group``."""
+    return count >= _FEWEST_FULL_LANES * ROWS_PER_LANE
+
+
+def fill_ids_by_group(
+    rows: DataFrame, key: Sequence[str], last_id: int, group: Sequence[str]
+) -> DataFrame | None:
+    """As ``fill_ids``, but the same shuffle also gathers the rows by a ``group`` with few values.
+
+    Each group has lanes of its own, as many as its size needs. None if there are too few rows.
+    """
+    digest = f"xxhash64({', '.join(group)})"
+    sizes = sorted(rows.selectExpr(f"{digest} AS digest").groupBy("digest").count().collect())
+    if not fills_lanes(sum(size for _, size in sizes)):
+        return None
+    spans, lanes = [], 0
+    for value, size in sizes:
+        width = -(-size // ROWS_PER_LANE)
+        spans.append(f"{value}L, array({lanes}, {width})")
+        lanes += width
+    span = f"map({', '.join(spans)})[{digest}]"
+    lane = f"{span}[0] + pmod(xxhash64({', '.join(key)}), {span}[1])"
+    return _take_turns(rows, key, last_id, lane, lanes)
 
 
 def serial_ids(rows: DataFrame, order: Sequence[str], last_id: int) -> DataFrame:

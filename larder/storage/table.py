@@ -21,7 +21,7 @@ from larder.functions.expressions import named
 from larder.functions.times import month_of
 from larder.operators.joins import KeySketch, key_filter, sparse_join, union_all
 from larder.operators.parallelism import estimated_bytes
-from larder.operators.surrogates import fill_ids
+from larder.operators.surrogates import fill_ids, fill_ids_by_group, fills_lanes
 from larder.storage.files import Folder, Pointer
 from larder.storage.scratch import COMPACT_FILES, measured, scratch_scope
 
@@ -210,6 +210,15 @@ class Table:
         before = self.state()
         return self._write(before, [_Part(self._stamped(rows, before))], kept=before.folders)
 
+    def insert(self, rows: DataFrame) -> int:
+        """``append``, giving the rows their surrogate ids if the table has such."""
+        if not self.spec.surrogate:
+            return self.append(rows)
+        before = self.state()
+        rows = self._stamped(rows.selectExpr("NULL AS id", *self.spec.supplied), before)
+        numbered = self._numbered(rows, before, not _is_small(rows))
+        return self._write(before, [numbered], kept=before.folders)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         before = self.state()
@@ -239,10 +248,10 @@ class Table:
             announce(changes)
         before, touched = self.state(), set(found["folders"])
         rows = self._stamped(changes.where(f"NOT {DELETED}"), before)
-        if self.spec.surrogate:
-            numbered = fill_ids(rows.where("id IS NULL"), self.spec.key, before.last_id)
-            rows = rows.where("id IS NOT NULL").unionByName(numbered)
         parts = [_Part(rows)]
+        if self.spec.surrogate:
+            numbered = self._numbered(rows.where("id IS NULL"), before, fills_lanes(found["rows"]))
+            parts = [_Part(rows.where("id IS NOT NULL")), numbered]
         if touched:
             stored = self._scan(tuple(sorted(touched))).selectExpr(*rows.columns)
             unchanged = self._unchanged(stored, changes, found["replaced"])
@@ -256,6 +265,15 @@ class Table:
         used = {f"{self.spec.name}/{folder}" for folder in self.state().folders}
         return [f"{self._root.path}/{folder}" for folder in found if folder not in used]
 
+    def _numbered(self, rows: DataFrame, before: TableState, may_be_many: bool) -> _Part:
+        spec, gathered = self.spec, None
+        if self._layout and may_be_many:
+            month = [month_of(spec.monthly_by)] if spec.monthly_by else []
+            partition = [*spec.partition_by, *month]
+            gathered = fill_ids_by_group(rows, spec.key, before.last_id, partition)
+        numbered = fill_ids(rows, spec.key, before.last_id) if gathered is None else gathered
+        return _Part(numbered.select(*rows.columns), gathered is not None)
+
     def _unchanged(self, stored: DataFrame, changes: DataFrame, at_most: int) -> DataFrame:
         key = self.spec.key
         same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in key))

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from larder.operators import joins, repeats
+from larder.operators import joins, repeats, surrogates
 from larder.operators.merge import upsert
 from larder.staging.landing import append_once, not_yet_stored
 from larder.star import integrity, layer
@@ -103,3 +103,20 @@ def test_a_correction_does_not_shuffle_the_rest_of_its_folder(spark, warehouse,
         upsert(table, stock(spark, 0, 10, 2))
     assert max(sizes) < 100
     assert bag(table.read(), "seq") == {(1,): 1990, (2,): 10}
+
+
+def test_many_new_rows_are_numbered_and_laid_out_by_one_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(surrogates, "ROWS_PER_LANE", 100)
+    columns = {"id": "bigint", **STOCK.columns}
+    spec = replace(STOCK, columns=columns, partition_by=("shelf",), surrogate=True)
+    table, retried = warehouse.table(spec), warehouse.table(replace(spec, name="layer/retried"))
+    with shuffles() as sizes:
+        upsert(table, stock(spark, 0, 1000, 1))
+    assert sizes == [1000]
+    ids = bag(table.read(), "name", "id")
+    upsert(retried, stock(spark, 0, 1000, 1).repartition(3))
+    assert bag(retried.read(), "name", "id") == ids
+    upsert(table, stock(spark, 900, 2000, 2))
+    assert ids <= bag(table.read(), "name", "id")
+    counts = table.read().selectExpr("count(*)", "count(DISTINCT id)", "min(id) > 0")
+    assert_rows(counts, [(2000, 2000, True)])
