@@ -7,6 +7,7 @@ from larder.functions.expressions import first_match
 from larder.functions.money import overflows
 from larder.functions.times import cut_to_second, month_of, outside_calendar
 from larder.operators.merge import earlier, upsert
+from larder.operators.repeats import reduce_repeated
 from larder.operators.versions import first_per_key
 from larder.star.parents import Parent, admit, waiting_room
 from larder.star.tables import (
@@ -65,15 +66,23 @@ def checked_deliveries(delivery_records: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _first_records(records: DataFrame) -> DataFrame:
+    return first_per_key(records, ["delivery_id"], ["load_seq"])
+
+
+def _with_month(records: DataFrame) -> DataFrame:
+    return records.selectExpr("*", f"{month_of('delivery_ts')} AS delivery_month")
+
+
 def first_reports(records: DataFrame) -> DataFrame:
     """The first record of each delivery, with its month. Later ratings and tips don't count."""
-    first = first_per_key(records, ["delivery_id"], ["load_seq"])
-    return first.selectExpr("*", f"{month_of('delivery_ts')} AS delivery_month")
+    return _with_month(_first_records(records))
 
 
 def _store_deliveries(warehouse: Warehouse, resolved: DataFrame) -> None:
     table, months = warehouse.table(FCT_DELIVERIES), warehouse.table(TOUCHED_MONTHS)
-    upsert(table, first_reports(resolved), when=earlier("load_seq"), touched=months)
+    first = reduce_repeated(resolved, ["delivery_id"], _first_records)
+    upsert(table, _with_month(first), when=earlier("load_seq"), touched=months)
 
 
 def merge_deliveries(warehouse: Warehouse, records: DataFrame) -> None:

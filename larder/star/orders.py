@@ -6,6 +6,7 @@ from larder.decoding.documents import IS_FINISHED, flat_orders
 from larder.functions.expressions import first_match
 from larder.functions.times import cut_to_second, month_of
 from larder.operators.merge import later, upsert
+from larder.operators.repeats import reduce_repeated
 from larder.operators.versions import last_per_key
 from larder.quality.rules import ORDER_RULES
 from larder.star.parents import Parent, admit, waiting_room
@@ -66,7 +67,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def store_orders(warehouse: Warehouse, resolved: DataFrame) -> None:
     """Merge versions whose parents are known; an older one never replaces a newer."""
-    orders = latest_versions(resolved).selectExpr(
+    orders = reduce_repeated(resolved, ["order_key"], latest_versions).selectExpr(
         "*",
         "CAST(order_ts AS date) AS order_day",
         f"{month_of('order_ts')} AS order_month",

@@ -7,6 +7,7 @@ from larder.functions.expressions import first_match
 from larder.functions.money import MONEY
 from larder.functions.times import OPEN_END, cut_to_second
 from larder.operators.merge import earlier, upsert
+from larder.operators.repeats import reduce_repeated
 from larder.operators.versions import first_per_key
 from larder.quality.rules import MENU_ENTRY_RULES
 from larder.star.parents import Parent, admit, waiting_room
@@ -43,8 +44,12 @@ def first_offers(entries: DataFrame) -> DataFrame:
     return first_per_key(entries, ["restaurant_id", "product_id"], ENTRY_ORDER)
 
 
+def _first_entries(entries: DataFrame) -> DataFrame:
+    return first_per_key(entries, ["product_id"], ENTRY_ORDER)
+
+
 def _store_products(warehouse: Warehouse, entries: DataFrame) -> None:
-    products = first_per_key(entries, ["product_id"], ENTRY_ORDER).selectExpr(
+    products = reduce_repeated(entries, ["product_id"], _first_entries).selectExpr(
         "*",
         "price AS product_price",
         f"{cut_to_second('update_ts')} AS active_from",

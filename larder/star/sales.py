@@ -13,6 +13,7 @@ from larder.decoding.payments import LINE, decode_payments, payment_lines
 from larder.functions.expressions import named
 from larder.operators.joins import lookup, sparse_join
 from larder.operators.merge import later, upsert
+from larder.operators.repeats import reduce_repeated
 from larder.operators.versions import last_per_key
 from larder.star.parents import Parent, hold_back, resolve, waiting_room, with_woken
 from larder.star.tables import DIM_ORDERS, DIM_PRODUCTS, FCT_PRODUCT_SALES, TOUCHED_DAYS
@@ -104,7 +105,8 @@ def store_sales(warehouse: Warehouse, accepted: DataFrame) -> None:
     table, days = warehouse.table(FCT_PRODUCT_SALES), list(TOUCHED_DAYS.columns)
     if table.has_rows():
         warehouse.table(TOUCHED_DAYS).append(accepted.select(*days).distinct())
-    upsert(table, standing_sales(accepted.drop(*days)), when=later(*_LINE_ORDER))
+    sales = reduce_repeated(accepted.drop(*days), table.spec.key, standing_sales)
+    upsert(table, sales, when=later(*_LINE_ORDER))
 
 
 def merge_sales(warehouse: Warehouse, payments: DataFrame) -> None:

@@ -7,7 +7,8 @@ import pytest
 from larder.operators import joins, repeats, surrogates
 from larder.operators.merge import upsert
 from larder.staging.landing import append_once, not_yet_stored
-from larder.star import integrity, layer
+from larder.star import integrity, layer, tables
+from larder.star.orders import store_orders
 from larder.star.sales import ResolvedLines
 from larder.storage.scratch import materialize
 from larder.storage.table import TableSpec
@@ -120,3 +121,26 @@ def test_many_new_rows_are_numbered_and_laid_out_by_one_shuffle(spark, warehouse
     assert ids <= bag(table.read(), "name", "id")
     counts = table.read().selectExpr("count(*)", "count(DISTINCT id)", "min(id) > 0")
     assert_rows(counts, [(2000, 2000, True)])
+
+
+def test_only_orders_with_several_versions_are_compared(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(repeats, "SMALL_INPUT_BYTES", 0)
+    versions = spark.range(1010).selectExpr(
+        "string(id % 1000) AS order_key",
+        "if(id < 1000, 'CLOSED', 'CANCELLED') AS order_status",
+        *(f"'{name}' AS {name}_id" for name in ("restaurant", "user")),
+        *(f"1L AS {name}_sk" for name in ("restaurant", "user", "timestamp")),
+        *(f"TIMESTAMP_NTZ '2022-10-01' AS {name}" for name in ("order_ts", "update_ts")),
+        "id AS load_seq",
+    )
+    shuffled = []
+
+    def measuring(table, rows, **options):
+        shuffled.extend(exchanged_rows(rows, "Shuffle"))
+        upsert(table, rows, **options)
+
+    monkeypatch.setattr("larder.star.orders.upsert", measuring)
+    store_orders(warehouse, versions)
+    assert 0 < sum(shuffled) <= 20
+    statuses = bag(warehouse.read(tables.DIM_ORDERS), "order_status")
+    assert statuses == {("CLOSED",): 990, ("CANCELLED",): 10}
