@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from larder.functions.expressions import first_match
 from larder.operators.joins import lookup, union_all
 from larder.operators.merge import restate, within
+from larder.operators.parallelism import estimated_bytes
 from larder.session import in_parallel
 from larder.storage.scratch import materialize
 from larder.storage.table import Table, TableSpec
@@ -53,12 +54,16 @@ def resolve(
     """Add the parents' ids, and as ``missing_parent`` the role of the first that isn't stored.
 
     A large parent is first narrowed to the keys in ``rows``, or in ``keys`` if that is cheaper.
+    A backfill needs most of the parent anyway, and reads it whole.
     """
     resolved = rows
     for parent in parents:
         (key,) = parent.table.key
         wanted = (rows if keys is None else keys).selectExpr(f"{parent.column} AS {key}")
-        stored = warehouse.table(parent.table).read_near(wanted)
+        table = warehouse.table(parent.table)
+        stored = table.read()
+        if 2 * estimated_bytes(wanted) < estimated_bytes(stored.select(key)):
+            stored = table.read_near(wanted)
         ids = stored.selectExpr(
             f"{key} AS {parent.column}", f"{parent.id_column} AS {parent.role}_sk", *parent.carried
         )

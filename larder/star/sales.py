@@ -4,10 +4,11 @@ A payment event is accepted whole or not at all. Until its order and all its pro
 waits, without blocking other events.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from larder.decoding.payments import LINE, decode_payments, payment_lines
 from larder.functions.expressions import named
@@ -22,7 +23,7 @@ from larder.storage.table import ddl
 from larder.storage.warehouse import Warehouse
 
 _LINE_ORDER = ("event_id", "position")
-_ORDER = Parent("order", DIM_ORDERS, "order_key", carried=("booked_month", *TOUCHED_DAYS.columns))
+_ORDER = Parent("order", DIM_ORDERS, "order_key")
 _PRODUCT = Parent("product", DIM_PRODUCTS, "product_id", listed_in="lines.product_id")
 
 WAITING_PAYMENTS = waiting_room(
@@ -87,13 +88,28 @@ class ResolvedPayments:
     lines: ResolvedLines
 
 
-def resolve_payments(warehouse: Warehouse, payments: DataFrame) -> ResolvedPayments:
-    """Look up orders and products. An event's ``missing_parent`` is the first that it lacks."""
+def _order_lines(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """The lines with their order, and as narrow as can be, since they are shuffled repeatedly.
+
+    The day that an event touches is on its first line only, and a first load needs none.
+    """
+    days = list(TOUCHED_DAYS.columns) if warehouse.table(FCT_PRODUCT_SALES).has_rows() else []
+    fields = ", ".join(f"lines.{name}" for name in LINE if name != "product_name")
+    events = payments.selectExpr("event_id", "order_key", f"arrays_zip({fields}) AS lines")
+    events = resolve(warehouse, events, replace(_ORDER, carried=("booked_month", *days)))
     # An event of an unknown order gets one empty line, so that the lines tell of every event.
-    events = resolve(warehouse, payments, _ORDER).selectExpr(
+    events = events.selectExpr(
         "* EXCEPT (lines, missing_parent)", "if(order_sk IS NULL, array(NULL), lines) AS lines"
     )
-    resolved = resolve(warehouse, sale_lines(events), _PRODUCT, keys=sale_lines(payments))
+    once = {name: F.expr(f"if(position = 1, {name}, NULL)") for name in days}
+    return sale_lines(events).withColumns(once)
+
+
+def resolve_payments(warehouse: Warehouse, payments: DataFrame) -> ResolvedPayments:
+    """Look up orders and products. An event's ``missing_parent`` is the first that it lacks."""
+    resolved = resolve(
+        warehouse, _order_lines(warehouse, payments), _PRODUCT, keys=sale_lines(payments)
+    )
     lines = ResolvedLines.store(resolved)
     first_missing = f"min(if(order_sk IS NULL, '{_ORDER.role}', missing_parent))"
     blocked = lines.unresolved.groupBy("event_id").agg(*named(missing_parent=first_missing))
@@ -104,7 +120,8 @@ def store_sales(warehouse: Warehouse, accepted: DataFrame) -> None:
     """Merge accepted lines. One released late never overwrites a line of a later event."""
     table, days = warehouse.table(FCT_PRODUCT_SALES), list(TOUCHED_DAYS.columns)
     if table.has_rows():
-        warehouse.table(TOUCHED_DAYS).append(accepted.select(*days).distinct())
+        touched = accepted.where("position = 1").select(*days).distinct()
+        warehouse.table(TOUCHED_DAYS).append(touched)
     sales = reduce_repeated(accepted.drop(*days), table.spec.key, standing_sales)
     upsert(table, sales, when=later(*_LINE_ORDER))
 

@@ -9,11 +9,11 @@ from larder.operators.merge import upsert
 from larder.staging.landing import append_once, not_yet_stored
 from larder.star import integrity, layer, tables
 from larder.star.orders import store_orders
-from larder.star.sales import ResolvedLines
+from larder.star.sales import ResolvedLines, checked_payments, resolve_payments
 from larder.storage.scratch import materialize
 from larder.storage.table import TableSpec
 from larder.streaming.flow import deliver
-from tests.made_up import restaurant
+from tests.made_up import line, order, payment, restaurant, user
 from tests.support import assert_rows, bag, exchanged_rows, shuffles, sources_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -144,3 +144,28 @@ def test_only_orders_with_several_versions_are_compared(spark, warehouse, monkey
     assert 0 < sum(shuffled) <= 20
     statuses = bag(warehouse.read(tables.DIM_ORDERS), "order_status")
     assert statuses == {("CLOSED",): 990, ("CANCELLED",): 10}
+
+
+@pytest.fixture
+def payments(spark, warehouse):
+    sources = sources_of(
+        spark,
+        user_docs=[user(1, "u1")],
+        restaurant_docs=[restaurant(1, "r1", products=["p1", "p2"])],
+        order_docs=[order(1, "o1", "2022-10-01 12:00")],
+        bonus_outbox=[
+            payment(1, "o1", line("p1", 1), line("p2", 2)),
+            payment(2, "o2", line("p1", 3)),
+        ],
+    )
+    layer.load_star(warehouse, sources, layer.BEFORE_SALES)
+    return materialize(checked_payments(sources.read("bonus_outbox")))
+
+
+def test_lines_carry_their_day_once_and_only_into_stored_facts(warehouse, payments):
+    assert "restaurant_id" not in resolve_payments(warehouse, payments).lines.rows.columns
+    for _ in range(2):
+        layer.SALES.merge(warehouse, payments)
+    lines = resolve_payments(warehouse, payments).lines.accepted
+    assert_rows(lines.select("product_id", "restaurant_id"), [("p1", "r1"), ("p2", None)])
+    assert_rows(warehouse.read(tables.TOUCHED_DAYS).select("restaurant_id"), [("r1",)])
