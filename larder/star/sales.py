@@ -113,7 +113,9 @@ def resolve_payments(warehouse: Warehouse, payments: DataFrame) -> ResolvedPayme
     lines = ResolvedLines.store(resolved)
     first_missing = f"min(if(order_sk IS NULL, '{_ORDER.role}', missing_parent))"
     blocked = lines.unresolved.groupBy("event_id").agg(*named(missing_parent=first_missing))
-    return ResolvedPayments(lookup(payments, blocked, ["event_id"]), lines)
+    with_reason = partial(lookup, on=["event_id"])
+    events = sparse_join(payments, blocked, ["event_id"], lines.unresolved_count, with_reason)
+    return ResolvedPayments(events, lines)
 
 
 def store_sales(warehouse: Warehouse, accepted: DataFrame) -> None:

@@ -169,3 +169,9 @@ def test_lines_carry_their_day_once_and_only_into_stored_facts(warehouse, paymen
     lines = resolve_payments(warehouse, payments).lines.accepted
     assert_rows(lines.select("product_id", "restaurant_id"), [("p1", "r1"), ("p2", None)])
     assert_rows(warehouse.read(tables.TOUCHED_DAYS).select("restaurant_id"), [("r1",)])
+
+
+def test_payments_are_not_shuffled_to_find_the_blocked_ones(warehouse, payments):
+    events = resolve_payments(warehouse, payments).events
+    assert exchanged_rows(events, "Shuffle") == [1]
+    assert_rows(events.select("event_id", "missing_parent"), [(1, None), (2, "order")])
